@@ -26,7 +26,7 @@ from pairloom.model import (
     is_mutual,
     keyed,
 )
-from pairloom.operators.preferences import both_ends, entries, listed_pairs, mutual_pairs
+from pairloom.operators.preferences import both_ends, entries, entries_about, listed_pairs, mutual_pairs
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import materialize
 
@@ -42,12 +42,6 @@ def recorded_pairs(records: DataFrame) -> DataFrame:
     return records.select(*keyed(records, *PAIR)).dropna().distinct()
 
 
-def entries_about(prefs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``prefs`` rows in which one end of a given pair names the other."""
-    keys = keyed(prefs, *PAIR)
-    return join_groups(prefs.withColumns(entry_pair()), pairs.select(*keys), keys, "semi").select(*prefs.columns)
-
-
 def unacceptable_pairs(pairs: DataFrame, prefs: DataFrame) -> DataFrame:
     """One row per pair and ``side`` that does not list its partner."""
     keys = keyed(pairs, *PAIR, "side")

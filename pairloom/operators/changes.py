@@ -6,12 +6,16 @@ withdraws the entry. Withdrawn entries are remembered, so that a late older chan
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.model import ENTRY, side_name
+from pairloom.functions.sql import columns
+from pairloom.model import ENTRY, PAIR, side_name
 from pairloom.operators.preferences import entries
-from pairloom.plans.groups import join_groups
+from pairloom.plans.groups import Groups, join_groups
 from pairloom.plans.scratch import materialize, scratch_scope
 from pairloom.sources.versioned import VersionedTable
 
@@ -40,6 +44,39 @@ def apply_edits(prefs: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.select(*ENTRY, "pref_rank").unionByName(latest_edits(edits).select(*ENTRY, "pref_rank"))
 
 
+def arrival_batches(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
+    """Cut a stored log into ``count`` batches of about equal size along a non-null number."""
+    if count < 1:
+        raise ValueError(f"there must be at least one batch, not {count}")
+    ends = rows.agg(F.percentile_approx(arrival, [step / count for step in range(count)])).first()[0] or [0] * count
+    after = [F.lit(True), *(arrival > end for end in ends[1:]), F.lit(False)]
+    return [rows.where(begun & ~over) for begun, over in pairwise(after)]
+
+
+def mutual_interest(changes: DataFrame, within: timedelta) -> DataFrame:
+    """Per pair: its ``hits``, rankings by the two members at most ``within`` apart, and when it first had one.
+
+    Rankings are never paired up. Each stays open for that long, and meets as many of the other side's as a
+    running count has open when it is made.
+    """
+    rankings = changes.where("new_rank IS NOT NULL")
+    instants = rankings.groupBy(*PAIR, "is_proposer", F.unix_micros("changed_at").alias("at"))
+    events = instants.agg(F.count_distinct("change_id").alias("made")).selectExpr(
+        *PAIR,
+        "is_proposer",
+        f"stack(2, at, made, at + {within // timedelta(microseconds=1)}L, -made) AS (at, opened)",
+    )
+    open_by_side = columns(by_proposer="IF(is_proposer, opened, 0)", by_acceptor="IF(is_proposer, 0, opened)")
+    return (
+        Groups.of(rankings, PAIR)
+        .running(events, ["at", F.col("opened") < 0, "is_proposer"], open_by_side)
+        .withColumn("hits", F.expr("opened * IF(is_proposer, by_acceptor, by_proposer)"))
+        .where("hits > 0")
+        .groupBy(*PAIR)
+        .agg(F.sum("hits").alias("hits"), F.timestamp_micros(F.min("at")).alias("mutual_at"))
+    )
+
+
 class PreferenceStore:
     """Stored preference lists into which batches of changes are merged, in any order and any number of times."""
 
@@ -60,6 +97,6 @@ class PreferenceStore:
             newer = edits.join(stamps, ENTRY, "left").where("stored IS NULL OR struct(changed_at, change_id) > stored")
             self._table.upsert(self._table.version() + 1, newer.drop("stored"))
 
-    def entries(self) -> DataFrame:
-        """The current entries, each with the ``change_id`` that set it, null if none did."""
-        return self._table.read().where("pref_rank IS NOT NULL").select(*ENTRY, "pref_rank", "change_id")
+    def entries(self, among: DataFrame | None = None) -> DataFrame:
+        """The current entries, or those of some owners, each with the ``change_id`` that set it, if any."""
+        return self._table.read(among).where("pref_rank IS NOT NULL").select(*ENTRY, "pref_rank", "change_id")

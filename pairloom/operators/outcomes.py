@@ -16,9 +16,14 @@ from pairloom.plans.scratch import materialize
 
 def assignments(matching: DataFrame, prefs: DataFrame) -> DataFrame:
     """Every list owner of either side with its ``partner_id`` and ``partner_rank``, null if unmatched."""
-    keys = keyed(prefs, *AGENT)
+    return with_partners(agents(prefs), matching)
+
+
+def with_partners(per_agent: DataFrame, matching: DataFrame) -> DataFrame:
+    """Add ``partner_id`` and ``partner_rank`` to a table with one row per agent."""
+    keys = keyed(per_agent, *AGENT)
     partners = both_ends(matching).selectExpr(*keys, "candidate_id AS partner_id", "pref_rank AS partner_rank")
-    return agents(prefs).join(partners, keys, "left")
+    return per_agent.join(partners, keys, "left")
 
 
 def proposer_outcomes(pairs: DataFrame, prefs: DataFrame) -> DataFrame:

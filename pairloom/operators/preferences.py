@@ -64,6 +64,12 @@ def entries_and_owners(prefs: DataFrame) -> DataFrame:
     return blanked.groupBy(*keyed(prefs, *ENTRY)).agg(F.min("pref_rank").alias("pref_rank"))
 
 
+def entries_about(prefs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``prefs`` rows in which one end of a given pair names the other."""
+    keys = keyed(prefs, *PAIR)
+    return join_groups(prefs.withColumns(entry_pair()), pairs.select(*keys), keys, "semi").select(*prefs.columns)
+
+
 def half_entries(prefs: DataFrame) -> DataFrame:
     """The rows with a candidate but no rank, or the reverse, and the ``reason``."""
     no_rank = F.col("pref_rank").isNull()
@@ -189,9 +195,10 @@ def side_stats(prefs: DataFrame) -> DataFrame:
     )
 
 
-def lookup_ranks(probes: DataFrame, edges: DataFrame) -> DataFrame:
+def lookup_ranks(probes: DataFrame, prefs: DataFrame) -> DataFrame:
     """Add to each probed pair whether each end lists the other (``*_lists``) and at what rank."""
-    keys = keyed(edges, *PAIR)
+    keys = keyed(prefs, *PAIR)
+    edges = listed_pairs(entries_about(prefs, probes.select(*keys).distinct()))
     found = join_groups(probes.drop(*RANKS), edges.select(*keys, *RANKS), keys, "left")
     return found.withColumns({f"{side}_lists": F.col(f"{side}_rank").isNotNull() for side in SIDES})
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -57,10 +60,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def require_new(spark: SparkSession, out: str | None) -> None:
+    """Refuse an output folder that exists, before any work is done for it."""
+    if out is not None and exists(spark, out):
+        raise FileExistsError(f"output folder {out} exists already")
+
+
 def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
     """Where a job writes: the caller's folder, which must not exist yet, or else a new one."""
-    if out is None:
-        return new_folder(spark, label)
-    if exists(spark, out):
-        raise FileExistsError(f"output folder {out} exists already")
-    return out.rstrip("/")
+    require_new(spark, out)
+    folder = new_folder(spark, label) if out is None else out.rstrip("/")
+    log.info("writing to %s", folder)
+    return folder

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from pairloom.model import PAIR, SIDES, keyed
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import max_group_rows
+from pairloom.plans.settings import max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
 
 _PROBES_AT_LIMIT = 1000
+_CHUNK = 1 << 12
 
 
 def _probe_share(spark: SparkSession) -> float:
@@ -154,3 +155,14 @@ def agent_groups(edges: DataFrame, scratch: Scratch) -> dict[str, Groups]:
         side: Groups(keyed(edges, f"{side}_id"), longest.get(end, 0) / share > limit, scratch)
         for end, side in enumerate(SIDES)
     }
+
+
+def spread_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row ``count`` times, at least once, numbered from 0 in a new column.
+
+    Rows are first cut into chunks and dealt out over the shuffle partitions, so a count may be of any size.
+    """
+    chunks = rows.withColumn("_last", count - 1).withColumn("_first", F.expr(f"explode(sequence(0, _last, {_CHUNK}))"))
+    numbers = F.expr(f"explode(sequence(_first, least(_last, _first + {_CHUNK - 1})))")
+    dealt = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    return dealt.withColumn(name, numbers).drop("_first", "_last")

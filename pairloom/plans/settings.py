@@ -44,6 +44,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def parallelism(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Shuffle into the given number of partitions for the length of a block; ``None`` keeps the session's."""
+    if partitions is not None and partitions < 1:
+        raise ValueError(f"parallelism must be at least 1, not {partitions}")
+    return overridden(spark, {SHUFFLE_PARTITIONS: partitions})
+
+
 def fused_stages(spark: SparkSession, enabled: bool = True) -> AbstractContextManager[None]:
     """Settings for running one long chain of like stages that has no join and no hot key.
 

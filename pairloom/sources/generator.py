@@ -21,6 +21,7 @@ from pairloom.functions.draws import random_long, uniform
 from pairloom.functions.sql import columns
 from pairloom.model import AGENT, ENTRY, MARKET
 from pairloom.operators.preferences import both_ends
+from pairloom.plans.groups import spread_range
 from pairloom.plans.settings import shuffle_partitions
 
 # The tile routine travels with its tasks, so executors need no copy of the package.
@@ -30,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULTS = {"side_size": 100, "p_incomplete": 0.8, "p_tie": 0.2}
 
 TILE_PAIRS = 1 << 16
-_TILES_PER_ROW = 1 << 12
 
 
 def one_request(
@@ -88,16 +88,14 @@ def list_stats(lists: DataFrame) -> DataFrame:
 
 def _tiles(requests: DataFrame, tile_pairs: int) -> DataFrame:
     """One row per tile of ``height`` proposers by ``width`` acceptors, spread over the shuffle partitions."""
-    partitions = shuffle_partitions(requests.sparkSession)
-    return (
+    shaped = (
         requests.withColumn("width", F.expr(f"bigint(least(side_size, {tile_pairs} / (1 - p_incomplete)))"))
         .withColumn("height", F.expr(f"greatest(1, bigint({tile_pairs} / greatest(1, width * (1 - p_incomplete))))"))
         .withColumn("across", F.expr("(side_size - 1) div width + 1"))
-        .withColumn("last", F.expr("((side_size - 1) div height + 1) * across - 1"))
-        .withColumn("first", F.expr(f"explode(sequence(0, last, {_TILES_PER_ROW}))"))
-        .repartition(partitions, "request_id", "first")
-        .withColumn("tile", F.expr(f"explode(sequence(first, least(last, first + {_TILES_PER_ROW - 1})))"))
-        .repartition(partitions, "request_id", "tile")
+    )
+    return (
+        spread_range(shaped, F.expr("((side_size - 1) div height + 1) * across"), "tile")
+        .repartition(shuffle_partitions(requests.sparkSession), "request_id", "tile")
         .withColumns(columns(top="tile div across * height", left="tile % across * width"))
         .withColumns(columns(height="least(height, side_size - top)", width="least(width, side_size - left)"))
     )

@@ -38,6 +38,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("instance_id", "line_no", "line_text").union(blanks)
 
 
+def write_folders(lines: DataFrame, folder: str) -> None:
+    """Write ``Instances.list_lines`` as text, under ``instance_id=ID/file_name=NAME`` in a new folder."""
+    ordered = lines.orderBy("instance_id", "file_name", "out_line_no")
+    ordered.drop("out_line_no").write.partitionBy("instance_id", "file_name").text(folder)
+
+
 def _file_name(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
@@ -49,6 +55,7 @@ class Instances:
     """
 
     def __init__(self, lines: DataFrame) -> None:
+        self.spark = lines.sparkSession
         text = F.col("text")
         marked = lines.select("instance_id", "line_no", tokens.trimmed("line_text").alias("text")).withColumns(
             {"faulty": ~tokens.is_token_list(text), "number": tokens.parse_number(tokens.first_word(text))}

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pairloom.functions import tokens
 from pairloom.model import ACCEPTOR, AGENT, ENTRY, PROPOSER, is_entry, on_side
+from pairloom.plans.folders import exists
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import materialize
 from pairloom.sources.nested_lists import pack, unpack_tokens
@@ -27,14 +28,18 @@ class ParsedLists:
 
 
 def read_lists(spark: SparkSession, folder: str) -> ParsedLists:
-    """Read and parse a folder's two list files, each a single file or a folder of parts."""
-    return parse_lines(read_lines(spark.read, folder))
+    """Read and parse a folder's two list files, each a single file or a folder of parts.
+
+    The folder may also be that of a converted instance, in which the names begin with ``file_name=``.
+    """
+    converted = exists(spark, f"{folder}/file_name={FILE_NAMES[PROPOSER]}")
+    return parse_lines(read_lines(spark.read, folder, "file_name=" if converted else ""))
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, prefix: str = "") -> DataFrame:
     """The (side, line_text) of a folder's list files, through ``spark.read`` or ``spark.readStream``."""
     proposers, acceptors = (
-        reader.text(f"{folder}/{name}", lineSep="\n").selectExpr(f"'{side}' AS side", "value AS line_text")
+        reader.text(f"{folder}/{prefix}{name}", lineSep="\n").selectExpr(f"'{side}' AS side", "value AS line_text")
         for side, name in FILE_NAMES.items()
     )
     return proposers.unionByName(acceptors)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pairloom.model import ACCEPTOR, PROPOSER
+from pairloom.model import ACCEPTOR, PROPOSER, side_name
+from pairloom.operators.audit import recorded_pairs
 from pairloom.operators.preferences import listed_pairs, mutual_pairs, one_side
 from pairloom.plans.scratch import materialize
+from pairloom.sources.instance_files import Instances
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,7 +28,33 @@ def load_prefs(spark: SparkSession, folder: str) -> DataFrame:
     return load_side(spark, folder, PROPOSER).unionByName(load_side(spark, folder, ACCEPTOR))
 
 
+def load_pairs(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The distinct pairs of ``placements`` or ``confirmations``."""
+    return recorded_pairs(load(spark, folder, name))
+
+
 def load_edges(spark: SparkSession, folder: str, one_sided: bool = False) -> DataFrame:
     """The market's mutual pairs, and on request its one-sided ones, stored for repeated reading."""
     prefs = load_prefs(spark, folder)
     return materialize(listed_pairs(prefs) if one_sided else mutual_pairs(prefs))
+
+
+def load_list_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_lines``, the raw lines of two list files, with their ``side``."""
+    lines = load(spark, folder, "list_lines")
+    return lines.withColumn("side", side_name(lines.is_proposer))
+
+
+def load_instances(spark: SparkSession, folder: str) -> Instances:
+    """The instance files whose raw lines are kept in ``instance_lines``."""
+    return Instances(load(spark, folder, "instance_lines"))
+
+
+def save(rows: DataFrame, path: str, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return it as read from there.
+
+    ``cluster_by`` sorts it across its files, so that a filter on the first of those columns reads little,
+    without the many small files that partitioning by a column of many values would make.
+    """
+    (rows.orderBy(*cluster_by) if cluster_by else rows).write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
