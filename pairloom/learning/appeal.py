@@ -16,12 +16,10 @@ def learn_appeal(prefs: DataFrame, prior: float = 1.5) -> DataFrame:
     This is a Borda count: the share of its fellow entries that a candidate beats, less the share that beat
     it, averaged over its lists. ``prior`` lists' worth of draws pull the rarely listed towards 0.
     """
-    lists = Groups.of(prefs, ["agent_id"])
-    placed = lists.attach(lists.number(entries(prefs), ["pref_rank", "candidate_id"]), length=F.count("*"))
-    centred = lists.within("pref_rank").attach(placed, middle=F.avg("pos"))
-    appeal = f"sum((length - 1 - 2 * middle) / length) / (sum((length - 1) / length) + {prior}D)"
+    placed = Groups.of(prefs, ["agent_id"]).place(entries(prefs), "pref_rank", "candidate_id")
+    appeal = f"sum((length - 1 - tie_end - tie_pos) / length) / (sum((length - 1) / length) + {prior}D)"
     # Rounding keeps equal records equal, in whatever order their terms were summed.
-    return centred.groupBy("candidate_id").agg(F.expr("count(*) AS entries"), F.expr(f"round({appeal}, 9) AS appeal"))
+    return placed.groupBy("candidate_id").agg(F.expr("count(*) AS entries"), F.expr(f"round({appeal}, 9) AS appeal"))
 
 
 def agreement(prefs: DataFrame, appeal: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ An agent with several partners is judged by the best that it lists; an unlisted
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pairloom.model import (
     keyed,
 )
 from pairloom.operators.preferences import both_ends, entries, entries_about, listed_pairs, mutual_pairs
-from pairloom.plans.groups import join_groups
+from pairloom.plans.groups import join_groups, stack
 from pairloom.plans.scratch import materialize
 
 FAULTS = ["unacceptable", "inconsistent", "double_booked", "blocking"]
@@ -62,7 +61,7 @@ def inconsistent_pairs(placed: DataFrame, confirmed: DataFrame) -> DataFrame:
         join_groups(one, other.select(*keys).distinct(), keys, "anti")
         for one, other in ((claims, claimed), (claimed, claims))
     )
-    return _stack(differing, *unanswered)
+    return stack(differing, *unanswered)
 
 
 def partner_ranks(pairs: DataFrame, prefs: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def verify(
     if confirmed is not None:
         tallies.append(_disagreements(pairs, confirmed))
     totals = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ["pairs", *FAULTS]]
-    return _stack(*tallies).groupBy(*market).agg(*totals).withColumn("valid", F.greatest(*FAULTS) == 0)
+    return stack(*tallies).groupBy(*market).agg(*totals).withColumn("valid", F.greatest(*FAULTS) == 0)
 
 
 def require_stable(pairs: DataFrame, edges: DataFrame) -> None:
@@ -155,10 +154,6 @@ def estimate_blocking_share(pairs: DataFrame, prefs: DataFrame, error: float = 0
     return blocking.selectExpr(f"try_divide(count(*), {size}) AS blocking_share", f"{size}L AS checked_pairs")
 
 
-def _stack(*tables: DataFrame) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
-
-
 def _held(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(edges.join(pairs, keyed(edges, *PAIR), "semi"))
 
@@ -177,7 +172,7 @@ def _blocking(edges: DataFrame, held: DataFrame) -> DataFrame:
 def _disagreements(placed: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Per proposer, the number of rows of ``inconsistent_pairs``, without forming them."""
     keys = keyed(placed, *PAIR)
-    records = _stack(placed.selectExpr(*keys, "1 AS placed"), confirmed.selectExpr(*keys, "1 AS confirmed"))
+    records = stack(placed.selectExpr(*keys, "1 AS placed"), confirmed.selectExpr(*keys, "1 AS confirmed"))
     per_pair = records.groupBy(*keys).agg(F.expr("count(placed) AS p"), F.expr("count(confirmed) AS c"))
     differing = F.expr("greatest(sum(p), 1) * greatest(sum(c), 1) - sum(p * c) AS inconsistent")
     return per_pair.groupBy(*keyed(placed, "proposer_id")).agg(differing).drop("proposer_id")

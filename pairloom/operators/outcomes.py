@@ -7,11 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.model import ACCEPTOR, AGENT, PAIR, keyed, on_side, side_name
-from pairloom.operators.audit import partner_ranks
-from pairloom.operators.preferences import agents, both_ends, entries_and_owners
-from pairloom.plans.groups import join_groups
-from pairloom.plans.scratch import materialize
+from pairloom.model import ACCEPTOR, AGENT, ENTRY, PAIR, is_entry, keyed, on_side, side_name
+from pairloom.operators.preferences import agents, both_ends
+from pairloom.plans.groups import Groups, join_groups, stack
 
 
 def assignments(matching: DataFrame, prefs: DataFrame) -> DataFrame:
@@ -46,10 +44,9 @@ def acceptor_demand(matching: DataFrame, edges: DataFrame, prefs: DataFrame) ->
         .join(matching.selectExpr(*proposer, "proposer_rank AS partner_rank"), proposer, "left")
     )
     owners = prefs.where(on_side(ACCEPTOR)).selectExpr(*keyed(prefs), "agent_id AS acceptor_id")
+    cutoffs = matching.selectExpr(*acceptor, "acceptor_rank AS cutoff_rank")
     return (
-        join_groups(listings, marks, proposer)
-        .unionByName(owners, allowMissingColumns=True)
-        .unionByName(matching.selectExpr(*acceptor, "acceptor_rank AS cutoff_rank"), allowMissingColumns=True)
+        stack(join_groups(listings, marks, proposer), owners, cutoffs)
         .groupBy(*acceptor)
         .agg(
             F.expr("count(proposer_rank) AS listed_by"),
@@ -76,8 +73,7 @@ def unmatched_reasons(matching: DataFrame, edges: DataFrame, prefs: DataFrame) -
                      WHEN any(rank_received = winning_rank) THEN 'lost_tie'
                      ELSE 'outranked' END AS reason"""
     return (
-        join_groups(attempts, rivals, candidate, "left")
-        .unionByName(agents(prefs).join(matched, keys, "anti"), allowMissingColumns=True)
+        stack(join_groups(attempts, rivals, candidate, "left"), agents(prefs).join(matched, keys, "anti"))
         .groupBy(*keys)
         .agg(F.count("pref_rank").alias("entries"), F.count("rank_received").alias("mutual_entries"), F.expr(reason))
     )
@@ -88,17 +84,26 @@ def choice_profile(pairings: Mapping[str, DataFrame], prefs: DataFrame) -> DataF
 
     An agent's choice number is the dense rank of its best listed partner, or 0 if it has none.
     """
-    levels = entries_and_owners(prefs.withColumn("candidate_id", F.expr("nvl2(candidate_id, 0, NULL)")))
-    choices = []
-    for index, (name, pairs) in enumerate(pairings.items()):
-        got = f"partner_rank_{index}"
-        levels = join_groups(levels, partner_ranks(pairs, prefs).withColumnRenamed("partner_rank", got), AGENT, "left")
-        choices.append(F.struct(F.lit(name).alias("pairing"), F.expr(f"count_if(pref_rank <= {got}) AS choice_no")))
-    per_agent = levels.groupBy(*AGENT).agg(F.array(*choices).alias("choices")).select("side", F.inline("choices"))
-    counts = materialize(per_agent.groupBy("pairing", "side", "choice_no").agg(F.count("*").alias("agents")))
-    # Two rows per pairing.
-    totals = F.broadcast(counts.groupBy("pairing", "side").agg(F.sum("agents").alias("total")))
-    return counts.join(totals, ["pairing", "side"]).withColumn("share", F.expr("agents / total")).drop("total")
+    partners = [both_ends(pairs.select(*PAIR, F.lit(name).alias("pairing"))) for name, pairs in pairings.items()]
+    paired_in = F.array(*[F.when(F.bool_or(F.col("pairing") == name), name) for name in pairings])
+    marked = (
+        stack(prefs, *partners)
+        .groupBy(*ENTRY)
+        .agg(F.min("pref_rank").alias("pref_rank"), paired_in.alias("pairings"))
+        .where(is_entry())
+    )
+    choices = Groups.of(prefs, AGENT).rank(marked, "pref_rank", "candidate_id")
+    counts = (
+        stack(choices, agents(prefs).withColumn("pairings", F.lit(list(pairings))))
+        .withColumn("pairing", F.explode("pairings"))
+        .where("pairing IS NOT NULL")
+        .groupBy("pairing", *AGENT)
+        .agg(F.expr("nvl(min(choice_no), 0) AS choice_no"))
+        .groupBy("pairing", "side", "choice_no")
+        .agg(F.count("*").alias("agents"))
+    )
+    # It takes k * k / 2 entries for k different choice numbers to occur, so these windows stay small.
+    return counts.withColumn("share", F.expr("agents / sum(agents) OVER (PARTITION BY pairing, side)"))
 
 
 def changed_outcomes(old: DataFrame, new: DataFrame) -> DataFrame:

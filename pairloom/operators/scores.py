@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
-from pairloom.model import AGENT, ENTRY, PAIR, SIDES, keyed
+from pairloom.model import AGENT, ENTRY, PAIR, PROPOSER, SIDES, keyed, on_side
 from pairloom.operators.preferences import both_ends
 from pairloom.plans.groups import Groups, join_groups
 
@@ -38,7 +38,7 @@ def scored_edges(scores: DataFrame) -> DataFrame:
 
 def rank_by_score(scores: DataFrame) -> DataFrame:
     """Make ``prefs`` of one row of scores per pair, with ``score``, dense ranks and positions."""
-    given = both_ends(scores.withColumnsRenamed({f"{side}_score": f"{side}_rank" for side in SIDES}))
-    given = given.selectExpr(*keyed(scores, *ENTRY), "pref_rank AS score").where("score IS NOT NULL")
-    ranked = Groups.of(given, keyed(scores, *AGENT)).rank(given, "score", "candidate_id", descending=True)
-    return ranked.select(*given.columns, F.col("choice_no").alias("pref_rank"), "pos")
+    given = both_ends(scored_edges(scores)).where("pref_rank IS NOT NULL")
+    ranked = Groups.of(given, keyed(scores, *AGENT)).rank(given, "pref_rank", "candidate_id")
+    score = F.when(on_side(PROPOSER), F.col("proposer_score")).otherwise(F.col("acceptor_score"))
+    return ranked.select(*keyed(scores, *ENTRY), score.alias("score"), F.col("choice_no").alias("pref_rank"), "pos")

@@ -4,84 +4,60 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairloom.model import PAIR, SIDES, keyed
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
+Calculation = Callable[[DataFrame, "Groups"], DataFrame]
 
+# How many rows of a group at the size limit the probe sees, which sizes it to within a few percent.
 _PROBES_AT_LIMIT = 1000
+# Up to this many hot groups are singled out; beyond that every group is treated as hot.
+_MAX_NAMED = 1000
 _CHUNK = 1 << 12
 
 
-def _probe_share(spark: SparkSession) -> float:
-    """The share of rows to count when looking for hot groups, which only decides between equivalent plans.
-
-    It sizes a group near the limit to within a few percent, and hardly shuffles anything.
-    """
-    return min(1.0, _PROBES_AT_LIMIT / max(1, max_group_rows(spark)))
-
-
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group; 0 for an empty table."""
-    if not keys:
-        return rows.count()
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
-def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold very many, to a table with few rows per key.
-
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and no
-    later step relies on the join's partitioning. An aggregate on the same keys just before or after
-    breaks that. Joining on a hash of the keys as well gives the join shuffles of its own.
-    """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(per_group.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Groups:
     """Window-style calculations over the rows that share ``keys``.
 
-    While every group is known to be small, each is one window. If some group is ``hot``, aggregates
-    are combined before the shuffle and joined back, and ordered calculations run on slices of a range
-    partitioning. The results are the same.
+    This class gives each group to one window. ``of`` and ``sized`` return it only if that is safe, and
+    otherwise a subclass that spreads the ``hot`` groups over many tasks. The results are the same.
     """
 
     keys: Sequence[str]
-    hot: bool
-    scratch: Scratch = field(default_factory=Scratch)
+    hot: ClassVar[bool] = False
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+    @staticmethod
+    def of(rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Measure a table. The result also serves any table whose groups are no larger."""
-        share = _probe_share(rows.sparkSession)
-        return cls.sized(rows.sparkSession, keys, largest_group(rows.sample(share, seed=0), keys) / share)
+        _, [groups] = probe(rows, [keys], Scratch())
+        return groups
 
-    @classmethod
-    def sized(cls, spark: SparkSession, keys: Sequence[str], largest: float) -> Groups:
+    @staticmethod
+    def sized(spark: SparkSession, keys: Sequence[str], largest: int) -> Groups:
         """Groups of which the largest is known to have at most ``largest`` rows."""
-        return cls(keys, largest > max_group_rows(spark))
+        return _HotGroups(keys) if largest > max_group_rows(spark) else Groups(keys)
 
     def within(self, *columns: str) -> Groups:
         """The finer groups that also agree on ``columns``."""
-        return Groups([*self.keys, *columns], self.hot, self.scratch)
+        return replace(self, keys=[*self.keys, *columns])
+
+    def each(self, rows: DataFrame, calculate: Calculation) -> DataFrame:
+        """Run a calculation of several steps, so that hot groups are separated from the others only once."""
+        return calculate(rows, self)
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over its whole group to every row, as new columns."""
-        if not self.hot:
-            group = Window.partitionBy(*self.keys)
-            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
-        rows = self.scratch.write(rows)
-        totals = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
-        return join_groups(rows, totals, self.keys)
+        group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def running(
         self,
@@ -95,18 +71,56 @@ class Groups:
 
         ``total`` aggregates values and ``add`` combines two totals, so sketches work as well as numbers.
         """
+        so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: total(value).over(so_far) for name, value in values.items()})
+
+    def number(self, rows: DataFrame, order: Order, name: str = "pos", start: int = 0) -> DataFrame:
+        """Number each group's rows along ``order``."""
+        return self.running(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
 
-        def totals_within(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-            so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-            return table.withColumns({name: total(value).over(so_far) for name, value in values.items()})
+    def rank(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
+        """Add ``choice_no``, the dense rank of ``value`` from 1, and ``pos``, the position from 0.
+
+        ``tiebreak`` orders equal values and must be unique within a group.
+        """
+        by_value = Window.partitionBy(*self.keys).orderBy(value)
+        return self.number(rows, [value, tiebreak]).withColumn("choice_no", F.dense_rank().over(by_value).cast("long"))
 
-        if not self.hot:
-            return totals_within(rows, self.keys)
+    def place(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
+        """Add ``pos`` from 0, the group's ``length``, and the first and last position of equal ``value``.
 
+        The last two are ``tie_pos`` and ``tie_end``.
+        """
+        by_value = Window.partitionBy(*self.keys).orderBy(value)
+        whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        spans = {
+            "length": F.count("*").over(whole),
+            "tie_pos": F.rank().over(by_value).cast("long") - 1,
+            "tie_end": F.max("pos").over(by_value),
+        }
+        return self.number(rows, [value, tiebreak]).withColumns(spans)
+
+
+@dataclass(frozen=True, eq=False)
+class _HotGroups(Groups):
+    """Groups of any size.
+
+    Aggregates are combined before the shuffle and joined back, and ordered calculations run on the
+    slices of a range partitioning.
+    """
+
+    scratch: Scratch = field(default_factory=Scratch)
+    hot: ClassVar[bool] = True
+
+    def attach(self, rows, **aggregates):
+        rows = self.scratch.write(rows)
+        totals = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+        return join_groups(rows, self.scratch.write(totals), self.keys)
+
+    def running(self, rows, order, values, total=F.sum, add=operator.add):
         # Range bounds come from a sample, so the slice numbers are written down before they are used twice.
-        sliced = self.scratch.write(
-            rows.repartitionByRange(*self.keys, *order).withColumn("_slice", F.spark_partition_id())
-        )
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        sliced = self.scratch.write(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         carry = {name: f"_carry_{name}" for name in values}
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,43 +132,96 @@ class Groups:
             .where("_continued")
         )
         # Only one group can continue into a slice, so there are fewer carries than shuffle partitions.
-        joined = totals_within(sliced, slice_keys).join(F.broadcast(carries), slice_keys, "left")
+        joined = Groups(slice_keys).running(sliced, order, values, total).join(F.broadcast(carries), slice_keys, "left")
         whole = {
             name: F.when(F.col("_continued"), add(F.col(carry[name]), F.col(name))).otherwise(F.col(name))
             for name in values
         }
         return joined.withColumns(whole).drop("_slice", "_continued", *carry.values())
 
-    def number(self, rows: DataFrame, order: Order, name: str = "pos", start: int = 0) -> DataFrame:
-        """Number each group's rows along ``order``."""
-        return self.running(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
-
-    def rank(self, rows: DataFrame, value: str, tiebreak: str, descending: bool = False) -> DataFrame:
-        """Add ``choice_no``, the dense rank of ``value`` from 1, and ``pos``, the position from 0.
-
-        ``tiebreak`` orders equal values and must be unique within a group.
-        """
-        by_value = F.desc(value) if descending else F.asc(value)
-        if not self.hot:
-            group = Window.partitionBy(*self.keys)
-            ranked = self.number(rows, [by_value, tiebreak])
-            return ranked.withColumn("choice_no", F.dense_rank().over(group.orderBy(by_value)).cast("long"))
+    def rank(self, rows, value, tiebreak):
         headed = self.within(value).attach(rows, _head=F.min(tiebreak))
         steps = {"pos": F.lit(1), "choice_no": (F.col(tiebreak) == F.col("_head")).cast("long")}
-        return self.running(headed, [by_value, tiebreak], steps).withColumn("pos", F.col("pos") - 1).drop("_head")
-
-
-def agent_groups(edges: DataFrame, scratch: Scratch) -> dict[str, Groups]:
-    """For each side, the grouping of a pair table by that side's agent, measured in one pass."""
-    share = _probe_share(edges.sparkSession)
-    ends = F.posexplode(F.array(*PAIR)).alias("end", "id")
-    sizes = edges.sample(share, seed=0).select(*keyed(edges), ends).groupBy(*keyed(edges, "end", "id")).count()
-    longest = dict(sizes.groupBy("end").max("count").collect())
-    limit = max_group_rows(edges.sparkSession)
-    return {
-        side: Groups(keyed(edges, f"{side}_id"), longest.get(end, 0) / share > limit, scratch)
-        for end, side in enumerate(SIDES)
-    }
+        return self.running(headed, [value, tiebreak], steps).withColumn("pos", F.col("pos") - 1).drop("_head")
+
+    def place(self, rows, value, tiebreak):
+        counted = self.attach(self.number(rows, [value, tiebreak]), length=F.count("*"))
+        return self.within(value).attach(counted, tie_pos=F.min("pos"), tie_end=F.max("pos"))
+
+
+@dataclass(frozen=True, eq=False)
+class _MixedGroups(Groups):
+    """A few hot groups, whose rows ``is_hot`` marks, among others that keep their plain windows.
+
+    The input is read once for either kind. The mark depends on the keys alone, so it reaches the scans.
+    """
+
+    is_hot: Column
+    scratch: Scratch
+    hot: ClassVar[bool] = True
+
+    def each(self, rows, calculate):
+        ordinary = calculate(rows.where(~self.is_hot), Groups(self.keys))
+        return ordinary.unionByName(calculate(rows.where(self.is_hot), _HotGroups(self.keys, self.scratch)))
+
+    def attach(self, rows, **aggregates):
+        return self.each(rows, lambda part, groups: groups.attach(part, **aggregates))
+
+    def running(self, rows, order, values, total=F.sum, add=operator.add):
+        return self.each(rows, lambda part, groups: groups.running(part, order, values, total, add))
+
+    def rank(self, rows, value, tiebreak):
+        return self.each(rows, lambda part, groups: groups.rank(part, value, tiebreak))
+
+    def place(self, rows, value, tiebreak):
+        return self.each(rows, lambda part, groups: groups.place(part, value, tiebreak))
+
+
+def probe(rows: DataFrame, groupings: Sequence[Sequence[str]], scratch: Scratch) -> tuple[int, list[Groups]]:
+    """Estimate a table's number of rows, and find the hot groups under each of some lists of keys.
+
+    One pass counts a small sample, which only decides between plans that give the same result.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _PROBES_AT_LIMIT / max(1, limit))
+    # Grouping 0 is the whole table.
+    marks = F.posexplode(F.array(F.lit(0), *[F.xxhash64(*keys) for keys in groupings])).alias("grouping", "mark")
+    sizes = rows.sample(share, seed=0).select(marks).groupBy("grouping", "mark").agg(F.count("*").alias("size"))
+    found = sizes.where(f"grouping = 0 OR size > {limit * share}").orderBy("grouping").limit(_MAX_NAMED + 2).collect()
+
+    def groups(number: int, keys: Sequence[str]) -> Groups:
+        if len(found) > _MAX_NAMED + 1:
+            return _HotGroups(keys, scratch)
+        hot = [row.mark for row in found if row.grouping == number]
+        return _MixedGroups(keys, F.xxhash64(*keys).isin(hot), scratch) if hot else Groups(keys)
+
+    total = round(found[0].size / share) if found else 0
+    return total, [groups(number, keys) for number, keys in enumerate(groupings, start=1)]
+
+
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group; 0 for an empty table."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold very many, to a table with few rows per key.
+
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and no
+    later step relies on the join's partitioning. An aggregate on the same keys just before or after
+    breaks that. Joining on a hash of the keys as well gives the join shuffles of its own.
+    """
+    route = F.xxhash64(*keys)
+    joined = rows.withColumn("_route", route).join(per_group.withColumn("_route", route), [*keys, "_route"], how)
+    return joined.drop("_route")
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of some tables, with nulls for the columns that one lacks.
+
+    Aggregating a stack by key does the work of an outer join, and combines a hot key before the shuffle.
+    """
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
 def spread_range(rows: DataFrame, count: Column, name: str) -> DataFrame:

@@ -8,24 +8,36 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.pairloom.maxGroupRows"
-MARKET_ROWS = "spark.pairloom.maxMarketRows"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-DEFAULT_ROWS = 250_000
+PIECE_ROWS = "spark.pairloom.maxPieceRows"
+
+# Optional settings that suit iterative jobs but can only be made when a session is built: keep compiled
+# code across epochs and micro-batches, and do not record a call site for every column expression.
+SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Fewer rows than this are not worth a task of their own.
+_LEAST_TASK_ROWS = 20_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a window may see; larger groups are split over tasks."""
-    return int(spark.conf.get(GROUP_ROWS, str(DEFAULT_ROWS)))
+    return int(spark.conf.get(GROUP_ROWS, "1000000"))
 
 
-def max_market_rows(spark: SparkSession) -> int:
-    """The most undecided pairs of one market that a task may finish in memory; 0 forbids it."""
-    return int(spark.conf.get(MARKET_ROWS, str(DEFAULT_ROWS)))
+def max_piece_rows(spark: SparkSession) -> int:
+    """The most pairs in an independent piece of a market that a task may finish in memory; 0 forbids it."""
+    return int(spark.conf.get(PIECE_ROWS, "250000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for small rows that each stand for much work."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @contextmanager
@@ -45,17 +57,22 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 
 def parallelism(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
-    """Shuffle into the given number of partitions for the length of a block; ``None`` keeps the session's."""
+    """Shuffle into at most the given number of partitions for the length of a block; ``None`` changes nothing."""
     if partitions is not None and partitions < 1:
         raise ValueError(f"parallelism must be at least 1, not {partitions}")
-    return overridden(spark, {SHUFFLE_PARTITIONS: partitions})
+    return overridden(spark, {_SHUFFLE_PARTITIONS: partitions, _INITIAL_PARTITIONS: partitions})
 
 
-def fused_stages(spark: SparkSession, enabled: bool = True) -> AbstractContextManager[None]:
-    """Settings for running one long chain of like stages that has no join and no hot key.
+def fused_stages(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings for one long chain of like stages over about ``rows`` rows, with no join and no hot key.
 
-    Adaptive execution has nothing to gain there but would plan the whole chain again after each stage.
-    Without stage numbers in their class names, the stages also share their compiled code.
+    Adaptive execution would plan the whole chain again after each stage, only to merge small partitions,
+    so their number is set from the known size instead. Without stage numbers in their class names, the
+    stages also share their compiled code.
     """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
-    return overridden(spark, settings if enabled else {})
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        _SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), rows // _LEAST_TASK_ROWS + 2),
+    }
+    return overridden(spark, settings)

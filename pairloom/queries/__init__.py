@@ -3,3 +3,22 @@
 A query that writes something takes an ``out`` folder, and by default uses a new one in the shared folder.
 The ``*_sql`` modules state in DuckDB's SQL what their neighbours compute, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from pairloom.queries import audits, changes, files, learning, matching, preferences, reports
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query, under the name of its function."""
+    return {
+        name: query
+        for module in (preferences, files, audits, matching, reports, changes, learning)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,12 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pairloom.model import MARKET
-from pairloom.plans.groups import join_groups
-from pairloom.plans.scratch import materialize
-from pairloom.plans.settings import max_market_rows
+from pairloom.plans.scratch import Scratch, materialize
 from pairloom.solvers import in_task, maximum, rounds, shortlists
 
 Solver = Callable[[DataFrame], DataFrame]
@@ -19,19 +15,14 @@ Solver = Callable[[DataFrame], DataFrame]
 class MarketCollection:
     """The ``edges`` of many markets, routed by their counted size.
 
-    Small markets are shuffled once and solved side by side, each within a task, so none waits for
-    another's rounds. Markets above the session's limit go to the distributed solvers. Both ways follow
-    the same rules. Every method returns a stored table of pairs.
+    Small markets are shuffled once and solved side by side within tasks, so none waits for another's
+    rounds. Markets above the session's limit go to the distributed solvers. Both ways follow the same
+    rules. Every method returns a stored table of pairs.
     """
 
     def __init__(self, edges: DataFrame) -> None:
         self.edges = materialize(edges)
-        self._small, self._large = self.edges, None
-        if not in_task.fits_in_tasks(self.edges):
-            sizes = self.edges.groupBy(MARKET).count()
-            large = materialize(sizes.where(F.col("count") > max_market_rows(edges.sparkSession)).select(MARKET))
-            self._small = join_groups(self.edges, large, [MARKET], "anti")
-            self._large = materialize(join_groups(self.edges, large, [MARKET], "semi"))
+        self._small, self._large = in_task.split_by_size(self.edges, Scratch())
 
     def by_rounds(self, algorithm: str = rounds.LARGE) -> DataFrame:
         """Each market's stable matching under the round rules of the given algorithm."""

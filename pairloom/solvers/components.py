@@ -1,4 +1,4 @@
-"""The independent submarkets of a market: the connected components of its mutual pairs.
+"""The independent submarkets of a market: the connected components of its pairs.
 
 Proposers that share an acceptor are linked through the lowest of them, which keeps the graph no larger
 than the market. Each step then merges every node into the luckiest of itself and its neighbours, and so
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.draws import random_long
@@ -18,6 +18,7 @@ from pairloom.model import ACCEPTOR, AGENT, PROPOSER, is_mutual, keyed, on_side
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import Scratch, materialize
 from pairloom.solvers import in_task
+from pairloom.solvers.in_task import PIECE
 
 
 def submarkets(edges: DataFrame) -> DataFrame:
@@ -25,23 +26,35 @@ def submarkets(edges: DataFrame) -> DataFrame:
 
     The size is given as the numbers of ``proposers`` and ``acceptors``.
     """
-    labelled = label_agents(edges)
-    keys = keyed(edges, "label")
-    totals = labelled.groupBy(*keys).agg(
+    market, pairs, scratch = keyed(edges), edges.where(is_mutual()), Scratch()
+    heads, roots = _contract(pairs, scratch)
+    proposers = pairs.selectExpr(*market, f"'{PROPOSER}' AS side", "proposer_id AS agent_id", f"proposer_id AS {PIECE}")
+    acceptors = heads.selectExpr(*market, f"'{ACCEPTOR}' AS side", "acceptor_id AS agent_id", f"neighbour AS {PIECE}")
+    agents = materialize(_follow(proposers.distinct().unionByName(acceptors), PIECE, roots))
+    scratch.keep_only()
+    totals = agents.groupBy(*market, PIECE).agg(
         F.min(F.when(on_side(PROPOSER), F.col("agent_id"))).alias("component_id"),
         F.count_if(on_side(PROPOSER)).alias("proposers"),
         F.count_if(on_side(ACCEPTOR)).alias("acceptors"),
     )
-    return join_groups(labelled, totals, keys).drop("label")
+    sized = join_groups(agents, totals, [*market, PIECE])
+    return sized.select(*market, *AGENT, "component_id", "proposers", "acceptors")
+
 
+def with_pieces(pairs: DataFrame, keep_in: Scratch) -> DataFrame:
+    """Copy a stored table of pairs, adding a ``piece`` that is equal for pairs which a chain of others links."""
+    scratch = Scratch()
+    _, roots = _contract(pairs, scratch)
+    labelled = keep_in.write(_follow(pairs.withColumn(PIECE, F.col("proposer_id")), PIECE, roots))
+    scratch.keep_only()
+    return labelled
 
-def label_agents(edges: DataFrame) -> DataFrame:
-    """A stored table of the agents in mutual pairs, in which those of one submarket share a ``label``."""
-    market, acceptor = keyed(edges), keyed(edges, "acceptor_id")
-    edges, scratch = edges.where(is_mutual()), Scratch()
-    heads = scratch.write(edges.groupBy(*acceptor).agg(F.min("proposer_id").alias("neighbour")))
-    links = scratch.write(_tidy(join_groups(edges, heads, acceptor).withColumnRenamed("proposer_id", "node")))
 
+def _contract(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each acceptor's lowest proposer, and the proposer that each linked one ends up merged into."""
+    acceptor = keyed(pairs, "acceptor_id")
+    heads = scratch.write(pairs.groupBy(*acceptor).agg(F.min("proposer_id").alias("neighbour")))
+    links = scratch.write(_tidy(join_groups(pairs, heads, acceptor).withColumnRenamed("proposer_id", "node")))
     merges = []
     for step in count():
         merges.append(scratch.write(_luckiest_neighbours(links, step)))
@@ -50,16 +63,10 @@ def label_agents(edges: DataFrame) -> DataFrame:
         if in_task.fits_in_tasks(links):
             break
     # Merges are chained from the last and smallest backwards, so each is read once.
-    roots = in_task.per_market(links, in_task.link)
+    roots = in_task.per_piece(links, in_task.link)
     for merge in reversed(merges):
         roots = scratch.write(_follow(merge, "neighbour", roots))
-
-    proposers = edges.selectExpr(*market, f"'{PROPOSER}' AS side", "proposer_id AS agent_id", "proposer_id AS label")
-    acceptors = heads.selectExpr(*market, f"'{ACCEPTOR}' AS side", "acceptor_id AS agent_id", "neighbour AS label")
-    agents = _follow(proposers.distinct().unionByName(acceptors), "label", roots)
-    labelled = materialize(agents.select(*market, *AGENT, "label"))
-    scratch.keep_only()
-    return labelled
+    return heads, roots
 
 
 def _tidy(links: DataFrame) -> DataFrame:
@@ -71,11 +78,12 @@ def _tidy(links: DataFrame) -> DataFrame:
 def _luckiest_neighbours(links: DataFrame, step: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours draws the lowest number in this step."""
 
-    def luck(column: str):
+    def luck(column: str) -> Column:
         return random_long(F.lit(step), "merge", column)
 
     luckier = F.when(luck("node") < luck("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    options = links.select(*keyed(links), luckier.alias("option"), F.explode(F.array("node", "neighbour")).alias("node"))
+    ends = F.explode(F.array("node", "neighbour"))
+    options = links.select(*keyed(links), luckier.alias("option"), ends.alias("node"))
     return options.groupBy(*keyed(links, "node")).agg(F.min_by("option", luck("option")).alias("neighbour"))
 
 

@@ -1,222 +1,284 @@
-"""Finishing small markets inside tasks.
+"""Finishing small independent pieces inside tasks.
 
-Matching ends in chains of single moves, each of which would cost a Spark stage. Callers first check
-with ``fits_in_tasks`` that every market, or what is undecided of it, is under the session's row limit;
-Spark then groups the rows by market and one of these routines plays out each group.
+Matching ends in chains of single moves, each of which would cost a Spark stage. A *piece* is a market
+or, if the table has a ``piece`` column, a connected part of one. Once pieces have been counted and found
+to be under the session's limit, Spark deals them out and these routines play many at once on arrays.
 """
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pairloom.model import keyed
-from pairloom.plans.groups import largest_group
-from pairloom.plans.settings import max_market_rows, shuffle_partitions
+from pairloom.model import ACCEPTOR, MARKET, PROPOSER, SIDES
+from pairloom.plans.groups import join_groups, largest_group
+from pairloom.plans.scratch import Scratch
+from pairloom.plans.settings import max_piece_rows, shuffle_partitions
 
 # The routines travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Routine = Callable[[pa.Table], pa.Table]
 
-def fits_in_tasks(rows: DataFrame) -> bool:
-    """Whether no market has more rows than one task may hold."""
-    return largest_group(rows, keyed(rows)) <= max_market_rows(rows.sparkSession)
-
-
-def by_market(rows: DataFrame) -> DataFrame:
-    """Spread whole markets over all shuffle partitions; they are more work than their bytes suggest."""
-    market = keyed(rows)
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *market) if market else rows
-
+PIECE = "piece"
 
-def per_market(rows: DataFrame, routine: Callable[[pa.Table], pa.Table], spread: bool = True) -> DataFrame:
-    """Apply to each market a routine that returns rows of the same columns."""
-    markets = (by_market(rows) if spread else rows).groupBy(*keyed(rows))
-    return markets.applyInArrow(lambda table: routine(table), rows.schema.toNullable())
+# A task gathers whole pieces until it has this many rows.
+_GATHER_ROWS = 100_000
+_NOBODY = -1
 
 
-def _lists(table: pa.Table, side: str, *order: str) -> tuple[list[int], list[list[int]]]:
-    """Number one side's agents from 0. Returns the agent of each row and each agent's rows in order."""
-    _, agent, lengths = np.unique(table[f"{side}_id"].to_numpy(), return_inverse=True, return_counts=True)
-    rows = pc.sort_indices(table, [(name, "ascending") for name in (f"{side}_id", *order)]).to_numpy().tolist()
-    ends = np.cumsum(lengths).tolist()
-    return agent.tolist(), [rows[start:end] for start, end in zip([0, *ends], ends)]
+def fits_in_tasks(rows: DataFrame) -> bool:
+    """Whether no piece has more rows than one task may hold."""
+    return largest_group(rows, _piece_keys(rows)) <= max_piece_rows(rows.sparkSession)
 
 
-def _values(column: pa.ChunkedArray) -> list:
-    return column.to_pylist() if column.null_count else column.to_numpy().tolist()
+def split_by_size(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """The pieces of a stored table that fit in a task, and the others if there are any."""
+    if fits_in_tasks(rows):
+        return rows, None
+    keys = _piece_keys(rows)
+    large = scratch.write(rows.groupBy(*keys).count().where(F.col("count") > max_piece_rows(rows.sparkSession)))
+    return join_groups(rows, large, keys, "anti"), scratch.write(join_groups(rows, large, keys, "semi"))
 
 
-def _take(table: pa.Table, rows) -> pa.Table:
-    return table.take(np.fromiter(rows, np.int64))
+def per_piece(rows: DataFrame, routine: Routine) -> DataFrame:
+    """Apply, to pieces that fit in a task, a routine that returns rows of the same columns."""
+    keys = _piece_keys(rows)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _whole_pieces(batches, keys):
+            yield from routine(pieces).to_batches()
 
-def _replace(table: pa.Table, **values) -> pa.Table:
-    for name, column in values.items():
-        table = table.set_column(table.column_names.index(name), name, pa.array(column, table[name].type))
-    return table
+    # Pieces are more work than their bytes suggest, so their partitions are not left to be merged.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession) if keys else 1, *keys)
+    return (spread.sortWithinPartitions(*keys) if keys else spread).mapInArrow(run, rows.schema.toNullable())
 
 
 def play_out(board: pa.Table, passes: int) -> pa.Table:
-    """Play a board of ``solvers.rounds`` to the end, visiting only the rounds in which an offer falls due."""
-    proposer, lists = _lists(board, "proposer", "pos")
-    names = ("acceptor_id", "acceptor_rank", "pos", "tie_pos", "length", "strikes", "step", "taken_at")
-    acceptor, rank, pos, tie_pos, length, strikes, step, taken_at = (_values(board[name]) for name in names)
-    clock, skip = ([column[rows[0]] for rows in lists] for column in map(_values, (board["clock"], board["skip"])))
-    held = {acceptor[row]: row for row in np.flatnonzero(board["held"].to_numpy()).tolist()}
-    first_taken = {taker: taken_at[row] for taker, row in held.items()}
-    # Stacks with the next entry on top: those that may still be free, and those to try in each pass.
-    unseen = [[row for row in reversed(rows) if rank[row] is not None] for rows in lists]
-    untried = [[(turn, row) for turn in reversed(range(passes)) for row in rows] for rows in unseen]
-
-    def free_equal(row: int) -> int | None:
-        rows = unseen[proposer[row]]
-        while rows and acceptor[rows[-1]] in held:
-            rows.pop()
-        return rows[-1] if rows and tie_pos[rows[-1]] == tie_pos[row] else None
-
-    def line_up(agent: int) -> None:
-        queue = untried[agent]
-        while queue and queue[-1][0] < strikes[queue[-1][1]]:
-            queue.pop()
-        if queue:
-            turn, row = queue[-1]
-            if (spare := free_equal(row)) is not None:
-                row, step[spare] = spare, tie_pos[spare]
-            else:
-                step[row] = turn * length[row] + pos[row] + (turn == 0 and skip[agent] > pos[row])
-            heapq.heappush(calendar, (clock[agent] + step[row], row, spare is not None))
-
-    calendar: list[tuple[int, int, bool]] = []
-    for agent in set(range(len(lists))) - {proposer[row] for row in held.values()}:
-        line_up(agent)
-    while calendar:
-        now, offers = calendar[0][0], []
-        while calendar and calendar[0][0] == now:
-            _, row, was_free = heapq.heappop(calendar)
-            if was_free and acceptor[row] in held:
-                line_up(proposer[row])
-            else:
-                offers.append(row)
-        partners = {held[acceptor[row]] for row in offers if acceptor[row] in held}
-        yielding = {row for row in partners if free_equal(row) is not None}
-        claims = sorted(
-            (row in yielding, rank[row], -strikes[row], row not in partners, proposer[row], row)
-            for row in (*offers, *partners)
-        )
-        winners, losers = {}, []
-        for yields, *_, agent, row in claims:
-            if winners.setdefault(acceptor[row], row) == row:
-                first_taken.setdefault(acceptor[row], now)
-                continue
-            spared = passes > 1 and (yields or acceptor[row] not in held)
-            clock[agent] = now - step[row] + spared
-            if not spared:
-                strikes[row] += 1
-                skip[agent] = max(skip[agent], pos[row])
-            losers.append(agent)
-        held.update(winners)
-        for agent in losers:
-            line_up(agent)
-
-    ending = [(rows[0], False, clock[agent] + passes * length[rows[0]] - 1) for agent, rows in enumerate(lists)]
-    for taker, row in held.items():
-        ending[proposer[row]] = (row, True, first_taken[taker])
-    rows, holds, exits = zip(*ending)
-    return _replace(_take(board, rows), held=holds, exit_round=exits)
-
-
-def admit(table: pa.Table) -> pa.Table:
+    """Play a board of ``solvers.rounds`` to the end, and return each proposer's last row.
+
+    Only the rounds in which an offer falls due are visited, and in them only the agents concerned.
+    """
+    lists = _Lists(board, PROPOSER, "pos")
+    board, proposer, first, count = board.take(lists.rows), lists.owner[lists.rows], lists.start, lists.length
+    acceptor = _Lists(board, ACCEPTOR).owner
+    rank, pos, tie_pos, length, strikes, step, taken_at = (
+        board[name].fill_null(0).to_numpy().astype(np.int64)
+        for name in ("acceptor_rank", "pos", "tie_pos", "length", "strikes", "step", "taken_at")
+    )
+    strikes[board["acceptor_rank"].is_null().to_numpy()] = passes
+    clock, skip = board["clock"].to_numpy()[first], board["skip"].to_numpy()[first]
+    held = np.flatnonzero(board["held"].to_numpy())
+    holds, first_taken = np.full((2, acceptor.max() + 1), _NOBODY)
+    holds[acceptor[held]], first_taken[acceptor[held]] = held, taken_at[held]
+    # How many turns each proposer has used up, and how many of its first entries it has seen taken.
+    turns, seen = np.zeros_like(first), np.zeros_like(first)
+
+    def next_entry(agents: np.ndarray) -> np.ndarray:
+        return first[agents] + turns[agents] % count[agents]
+
+    def is_used_up(agents: np.ndarray) -> np.ndarray:
+        return strikes[next_entry(agents)] > turns[agents] // count[agents]
+
+    def is_taken(agents: np.ndarray) -> np.ndarray:
+        return holds[acceptor[first[agents] + seen[agents]]] != _NOBODY
+
+    def free_equals(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each entry is tied with one whose acceptor is free, and that entry or else itself."""
+        agents = proposer[rows]
+        spare = np.where(found := _advance(seen, count, agents, is_taken), first[agents] + seen[agents], rows)
+        found &= tie_pos[spare] == tie_pos[rows]
+        return found, np.where(found, spare, rows)
+
+    waiting, all_turns = np.setdiff1d(proposer, proposer[held]), passes * count
+    while len(waiting := waiting[_advance(turns, all_turns, waiting, is_used_up)]):
+        at_free, rows = free_equals(next_entry(waiting))
+        out_of_turn = (strikes[rows] == 0) & (skip[waiting] > pos[rows])
+        step[rows] = np.where(at_free, tie_pos[rows], strikes[rows] * length[rows] + pos[rows] + out_of_turn)
+        due = clock[waiting] + step[rows]
+        now = due.min()
+        offers = rows[due == now]
+
+        partners = np.setdiff1d(holds[acceptor[offers]], [_NOBODY])
+        claims = np.concatenate([offers, partners])
+        is_new = np.arange(len(claims)) < len(offers)
+        yields = ~is_new & free_equals(claims)[0]
+        merit = np.lexsort((proposer[claims], is_new, -strikes[claims], rank[claims], yields, acceptor[claims]))
+        claims, yields = claims[merit], yields[merit]
+        wins, was_free = _heads(acceptor[claims]), holds[acceptor[claims]] == _NOBODY
+        holds[acceptor[claims[wins]]] = claims[wins]
+        first_taken[acceptor[claims[was_free]]] = now
+
+        lost, spared = claims[~wins], (passes > 1) & (yields | was_free)[~wins]
+        clock[proposer[lost]] = now - step[lost] + spared
+        struck = lost[~spared]
+        strikes[struck] += 1
+        np.maximum.at(skip, proposer[struck], pos[struck])
+        waiting = np.concatenate([waiting[due != now], proposer[lost]])
+
+    held, last, exit_round = holds[holds != _NOBODY], first.copy(), clock + passes * length[first] - 1
+    last[proposer[held]], exit_round[proposer[held]] = held, first_taken[acceptor[held]]
+    return _replace(board.take(last), held=holds[acceptor[last]] == last, exit_round=exit_round)
+
+
+def admit(pairs: pa.Table) -> pa.Table:
     """The proposer-optimal stable rows under strict ``*_order`` columns, with ``seats`` per acceptor if given."""
-    proposer, lists = _lists(table, "proposer", "proposer_order")
-    acceptor, suitors = _lists(table, "acceptor", "acceptor_order")
-    seats = _values(table["seats"]) if "seats" in table.column_names else [1] * len(table)
-    merit = {row: -place for rows in suitors for place, row in enumerate(rows)}
-    untried = [iter(rows) for rows in lists]
-    admitted = [[] for _ in suitors]
-    for agent in range(len(lists)):
-        while (row := next(untried[agent], None)) is not None:
-            seated = admitted[acceptor[row]]
-            heapq.heappush(seated, (merit[row], row))
-            if len(seated) <= seats[row]:
-                break
-            agent = proposer[heapq.heappop(seated)[1]]
-    return _take(table, (row for seated in admitted for _, row in seated))
-
-
-def shorten(table: pa.Table) -> pa.Table:
-    """The rows left when sure first choices under the ``*_order`` columns have ruled out all they can."""
-    sides = ("proposer", "acceptor")
-    agent, lists = zip(*(_lists(table, side, f"{side}_order") for side in sides))
-    order = [table[f"{side}_order"].to_pylist() for side in sides]
-    # Lists are cut at the tail; dead rows at the head are stepped over once, by moving ``first`` on.
-    first = [[0] * len(side) for side in lists]
-    alive = [True] * len(table)
-    pending = [(side, owner) for side in (0, 1) for owner in range(len(lists[side]))]
-    while pending:
-        side, owner = pending.pop()
-        rows, at, best = lists[side][owner], first[side][owner], []
-        while at < len(rows) and len(best) < 2:
-            best += [rows[at]] * alive[rows[at]]
-            at += 1
-        first[side][owner] = at - len(best)
-        rows[at - len(best) : at] = best
-        if not best or (len(best) == 2 and order[side][best[0]] == order[side][best[1]]):
-            continue
-        other = 1 - side
-        rivals = lists[other][agent[other][best[0]]]
-        while order[other][rivals[-1]] != order[other][best[0]]:
-            if alive[row := rivals.pop()]:
-                alive[row] = False
-                pending.append((side, agent[side][row]))
-    ends = [np.array(owners)[alive] for owners in agent]
-    alone = np.logical_and(*[np.bincount(owners)[owners] == 1 for owners in ends])
-    return _replace(table.filter(pa.array(alive)), settled=alone)
-
-
-def augment(table: pa.Table) -> pa.Table:
-    """The rows of a largest matching, found by growing disjoint alternating trees from the free proposers."""
-    proposer, lists = _lists(table, "proposer", "acceptor_id")
-    acceptor = _values(table["acceptor_id"])
-    held, reached_by = {}, {}
-    free = set(range(len(lists)))
+    proposers, acceptors = (_Lists(pairs, side, f"{side}_order") for side in SIDES)
+    seats = pairs["seats"].to_numpy() if "seats" in pairs.column_names else np.ones(len(pairs))
+    held, tried = np.zeros(len(pairs), bool), np.zeros_like(proposers.start)
+    free = np.arange(len(tried))
+    while len(free := free[tried[free] < proposers.length[free]]):
+        offers = proposers.rows[proposers.start[free] + tried[free]]
+        tried[free] += 1
+        held[offers] = True
+        rows = acceptors.entries(acceptors.owner[offers])
+        claims = rows[held[rows]]
+        refused = claims[_places(acceptors.owner[claims]) >= seats[claims]]
+        held[refused] = False
+        free = proposers.owner[refused]
+    return _replace(pairs, proposer_keen=held).filter(held)
+
+
+def shorten(pairs: pa.Table) -> pa.Table:
+    """The rows left when keen agents have ruled out all they can, with the flags of ``solvers.shortlists``."""
+    lists = {side: _Lists(pairs, side, f"{side}_order") for side in SIDES}
+    alive, flags = np.ones(len(pairs), bool), {}
+    # Cutting the tail of a list leaves its head as it is, so one side can finish before the other begins.
+    for side, other in (SIDES, SIDES[::-1]):
+        own, theirs, keen = lists[side], lists[other], np.zeros(len(pairs), bool)
+        cutoff, changed = np.full(len(theirs.start), len(pairs)), own.owner
+        while len(changed):
+            rows = own.entries(changed)
+            rows = rows[alive[rows]]
+            sure = rows[_heads(own.owner[rows]) & np.roll(_heads(own.tie[rows]), -1)]
+            keen[sure] = True
+            np.minimum.at(cutoff, theirs.owner[sure], theirs.tie[sure])
+            rivals = theirs.entries(theirs.owner[sure])
+            cut = rivals[alive[rivals] & (theirs.tie[rivals] > cutoff[theirs.owner[rivals]])]
+            alive[cut] = False
+            changed = own.owner[cut]
+        flags[f"{side}_keen"] = keen
+    alone = [np.bincount(side.owner, alive)[side.owner] == 1 for side in lists.values()]
+    return _replace(pairs, **flags, settled=np.logical_and(*alone)).filter(alive)
+
+
+def augment(pairs: pa.Table) -> pa.Table:
+    """The rows of a largest matching, found by growing disjoint alternating trees from the free proposers.
+
+    Trees that reach an acceptor together compete by the pairs' ``luck``, so that none takes everything.
+    """
+    proposers, acceptors = _Lists(pairs, PROPOSER), _Lists(pairs, ACCEPTOR, "luck")
+    proposer, acceptor = proposers.owner, acceptors.owner
+    held, holds = np.full(len(proposers.start), _NOBODY), np.full(len(acceptors.start), _NOBODY)
     while True:
-        waiting = len(free)
-        queue = [(agent, agent) for agent in sorted(free)]
-        reached_by.clear()
-        for root, agent in queue:
-            for row in lists[agent] if root in free else ():
-                if acceptor[row] not in held:
-                    while row is not None:
-                        held[acceptor[row]] = row
-                        row = reached_by.get(proposer[row])
-                    free.remove(root)
-                    break
-                holder = proposer[held[acceptor[row]]]
-                if holder not in reached_by:
-                    reached_by[holder] = row
-                    queue.append((root, holder))
-            reached_by.setdefault(root, None)
-        if len(free) == waiting:
-            return _take(table, held.values())
-
-
-def link(table: pa.Table) -> pa.Table:
+        frontier, root = np.flatnonzero(held == _NOBODY), np.arange(len(held))
+        reached_by, path_end = np.full_like(holds, _NOBODY), np.full_like(held, _NOBODY)
+        while len(frontier):
+            rows = proposers.entries(frontier)
+            rows = rows[np.argsort(acceptors.tie[rows])]
+            rows = rows[_heads(acceptor[rows]) & (reached_by[acceptor[rows]] == _NOBODY)]
+            reached_by[acceptor[rows]] = rows
+            ends = rows[holds[acceptor[rows]] == _NOBODY]
+            path_end[root[proposer[ends]]] = ends
+            rows = rows[path_end[root[proposer[rows]]] == _NOBODY]
+            frontier = proposer[holds[acceptor[rows]]]
+            root[frontier] = root[proposer[rows]]
+        if (path_end == _NOBODY).all():
+            return pairs.take(held[held != _NOBODY])
+        rows = path_end[path_end != _NOBODY]
+        while len(rows):
+            left = held[proposer[rows]]
+            held[proposer[rows]] = holds[acceptor[rows]] = rows
+            rows = reached_by[acceptor[left[left != _NOBODY]]]
+
+
+def link(links: pa.Table) -> pa.Table:
     """Turn (``node``, ``neighbour``) links into one per node, to the lowest node that it is connected with."""
-    ends = np.concatenate([table["node"].to_numpy(), table["neighbour"].to_numpy()])
-    nodes, first_end, index = np.unique(ends, return_index=True, return_inverse=True)
-    label = np.arange(len(nodes))
-    left, right = np.split(index, 2)
+    ends = pa.concat_tables([links, _replace(links, node=links["neighbour"].to_numpy())], promote_options="default")
+    nodes = _Lists(ends.rename_columns({"node": "node_id"}), "node")
+    label = np.arange(len(nodes.start))
+    left, right = np.split(nodes.owner, 2)
     while (left != right).any():
         np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
         while (label != label[label]).any():
             label = label[label]
         left, right = label[left], label[right]
-    return _replace(table.take(first_end % len(table)), node=nodes, neighbour=nodes[label])
+    one_each = ends.take(nodes.rows[nodes.start])
+    return _replace(one_each, neighbour=one_each["node"].to_numpy()[label])
+
+
+class _Lists:
+    """One side's lists as arrays, with its agents numbered from 0 in the order of their ids.
+
+    ``rows`` has the row numbers list by list, best first; each agent has ``length`` of them from ``start``.
+    Per row, ``owner`` is its agent and ``tie`` a number that is equal within a tie and rises along the list.
+    """
+
+    def __init__(self, table: pa.Table, side: str, *order: str) -> None:
+        agent = [name for name in (MARKET, f"{side}_id") if name in table.column_names]
+        keys = table.select([*agent, *order]).flatten().combine_chunks()
+        self.rows = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy().astype(int)
+        ordered = [column.to_numpy()[self.rows] for column in keys.columns]
+        new_list = _heads(*ordered[: len(agent)])
+        self.start = np.flatnonzero(new_list)
+        self.length = np.diff(self.start, append=len(table))
+        self.owner, self.tie = np.empty((2, len(table)), int)
+        self.owner[self.rows], self.tie[self.rows] = new_list.cumsum() - 1, _heads(*ordered).cumsum()
+
+    def entries(self, agents: np.ndarray) -> np.ndarray:
+        """The rows of some agents' lists, each list once and in order."""
+        agents = np.unique(agents)
+        owners = agents.repeat(self.length[agents])
+        return self.rows[self.start[owners] + _places(owners)]
+
+
+def _heads(*columns: np.ndarray) -> np.ndarray:
+    """Which rows of sorted columns differ from the row before."""
+    heads = np.ones(len(columns[0]), bool)
+    heads[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return heads
+
+
+def _places(values: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    index = np.arange(len(values))
+    return index - np.maximum.accumulate(index * _heads(values))
+
+
+def _advance(cursor: np.ndarray, end: np.ndarray, agents: np.ndarray, passed: Callable) -> np.ndarray:
+    """Move the cursors of some agents on for as long as ``passed`` holds. Returns which stop before their end."""
+    moving = agents
+    while len(moving := moving[cursor[moving] < end[moving]]) and len(moving := moving[passed(moving)]):
+        cursor[moving] += 1
+    return cursor[agents] < end[agents]
+
+
+def _replace(table: pa.Table, **values: np.ndarray) -> pa.Table:
+    for name, column in values.items():
+        table = table.set_column(table.column_names.index(name), name, pa.array(column, table[name].type))
+    return table
+
+
+def _piece_keys(rows: DataFrame) -> list[str]:
+    return [name for name in (MARKET, PIECE) if name in rows.columns]
+
+
+def _whole_pieces(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by piece into tables that end where a piece does."""
+    gathered = []
+    for batch in batches:
+        if keys and sum(map(len, gathered)) >= _GATHER_ROWS:
+            last_start = np.flatnonzero(_heads(*[batch[name].to_numpy(zero_copy_only=False) for name in keys]))[-1]
+            if last_start or not batch.select(keys)[:1].equals(gathered[-1].select(keys)[-1:]):
+                yield pa.Table.from_batches([*gathered, batch[:last_start]])
+                gathered, batch = [], batch[last_start:]
+        gathered.append(batch)
+    if gathered:
+        yield pa.Table.from_batches(gathered)

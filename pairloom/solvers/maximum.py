@@ -11,20 +11,23 @@ members. The auction ends when its matching reaches the wanted share of the smal
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, PAIR, PROPOSER, is_mutual, keyed
 from pairloom.operators.preferences import swap_sides
-from pairloom.plans.groups import Groups, agent_groups
-from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import fused_stages
+from pairloom.plans.groups import Groups
 from pairloom.solvers import in_task
+from pairloom.solvers.progress import Progress
 
 EPOCH_ROUNDS = 3
 
-# The price of a candidate whose holder has nowhere else to go.
+# After this many epochs the auction is down to long chains of moves, which tasks finish faster.
+_PATIENCE = 4
+# The price of a candidate whose holder has nowhere else to go. Such a pair is part of some largest matching.
 _PRICELESS = 2**30
 
 
@@ -35,60 +38,67 @@ def maximum_matching(edges: DataFrame, share: float = 1.0) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    pairs = edges.where(is_mutual()).select(*keyed(edges, *PAIR))
+    pairs = _pairs(edges)
     # Surplus bidders keep bidding in vain, so the smaller side bids.
-    proposers, acceptors = pairs.select(*[F.approx_count_distinct(F.xxhash64(*keyed(pairs, end))) for end in PAIR]).first()
-    return _auction(pairs, share) if proposers <= acceptors else swap_sides(_auction(swap_sides(pairs), share))
+    sizes = pairs.select(*[F.approx_count_distinct(F.xxhash64(*keyed(pairs, end)), 0.02) for end in PAIR]).first()
+    matching = _auction(pairs, share) if sizes[0] <= sizes[1] else swap_sides(_auction(swap_sides(pairs), share))
+    return matching.select(*keyed(edges, *PAIR))
 
 
 def maximum_matching_in_tasks(edges: DataFrame) -> DataFrame:
     """A largest matching for each of many markets that are known to fit in a task."""
-    return in_task.per_market(edges.where(is_mutual()).select(*keyed(edges, *PAIR)), in_task.augment)
+    return in_task.per_piece(_pairs(edges), in_task.augment).drop("luck")
+
+
+def _pairs(edges: DataFrame) -> DataFrame:
+    return edges.where(is_mutual()).select(*keyed(edges, *PAIR), F.hash(*PAIR).alias("luck"))
 
 
 def _auction(pairs: DataFrame, share: float) -> DataFrame:
     """Let the proposers bid for the acceptors."""
-    scratch = Scratch()
-    groups = agent_groups(pairs, scratch)
-    fresh = pairs.withColumns(columns(price="0", held="false"))
-    board = _bid(groups[ACCEPTOR].attach(fresh, demand=F.count("*")), groups[PROPOSER])
-    while True:
-        for _ in range(EPOCH_ROUNDS):
-            board = _bid(_award(board, groups[ACCEPTOR]), groups[PROPOSER])
-        with fused_stages(pairs.sparkSession, enabled=not any(side.hot for side in groups.values())):
-            board = scratch.write(board)
-        scratch.keep_only(board)
-        if _good_enough(board, share):
-            return board.where("held").select(*pairs.columns)
+    progress = Progress(pairs.withColumns(columns(price="0", held="false")), f"price = {_PRICELESS}")
+    progress.by(ACCEPTOR, lambda rows, acceptors: acceptors.attach(rows, demand=F.count("*")))
+    progress.by(PROPOSER, _bid)
+    for epoch in count(1):
+        for _ in range(1 if progress.hot else EPOCH_ROUNDS):
+            progress.by(ACCEPTOR, _award)
+            progress.by(PROPOSER, _bid)
+        progress.end_epoch()
+        if epoch > _PATIENCE:
+            progress.finish_small_pieces(in_task.augment)
+        if not progress.size or _good_enough(progress, share):
+            return progress.decided().unionByName(progress.rest.where("held"))
 
 
 def _bid(board: DataFrame, proposers: Groups) -> DataFrame:
     """Put a ``bid`` on each proposer's held or else cheapest pair: one more than its next best price."""
-    choice = "min(struct(NOT held, price, demand, hash(proposer_id, acceptor_id), acceptor_id AS id))"
-    chosen = proposers.attach(board, choice=F.expr(choice))
-    compared = proposers.attach(chosen, **columns(other=f"min(IF(acceptor_id = choice.id, {_PRICELESS}, price))"))
+    chosen = proposers.attach(board, choice=F.expr("min(struct(NOT held, price, demand, luck, acceptor_id AS id))"))
+    compared = proposers.attach(chosen, other=F.expr(f"min(IF(acceptor_id = choice.id, {_PRICELESS}, price))"))
     bid = F.expr(f"IF(acceptor_id = choice.id, least(other + 1, {_PRICELESS}), NULL)")
     return compared.withColumns({"bid": bid, "cheapest": F.least("price", "other")}).drop("choice", "other")
 
 
 def _award(board: DataFrame, acceptors: Groups) -> DataFrame:
     """Give each acceptor to its highest new bidder, or leave it with its holder, at the price bid."""
-    claim = "struct(NOT held, bid, proposer_id AS id)"
-    best = f"max(IF(bid IS NOT NULL AND (held OR price < {_PRICELESS}), {claim}, NULL))"
+    best = F.expr("max(nvl2(bid, struct(NOT held, bid, proposer_id AS id), NULL))")
     outcome = columns(held="proposer_id <=> best.id", price="nvl(best.bid, 0)")
-    return acceptors.attach(board, best=F.expr(best)).withColumns(outcome).drop("best", "bid", "cheapest")
+    awarded = acceptors.attach(board, best=best).withColumns(outcome).drop("best", "bid", "cheapest")
+    return awarded.where(f"held OR price < {_PRICELESS}")
 
 
-def _good_enough(board: DataFrame, share: float) -> bool:
+def _good_enough(progress: Progress, share: float) -> bool:
     """Whether no free proposer has a free acceptor and the prices prove the share.
 
-    Prices rise by at most one a round, so the tally that is collected stays tiny.
+    The highest price rises by at most one a round, so the tally that is collected stays tiny.
     """
-    tally = board.where("bid IS NOT NULL").groupBy("held", "price", "cheapest").agg(F.count("*").alias("size")).collect()
+    bids = progress.rest.where("bid IS NOT NULL")
+    tally = bids.groupBy("held", "price", "cheapest").agg(F.count("*").alias("size")).collect()
     if any(row.price == 0 for row in tally):
         return False
-    levels = {1, _PRICELESS + 1} | {row.price + step for row in tally for step in (0, 1)}
-    covers = (
-        sum(row.size * ((row.held and row.price >= level) + (row.cheapest < level)) for row in tally) for level in levels
-    )
-    return sum(row.size for row in tally if row.held) >= share * min(covers)
+
+    def cover(level: int) -> int:
+        return sum(row.size * ((row.held and row.price >= level) + (row.cheapest < level)) for row in tally)
+
+    levels = {1} | {row.price + step for row in tally for step in (0, 1)}
+    final = progress.decided().count()
+    return final + sum(row.size for row in tally if row.held) >= share * (final + min(map(cover, levels)))

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.draws import random_long
-from pairloom.model import MARKET, OPPOSITE, PAIR, PROPOSER, RANKS, is_mutual, on_side
+from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, is_mutual
 from pairloom.operators.audit import blocking_pairs
 from pairloom.operators.outcomes import assignments
 from pairloom.operators.preferences import agents
-from pairloom.plans.groups import Groups, join_groups, largest_group
-from pairloom.plans.scratch import materialize
-from pairloom.solvers.components import label_agents
-from pairloom.solvers.shortlists import optimal_matching, shortlists, strict, sweeps
+from pairloom.plans.groups import Groups, join_groups, largest_group, stack
+from pairloom.plans.scratch import Scratch, materialize
+from pairloom.solvers.components import with_pieces
+from pairloom.solvers.in_task import PIECE, admit
+from pairloom.solvers.shortlists import by_id, optimal_matching, refused, shortlists, sweeps
 
 
 def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: int = 0) -> DataFrame:
@@ -33,6 +34,8 @@ def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: i
     def lottery(side: Column, agent: str) -> Column:
         return random_long(F.lit(draw_key), "lottery", MARKET, side, agent)
 
+    if draws < 1:
+        raise ValueError(f"there must be at least one draw, not {draws}")
     numbers = range(1, draws + 1)
     matchings = optimal_matching(
         _variants(edges, numbers), lambda side: [lottery(F.lit(OPPOSITE[side]), f"{OPPOSITE[side]}_id")]
@@ -66,16 +69,15 @@ def fair_matching(edges: DataFrame) -> DataFrame:
     longest = largest_group(knots, ["acceptor_id"])
     if not longest:
         return settled
-    labels = label_agents(knots).where(on_side(PROPOSER)).selectExpr("agent_id AS proposer_id", "label")
     acceptors = Groups.sized(edges.sparkSession, ["acceptor_id"], longest)
-    placed = acceptors.number(join_groups(knots, labels, ["proposer_id"]), [*reversed(RANKS), "proposer_id"], "place", 1)
+    placed = acceptors.number(with_pieces(knots, Scratch()), [*reversed(RANKS), "proposer_id"], "place", start=1)
     depths = sorted({longest, *(round(2 ** (step / 2)) for step in range(math.ceil(2 * math.log2(longest))))})
-    options = optimal_matching(materialize(_variants(placed, depths).where(f"place <= {MARKET}")))
+    options = optimal_matching(materialize(_variants(placed, depths).where(f"place <= {MARKET}")), tiebreak)
 
     # A depth that leaves anyone of the knot unmatched was too tight and gives no stable matching.
     merit = F.expr(f"struct(-count(*), sum(double(proposer_rank) + acceptor_rank), {MARKET}) AS merit")
-    chosen = options.groupBy("label", MARKET).agg(merit).groupBy("label").agg(F.min_by(MARKET, "merit").alias(MARKET))
-    return settled.unionByName(join_groups(options, chosen, ["label", MARKET], "semi").select(*PAIR, *RANKS))
+    chosen = options.groupBy(PIECE, MARKET).agg(merit).groupBy(PIECE).agg(F.min_by(MARKET, "merit").alias(MARKET))
+    return settled.unionByName(join_groups(options, chosen, [PIECE, MARKET], "semi").select(*PAIR, *RANKS))
 
 
 def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
@@ -87,21 +89,19 @@ def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, D
     if not 0 <= share <= 1:
         raise ValueError(f"share must be between 0 and 1, not {share}")
     allowed = math.floor(share * edges.where(is_mutual()).count())
-    refused_before = math.inf
-    for stage in sweeps(strict(edges)):
-        refused = stage.refused()
-        if not refused or (stage.fits_in_tasks and 2 * refused > refused_before):
-            pairs = stage.best_for(PROPOSER).select(*PAIR)
-            return pairs, blocking_pairs(pairs, edges)
-        if refused <= allowed:
-            suitors = stage.rest.where("proposer_keen").groupBy("acceptor_id")
-            kept = suitors.agg(F.min_by("proposer_id", "acceptor_order").alias("proposer_id"))
-            pairs = materialize(stage.settled.select(*PAIR).unionByName(kept))
+    waiting = math.inf
+    for progress in sweeps(edges, by_id):
+        waited, waiting = waiting, refused(progress)
+        if 2 * waiting > waited:
+            progress.finish_small_pieces(admit)
+            waiting = refused(progress)
+        if waiting <= allowed:
+            suitors = progress.rows().where("proposer_keen").groupBy("acceptor_id")
+            pairs = materialize(suitors.agg(F.min_by("proposer_id", "acceptor_order").alias("proposer_id")))
             blocking = materialize(blocking_pairs(pairs, edges))
             if blocking.count() <= allowed:
-                return pairs, blocking
-        refused_before = refused
-    raise AssertionError("the final stage of pruning refuses nobody")
+                break
+    return pairs, blocking
 
 
 def restabilize(placed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -145,10 +145,9 @@ def shortlist_costs(edges: DataFrame, depths: Sequence[int]) -> DataFrame:
     short = full.where(f"choice_no <= {MARKET}")
     matchings = optimal_matching(short)
     tables = {"entries": short, "pairs": matchings, "blocking": blocking_pairs(matchings, full)}
-    rows = _variants(edges.sparkSession.range(0, 1, 1, 1), depths).select(MARKET, F.lit("").alias("kind"))
-    for kind, table in tables.items():
-        rows = rows.union(table.select(MARKET, F.lit(kind)))
-    return rows.groupBy(F.col(MARKET).alias("depth")).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in tables])
+    every_depth = _variants(edges.sparkSession.range(0, 1, 1, 1), depths)
+    rows = stack(every_depth, *[table.select(MARKET, F.lit(1).alias(name)) for name, table in tables.items()])
+    return rows.groupBy(F.col(MARKET).alias("depth")).agg(*[F.count(name).alias(name) for name in tables])
 
 
 def _variants(table: DataFrame, numbers: Sequence[int]) -> DataFrame:

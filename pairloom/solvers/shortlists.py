@@ -11,8 +11,8 @@ Entries are compared by ``proposer_order`` and ``acceptor_order``, which may be
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, OPPOSITE, PROPOSER, SIDES, is_mutual, keyed
-from pairloom.operators.preferences import swap_sides
-from pairloom.plans.groups import Groups, agent_groups, join_groups
-from pairloom.plans.scratch import Scratch, materialize
-from pairloom.plans.settings import fused_stages, max_market_rows
+from pairloom.plans.groups import Groups, join_groups
+from pairloom.plans.scratch import materialize
 from pairloom.solvers import in_task
+from pairloom.solvers.progress import Progress
 
 EPOCH_SWEEPS = 2
 
@@ -39,49 +38,22 @@ def by_id(side: str) -> Sequence[Column | str]:
     return []
 
 
-@dataclass(frozen=True)
-class Stage:
-    """A market part of the way through pruning: its ``settled`` pairs and the ``rest``."""
-
-    settled: DataFrame
-    rest: DataFrame
-    final: bool
-    fits_in_tasks: bool
-
-    def refused(self) -> int:
-        """How many proposers are keen on an acceptor that has no seat for them."""
-        seats = "min(seats)" if "seats" in self.rest.columns else "1"
-        suitors = self.rest.where("proposer_keen").groupBy(*keyed(self.rest, "acceptor_id"))
-        excess = suitors.agg(F.expr(f"greatest(count(*) - {seats}, 0) AS excess"))
-        return excess.agg(F.sum("excess")).first()[0] or 0
-
-    def best_for(self, side: str) -> DataFrame:
-        """The stable matching that one side likes best, if the rest fits in tasks or that side is done."""
-        if self.final or not self.fits_in_tasks:
-            chosen = self.rest.where(f"{side}_keen")
-        elif side == PROPOSER:
-            chosen = materialize(in_task.per_market(self.rest, in_task.admit))
-        else:
-            chosen = swap_sides(materialize(in_task.per_market(swap_sides(self.rest), in_task.admit)))
-        return self.settled.unionByName(chosen)
-
-
 def optimal_matching(edges: DataFrame, tiebreak: TieBreak = by_id) -> DataFrame:
     """The rows of ``edges`` that form the proposer-optimal stable matching once ties are broken."""
-    stages = sweeps(strict(edges, tiebreak))
-    enough = next(stage for stage in stages if stage.final or stage.fits_in_tasks or not stage.refused())
-    return enough.best_for(PROPOSER).select(*edges.columns)
+    enough = next(progress for progress in sweeps(edges, tiebreak, in_task.admit) if not refused(progress))
+    return enough.rows().where("proposer_keen").select(*edges.columns)
 
 
 def optimal_matching_in_tasks(edges: DataFrame) -> DataFrame:
     """``optimal_matching`` for a table of many markets that are each known to fit in a task."""
-    return in_task.per_market(strict(edges), in_task.admit).select(*edges.columns)
+    return in_task.per_piece(_ordered(edges, by_id), in_task.admit).select(*edges.columns)
 
 
 def extreme_matchings(edges: DataFrame, tiebreak: TieBreak = by_id) -> tuple[DataFrame, DataFrame]:
     """The proposer-optimal and the acceptor-optimal stable matching, from one shared pruning."""
-    enough = next(stage for stage in sweeps(strict(edges, tiebreak)) if stage.final or stage.fits_in_tasks)
-    return enough.best_for(PROPOSER).select(*edges.columns), enough.best_for(ACCEPTOR).select(*edges.columns)
+    remaining = _pruned(edges, tiebreak)
+    best, worst = (remaining.where(f"{side}_keen").select(*edges.columns) for side in SIDES)
+    return best, worst
 
 
 def match_with_seats(edges: DataFrame, seats: DataFrame) -> DataFrame:
@@ -100,56 +72,57 @@ def shortlists(edges: DataFrame, tiebreak: TieBreak | None = None) -> DataFrame:
 
     Ties are kept unless a ``tiebreak`` is given. ``settled`` marks pairs whose members have no other left.
     """
-    if tiebreak is None:
-        pairs = edges.where(is_mutual()).withColumns({f"{side}_order": F.col(f"{side}_rank") for side in SIDES})
-    else:
-        pairs = strict(edges, tiebreak)
-    enough = next(stage for stage in sweeps(pairs) if stage.final or stage.fits_in_tasks)
-    rest = enough.rest if enough.final else materialize(in_task.per_market(enough.rest, in_task.shorten))
-    return enough.settled.unionByName(rest).select(*edges.columns, "settled")
+    return _pruned(edges, tiebreak).select(*edges.columns, "settled")
 
 
-def strict(edges: DataFrame, tiebreak: TieBreak = by_id) -> DataFrame:
-    """The mutual pairs, with order columns that are structs and have no ties."""
+def sweeps(edges: DataFrame, tiebreak: TieBreak | None, finish: in_task.Routine | None = None) -> Iterator[Progress]:
+    """Prune until nothing changes, and yield the progress after each epoch. ``finish`` takes over small pieces.
 
-    def order(side: str) -> Column:
-        keys = [f"{side}_rank", *tiebreak(side), f"{OPPOSITE[side]}_id"]
-        return F.named_struct(*[part for index, key in enumerate(keys) for part in (F.lit(f"key{index}"), key)])
+    ``edges`` is read twice, so it is best a stored table.
+    """
+    prune_proposers = partial(_prune, side=PROPOSER)
+    prune_acceptors = _prune_with_seats if "seats" in edges.columns else partial(_prune, side=ACCEPTOR)
+    progress = Progress(_ordered(edges, tiebreak), "settled")
+    progress.by(PROPOSER, prune_proposers)
+    while True:
+        for _ in range(1 if progress.hot else EPOCH_SWEEPS):
+            progress.by(ACCEPTOR, prune_acceptors)
+            progress.by(PROPOSER, prune_proposers)
+        progress.end_epoch()
+        if finish is not None and not progress.unchanged:
+            progress.finish_small_pieces(finish)
+        yield progress
+        if progress.unchanged or not progress.size:
+            return
 
-    return edges.where(is_mutual()).withColumns({f"{side}_order": order(side) for side in SIDES})
 
+def refused(progress: Progress) -> int:
+    """How many proposers are keen on an acceptor that has no seat for them."""
+    if not progress.size:
+        return 0
+    seats = "min(seats)" if "seats" in progress.rest.columns else "1"
+    suitors = progress.rest.where("proposer_keen").groupBy(*keyed(progress.rest, "acceptor_id"))
+    return suitors.agg(F.expr(f"greatest(count(*) - {seats}, 0) AS excess")).agg(F.sum("excess")).first()[0] or 0
 
-def sweeps(pairs: DataFrame) -> Iterator[Stage]:
-    """Prune mutual pairs that have order columns, and yield the stage after each epoch up to the final one.
 
-    ``pairs`` is read twice, so it is best a stored table. A stage is readable until the next is asked for.
-    """
-    spark, scratch = pairs.sparkSession, Scratch()
-    groups = agent_groups(pairs, scratch)
-    rest = _prune(pairs.withColumns(dict.fromkeys(_FLAGS, F.lit(False))), PROPOSER, groups[PROPOSER])
-    settled, size_before = None, None
-    while True:
-        hot = any(side.hot for side in groups.values())
-        prune_acceptors = _prune_with_seats if "seats" in rest.columns else partial(_prune, side=ACCEPTOR)
-        for _ in range(1 if hot else EPOCH_SWEEPS):
-            rest = _prune(prune_acceptors(rest, lists=groups[ACCEPTOR]), PROPOSER, groups[PROPOSER])
-        with fused_stages(spark, enabled=not hot):
-            table = scratch.write(rest if settled is None else rest.unionByName(settled))
-        scratch.keep_only(table)
-        settled, rest = table.where("settled"), table.where("NOT settled")
-
-        markets = rest.groupBy(*keyed(rest)).count()
-        size, largest = markets.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-        stage = Stage(settled, rest, final=size in (0, size_before), fits_in_tasks=largest <= max_market_rows(spark))
-        yield stage
-        if stage.final:
-            return
-        size_before = size
-        if hot:
-            groups = agent_groups(rest, scratch)
+def _pruned(edges: DataFrame, tiebreak: TieBreak | None) -> DataFrame:
+    return deque(sweeps(edges, tiebreak, in_task.shorten), maxlen=1).pop().rows()
+
+
+def _ordered(edges: DataFrame, tiebreak: TieBreak | None) -> DataFrame:
+    """The mutual pairs with their flags and order columns: the ranks, or given a tie-break, structs without ties."""
+
+    def order(side: str) -> Column:
+        if tiebreak is None:
+            return F.col(f"{side}_rank")
+        keys = [f"{side}_rank", *tiebreak(side), f"{OPPOSITE[side]}_id"]
+        return F.named_struct(*[part for index, key in enumerate(keys) for part in (F.lit(f"key{index}"), key)])
+
+    orders = {f"{side}_order": order(side) for side in SIDES}
+    return edges.where(is_mutual()).withColumns(orders | dict.fromkeys(_FLAGS, F.lit(False)))
 
 
-def _prune(pairs: DataFrame, side: str, lists: Groups) -> DataFrame:
+def _prune(pairs: DataFrame, lists: Groups, side: str) -> DataFrame:
     """Cut each list of one side below the best candidate that is keen on its owner, and see who is keen.
 
     A pair that arrives with both ends keen has had its rivals at the other end cut already.

@@ -46,9 +46,13 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, prefix:
 
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write (side, line_text) rows as a folder's two list files."""
+    """Write (side, line_text) rows as a folder's two list files.
+
+    Readers swallow a byte order mark that starts a file, so a space goes before one that starts a line.
+    """
+    text = F.when(F.col("line_text").startswith("\ufeff"), F.concat(F.lit(" "), "line_text"))
     for side, name in FILE_NAMES.items():
-        lines.where(on_side(side)).select("line_text").write.mode(mode).text(f"{folder}/{name}")
+        lines.where(on_side(side)).select(F.coalesce(text, "line_text")).write.mode(mode).text(f"{folder}/{name}")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

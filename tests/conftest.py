@@ -5,27 +5,33 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from pairloom.plans.settings import GROUP_ROWS, MARKET_ROWS, overridden
+from pairloom.plans.settings import GROUP_ROWS, PIECE_ROWS, SESSION_DEFAULTS, overridden
+from tests import odd_tables
+from tests.databases import Database
 
 # The ways in which the solvers can run, depending on the size and skew of their input.
 MODES = {
     "finish_in_tasks": {},
-    "all_on_spark": {MARKET_ROWS: 0},
-    "hot_groups": {GROUP_ROWS: 2, MARKET_ROWS: 6},
+    "all_on_spark": {PIECE_ROWS: 0},
+    "hot_groups": {GROUP_ROWS: 3, PIECE_ROWS: 6},
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="a folder of tables for the query tests to use in place of the sample")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -48,5 +54,20 @@ def group_mode(request, spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample(request):
+    return Database(request.config.getoption("--tables", None) or os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory):
+    return Database(odd_tables.write(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    return Database(odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True))
+
+
+@pytest.fixture(params=["odd", "sample", "empty"])
+def tables(request):
+    return request.getfixturevalue(request.param)

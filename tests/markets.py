@@ -15,10 +15,13 @@ PREFS = "side string, agent_id long, candidate_id long, pref_rank long"
 ODD_NUMBERS = [0, -1, -7, 1, 2, 3, 5, 8, 13, 2**32 + 1, 2**53 + 1, 2**63 - 2, 2**63 - 1, -(2**63)]
 
 
-def frame(spark, rows, schema):
+def arrow_table(rows, schema):
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+
+
+def frame(spark, rows, schema):
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def rows_of(table, *columns):
