@@ -1,0 +1,51 @@
+"""Stable matching with ties and incomplete lists on Apache Spark.
+
+The names here cover the common path from lists to verified pairs. ``pairloom.model`` describes the
+tables that they take and return.
+"""
+
+from pairloom.jobs.collections import convert_instances, match_instances, match_markets, match_random_markets
+from pairloom.jobs.matching import (
+    match_list_files,
+    match_market,
+    match_nested_lists,
+    match_random_market,
+    match_resumably,
+)
+from pairloom.operators.audit import InvalidMatching, blocking_pairs, verify
+from pairloom.operators.preferences import both_sides, listed_pairs, mutual_pairs
+from pairloom.plans.scratch import materialize, scratch_scope
+from pairloom.solvers.rounds import BASIC, LARGE
+from pairloom.solvers.shortlists import match_with_seats, optimal_matching
+from pairloom.sources.instance_files import Instances
+from pairloom.sources.list_files import read_lists, write_lists
+from pairloom.sources.pair_files import read_pairs, write_pairs
+
+__all__ = [
+    "BASIC",
+    "LARGE",
+    "Instances",
+    "InvalidMatching",
+    "blocking_pairs",
+    "both_sides",
+    "convert_instances",
+    "listed_pairs",
+    "match_instances",
+    "match_list_files",
+    "match_market",
+    "match_markets",
+    "match_nested_lists",
+    "match_random_market",
+    "match_random_markets",
+    "match_resumably",
+    "match_with_seats",
+    "materialize",
+    "mutual_pairs",
+    "optimal_matching",
+    "read_lists",
+    "read_pairs",
+    "scratch_scope",
+    "verify",
+    "write_lists",
+    "write_pairs",
+]

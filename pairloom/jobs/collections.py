@@ -13,6 +13,7 @@ from pairloom.model import MARKET, PAIR
 from pairloom.operators.audit import InvalidMatching, verify
 from pairloom.operators.preferences import mutual_pairs
 from pairloom.plans.folders import require_new
+from pairloom.plans.groups import stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers import rounds
 from pairloom.solvers.collection import MarketCollection
@@ -38,7 +39,7 @@ def match_markets(prefs: DataFrame, markets: DataFrame, algorithm: str = rounds.
     collection = MarketCollection(mutual_pairs(prefs))
     pairs = collection.by_rounds(algorithm)
     report = materialize(verify(pairs, collection.edges, markets=markets))
-    totals = report.selectExpr("count(*) AS markets", "nvl(sum(pairs), 0) AS pairs", "count_if(NOT valid) AS invalid").first()
+    totals = report.selectExpr("count(*) AS markets", "sum(pairs) AS pairs", "count_if(NOT valid) AS invalid").first()
     log.info("matched a collection: %s", totals.asDict())
     if totals.invalid:
         raise InvalidMatching(f"not a stable matching: {report.where('NOT valid').first().asDict()}")
@@ -48,10 +49,11 @@ def match_markets(prefs: DataFrame, markets: DataFrame, algorithm: str = rounds.
 def match_instances(files: Instances, out: str | None = None, algorithm: str = rounds.LARGE) -> SolvedMarkets:
     """Solve the valid files. ``out`` gets the tables ``pairs``, clustered by file, ``report`` and ``invalid``."""
     require_new(files.spark, out)
-    solved = match_markets(files.prefs(), files.headers(), algorithm)
+    solved = match_markets(files.prefs(repeats=True), files.headers(), algorithm)
     if out is not None:
         save(files.invalid(), f"{out}/invalid")
-        save(solved.pairs.selectExpr(f"{MARKET} AS instance_id", *PAIR), f"{out}/pairs", ["instance_id", "proposer_id"])
+        pairs = solved.pairs.selectExpr(f"{MARKET} AS instance_id", *PAIR)
+        save(pairs, f"{out}/pairs", cluster_by=["instance_id", "proposer_id"])
         save(solved.report.withColumnRenamed(MARKET, "instance_id"), f"{out}/report")
     return solved
 
@@ -75,14 +77,15 @@ def compare_solvers(files: Instances) -> DataFrame:
 
     ``basic_pairs`` breaks ties by id, ``large_pairs`` uses them, and ``ceiling_pairs`` ignores stability.
     """
-    markets = MarketCollection(mutual_pairs(files.prefs().drop("pos")))
-    matchings = {"basic_pairs": markets.optimal(), "large_pairs": markets.by_rounds(), "ceiling_pairs": markets.maximum()}
-    rows = files.headers()
-    for name, pairs in matchings.items():
-        rows = rows.unionByName(pairs.select(MARKET, F.lit(1).alias(name)), allowMissingColumns=True)
-    per_file = rows.groupBy(MARKET).agg(
-        F.max("config").alias("config"), F.max("n").alias("proposers"), *[F.count(name).alias(name) for name in matchings]
-    )
+    markets = MarketCollection(files.edges())
+    matchings = {
+        "basic_pairs": markets.optimal(),
+        "large_pairs": markets.by_rounds(),
+        "ceiling_pairs": markets.maximum(),
+    }
+    rows = stack(files.headers(), *[pairs.select(MARKET, F.lit(1).alias(name)) for name, pairs in matchings.items()])
+    counts = [F.count(name).alias(name) for name in matchings]
+    per_file = rows.groupBy(MARKET).agg(F.max("config").alias("config"), F.max("n").alias("proposers"), *counts)
     return per_file.groupBy(F.array_join(tokens.words("config"), " ").alias("config")).agg(
         F.count("*").alias("instances"), *[F.sum(name).alias(name) for name in ["proposers", *matchings]]
     )
@@ -105,7 +108,7 @@ def match_random_markets(
 ) -> tuple[DataFrame, SolvedMarkets]:
     """``draw_markets``, then solve them. ``out`` also gets a ``report`` and each request's ``pairs`` as text."""
     lists = draw_markets(requests, out)
-    solved = match_markets(unpack_tokens(lists), lists, algorithm)
-    write_pairs(solved.pairs.withColumnRenamed(MARKET, "request_id"), f"{out}/pairs", by="request_id")
+    solved = match_markets(unpack_tokens(lists, repeats=True), lists, algorithm)
+    write_pairs(solved.pairs, f"{out}/pairs")
     save(solved.report, f"{out}/report")
     return lists, solved

@@ -13,6 +13,8 @@ Any of them may also carry a ``market_id`` column, and then holds many independe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def keyed(table: DataFrame, *columns: str) -> list[str]:
     return [MARKET, *columns] if MARKET in table.columns else list(columns)
 
 
+def ids_first(keys: Sequence[str]) -> list[str]:
+    """The same keys with ``side`` and ``market_id`` last. Spark sorts fastest if the first key has many values."""
+    return sorted(keys, key=lambda name: name in (MARKET, "side"))
+
+
 def side_name(is_proposer: Column) -> Column:
     """'proposer' where the flag is true, else 'acceptor'."""
     return F.when(is_proposer, PROPOSER).otherwise(ACCEPTOR)

@@ -26,7 +26,7 @@ from pairloom.model import (
     keyed,
 )
 from pairloom.operators.preferences import both_ends, entries, entries_about, listed_pairs, mutual_pairs
-from pairloom.plans.groups import join_groups, stack
+from pairloom.plans.groups import join_groups, one_row, select_among, stack
 from pairloom.plans.scratch import materialize
 
 FAULTS = ["unacceptable", "inconsistent", "double_booked", "blocking"]
@@ -79,7 +79,23 @@ def preferred_alternatives(pairs: DataFrame, prefs: DataFrame) -> DataFrame:
 
 def blocking_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """The mutual ``edges`` whose ends both strictly prefer each other to their outcome."""
-    return _blocking(edges, _held(pairs, edges))
+    return blocking_against(edges, _held(pairs, edges))
+
+
+def blocking_against(edges: DataFrame, held: DataFrame) -> DataFrame:
+    """The mutual ``edges`` that beat, at both ends, the ``held`` edges: a pairing with its true ranks."""
+    tempted = edges.where(is_mutual())
+    for side in SIDES:
+        keys = keyed(edges, f"{side}_id")
+        outcome = held.groupBy(*keys).agg(F.min(f"{side}_rank").alias("partner_rank"))
+        compared = join_groups(tempted, outcome, keys, "left")
+        tempted = compared.where(f"partner_rank IS NULL OR {side}_rank < partner_rank").drop("partner_rank")
+    return tempted.select(*edges.columns)
+
+
+def pairs_of_members(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """A stored table of the pairs that share an agent with some of the edges. No others decide if those block."""
+    return materialize(select_among(pairs, *[edges.select(*keyed(edges, end)) for end in PAIR]))
 
 
 def enlargeable_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -115,13 +131,13 @@ def verify(
     held = _held(pairs, edges)
     partners = both_ends(pairs.select(*market, *PAIR)).groupBy(*market, *AGENT).count()
     if markets is None:
-        markets = pairs.limit(0) if market else pairs.sparkSession.range(0, 1, 1, 1)
+        markets = pairs.limit(0) if market else one_row(pairs.sparkSession)
     tallies = [
         markets.selectExpr(*market, "0L AS inconsistent"),
         pairs.selectExpr(*market, "1 AS pairs", "2 AS unacceptable"),
         held.selectExpr(*market, "-int(proposer_rank IS NOT NULL) - int(acceptor_rank IS NOT NULL) AS unacceptable"),
         partners.where("count > 1").selectExpr(*market, "1 AS double_booked"),
-        _blocking(edges, held).selectExpr(*market, "1 AS blocking"),
+        blocking_against(edges, held).selectExpr(*market, "1 AS blocking"),
     ]
     if confirmed is not None:
         tallies.append(_disagreements(pairs, confirmed))
@@ -142,6 +158,8 @@ def estimate_blocking_share(pairs: DataFrame, prefs: DataFrame, error: float = 0
     By Hoeffding's bound it misses by more than ``error`` with a chance below ``risk``. Pairs are drawn by
     a hash of their ids, so both sides drop the same ones at the scan and only the sample is shuffled.
     """
+    if not (0 < error < 1 and 0 < risk < 1):
+        raise ValueError(f"error and risk must lie between 0 and 1, not {error} and {risk}")
     needed = math.ceil(math.log(2 / risk) / (2 * error**2))
     rate, size = 1.0, prefs.count() / 2
     while True:
@@ -150,7 +168,8 @@ def estimate_blocking_share(pairs: DataFrame, prefs: DataFrame, error: float = 0
         size = sample.count()
         if size >= needed or rate == 1.0:
             break
-    blocking = _blocking(sample, materialize(listed_pairs(entries_about(prefs, pairs))))
+    held = materialize(listed_pairs(entries_about(prefs, pairs_of_members(pairs, sample))))
+    blocking = blocking_against(sample, held)
     return blocking.selectExpr(f"try_divide(count(*), {size}) AS blocking_share", f"{size}L AS checked_pairs")
 
 
@@ -158,17 +177,6 @@ def _held(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(edges.join(pairs, keyed(edges, *PAIR), "semi"))
 
 
-def _blocking(edges: DataFrame, held: DataFrame) -> DataFrame:
-    """The mutual edges that beat the ``held`` edges at both ends."""
-    tempted = edges.where(is_mutual())
-    for side in SIDES:
-        keys = keyed(edges, f"{side}_id")
-        outcome = held.groupBy(*keys).agg(F.min(f"{side}_rank").alias("partner_rank"))
-        compared = join_groups(tempted, outcome, keys, "left")
-        tempted = compared.where(f"partner_rank IS NULL OR {side}_rank < partner_rank").drop("partner_rank")
-    return tempted.select(*edges.columns)
-
-
 def _disagreements(placed: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Per proposer, the number of rows of ``inconsistent_pairs``, without forming them."""
     keys = keyed(placed, *PAIR)

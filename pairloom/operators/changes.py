@@ -1,7 +1,7 @@
 """Applying a log of list edits.
 
 Per entry, the change with the greatest (changed_at, change_id) decides, whenever it arrives. A null rank
-withdraws the entry. Withdrawn entries are remembered, so that a late older change cannot revive them.
+withdraws the entry.
 """
 
 from __future__ import annotations
@@ -13,11 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
-from pairloom.model import ENTRY, PAIR, side_name
-from pairloom.operators.preferences import entries
+from pairloom.model import ENTRY, PAIR, ids_first, side_name
 from pairloom.plans.groups import Groups, join_groups
-from pairloom.plans.scratch import materialize, scratch_scope
-from pairloom.sources.versioned import VersionedTable
 
 
 def as_edits(changes: DataFrame) -> DataFrame:
@@ -32,16 +29,11 @@ def as_edits(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_edits(edits: DataFrame) -> DataFrame:
-    """The deciding edit of each entry."""
-    latest = F.max(F.struct("changed_at", "change_id", "pref_rank")).alias("latest")
-    return edits.groupBy(*ENTRY).agg(latest).select(*ENTRY, "latest.*")
-
-
-def apply_edits(prefs: DataFrame, edits: DataFrame) -> DataFrame:
-    """The ``prefs`` after the edits. Untouched rows are filtered, not regrouped."""
-    untouched = join_groups(prefs, edits.select(*ENTRY).distinct(), ENTRY, "anti")
-    return untouched.select(*ENTRY, "pref_rank").unionByName(latest_edits(edits).select(*ENTRY, "pref_rank"))
+def apply_changes(prefs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``prefs`` after a change log. Untouched rows are filtered, not regrouped."""
+    latest = F.max(F.struct("changed_at", "change_id", "pref_rank"))["pref_rank"]
+    edited = as_edits(changes).groupBy(*ids_first(ENTRY)).agg(latest.alias("pref_rank"))
+    return join_groups(prefs, edited, ENTRY, "anti").select(*ENTRY, "pref_rank").unionByName(edited)
 
 
 def arrival_batches(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
@@ -75,28 +67,3 @@ def mutual_interest(changes: DataFrame, within: timedelta) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.sum("hits").alias("hits"), F.timestamp_micros(F.min("at")).alias("mutual_at"))
     )
-
-
-class PreferenceStore:
-    """Stored preference lists into which batches of changes are merged, in any order and any number of times."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = VersionedTable(spark, folder, ENTRY)
-
-    def initialize(self, prefs: DataFrame) -> None:
-        """Store the lists as they were before any change, unless that has been done."""
-        unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
-        self._table.replace(0, entries(prefs).withColumns(unchanged))
-
-    def merge(self, changes: DataFrame) -> None:
-        """Write, as one new version, those of the changes that are newer than what is stored."""
-        with scratch_scope():
-            edits = materialize(latest_edits(as_edits(changes)))
-            stored = self._table.read(among=edits.select(*ENTRY)).where("change_id IS NOT NULL")
-            stamps = stored.select(*ENTRY, F.struct("changed_at", "change_id").alias("stored"))
-            newer = edits.join(stamps, ENTRY, "left").where("stored IS NULL OR struct(changed_at, change_id) > stored")
-            self._table.upsert(self._table.version() + 1, newer.drop("stored"))
-
-    def entries(self, among: DataFrame | None = None) -> DataFrame:
-        """The current entries, or those of some owners, each with the ``change_id`` that set it, if any."""
-        return self._table.read(among).where("pref_rank IS NOT NULL").select(*ENTRY, "pref_rank", "change_id")

@@ -20,13 +20,14 @@ from pairloom.model import (
     RANKS,
     SIDES,
     entry_pair,
+    ids_first,
     is_entry,
     is_mutual,
     keyed,
     on_side,
     side_name,
 )
-from pairloom.plans.groups import Groups, join_groups
+from pairloom.plans.groups import Groups, join_groups, one_row, stack
 
 
 def one_side(table: DataFrame, side: str) -> DataFrame:
@@ -163,17 +164,18 @@ def assign_ties(prefs: DataFrame, p_tie: float, draw_key: int = 0) -> DataFrame:
 
 def tie_groups(prefs: DataFrame) -> DataFrame:
     """One row per owner and rank with the ``candidates`` of that rank, ascending, and their number."""
-    return (
-        entries(prefs)
-        .groupBy(*keyed(prefs, *AGENT, "pref_rank"))
-        .agg(F.count("*").alias("group_size"), F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
-    )
+    tie = keyed(prefs, *AGENT, "pref_rank")
+    grouped = entries(prefs).groupBy(*ids_first(tie)).agg(F.collect_list("candidate_id").alias("ids"))
+    return grouped.selectExpr(*tie, "bigint(size(ids)) AS group_size", "sort_array(ids) AS candidates")
 
 
-def list_summaries(prefs: DataFrame) -> DataFrame:
-    """Per owner: ``entries``, ``ties`` (entries less distinct ranks) and ``first_choice_id``."""
+def list_summaries(prefs: DataFrame, repeats: bool = True) -> DataFrame:
+    """Per owner: ``entries``, ``ties`` (entries less distinct ranks) and ``first_choice_id``.
+
+    ``repeats=False`` saves a shuffle for a table of distinct entries and rows that only name an owner.
+    """
     per_rank = (
-        entries_and_owners(prefs)
+        (entries_and_owners(prefs) if repeats else prefs)
         .groupBy(*keyed(prefs, *AGENT, "pref_rank"))
         .agg(F.count("candidate_id").alias("size"), F.min("candidate_id").alias("head"))
     )
@@ -186,10 +188,9 @@ def list_summaries(prefs: DataFrame) -> DataFrame:
 
 def side_stats(prefs: DataFrame) -> DataFrame:
     """Two rows, even without agents: each side's ``agents``, ``avg_length`` and ``avg_ties``."""
-    sides = prefs.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(SIDES))).alias("side"))
+    sides = one_row(prefs.sparkSession, sides=list(SIDES)).select(F.explode("sides").alias("side"))
     return (
-        list_summaries(prefs)
-        .unionByName(sides, allowMissingColumns=True)
+        stack(list_summaries(prefs), sides)
         .groupBy("side")
         .agg(F.count("entries").alias("agents"), F.avg("entries").alias("avg_length"), F.avg("ties").alias("avg_ties"))
     )

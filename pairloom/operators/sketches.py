@@ -11,9 +11,9 @@ from pairloom.model import ACCEPTOR, AGENT, PROPOSER, is_entry, is_mutual, on_si
 from pairloom.operators.preferences import entries_and_owners
 from pairloom.plans.groups import Groups, join_groups
 
-# Sketch sizes, as powers of two, for standard errors of 0.8% and 1.6%.
+# Sketch sizes, as powers of two, for standard errors of 0.8% and 2.3%.
 _LISTING_BITS = 14
-_RIVAL_BITS = 12
+_RIVAL_BITS = 11
 
 
 def list_length_quantiles(prefs: DataFrame, per_mille: Sequence[int], accuracy: int = 10_000) -> DataFrame:
@@ -21,10 +21,8 @@ def list_length_quantiles(prefs: DataFrame, per_mille: Sequence[int], accuracy:
 
     An estimate is off by at most one ``accuracy``-th of the agents.
     """
-    roles = F.array(
-        F.expr("struct(side, agent_id, true AS owner)"),
-        F.struct(side_name(on_side(ACCEPTOR)).alias("side"), F.col("candidate_id").alias("agent_id"), F.lit(False).alias("owner")),
-    )
+    listed = [side_name(on_side(ACCEPTOR)).alias("side"), F.expr("candidate_id AS agent_id"), F.expr("false AS owner")]
+    roles = F.array(F.expr("struct(side, agent_id, true AS owner)"), F.struct(*listed))
     per_agent = (
         entries_and_owners(prefs)
         .select(is_entry().alias("real"), F.inline(roles))
@@ -70,4 +68,5 @@ def rival_counts(edges: DataFrame) -> DataFrame:
         ties, ["acceptor_rank"], {"field": F.col("field")}, total=F.hll_union_agg, add=F.hll_union
     )
     rivals = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("field")) - 1, F.lit(0))
-    return join_groups(edges, fields, tie).groupBy("proposer_id").agg(F.count("*").alias("mutual_entries"), rivals.alias("rivals"))
+    per_proposer = join_groups(edges, fields, tie).groupBy("proposer_id")
+    return per_proposer.agg(F.count("*").alias("mutual_entries"), rivals.alias("rivals"))

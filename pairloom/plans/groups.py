@@ -8,9 +8,10 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pairloom.model import ids_first
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import max_group_rows, shuffle_partitions
 
@@ -56,7 +57,7 @@ class Groups:
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over its whole group to every row, as new columns."""
-        group = Window.partitionBy(*self.keys)
+        group = self._window()
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def running(
@@ -71,7 +72,7 @@ class Groups:
 
         ``total`` aggregates values and ``add`` combines two totals, so sketches work as well as numbers.
         """
-        so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = self._window().orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: total(value).over(so_far) for name, value in values.items()})
 
     def number(self, rows: DataFrame, order: Order, name: str = "pos", start: int = 0) -> DataFrame:
@@ -83,7 +84,7 @@ class Groups:
 
         ``tiebreak`` orders equal values and must be unique within a group.
         """
-        by_value = Window.partitionBy(*self.keys).orderBy(value)
+        by_value = self._window().orderBy(value)
         return self.number(rows, [value, tiebreak]).withColumn("choice_no", F.dense_rank().over(by_value).cast("long"))
 
     def place(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
@@ -91,7 +92,7 @@ class Groups:
 
         The last two are ``tie_pos`` and ``tie_end``.
         """
-        by_value = Window.partitionBy(*self.keys).orderBy(value)
+        by_value = self._window().orderBy(value)
         whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         spans = {
             "length": F.count("*").over(whole),
@@ -100,6 +101,9 @@ class Groups:
         }
         return self.number(rows, [value, tiebreak]).withColumns(spans)
 
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*ids_first(self.keys))
+
 
 @dataclass(frozen=True, eq=False)
 class _HotGroups(Groups):
@@ -123,7 +127,7 @@ class _HotGroups(Groups):
         sliced = self.scratch.write(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         carry = {name: f"_carry_{name}" for name in values}
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = self._window().orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carries = (
             sliced.groupBy(*slice_keys)
             .agg(*[total(value).alias(carry[name]) for name, value in values.items()])
@@ -216,6 +220,22 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return joined.drop("_route")
 
 
+def select_among(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of any of the ``wanted`` tables in all of that table's columns."""
+    if len(wanted) == 1:
+        return join_groups(rows, wanted[0].distinct(), wanted[0].columns, "semi").select(*rows.columns)
+    marked, marks = rows, [f"_wanted_{index}" for index in range(len(wanted))]
+    for mark, table in zip(marks, wanted):
+        marked = join_groups(marked, table.distinct().withColumn(mark, F.lit(True)), table.columns, "left")
+    return marked.where(F.coalesce(*marks)).select(*rows.columns)
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table with a single row of constants, in which whole numbers are bigints."""
+    constants = {name: F.lit(value).cast("long") if type(value) is int else F.lit(value) for name, value in values.items()}
+    return spark.range(0, 1, 1, 1).withColumns(constants).drop("id")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of some tables, with nulls for the columns that one lacks.
 

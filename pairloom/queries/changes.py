@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.tokens import format_tokens
 from pairloom.jobs.matching import rematch
-from pairloom.model import PAIR, PROPOSER, RANKS, on_side
-from pairloom.operators.changes import PreferenceStore, arrival_batches
+from pairloom.model import PROPOSER, on_side
+from pairloom.operators.changes import arrival_batches
 from pairloom.plans.folders import output_folder
 from pairloom.solvers.shortlists import optimal_matching
+from pairloom.sources.stored_lists import StoredLists
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.sources.tables import load, load_edges, load_list_lines, load_pairs, load_prefs
 from pairloom.streaming.activity import ChangeActivity, MutualInterest
@@ -24,7 +25,7 @@ from pairloom.streaming.lists import BlockingAlerts, ListSummaries, LiveMatching
 
 def merge_preference_changes(spark: SparkSession, tables: str, batches: int = 3, out: str | None = None) -> DataFrame:
     """The stored entries after ``pref_changes`` has been merged into them, each with its deciding change."""
-    store = PreferenceStore(spark, output_folder(spark, out, "entries"))
+    store = StoredLists(spark, output_folder(spark, out, "lists"))
     store.initialize(load_prefs(spark, tables))
     for batch in _change_batches(spark, tables, batches):
         store.merge(batch)
@@ -73,7 +74,7 @@ def stream_blocking_alerts(spark: SparkSession, tables: str, batches: int = 3, o
     """The pairs that ``pref_changes`` has made block the placements."""
     out = output_folder(spark, out, "alerts")
     job = BlockingAlerts(spark, out, load_prefs(spark, tables), load_pairs(spark, tables, "placements"))
-    return job.replay(_change_batches(spark, tables, batches)).select(*PAIR, *RANKS)
+    return job.replay(_change_batches(spark, tables, batches))
 
 
 def stream_live_matching(spark: SparkSession, tables: str, batches: int = 3, out: str | None = None) -> DataFrame:

@@ -9,8 +9,7 @@ from pairloom.jobs import collections
 from pairloom.model import AGENT, ENTRY, MARKET, PROPOSER, on_side
 from pairloom.plans.folders import output_folder
 from pairloom.plans.groups import join_groups
-from pairloom.plans.scratch import materialize
-from pairloom.sources import list_files, pair_files
+from pairloom.sources import generator, instance_files, list_files, pair_files
 from pairloom.sources.tables import load, load_instances, load_list_lines, load_pairs, load_prefs, save
 
 
@@ -20,7 +19,7 @@ def read_preference_lines(spark: SparkSession, tables: str, out: str | None = No
     list_files.write_lines(load_list_lines(spark, tables), out)
     lists = list_files.read_lists(spark, out)
     save(lists.rejected, f"{out}/rejected")
-    return lists.prefs.select(on_side(PROPOSER).alias("is_proposer"), "agent_id", "candidate_id", "pref_rank", "pos")
+    return lists.prefs().select(on_side(PROPOSER).alias("is_proposer"), "agent_id", "candidate_id", "pref_rank", "pos")
 
 
 def reject_preference_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -33,10 +32,8 @@ def reject_preference_lines(spark: SparkSession, tables: str, out: str | None =
 def write_preference_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write both preference tables as list files and return the lines. Ids below 1 are reported in ``left_out``."""
     out, prefs = output_folder(spark, out, "list-files"), load_prefs(spark, tables)
-    lines = materialize(list_files.format_lines(prefs))
-    list_files.write_lines(lines, out)
     save(list_files.unwritable(prefs), f"{out}/left_out")
-    return lines
+    return list_files.write_lists(prefs, out)
 
 
 def read_instance_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -49,7 +46,7 @@ def read_instance_files(spark: SparkSession, tables: str, out: str | None = None
 
 def check_instance_files(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each instance file is sound, or else empty, truncated or malformed."""
-    return load_instances(spark, tables).checks()
+    return instance_files.check_files(load(spark, tables, "instance_lines"))
 
 
 def instance_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +71,11 @@ def generate_preferences(spark: SparkSession, tables: str, out: str | None = Non
     """Every agent's list, in token form, of each random market in ``market_requests``."""
     lists = collections.draw_markets(load(spark, tables, "market_requests"), output_folder(spark, out, "drawn"))
     return lists.select(lists[MARKET].alias("request_id"), *AGENT, format_tokens(lists.tokens).alias("tokens"))
+
+
+def random_market_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per valid request and side: the mean list length and mean ties drawn, beside the length asked for."""
+    requests = load(spark, tables, "market_requests")
+    stats = generator.list_stats(generator.draw_lists(requests)).withColumnRenamed(MARKET, "request_id")
+    asked = generator.check_requests(requests).selectExpr("request_id", "side_size * (1 - p_incomplete) AS asked_length")
+    return stats.join(asked, "request_id")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.tokens import format_tokens
 from pairloom.jobs import collections, matching
-from pairloom.model import AGENT, MARKET, PAIR, PROPOSER
+from pairloom.model import AGENT, MARKET, PAIR, PROPOSER, SIDES
 from pairloom.operators import audit, outcomes, scores
+from pairloom.operators.preferences import agents
 from pairloom.plans.folders import new_folder, output_folder
+from pairloom.plans.groups import one_row, stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers import maximum, policies, rounds, shortlists
 from pairloom.sources import list_files
@@ -59,11 +61,14 @@ def large_match_round_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 def match_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Size, rounds and verdict of either solver. ``out`` gets a folder of results for each."""
-    out, prefs = output_folder(spark, out, "matchings"), load_prefs(spark, tables)
-    edges = load_edges(spark, tables, one_sided=True)
-    solved = [matching.match_market(prefs, name, f"{out}/{name}", edges=edges) for name in (rounds.BASIC, rounds.LARGE)]
-    summaries = reduce(DataFrame.union, [market.summary() for market in solved])
-    return summaries.select("algorithm", "pairs", "rounds", "unmatched_proposers", "unmatched_acceptors", "valid")
+    out, edges = output_folder(spark, out, "matchings"), load_edges(spark, tables, one_sided=True)
+    reports = []
+    for algorithm in (rounds.BASIC, rounds.LARGE):
+        _, report = matching.match_edges(edges, algorithm, f"{out}/{algorithm}")
+        reports.append(one_row(spark, **asdict(report)))
+    sizes = dict(agents(load_prefs(spark, tables)).groupBy("side").count().collect())
+    unmatched = [(sizes.get(side, 0) - F.col("pairs")).alias(f"unmatched_{side}s") for side in SIDES]
+    return stack(*reports).select("algorithm", "pairs", "rounds", *unmatched, "valid")
 
 
 def resume_stopped_match(spark: SparkSession, tables: str, stop_after: int = 3, out: str | None = None) -> DataFrame:
@@ -94,6 +99,13 @@ def match_instance_files(spark: SparkSession, tables: str, out: str | None = Non
     return outcomes.proposer_outcomes(pairs, files.agents()).withColumnRenamed(MARKET, "instance_id")
 
 
+def instance_match_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per instance file: its ``status`` and ``n``, and if it could be solved, the size of its matching and the verdict."""
+    files = load_instances(spark, tables)
+    report = collections.match_instances(files).report.selectExpr(f"{MARKET} AS instance_id", "pairs", "valid")
+    return files.checks().select("instance_id", "status", "n").join(report, "instance_id", "left")
+
+
 def match_random_markets(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every agent's list and partner in a large stable matching of each market in ``market_requests``."""
     out = output_folder(spark, out, "random-matchings")
@@ -174,6 +186,7 @@ def match_leftover_agents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _play(spark: SparkSession, tables: str, algorithm: str, max_rounds: int | None = None) -> rounds.Run:
+    rounds.check_limit(max_rounds)
     return rounds.solve(load_edges(spark, tables, one_sided=algorithm == rounds.BASIC), algorithm, max_rounds)
 
 

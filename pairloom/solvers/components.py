@@ -42,7 +42,7 @@ def submarkets(edges: DataFrame) -> DataFrame:
 
 
 def with_pieces(pairs: DataFrame, keep_in: Scratch) -> DataFrame:
-    """Copy a stored table of pairs, adding a ``piece`` that is equal for pairs which a chain of others links."""
+    """Copy a stored table of pairs, adding a ``PIECE`` that is equal for pairs which a chain of others links."""
     scratch = Scratch()
     _, roots = _contract(pairs, scratch)
     labelled = keep_in.write(_follow(pairs.withColumn(PIECE, F.col("proposer_id")), PIECE, roots))

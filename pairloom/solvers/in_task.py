@@ -1,7 +1,7 @@
 """Finishing small independent pieces inside tasks.
 
 Matching ends in chains of single moves, each of which would cost a Spark stage. A *piece* is a market
-or, if the table has a ``piece`` column, a connected part of one. Once pieces have been counted and found
+or, if the table has a ``PIECE`` column, a connected part of one. Once pieces have been counted and found
 to be under the session's limit, Spark deals them out and these routines play many at once on arrays.
 """
 
@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Routine = Callable[[pa.Table], pa.Table]
 
-PIECE = "piece"
+PIECE = "_piece"
 
 # A task gathers whole pieces until it has this many rows.
 _GATHER_ROWS = 100_000

@@ -17,7 +17,7 @@ from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, is_mutual
 from pairloom.operators.audit import blocking_pairs
 from pairloom.operators.outcomes import assignments
 from pairloom.operators.preferences import agents
-from pairloom.plans.groups import Groups, join_groups, largest_group, stack
+from pairloom.plans.groups import Groups, join_groups, largest_group, one_row, stack
 from pairloom.plans.scratch import Scratch, materialize
 from pairloom.solvers.components import with_pieces
 from pairloom.solvers.in_task import PIECE, admit
@@ -37,8 +37,10 @@ def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: i
     if draws < 1:
         raise ValueError(f"there must be at least one draw, not {draws}")
     numbers = range(1, draws + 1)
+    # What pruning rules out with the ties left in is out under every lottery, so the draws share that work.
+    possible = next(sweeps(edges, tiebreak=None)).rows().select(*PAIR, *RANKS)
     matchings = optimal_matching(
-        _variants(edges, numbers), lambda side: [lottery(F.lit(OPPOSITE[side]), f"{OPPOSITE[side]}_id")]
+        _variants(possible, numbers), lambda side: [lottery(F.lit(OPPOSITE[side]), f"{OPPOSITE[side]}_id")]
     )
     sizes = dict(matchings.groupBy(MARKET).count().collect())
     best = max(numbers, key=lambda draw: sizes.get(draw, 0))
@@ -70,14 +72,15 @@ def fair_matching(edges: DataFrame) -> DataFrame:
     if not longest:
         return settled
     acceptors = Groups.sized(edges.sparkSession, ["acceptor_id"], longest)
-    placed = acceptors.number(with_pieces(knots, Scratch()), [*reversed(RANKS), "proposer_id"], "place", start=1)
+    knots = with_pieces(knots, Scratch()).withColumnRenamed(PIECE, "knot")
+    placed = acceptors.number(knots, [*reversed(RANKS), "proposer_id"], "place", start=1)
     depths = sorted({longest, *(round(2 ** (step / 2)) for step in range(math.ceil(2 * math.log2(longest))))})
     options = optimal_matching(materialize(_variants(placed, depths).where(f"place <= {MARKET}")), tiebreak)
 
     # A depth that leaves anyone of the knot unmatched was too tight and gives no stable matching.
     merit = F.expr(f"struct(-count(*), sum(double(proposer_rank) + acceptor_rank), {MARKET}) AS merit")
-    chosen = options.groupBy(PIECE, MARKET).agg(merit).groupBy(PIECE).agg(F.min_by(MARKET, "merit").alias(MARKET))
-    return settled.unionByName(join_groups(options, chosen, [PIECE, MARKET], "semi").select(*PAIR, *RANKS))
+    chosen = options.groupBy("knot", MARKET).agg(merit).groupBy("knot").agg(F.min_by(MARKET, "merit").alias(MARKET))
+    return settled.unionByName(join_groups(options, chosen, ["knot", MARKET], "semi").select(*PAIR, *RANKS))
 
 
 def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
@@ -145,7 +148,7 @@ def shortlist_costs(edges: DataFrame, depths: Sequence[int]) -> DataFrame:
     short = full.where(f"choice_no <= {MARKET}")
     matchings = optimal_matching(short)
     tables = {"entries": short, "pairs": matchings, "blocking": blocking_pairs(matchings, full)}
-    every_depth = _variants(edges.sparkSession.range(0, 1, 1, 1), depths)
+    every_depth = _variants(one_row(edges.sparkSession), depths)
     rows = stack(every_depth, *[table.select(MARKET, F.lit(1).alias(name)) for name, table in tables.items()])
     return rows.groupBy(F.col(MARKET).alias("depth")).agg(*[F.count(name).alias(name) for name in tables])
 

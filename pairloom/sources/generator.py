@@ -16,17 +16,20 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairloom.functions.draws import random_long, uniform
 from pairloom.functions.sql import columns
-from pairloom.model import AGENT, ENTRY, MARKET
+from pairloom.model import AGENT, ENTRY, MARKET, ids_first
 from pairloom.operators.preferences import both_ends
-from pairloom.plans.groups import spread_range
+from pairloom.plans.groups import one_row, spread_range
 from pairloom.plans.settings import shuffle_partitions
 
 # The tile routine travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+REQUEST_SCHEMA = "request_id long, side_size long, p_incomplete double, p_tie double, draw_key long"
+
 # What a request gets for the options that it leaves out.
 DEFAULTS = {"side_size": 100, "p_incomplete": 0.8, "p_tie": 0.2}
 
@@ -41,13 +44,8 @@ def one_request(
     draw_key: int | None = None,
 ) -> DataFrame:
     """A table with the single request 1."""
-    return spark.range(1, 2, 1, 1).select(
-        F.col("id").alias("request_id"),
-        F.lit(side_size).cast("long").alias("side_size"),
-        F.lit(p_incomplete).cast("double").alias("p_incomplete"),
-        F.lit(p_tie).cast("double").alias("p_tie"),
-        F.lit(draw_key).cast("long").alias("draw_key"),
-    )
+    request = one_row(spark, request_id=1, side_size=side_size, p_incomplete=p_incomplete, p_tie=p_tie, draw_key=draw_key)
+    return request.to(StructType.fromDDL(REQUEST_SCHEMA))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -73,8 +71,8 @@ def draw_lists(requests: DataFrame, tile_pairs: int = TILE_PAIRS) -> DataFrame:
     key, candidate = F.col("draw_key"), F.col("candidate_id")
     token = F.when(uniform(key, "tie", *ENTRY) < F.col("p_tie"), -candidate).otherwise(candidate)
     entry = F.when(candidate.isNotNull(), F.struct(random_long(key, "order", *ENTRY), token.alias("token")))
-    shuffled = ends.groupBy(MARKET, *AGENT).agg(F.sort_array(F.collect_list(entry))["token"].alias("tokens"))
-    return shuffled.withColumn("tokens", F.expr("transform(tokens, (token, i) -> IF(i = 0, abs(token), token))"))
+    lists = ends.groupBy(*ids_first([MARKET, *AGENT])).agg(F.sort_array(F.collect_list(entry))["token"].alias("drawn"))
+    return lists.selectExpr(MARKET, *AGENT, "transform(drawn, (token, i) -> IF(i = 0, abs(token), token)) AS tokens")
 
 
 def list_stats(lists: DataFrame) -> DataFrame:
@@ -106,7 +104,8 @@ def _draw_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in batch.to_pylist():
             random = np.random.default_rng([tile["draw_key"] % 2**64, tile["tile"]])
-            rows, cols = np.divmod(_kept_cells(random, tile["height"] * tile["width"], tile["p_incomplete"]), tile["width"])
+            kept = _kept_cells(random, tile["height"] * tile["width"], tile["p_incomplete"])
+            rows, cols = np.divmod(kept, tile["width"])
             owners = np.arange(tile["height"] if tile["left"] == 0 else 0)
             lonely = np.setdiff1d(owners, rows)
             proposers = tile["top"] + np.concatenate([rows, lonely, owners])

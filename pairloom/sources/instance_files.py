@@ -10,7 +10,7 @@ from pairloom.functions import tokens
 from pairloom.functions.sql import columns
 from pairloom.model import AGENT, MARKET, on_side, side_name
 from pairloom.operators.preferences import list_summaries, mutual_pairs
-from pairloom.plans.groups import Groups, join_groups
+from pairloom.plans.groups import Groups, stack
 from pairloom.plans.scratch import materialize
 from pairloom.sources.list_files import FILE_NAMES
 from pairloom.sources.nested_lists import unpack_tokens
@@ -48,32 +48,56 @@ def _file_name(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
+def check_files(lines: DataFrame) -> DataFrame:
+    """Per file: ``n``, ``list_count``, and a ``status`` of 'empty', 'header', 'count', 'token' or 'ok'.
+
+    Only a few numbers per line are shuffled, not its text.
+    """
+    return _checks(_judge(lines))
+
+
+def _judge(lines: DataFrame) -> DataFrame:
+    """Number each file's lines that are not blank from 1, as ``ordinal``, and add what is known of the file."""
+    text = F.col("text")
+    marked = lines.select("instance_id", "line_no", tokens.trimmed("line_text").alias("text")).withColumns(
+        {
+            "blank": text == "",
+            "faulty": ~tokens.is_token_list(text),
+            "number": tokens.parse_number(tokens.first_word(text)),
+        }
+    )
+    about_file = columns(
+        n="min(IF(ordinal = 1, number, NULL))",
+        filled="max(ordinal)",
+        bad_line_no="min(IF(faulty AND ordinal > 1, line_no, NULL))",
+    )
+    status = """CASE WHEN filled = 0 THEN 'empty'
+                     WHEN n IS NULL THEN 'header'
+                     WHEN filled - 1 - n != n THEN 'count'
+                     WHEN bad_line_no IS NOT NULL THEN 'token'
+                     ELSE 'ok' END"""
+
+    def describe(rows: DataFrame, files: Groups) -> DataFrame:
+        return files.attach(files.running(rows, ["line_no"], columns(ordinal="int(NOT blank)")), **about_file)
+
+    judged = Groups.of(lines, ["instance_id"]).each(marked, describe).withColumn("status", F.expr(status))
+    return judged.where("NOT blank OR filled = 0").drop("line_no", "blank", "faulty", "number")
+
+
+def _checks(judged: DataFrame) -> DataFrame:
+    counts = ["greatest(filled - 1, 0) AS list_count", "IF(status = 'token', bad_line_no, NULL) AS bad_line_no"]
+    return judged.where("ordinal <= 1").selectExpr("instance_id", "status", "n", *counts).distinct()
+
+
 class Instances:
     """A collection of instance files, given as (instance_id, line_no, line_text) rows in any order.
 
-    Lines are numbered and judged once, in one shuffle by file. Blank lines do not count.
+    Lines are numbered and judged once, in one shuffle by file, and stored. Blank lines do not count.
     """
 
     def __init__(self, lines: DataFrame) -> None:
         self.spark = lines.sparkSession
-        text = F.col("text")
-        marked = lines.select("instance_id", "line_no", tokens.trimmed("line_text").alias("text")).withColumns(
-            {"faulty": ~tokens.is_token_list(text), "number": tokens.parse_number(tokens.first_word(text))}
-        )
-        files = Groups.of(lines, ["instance_id"])
-        counted = files.running(marked, ["line_no"], columns(ordinal="int(text != '')"))
-        about_file = columns(
-            n="min(IF(ordinal = 1, number, NULL))",
-            filled="max(ordinal)",
-            bad_line_no="min(IF(faulty AND ordinal > 1, line_no, NULL))",
-        )
-        status = """CASE WHEN filled = 0 THEN 'empty'
-                         WHEN n IS NULL THEN 'header'
-                         WHEN filled - 1 - n != n THEN 'count'
-                         WHEN bad_line_no IS NOT NULL THEN 'token'
-                         ELSE 'ok' END"""
-        judged = files.attach(counted, **about_file).withColumn("status", F.expr(status))
-        self._lines = materialize(judged.where("text != '' OR filled = 0").drop("line_no", "faulty", "number"))
+        self._lines = materialize(_judge(lines))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Instances:
@@ -81,18 +105,8 @@ class Instances:
         return cls(read_lines(spark, folder))
 
     def checks(self) -> DataFrame:
-        """Per file: ``n``, ``list_count``, and a ``status`` of 'empty', 'header', 'count', 'token' or 'ok'."""
-        return (
-            self._lines.where("ordinal <= 1")
-            .selectExpr(
-                "instance_id",
-                "status",
-                "n",
-                "greatest(filled - 1, 0) AS list_count",
-                "IF(status = 'token', bad_line_no, NULL) AS bad_line_no",
-            )
-            .distinct()
-        )
+        """What ``check_files`` says of each file."""
+        return _checks(self._lines)
 
     def invalid(self) -> DataFrame:
         """The checks of the files that cannot be solved."""
@@ -111,9 +125,13 @@ class Instances:
         """The agents of the valid files, numbered from 1 on each side."""
         return self._lists().drop("tokens")
 
-    def prefs(self) -> DataFrame:
+    def prefs(self, repeats: bool = False) -> DataFrame:
         """The lists of the valid files as ``prefs`` with ``pos``, one market per file."""
-        return unpack_tokens(self._lists())
+        return unpack_tokens(self._lists(), repeats)
+
+    def edges(self) -> DataFrame:
+        """The mutual pairs of the valid files, without ``pos``."""
+        return mutual_pairs(self.prefs(repeats=True).drop("pos"))
 
     def list_lines(self) -> DataFrame:
         """Each well-shaped file as the lines of a config and two list files; tokens are copied unchecked."""
@@ -130,19 +148,19 @@ class Instances:
     def profile(self) -> DataFrame:
         """Per valid file: its header, and how incomplete and how tied its lists really are."""
         prefs = materialize(self.prefs().drop("pos"))
-        lists = list_summaries(prefs).select(MARKET, "entries", "ties")
-        mutual = mutual_pairs(prefs).select(MARKET, F.lit(1).alias("mutual"))
+        mutual = mutual_pairs(prefs).select(MARKET, F.lit(1).alias("mutual_pairs"))
         totals = (
-            lists.unionByName(mutual, allowMissingColumns=True)
+            stack(list_summaries(prefs, repeats=False), mutual)
             .groupBy(MARKET)
-            .agg(F.sum("entries").alias("entries"), F.sum("ties").alias("ties"), F.count("mutual").alias("mutual_pairs"))
+            .agg(*[F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("entries", "ties", "mutual_pairs")])
+        )
+        shares = columns(
+            incomplete_share="1 - mutual_pairs / (double(n) * n)", tie_share="try_divide(ties, entries - 2 * n)"
         )
-        shares = columns(incomplete_share="1 - mutual_pairs / (double(n) * n)", tie_share="try_divide(ties, entries - 2 * n)")
         return self.headers().join(totals, MARKET).withColumns(shares).drop("ties")
 
     def _owned(self, condition: str) -> DataFrame:
-        first_half = F.expr("ordinal <= n + 1")
-        owner = {"side": side_name(first_half), "agent_id": F.col("ordinal") - 1 - F.when(first_half, 0).otherwise(F.col("n"))}
+        owner = {"side": side_name(F.expr("ordinal <= n + 1")), "agent_id": F.expr("(ordinal - 2) % n + 1")}
         return self._lines.where(condition).withColumns(owner)
 
     def _lists(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pairloom.functions import tokens
-from pairloom.model import ACCEPTOR, AGENT, ENTRY, PROPOSER, is_entry, on_side
+from pairloom.model import ACCEPTOR, AGENT, ENTRY, PROPOSER, ids_first, is_entry, on_side
 from pairloom.plans.folders import exists
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import materialize
@@ -21,11 +21,15 @@ FILE_NAMES = {PROPOSER: "men.list", ACCEPTOR: "women.list"}
 
 @dataclass(frozen=True)
 class ParsedLists:
-    """The accepted lines as ``prefs`` with ``pos``, and the ``rejected`` lines, unchanged, with a ``reason``."""
+    """The accepted ``lists``, as ``tokens`` per agent, and the ``rejected`` lines, unchanged, with a ``reason``."""
 
-    prefs: DataFrame
+    lists: DataFrame
     rejected: DataFrame
 
+    def prefs(self, repeats: bool = False) -> DataFrame:
+        """The accepted lists as ``prefs`` with ``pos``."""
+        return unpack_tokens(self.lists, repeats)
+
 
 def read_lists(spark: SparkSession, folder: str) -> ParsedLists:
     """Read and parse a folder's two list files, each a single file or a folder of parts.
@@ -80,7 +84,7 @@ def gather_lists(split: DataFrame) -> DataFrame:
     agreed = F.min("tokens") == F.max("tokens")
     return (
         split.where("reason IS NULL")
-        .groupBy(*AGENT)
+        .groupBy(*ids_first(AGENT))
         .agg(
             F.count("*").alias("line_count"),
             (~agreed).alias("conflicting"),
@@ -92,18 +96,26 @@ def gather_lists(split: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> ParsedLists:
     """Parse (side, line_text) rows. An agent's equal lines count once; differing ones are a 'conflict'."""
     split = materialize(split_lines(lines))
-    lists = gather_lists(split)
+    lists = materialize(gather_lists(split))
     conflicts = join_groups(split.where("reason IS NULL"), lists.where("conflicting").select(*AGENT), AGENT, "semi")
     rejected = split.where("reason IS NOT NULL").unionByName(conflicts.withColumn("reason", F.lit("conflict")))
     accepted = lists.where("NOT conflicting").select(*AGENT, "tokens")
-    return ParsedLists(unpack_tokens(accepted), rejected.select(*lines.columns, "reason"))
+    return ParsedLists(accepted, rejected.select(*lines.columns, "reason"))
+
+
+def write_lists(prefs: DataFrame, folder: str) -> DataFrame:
+    """Write ``prefs`` as a folder's two list files, leaving out the ``unwritable``, and return the lines."""
+    candidate = F.expr("IF(candidate_id > 0, candidate_id, NULL)")
+    lists = pack(prefs.where("agent_id > 0").withColumn("candidate_id", candidate))
+    lines = materialize(format_lines(lists.withColumn("tokens", tokens.encode_ties(F.col("prefs")))))
+    write_lines(lines, folder)
+    return lines
 
 
-def format_lines(prefs: DataFrame) -> DataFrame:
-    """One (side, agent_id, line_text) per owner, without what ``unwritable`` reports."""
-    writable = prefs.where("agent_id > 0").withColumn("candidate_id", F.expr("IF(candidate_id > 0, candidate_id, NULL)"))
-    listed = tokens.encode_ties(F.col("prefs")).cast("array<string>")
-    return pack(writable).select(*AGENT, F.concat_ws(" ", F.concat("agent_id", F.lit(":")), listed).alias("line_text"))
+def format_lines(lists: DataFrame) -> DataFrame:
+    """The (side, agent_id, line_text) of lists that are given as ``tokens``."""
+    text = F.concat_ws(" ", F.concat("agent_id", F.lit(":")), F.col("tokens").cast("array<string>"))
+    return lists.select(*AGENT, text.alias("line_text"))
 
 
 def unwritable(prefs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.model import AGENT, keyed, side_name
+from pairloom.model import AGENT, ids_first, keyed, side_name
 from pairloom.operators.preferences import entries_and_owners
 
 _SOUND = "e -> e.candidate_id IS NOT NULL AND e.pref_rank IS NOT NULL"
@@ -16,9 +16,10 @@ _SOUND = "e -> e.candidate_id IS NOT NULL AND e.pref_rank IS NOT NULL"
 
 def pack(prefs: DataFrame) -> DataFrame:
     """One row per owner: its ``prefs`` array, by rank and then candidate, and the number of ``entries``."""
+    owner = keyed(prefs, *AGENT)
     element = F.when(F.col("candidate_id").isNotNull(), F.struct("pref_rank", "candidate_id"))
-    lists = entries_and_owners(prefs).groupBy(*keyed(prefs, *AGENT))
-    return lists.agg(F.count("candidate_id").alias("entries"), F.sort_array(F.collect_list(element)).alias("prefs"))
+    lists = entries_and_owners(prefs).groupBy(*ids_first(owner)).agg(F.collect_list(element).alias("elements"))
+    return lists.selectExpr(*owner, "bigint(size(elements)) AS entries", "sort_array(elements) AS prefs")
 
 
 def unpack(lists: DataFrame) -> DataFrame:
@@ -31,20 +32,21 @@ def unpack(lists: DataFrame) -> DataFrame:
     return _first_mentions(_distinct(lists).withColumn("mentions", F.expr(mentions)).drop("prefs"))
 
 
-def unpack_tokens(lists: DataFrame) -> DataFrame:
+def unpack_tokens(lists: DataFrame, repeats: bool = False) -> DataFrame:
     """Replace a ``tokens`` array of signed values by one row per entry: candidate_id, pos, pref_rank.
 
-    Ranks and positions are given out before repeated candidates are dropped.
+    Ranks and positions are given out before repeated candidates are dropped. Keeping the ``repeats`` is
+    faster and makes no difference to operators on ``prefs``, since a first mention has the best rank.
     """
     tie_starts = "array_compact(transform(tokens, (token, i) -> IF(i = 0 OR token > 0, i, NULL)))"
     ranks = "flatten(transform(starts, (at, i) -> array_repeat(i + 1L, nvl(get(starts, i + 1), size(tokens)) - at)))"
-    mentions = "transform(ranks, (rank, i) -> struct(abs(tokens[i]) AS candidate_id, bigint(i) AS pos, rank AS pref_rank))"
-    return _first_mentions(
-        lists.withColumn("starts", F.expr(tie_starts))
-        .withColumn("ranks", F.expr(ranks))
-        .withColumn("mentions", F.expr(mentions))
-        .drop("tokens", "starts", "ranks")
-    )
+    ranked = lists.withColumn("starts", F.expr(tie_starts)).withColumn("ranks", F.expr(ranks))
+    owner = [name for name in lists.columns if name != "tokens"]
+    if repeats:
+        mentions = ranked.selectExpr(*owner, "posexplode_outer(arrays_zip(tokens, ranks)) AS (i, e)")
+        return mentions.selectExpr(*owner, "abs(e.tokens) AS candidate_id", "bigint(i) AS pos", "e.ranks AS pref_rank")
+    mention = "struct(abs(tokens[i]) AS candidate_id, bigint(i) AS pos, rank AS pref_rank)"
+    return _first_mentions(ranked.selectExpr(*owner, f"transform(ranks, (rank, i) -> {mention}) AS mentions"))
 
 
 def audit(lists: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.model import ids_first
 from pairloom.plans.folders import list_names, touch
-from pairloom.plans.groups import join_groups
+from pairloom.plans.groups import select_among
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -34,13 +35,19 @@ class VersionedTable:
         names = self._current()
         return int(names[-1].split("-")[0]) if names else None
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that equal one of its rows in all its columns."""
+    def read(self, *among: DataFrame) -> DataFrame:
+        """The current rows, or only those that ``select_among`` picks by the given tables of key columns.
+
+        A large full version is scanned but not shuffled, as long as its changes or those tables are small.
+        """
         names = self._current()
         if not names:
             raise FileNotFoundError(f"no complete version in {self._folder}")
-        full = self._scan(names[:1], among)
-        rows = self._merged(full, self._scan(names[1:], among)) if names[1:] else full
+        if among:
+            rows = select_among(self._scan(names), *among)
+            rows = self._latest(rows) if names[1:] else rows
+        else:
+            rows = self._merged(self._scan(names[:1]), self._scan(names[1:])) if names[1:] else self._scan(names)
         return rows.drop("_version", "_removed")
 
     def replace(self, version: int, rows: DataFrame) -> None:
@@ -73,18 +80,20 @@ class VersionedTable:
         names = sorted(list_names(self._spark, f"{self._folder}/_commits"))
         return names[max((index for index, name in enumerate(names) if f"-{_FULL}-" in name), default=0) :]
 
-    def _scan(self, names: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         rows = reader.parquet(*[f"{self._folder}/{name}" for name in names])
         self._schema = rows.schema
-        return rows if among is None else join_groups(rows, among, among.columns, "semi").select(*rows.columns)
+        return rows
 
-    def _merged(self, full: DataFrame, changes: DataFrame) -> DataFrame:
+    def _latest(self, rows: DataFrame) -> DataFrame:
         if not self._keys:
-            return full.unionByName(changes)
-        newest = F.max_by(F.struct(*changes.columns), F.struct("_version", ~F.col("_removed")))
-        latest = changes.groupBy(*self._keys).agg(newest.alias("row")).select("row.*")
-        return latest.where("NOT _removed").unionByName(full.join(changes, self._keys, "anti"))
+            return rows
+        newest = F.max_by(F.struct(*rows.columns), F.expr("struct(_version, NOT _removed)"))
+        return rows.groupBy(*ids_first(self._keys)).agg(newest.alias("row")).select("row.*").where("NOT _removed")
+
+    def _merged(self, full: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._latest(changes).unionByName(full.join(changes, self._keys, "anti") if self._keys else full)
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
@@ -97,7 +106,8 @@ class VersionedTable:
         elif len(names) <= self._compact_after:
             self._commit(version, _CHANGES, changes)
         else:
-            self._commit(version, _FULL, self._merged(self._scan(names[:1]), self._scan(names[1:]).unionByName(changes)))
+            all_changes = self._scan(names[1:]).unionByName(changes)
+            self._commit(version, _FULL, self._merged(self._scan(names[:1]), all_changes))
 
     def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
         latest = self.version()

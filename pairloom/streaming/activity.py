@@ -47,10 +47,11 @@ class ChangeActivity(StreamJob):
         return super().writers(first_deliveries(facts))
 
     def update(self, batch: DataFrame, version: int) -> None:
-        counts = batch.selectExpr(*self.KEYS, "1 AS changes", "int(withdrawn) AS withdrawals", "int(late) AS late_changes")
+        tallies = ["1 AS changes", "int(withdrawn) AS withdrawals", "int(late) AS late_changes"]
+        counts = batch.selectExpr(*self.KEYS, *tallies)
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.KEYS]
         if self._counts.version() is not None:
-            counts = counts.unionByName(self._counts.read(among=batch.select(*self.KEYS).distinct()))
+            counts = counts.unionByName(self._counts.read(batch.select(*self.KEYS)))
         self._counts.upsert(version, counts.groupBy(*self.KEYS).agg(*sums))
 
     def result(self) -> DataFrame:
@@ -70,7 +71,7 @@ class MutualInterest(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         rankings = batch.where("new_rank IS NOT NULL").drop("received_at")
         self._rankings.append(version, rankings.distinct())
-        history = materialize(self._rankings.read(among=rankings.select(*PAIR).distinct()))
+        history = materialize(self._rankings.read(rankings.select(*PAIR)))
         self._pairs.upsert(version, mutual_interest(history, self._within))
 
     def result(self) -> DataFrame:

@@ -24,44 +24,52 @@ _STATE_STORE = {
 class StreamJob(ABC):
     """A job that can stop at any moment and carry on from its ``folder``.
 
-    Each micro-batch writes the version of the job's tables that bears its number. Spark repeats a batch
-    that was cut short, and the tables then skip the versions they have, so nothing counts twice.
+    Each micro-batch writes the version of the job's tables that bears its number, counted from 1. Spark
+    repeats a batch that was cut short, and the tables then skip the versions they have, so nothing counts twice.
     """
 
+    # The columns of the files that the job reads; by default those of the log of list edits.
+    SCHEMA = """change_id long, is_proposer boolean, proposer_id long, acceptor_id long, new_rank long,
+                changed_at timestamp, received_at timestamp"""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start following a stream. The options are those of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start a batch ``every`` so often, such as '10 minutes', or else catch up with the stream and stop."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         unset = {name: value for name, value in _STATE_STORE.items() if self.spark.conf.get(name, None) is None}
         with overridden(self.spark, unset):
             return [
-                writer.trigger(**trigger or {"processingTime": "0 seconds"})
-                .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                .start()
+                writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
                 for name, writer in self.writers(stream).items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process what has arrived since the last run, then stop."""
-        queries = self.start(stream, availableNow=True)
+    def follow(self, stream: DataFrame, every: str | None = None) -> None:
+        """``start`` and wait. If one of the job's queries fails, the others are stopped."""
+        queries = running = self.start(stream, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
 
     def replay(self, batches: Sequence[DataFrame]) -> DataFrame:
         """Backfill from stored rows: land each batch as files and catch up with it. Returns the result."""
+        landing = f"{self.folder}/landing"
         for batch in batches:
-            self.catch_up(self.land(batch, f"{self.folder}/landing"))
+            self.land(batch, landing)
+            self.follow(self.watch(landing))
         return self.result()
 
-    def land(self, batch: DataFrame, landing: str) -> DataFrame:
-        """Add a batch to a landing folder, and return the stream that watches the folder."""
+    def land(self, batch: DataFrame, landing: str) -> None:
+        """Add rows to a landing folder."""
         batch.write.mode("append").parquet(landing)
-        return self.spark.readStream.schema(batch.schema).parquet(landing)
+
+    def watch(self, landing: str) -> DataFrame:
+        """The stream of the files that land in a folder."""
+        return self.spark.readStream.schema(self.SCHEMA).parquet(landing)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name. This one hands the stream's new or changed rows to ``update``."""
@@ -82,4 +90,4 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful steps just once, and returns it to a session with adaptive execution.
         with scratch_scope():
-            self.update(Scratch().write(batch, self.spark), batch_id)
+            self.update(Scratch().write(batch, self.spark), batch_id + 1)

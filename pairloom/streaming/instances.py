@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions import tokens
 from pairloom.model import MARKET, RANKS
-from pairloom.operators.preferences import mutual_pairs
+from pairloom.plans.groups import stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers.collection import MarketCollection
 from pairloom.sources.instance_files import Instances
@@ -23,6 +23,8 @@ class InstanceMatches(StreamJob):
     header. Any later line of the file withdraws or replaces its result.
     """
 
+    SCHEMA = f"{FILE} long, line_no long, line_text string"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._lines = self.table("lines")
@@ -36,11 +38,11 @@ class InstanceMatches(StreamJob):
         progress = materialize(self._count(lines, version))
         touched, complete = progress.select(FILE), progress.where("filled - 1 - n = n").select(FILE)
 
-        files = Instances(self._lines.read(among=complete))
-        pairs = MarketCollection(mutual_pairs(files.prefs().drop("pos"))).optimal()
+        files = Instances(self._lines.read(complete))
+        pairs = MarketCollection(files.edges()).optimal()
         sums = [F.expr(f"nvl(sum({rank}), 0) AS {rank}_sum") for rank in RANKS]
         results = (
-            pairs.unionByName(files.headers(), allowMissingColumns=True)
+            stack(pairs, files.headers())
             .groupBy(F.col(MARKET).alias(FILE))
             .agg(F.max("n").alias("n"), F.count("proposer_id").alias("pairs"), *sums)
         )
@@ -48,7 +50,7 @@ class InstanceMatches(StreamJob):
         self._results.replace_among(version, touched, results)
 
     def result(self) -> DataFrame:
-        """Per valid file: ``n``, its number of ``pairs``, and the sum of the ranks that each side gives its partners."""
+        """Per valid file: ``n``, its number of ``pairs``, and each side's sum of partner ranks."""
         return self._results.read()
 
     def pairs(self) -> DataFrame:
@@ -59,9 +61,9 @@ class InstanceMatches(StreamJob):
         """Per file with new lines: how many it has ``filled``, and the ``n`` on the first of them so far."""
         size = tokens.parse_number(tokens.first_word("line_text"))
         seen = lines.select(FILE, "line_no", size.alias("n"), F.lit(1).alias("filled"))
-        touched = lines.select(FILE).distinct()
+        touched = lines.select(FILE)
         if self._progress.version() is not None:
-            seen = seen.unionByName(self._progress.read(among=touched))
+            seen = seen.unionByName(self._progress.read(touched))
         totals = ["min(line_no) AS line_no", "min_by(n, line_no) AS n", "sum(filled) AS filled"]
         self._progress.upsert(version, seen.groupBy(FILE).agg(*map(F.expr, totals)))
-        return self._progress.read(among=touched)
+        return self._progress.read(touched)

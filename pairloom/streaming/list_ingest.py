@@ -18,8 +18,10 @@ class ListIngest(StreamJob):
         self._lists = self.table("lists", AGENT)
         self._quarantine = f"{folder}/quarantine"
 
-    def land(self, batch: DataFrame, landing: str) -> DataFrame:
+    def land(self, batch: DataFrame, landing: str) -> None:
         list_files.write_lines(batch, landing, mode="append")
+
+    def watch(self, landing: str) -> DataFrame:
         return list_files.read_lines(self.spark.readStream, landing)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

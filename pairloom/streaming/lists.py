@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pairloom.model import AGENT, PAIR, SIDES, entry_pair
-from pairloom.operators.audit import blocking_pairs
-from pairloom.operators.changes import PreferenceStore, as_edits
+from pairloom.model import AGENT, PAIR, RANKS, is_mutual
+from pairloom.operators.audit import blocking_against, blocking_pairs, pairs_of_members
+from pairloom.operators.changes import as_edits
 from pairloom.operators.outcomes import proposer_outcomes
-from pairloom.operators.preferences import entries_about, list_summaries, listed_pairs, mutual_pairs
-from pairloom.plans.groups import join_groups
+from pairloom.operators.preferences import list_summaries
+from pairloom.plans.groups import select_among, stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers.policies import restabilize
 from pairloom.solvers.shortlists import optimal_matching
+from pairloom.sources.stored_lists import StoredLists
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming.activity import first_deliveries
 from pairloom.streaming.base import StreamJob
@@ -25,12 +26,12 @@ class ListFollower(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.store = PreferenceStore(spark, f"{folder}/entries")
+        self.store = StoredLists(spark, f"{folder}/lists")
         self.store.initialize(prefs)
 
 
 class ListSummaries(ListFollower):
-    """Summarises the list of every agent that has edited it. A batch rereads only its own agents' lists."""
+    """Summarises the list of every agent that has edited it. A batch regroups only its own agents' lists."""
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame) -> None:
         super().__init__(spark, folder, prefs)
@@ -44,10 +45,10 @@ class ListSummaries(ListFollower):
         counts = materialize(as_edits(batch).groupBy(*AGENT).agg(F.count("*").alias("changes")))
         editors = counts.select(*AGENT)
         if self._summaries.version() is not None:
-            counts = counts.unionByName(self._summaries.read(among=editors).select(*counts.columns))
-        lists = self.store.entries(among=editors).unionByName(editors, allowMissingColumns=True)
+            counts = counts.unionByName(self._summaries.read(editors).select(*counts.columns))
+        lists = stack(select_among(self.store.entries(), editors), editors)
         totals = counts.groupBy(*AGENT).agg(F.sum("changes").alias("changes"))
-        self._summaries.upsert(version, totals.join(list_summaries(lists), AGENT))
+        self._summaries.upsert(version, totals.join(list_summaries(lists, repeats=False), AGENT))
 
     def result(self) -> DataFrame:
         """Per editing agent: its number of ``changes``, ``entries`` and ``ties``, and its ``first_choice_id``."""
@@ -55,43 +56,45 @@ class ListSummaries(ListFollower):
 
 
 class BlockingAlerts(ListFollower):
-    """Keeps an alert open for each pair that blocks the ``placed`` pairs now but did not at first."""
+    """Keeps an alert open for each pair that blocks the ``placed`` pairs now but did not at first.
+
+    The ``alerts`` table has every pair that has ever blocked. One that blocked ``at_first`` is never open.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame, placed: DataFrame) -> None:
         super().__init__(spark, folder, prefs)
-        self._alerts = self.table("alerts", PAIR)
-        self._placed = self._fixed("placed", lambda: placed)
-        self._known = self._fixed("known", lambda: blocking_pairs(self._placed, materialize(listed_pairs(prefs))))
+        self._placed, self._alerts = self.table("placed"), self.table("alerts", PAIR)
+        self._placed.replace(0, placed.select(*PAIR))
+        if self._alerts.version() is None:
+            known = blocking_pairs(self._placed.read(), self.store.edges())
+            self._alerts.replace(0, known.selectExpr("*", "true AS at_first", "false AS open"))
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.store.merge(batch)
-        # An edit changes its own pair, and all its owner's pairs if it is about a partner.
-        unsettled = entries_about(as_edits(batch), self._placed).select(*AGENT).distinct()
-        their_pairs = self.store.entries(among=unsettled).withColumns(entry_pair())
-        affected = materialize(batch.select(*PAIR).union(their_pairs.select(*PAIR)).distinct())
-
-        needed = affected
-        for side in SIDES:
-            members = affected.select(f"{side}_id").distinct()
-            needed = needed.unionByName(join_groups(self._placed, members, members.columns, "semi"))
-        edges = materialize(listed_pairs(entries_about(self.store.entries(), needed)))
-        alerts = blocking_pairs(self._placed, edges).join(self._known, PAIR, "anti")
-        self._alerts.replace_among(version, affected, alerts)
+        placed = self._placed.read()
+        # An edit bears on its own pair, and on all its owner's pairs if it is about a partner.
+        about_partner = materialize(placed.join(batch.select(*PAIR, "is_proposer").distinct(), PAIR))
+        proposers = about_partner.where("is_proposer").select("proposer_id")
+        acceptors = about_partner.where("NOT is_proposer").select("acceptor_id")
+        affected = materialize(self.store.edges(batch.select(*PAIR), proposers, acceptors))
+
+        blocking = blocking_against(affected, materialize(self.store.edges(pairs_of_members(placed, affected))))
+        known = self._alerts.read(affected.select(*PAIR)).select(*PAIR, "at_first")
+        latest = [*(F.max(rank).alias(rank) for rank in RANKS), F.expr("count_if(at_first) > 0 AS at_first")]
+        judged = stack(blocking, known).groupBy(*PAIR).agg(*latest)
+        self._alerts.upsert(version, judged.withColumn("open", is_mutual() & ~F.col("at_first")))
 
     def result(self) -> DataFrame:
         """The open alerts: pairs with their current ranks."""
-        return self._alerts.read()
-
-    def _fixed(self, name: str, compute) -> DataFrame:
-        """A table that is computed the first time that the job runs."""
-        table = self.table(name)
-        if table.version() is None:
-            table.replace(0, compute().select(*PAIR))
-        return table.read()
+        return self._alerts.read().where("open").select(*PAIR, *RANKS)
 
 
 class LiveMatching(ListFollower):
-    """Publishes after each batch a matching that is stable for the lists so far. Present partners win ties."""
+    """Publishes after each batch a matching that is stable for the lists so far.
+
+    One edit can set off a chain of moves through the whole market, so each batch solves it again. Present
+    partners win ties, and only the pairs that change are written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame) -> None:
         super().__init__(spark, folder, prefs)
@@ -99,11 +102,11 @@ class LiveMatching(ListFollower):
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.store.merge(batch)
-        edges = materialize(mutual_pairs(self.store.entries()))
+        edges = self.store.edges().where(is_mutual())
         if self.matching.exists():
             self.matching.change_to(restabilize(self.matching.pairs(), edges))
         else:
-            self.matching.initialize(optimal_matching(edges))
+            self.matching.initialize(optimal_matching(materialize(edges)))
 
     def result(self) -> DataFrame:
         """Every proposer that has an entry, with its partner or null."""

@@ -161,20 +161,30 @@ def shortlist(market):
 
 
 def maximum_size(market):
-    lists, partner = defaultdict(list), {}
+    """The size of a largest matching, by searching for an augmenting path from each proposer in turn."""
+    lists, holder, partner = defaultdict(list), {}, {}
     for proposer, acceptor in mutual(market):
         lists[proposer].append(acceptor)
 
-    def place(proposer, seen):
-        for acceptor in sorted(lists[proposer], key=partner.__contains__):
-            if acceptor not in seen:
-                seen.add(acceptor)
-                if acceptor not in partner or place(partner[acceptor], seen):
-                    partner[acceptor] = proposer
-                    return True
-        return False
-
-    return sum(place(proposer, set()) for proposer in lists)
+    def search(start):
+        queue, reached_from = [start], {}
+        for proposer in queue:
+            for acceptor in lists[proposer]:
+                if acceptor not in reached_from and acceptor not in dead_ends:
+                    reached_from[acceptor] = proposer
+                    if acceptor not in holder:
+                        return acceptor, reached_from
+                    queue.append(holder[acceptor])
+        dead_ends.update(reached_from)
+        return None, {}
+
+    dead_ends = set()
+    for start in lists:
+        acceptor, reached_from = search(start)
+        while acceptor is not None:
+            holder[acceptor] = proposer = reached_from[acceptor]
+            partner[proposer], acceptor = acceptor, partner.get(proposer)
+    return len(partner)
 
 
 def components(pairs):

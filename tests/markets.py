@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -53,6 +54,20 @@ def random_markets(count, seed, largest=6):
     return {number: random_market(rng, largest) for number in range(count)}
 
 
+def skewed_market(size, seed):
+    """A market in which acceptor 7 and proposer 0 are each in about a third of the pairs."""
+    rng = random.Random(seed)
+    pairs = [pair for agent in range(size) for pair in ((agent, 7), (0, agent), (agent, rng.randrange(size)))]
+    return {pair: (rng.randint(1, 3), rng.randint(1, 3)) for pair in pairs}
+
+
+def chains(lengths):
+    """A market of separate chains, along which each proposer displaces the next, one round after another."""
+    starts = [sum(lengths[:index]) for index in range(len(lengths))]
+    links = [(start, p) for start, length in zip(starts, lengths) for p in range(start, start + length)]
+    return {(p, a): (a, p) for start, p in links for a in (p - 1, p) if a >= start}
+
+
 def parse_market(proposers, acceptors):
     """A market from lists such as '1: 1 -2; 2: 1', in which a minus ties with the entry before."""
     ranks = defaultdict(lambda: [None, None])
@@ -73,6 +88,24 @@ def ranked(tokens):
     return ranks
 
 
+def prefs_of(spark, market):
+    rows = [("proposer", p, a, ranks[0]) for (p, a), ranks in market.items()]
+    return frame(spark, rows + [("acceptor", a, p, ranks[1]) for (p, a), ranks in market.items()], PREFS)
+
+
+def write_files(folder, **contents):
+    """Write text files, in whose names the last underscore stands for a dot. Returns the folder's path."""
+    folder.mkdir(exist_ok=True)
+    for name, text in contents.items():
+        (folder / ".".join(name.rsplit("_", 1))).write_bytes(text.encode())
+    return str(folder)
+
+
+def text_of(folder):
+    """The lines of a folder of text parts, in order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
+
 def edges_of(spark, market):
     return frame(spark, [(*pair, *ranks) for pair, ranks in market.items()], EDGES)
 

@@ -6,6 +6,9 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import pairwise
+from statistics import fmean
+
+import pytest
 
 from pairloom.queries import audits, changes, changes_sql, files, files_sql, matching, preferences, reports, shared_sql
 from tests import brute_force
@@ -59,6 +62,13 @@ def test_match_instance_files(spark, tables):
         assert_stable_and_large(markets[file], pairs[file])
 
 
+def test_instance_match_report(spark, tables):
+    checks = tables.rows(shared_sql.INSTANCES, "SELECT instance_id, status, n FROM files ORDER BY 1")
+    pairs = pairs_by_market(matching.match_instance_files(spark, tables.folder), "instance_id")
+    expected = [(*check, len(pairs[check[0]]), True) if check[1] == "ok" else (*check, None, None) for check in checks]
+    assert rows_of(matching.instance_match_report(spark, tables.folder)) == expected
+
+
 def test_compare_solvers_by_config(spark, tables):
     markets, figures = tables.markets(shared_sql.INSTANCES, "FROM file_pairs"), defaultdict(list)
     headers = "SELECT instance_id, n, words FROM owned_lines WHERE status = 'ok' AND list_no = 0"
@@ -101,6 +111,14 @@ def test_generate_preferences(spark, tables):
     drawn_markets(rows_of(files.generate_preferences(spark, tables.folder)), tables)
 
 
+def test_random_market_stats(spark, tables):
+    drawn = defaultdict(list)
+    for request, side, _, tokens in rows_of(files.generate_preferences(spark, tables.folder)):
+        drawn[request, side].append((len(tokens.split()), tokens.count("-")))
+    expected = [(*key, len(lists), *map(pytest.approx, map(fmean, zip(*lists)))) for key, lists in drawn.items()]
+    assert rows_of(files.random_market_stats(spark, tables.folder).drop("asked_length")) == expected
+
+
 def test_match_random_markets(spark, tables):
     rows = rows_of(matching.match_random_markets(spark, tables.folder))
     claimed = defaultdict(set)

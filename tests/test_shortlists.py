@@ -5,9 +5,21 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pairloom.solvers import shortlists
+from pairloom.plans.settings import GROUP_ROWS, PIECE_ROWS, overridden
+from pairloom.solvers import in_task, shortlists
 from tests import brute_force
-from tests.markets import edges_of, edges_of_many, frame, in_order, pairs_by_market, pairs_of, random_markets, rows_of
+from tests.markets import (
+    chains,
+    edges_of,
+    edges_of_many,
+    frame,
+    in_order,
+    pairs_by_market,
+    pairs_of,
+    random_markets,
+    rows_of,
+    skewed_market,
+)
 
 
 def assert_pairs(table, markets, rule):
@@ -70,6 +82,21 @@ def test_shortlists_keep_every_stable_matching(spark):
         assert all(pairs <= found[number] for pairs in brute_force.stable_matchings(market))
 
 
+def test_a_hot_acceptor_with_many_seats(spark):
+    market, seats = skewed_market(60, seed=11), frame(spark, [(7, 9)], "acceptor_id long, seats int")
+    with overridden(spark, {GROUP_ROWS: 45}):
+        found = shortlists.match_with_seats(edges_of(spark, market), seats)
+    assert pairs_of(found) == brute_force.optimal(market, {7: 9})
+
+
+def test_a_stalled_market_is_finished_piece_by_piece(spark):
+    market = chains([150, 150, 150, 150, 150, 206])
+    with overridden(spark, {PIECE_ROWS: 400}):
+        stages = list(shortlists.sweeps(edges_of(spark, market), None, in_task.shorten))
+    assert len(stages) <= 8
+    assert pairs_of(stages[-1].rows()) == brute_force.shortlist(market)
+
+
 def test_a_tiebreak_comes_after_rank_and_before_id(spark):
     edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 1), (3, 1): (1, 2)})
     assert pairs_of(shortlists.optimal_matching(edges)) == {(1, 1)}
