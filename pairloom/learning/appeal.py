@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
-from pairloom.operators.preferences import entries, ranked_entries
+from pairloom.operators.preferences import entries
 from pairloom.plans.groups import Groups, join_groups
 
 
@@ -29,20 +29,25 @@ def agreement(prefs: DataFrame, appeal: DataFrame) -> DataFrame:
     counting half. Pairs are counted, never formed: two ranks first differ at one binary digit, so per digit a
     running count along appeal compares the better half of each block of ranks with the worse half.
     """
-    lists = Groups.of(prefs, ["agent_id"])
-    ranked = lists.attach(ranked_entries(prefs), choices=F.max("choice_no")).where("choices > 1")
+    valued = join_groups(entries(prefs), appeal.select("candidate_id", "appeal"), ["candidate_id"], "left")
+    per_list = Groups.of(prefs, ["agent_id"]).each(valued.fillna({"appeal": 0}), _agreed_shares)
+    return per_list.agg(F.count("*").alias("lists"), F.avg("share").alias("agreement"))
+
+
+def _agreed_shares(valued: DataFrame, lists: Groups) -> DataFrame:
+    ranked = lists.attach(lists.rank(valued, "pref_rank", "candidate_id"), choices=F.max("choice_no"))
     halves = (
-        join_groups(ranked, appeal.select("candidate_id", "appeal"), ["candidate_id"], "left")
+        ranked.where("choices > 1")
         .withColumn("digit", F.expr("explode(sequence(0, length(bin(choices - 1)) - 1))"))
         .withColumns(columns(block="shiftright(choice_no - 1, digit + 1)", worse="getbit(choice_no - 1, digit)"))
-        .groupBy("agent_id", "digit", "block", F.expr("nvl(appeal, 0) AS appeal"))
+        .groupBy("agent_id", "digit", "block", "appeal")
         .agg(F.expr("sum(1 - worse) AS better"), F.expr("sum(worse) AS worse"))
     )
+    tallies = ["sum(better * (worse_so_far - worse / 2)) AS agreed", "double(sum(better)) * sum(worse) AS pairs"]
     blocks = (
         lists.within("digit", "block")
         .running(halves, ["appeal"], {"worse_so_far": F.col("worse")})
         .groupBy("agent_id", "digit", "block")
-        .agg(F.expr("sum(better * (worse_so_far - worse / 2)) AS agreed"), F.expr("double(sum(better)) * sum(worse) AS pairs"))
+        .agg(*map(F.expr, tallies))
     )
-    per_list = blocks.groupBy("agent_id").agg(F.expr("sum(agreed) / sum(pairs) AS share"))
-    return per_list.agg(F.count("*").alias("lists"), F.avg("share").alias("agreement"))
+    return blocks.groupBy("agent_id").agg(F.expr("sum(agreed) / sum(pairs) AS share"))

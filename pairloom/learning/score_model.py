@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
-from pairloom.model import ACCEPTOR, OPPOSITE, PAIR, PROPOSER, SIDES, on_side
+from pairloom.model import ACCEPTOR, PAIR, PROPOSER, SIDES, on_side
 from pairloom.operators.scores import latest_scores
-from pairloom.plans.groups import join_groups
+from pairloom.plans.groups import join_groups, one_row
 from pairloom.plans.scratch import materialize
 
 SCORES = [f"{side}_score" for side in SIDES]
@@ -34,8 +34,7 @@ class ScoreModel:
         totals = [F.count(f"{side}_score").alias(f"{side}_count") for side in SIDES]
         totals += [F.avg(score).alias(score) for score in SCORES]
         met = materialize(meetings(ratings).groupBy(*PAIR).agg(*totals))
-        overall = [f"nvl(try_divide(sum({side}_count * {side}_score), sum({side}_count)), 0) AS {side}" for side in SIDES]
-        means = met.selectExpr(*overall).first().asDict()
+        means = met.select(*[_mean(side, f"{side}_score").alias(side) for side in SIDES]).first().asDict()
 
         flat = explained = _with_means(met, means)
         for _ in range(passes - 1):
@@ -53,8 +52,7 @@ class ScoreModel:
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
         self.effects.write.parquet(f"{folder}/effects")
-        one_row = self.effects.sparkSession.range(0, 1, 1, 1)
-        one_row.select(*[F.lit(mean).alias(side) for side, mean in self.means.items()]).write.parquet(f"{folder}/means")
+        one_row(self.effects.sparkSession, **self.means).write.parquet(f"{folder}/means")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``proposer_estimate`` and ``acceptor_estimate`` to any table of pairs."""
@@ -102,10 +100,10 @@ def _with_effects(pairs: DataFrame, effects: DataFrame, agents: str) -> DataFram
 
 def _fit_side(estimated: DataFrame, agents: str, ridge: float) -> DataFrame:
     """The effects of one side's agents that best explain what the estimates leave over."""
-    effects = [
-        F.expr(f"try_divide(sum({side}_count * ({side}_score - {side}_estimate)), sum({side}_count) + {ridge}D)").alias(
-            f"{side}_effect"
-        )
-        for side in (agents, OPPOSITE[agents])
-    ]
+    effects = [_mean(side, f"{side}_score - {side}_estimate", ridge).alias(f"{side}_effect") for side in SIDES]
     return estimated.groupBy(F.col(f"{agents}_id").alias("agent_id")).agg(*effects).withColumn("side", F.lit(agents))
+
+
+def _mean(side: str, value: str, ridge: float = 0) -> Column:
+    """The mean of a value over one side's scores and ``ridge`` zeros, rounded so that the order of adding is moot."""
+    return F.expr(f"round(nvl(try_divide(sum({side}_count * ({value})), sum({side}_count) + {ridge}D), 0), 6)")

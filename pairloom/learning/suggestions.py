@@ -7,65 +7,50 @@ Agents are never compared with each other, so the work is in proportion to the n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.functions.draws import uniform
 from pairloom.operators.preferences import entries
-from pairloom.plans.groups import Groups, join_groups, spread_range
+from pairloom.plans.groups import Groups, join_groups, stack
 from pairloom.plans.scratch import materialize
 
 LISTING = ["agent_id", "candidate_id"]
 
-# Where a candidate comes from, most telling first.
-_OWN_LIST, _COMMUNITY, _EVERYONE = range(3)
-
 
 def communities(listings: DataFrame, passes: int = 2, seed_size: int = 100) -> DataFrame:
-    """Per agent of a stored table of distinct listings: its ``community`` and the ``length`` of its list.
+    """The ``community`` of each agent in a stored table of distinct listings.
 
     Candidates listed about ``seed_size`` times make the strongest seeds. After that a candidate's vote is as
     strong as its listers are united, so those that everyone lists do not merge the communities.
     """
-    votes = listings.groupBy("candidate_id").agg(
-        F.col("candidate_id").alias("community"), F.expr(f"count(*) / (1 + pow(count(*) / {seed_size}, 2)) AS weight")
-    )
+    seed_weight = F.expr(f"count(*) / (1 + pow(count(*) / {seed_size}, 2)) AS weight")
+    votes = listings.groupBy("candidate_id").agg(F.col("candidate_id").alias("community"), seed_weight)
     for _ in range(passes):
-        support = join_groups(listings, _elect(listings, votes), ["agent_id"]).groupBy("candidate_id", "community").count()
-        votes = support.groupBy("candidate_id").agg(
-            F.expr("max_by(community, struct(count, xxhash64(community))) AS community"),
-            F.expr("(max(count) - 0.9D) / (sum(count) + 2) AS weight"),
-        )
+        listers = join_groups(listings, _elect(listings, votes), ["agent_id"])
+        support = listers.groupBy("candidate_id", "community").count()
+        unity = F.expr("(max(count) - 0.9D) / (sum(count) + 2) AS weight")
+        votes = materialize(support.groupBy("candidate_id").agg(_leading("count"), unity))
     return _elect(listings, votes)
 
 
 def suggest(prefs: DataFrame, places: int = 10) -> DataFrame:
-    """Per agent with an entry and ``place`` from 1, a ``candidate_id`` that others list and it does not.
-
-    An agent reads as far down a chart as its own list is long, plus ``places``, which is always enough.
-    """
+    """Per agent with an entry and ``place`` from 1, a ``candidate_id`` that others list and it does not."""
     if places < 1:
         raise ValueError(f"places must be at least 1, not {places}")
     listings = materialize(entries(prefs).select(*LISTING))
-    members = materialize(communities(listings))
-    charts = materialize(_charts(listings, members))
-
-    sizes = charts.where(F.col("source") == _COMMUNITY).groupBy("community").count()
-    sources = f"IF(count < length + {places}, array({_COMMUNITY}, {_EVERYONE}), array({_COMMUNITY}))"
-    readers = _by_source(join_groups(members, sizes, ["community"]), sources)
-    slots = spread_range(readers, F.col("length") + places, "pos")
-    own = listings.withColumns({"source": F.lit(_OWN_LIST), "pos": F.lit(0)})
-    options = (
-        join_groups(slots, charts, ["source", "community", "pos"])
-        .select(*own.columns)
-        .union(own)
-        .groupBy(*LISTING)
-        .agg(F.min("source").alias("source"), F.min_by("pos", "source").alias("pos"))
-        .where(F.col("source") != _OWN_LIST)
-    )
-    longest = members.agg(F.max("length")).first()[0] or 0
-    agents = Groups.sized(prefs.sparkSession, ["agent_id"], 2 * (longest + places))
-    ranked = agents.number(options, ["source", "pos"], "place", start=1).where(F.col("place") <= places)
-    return ranked.select("agent_id", F.col("place").cast("int"), "candidate_id")
+    lists = Groups.of(listings, ["agent_id"])
+    by_community = join_groups(listings, communities(listings), ["agent_id"])
+    near = materialize(_best_unlisted(by_community, _charts(by_community), lists, places))
+
+    # Agents whose community has run out of candidates go on with everyone's chart.
+    filled = stack(listings, near).groupBy("agent_id").agg(F.count("place").alias("filled"))
+    short = materialize(filled.where(F.col("filled") < places))
+    known = join_groups(listings.union(near.select(*LISTING)), short, ["agent_id"], "semi")
+    everyone = {"community": F.lit(0)}
+    far = _best_unlisted(known.withColumns(everyone), _charts(listings.withColumns(everyone)), lists, places)
+    far = far.join(short, "agent_id").selectExpr("agent_id", "int(filled + place) AS place", "candidate_id")
+    return near.unionByName(far.where(F.col("place") <= places))
 
 
 def recall(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
@@ -75,24 +60,35 @@ def recall(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
     return found.selectExpr("count(*) AS hidden", "try_divide(count(place), count(*)) AS recovered")
 
 
+def _leading(votes: str) -> Column:
+    """The community with the most whole votes. A fraction drawn from its label settles a tie."""
+    return F.max_by("community", F.col(votes) + uniform(F.lit(0), "election", "community")).alias("community")
+
+
 def _elect(listings: DataFrame, votes: DataFrame) -> DataFrame:
     """Put each agent in the community with the most weight in its list. Whole numbers sum alike in any order."""
     tally = join_groups(listings, votes, ["candidate_id"]).groupBy("agent_id", "community")
-    return (
-        tally.agg(F.expr("sum(bigint(weight * 1e6)) AS weight"), F.expr("count(*) AS length"))
-        .groupBy("agent_id")
-        .agg(F.expr("max_by(community, struct(weight, xxhash64(community))) AS community"), F.expr("sum(length) AS length"))
-    )
+    weights = tally.agg(F.expr("sum(bigint(weight * 1000)) AS weight"))
+    return materialize(weights.groupBy("agent_id").agg(_leading("weight")))
 
 
-def _charts(listings: DataFrame, members: DataFrame) -> DataFrame:
-    """The candidates of each community, and those of everyone, with ``pos`` from the most listed down."""
-    sourced = _by_source(join_groups(listings, members, ["agent_id"]), f"array({_COMMUNITY}, {_EVERYONE})")
-    counts = materialize(sourced.groupBy("source", "community", "candidate_id").count())
-    return Groups.of(counts, ["source", "community"]).number(counts, [F.desc("count"), "candidate_id"]).drop("count")
+def _charts(listings: DataFrame) -> DataFrame:
+    """The candidates of each community, with ``pos`` from the most listed down."""
+    counts = materialize(listings.groupBy("community", "candidate_id").count())
+    return materialize(Groups.of(counts, ["community"]).number(counts, [F.desc("count"), "candidate_id"]).drop("count"))
 
 
-def _by_source(rows: DataFrame, sources: str) -> DataFrame:
-    """Repeat rows for each of an array of sources. Everyone is one community."""
-    repeated = rows.withColumn("source", F.explode(F.expr(sources)))
-    return repeated.withColumn("community", F.expr(f"IF(source = {_EVERYONE}, 0, community)"))
+def _best_unlisted(listings: DataFrame, charts: DataFrame, lists: Groups, places: int) -> DataFrame:
+    """For each agent, the first ``places`` candidates of its community's chart that it does not list.
+
+    Their positions are calculated, not searched for: the n-th is at n plus the number of listed candidates
+    that have at most n unlisted ones before them.
+    """
+    charted = lists.number(join_groups(listings, charts, ["community", "candidate_id"]), ["pos"], "listed_before")
+    positions = F.array(*[F.expr(f"{n} + count_if(pos - listed_before <= {n})") for n in range(places)])
+    slots = (
+        charted.groupBy("agent_id", "community")
+        .agg(positions.alias("positions"))
+        .selectExpr("agent_id", "community", "posexplode(positions) AS (n, pos)")
+    )
+    return join_groups(slots, charts, ["community", "pos"]).selectExpr("agent_id", "n + 1 AS place", "candidate_id")

@@ -112,5 +112,7 @@ def changed_outcomes(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.selectExpr(*keys, "acceptor_id AS old_acceptor_id").join(
         new.selectExpr(*keys, "acceptor_id AS new_acceptor_id"), keys, "full"
     )
-    outcome = "CASE WHEN old_acceptor_id IS NULL THEN 'gained' WHEN new_acceptor_id IS NULL THEN 'lost' ELSE 'moved' END"
+    outcome = """CASE WHEN old_acceptor_id IS NULL THEN 'gained'
+                      WHEN new_acceptor_id IS NULL THEN 'lost'
+                      ELSE 'moved' END"""
     return both.where("NOT old_acceptor_id <=> new_acceptor_id").withColumn("outcome", F.expr(outcome))

@@ -110,20 +110,26 @@ class _HotGroups(Groups):
     """Groups of any size.
 
     Aggregates are combined before the shuffle and joined back, and ordered calculations run on the
-    slices of a range partitioning.
+    slices of a range partitioning. Rows that must be read twice are stored first, unless they are the
+    ``source`` that the calculation began with.
     """
 
     scratch: Scratch = field(default_factory=Scratch)
+    source: DataFrame | None = None
     hot: ClassVar[bool] = True
 
+    def each(self, rows, calculate):
+        return calculate(rows, replace(self, source=rows))
+
     def attach(self, rows, **aggregates):
-        rows = self.scratch.write(rows)
+        rows = rows if rows is self.source else self.scratch.write(rows)
         totals = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
         return join_groups(rows, self.scratch.write(totals), self.keys)
 
     def running(self, rows, order, values, total=F.sum, add=operator.add):
         # Range bounds come from a sample, so the slice numbers are written down before they are used twice.
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        count = shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(count, *self.keys, *order)
         sliced = self.scratch.write(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         carry = {name: f"_carry_{name}" for name in values}
@@ -135,8 +141,9 @@ class _HotGroups(Groups):
             .withColumn("_continued", F.count("*").over(earlier) > 0)
             .where("_continued")
         )
+        within_slices = Groups(slice_keys).running(sliced.repartitionById(count, "_slice"), order, values, total)
         # Only one group can continue into a slice, so there are fewer carries than shuffle partitions.
-        joined = Groups(slice_keys).running(sliced, order, values, total).join(F.broadcast(carries), slice_keys, "left")
+        joined = within_slices.join(F.broadcast(carries), slice_keys, "left")
         whole = {
             name: F.when(F.col("_continued"), add(F.col(carry[name]), F.col(name))).otherwise(F.col(name))
             for name in values
@@ -166,7 +173,7 @@ class _MixedGroups(Groups):
 
     def each(self, rows, calculate):
         ordinary = calculate(rows.where(~self.is_hot), Groups(self.keys))
-        return ordinary.unionByName(calculate(rows.where(self.is_hot), _HotGroups(self.keys, self.scratch)))
+        return ordinary.unionByName(_HotGroups(self.keys, self.scratch).each(rows.where(self.is_hot), calculate))
 
     def attach(self, rows, **aggregates):
         return self.each(rows, lambda part, groups: groups.attach(part, **aggregates))
@@ -232,7 +239,7 @@ def select_among(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A table with a single row of constants, in which whole numbers are bigints."""
-    constants = {name: F.lit(value).cast("long") if type(value) is int else F.lit(value) for name, value in values.items()}
+    constants = {name: F.expr(f"{value}L") if type(value) is int else F.lit(value) for name, value in values.items()}
     return spark.range(0, 1, 1, 1).withColumns(constants).drop("id")
 
 

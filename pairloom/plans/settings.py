@@ -32,7 +32,12 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_piece_rows(spark: SparkSession) -> int:
     """The most pairs in an independent piece of a market that a task may finish in memory; 0 forbids it."""
-    return int(spark.conf.get(PIECE_ROWS, "250000"))
+    return int(spark.conf.get(PIECE_ROWS, "1000000"))
+
+
+def quick_piece_rows(spark: SparkSession) -> int:
+    """Pieces up to this size go to tasks at once. Larger ones do so only if they have stopped shrinking."""
+    return max_piece_rows(spark) // 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

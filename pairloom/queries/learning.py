@@ -36,7 +36,7 @@ def match_on_learned_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every pair that met with its completed scores, and whether it is ``matched`` under them."""
     completed = materialize(score_model.complete_scores(load(spark, tables, "pair_ratings")))
     matched = optimal_matching(scored_edges(completed.select(*PAIR, *score_model.SCORES)))
-    marked = completed.join(matched.select(*PAIR, F.lit(True).alias("matched")), PAIR, "left").fillna({"matched": False})
+    marked = completed.join(matched.selectExpr(*PAIR, "true AS matched"), PAIR, "left").fillna({"matched": False})
     return marked.select(*PAIR, "proposer_predicted", "acceptor_predicted", *score_model.SCORES, "matched")
 
 

@@ -100,7 +100,7 @@ def match_instance_files(spark: SparkSession, tables: str, out: str | None = Non
 
 
 def instance_match_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per instance file: its ``status`` and ``n``, and if it could be solved, the size of its matching and the verdict."""
+    """Per instance file: its ``status`` and ``n``, and if it is valid, its number of ``pairs`` and the verdict."""
     files = load_instances(spark, tables)
     report = collections.match_instances(files).report.selectExpr(f"{MARKET} AS instance_id", "pairs", "valid")
     return files.checks().select("instance_id", "status", "n").join(report, "instance_id", "left")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pairloom.plans.scratch import Scratch, materialize
+from pairloom.plans.settings import quick_piece_rows
 from pairloom.solvers import in_task, maximum, rounds, shortlists
 
 Solver = Callable[[DataFrame], DataFrame]
@@ -16,13 +17,13 @@ class MarketCollection:
     """The ``edges`` of many markets, routed by their counted size.
 
     Small markets are shuffled once and solved side by side within tasks, so none waits for another's
-    rounds. Markets above the session's limit go to the distributed solvers. Both ways follow the same
+    rounds. Larger markets go to the distributed solvers. Both ways follow the same
     rules. Every method returns a stored table of pairs.
     """
 
     def __init__(self, edges: DataFrame) -> None:
         self.edges = materialize(edges)
-        self._small, self._large = in_task.split_by_size(self.edges, Scratch())
+        self._small, self._large = in_task.split_by_size(self.edges, quick_piece_rows(edges.sparkSession), Scratch())
 
     def by_rounds(self, algorithm: str = rounds.LARGE) -> DataFrame:
         """Each market's stable matching under the round rules of the given algorithm."""

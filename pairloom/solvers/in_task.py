@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pairloom.model import ACCEPTOR, MARKET, PROPOSER, SIDES
 from pairloom.plans.groups import join_groups, largest_group
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import max_piece_rows, shuffle_partitions
+from pairloom.plans.settings import quick_piece_rows, shuffle_partitions
 
 # The routines travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,16 +35,16 @@ _NOBODY = -1
 
 
 def fits_in_tasks(rows: DataFrame) -> bool:
-    """Whether no piece has more rows than one task may hold."""
-    return largest_group(rows, _piece_keys(rows)) <= max_piece_rows(rows.sparkSession)
+    """Whether every piece is small enough to go to a task at once."""
+    return largest_group(rows, _piece_keys(rows)) <= quick_piece_rows(rows.sparkSession)
 
 
-def split_by_size(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-    """The pieces of a stored table that fit in a task, and the others if there are any."""
-    if fits_in_tasks(rows):
-        return rows, None
+def split_by_size(rows: DataFrame, limit: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """The pieces of a stored table that have at most ``limit`` rows, and the others if there are any."""
     keys = _piece_keys(rows)
-    large = scratch.write(rows.groupBy(*keys).count().where(F.col("count") > max_piece_rows(rows.sparkSession)))
+    if largest_group(rows, keys) <= limit:
+        return rows, None
+    large = scratch.write(rows.groupBy(*keys).count().where(F.col("count") > limit))
     return join_groups(rows, large, keys, "anti"), scratch.write(join_groups(rows, large, keys, "semi"))
 
 
@@ -106,8 +106,8 @@ def play_out(board: pa.Table, passes: int) -> pa.Table:
         now = due.min()
         offers = rows[due == now]
 
-        partners = np.setdiff1d(holds[acceptor[offers]], [_NOBODY])
-        claims = np.concatenate([offers, partners])
+        partners = np.unique(holds[acceptor[offers]])
+        claims = np.concatenate([offers, partners[partners != _NOBODY]])
         is_new = np.arange(len(claims)) < len(offers)
         yields = ~is_new & free_equals(claims)[0]
         merit = np.lexsort((proposer[claims], is_new, -strikes[claims], rank[claims], yields, acceptor[claims]))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, PAIR, PROPOSER, is_mutual, keyed
 from pairloom.operators.preferences import swap_sides
-from pairloom.plans.groups import Groups
+from pairloom.plans.groups import Groups, stack
+from pairloom.plans.scratch import materialize
 from pairloom.solvers import in_task
 from pairloom.solvers.progress import Progress
 
@@ -66,35 +67,44 @@ def _auction(pairs: DataFrame, share: float) -> DataFrame:
         progress.end_epoch()
         if epoch > _PATIENCE:
             progress.finish_small_pieces(in_task.augment)
-        if not progress.size or _good_enough(progress, share):
-            return progress.decided().unionByName(progress.rest.where("held"))
+        if not progress.size:
+            return progress.decided().select(*pairs.columns)
+        if _share_is_proven(progress, share):
+            break
+    # The few pairs of agents who are both still free form a small market of their own.
+    left = materialize(progress.rest.where("free AND price = 0").select(*pairs.columns))
+    more = in_task.per_piece(left, in_task.augment) if in_task.fits_in_tasks(left) else _auction(left, share)
+    return stack(progress.decided(), progress.rest.where("held"), more).select(*pairs.columns)
 
 
 def _bid(board: DataFrame, proposers: Groups) -> DataFrame:
     """Put a ``bid`` on each proposer's held or else cheapest pair: one more than its next best price."""
-    chosen = proposers.attach(board, choice=F.expr("min(struct(NOT held, price, demand, luck, acceptor_id AS id))"))
+    choice = F.expr("min(struct(NOT held AS free, price, demand, luck, acceptor_id AS id))")
+    chosen = proposers.attach(board, choice=choice)
     compared = proposers.attach(chosen, other=F.expr(f"min(IF(acceptor_id = choice.id, {_PRICELESS}, price))"))
-    bid = F.expr(f"IF(acceptor_id = choice.id, least(other + 1, {_PRICELESS}), NULL)")
-    return compared.withColumns({"bid": bid, "cheapest": F.least("price", "other")}).drop("choice", "other")
+    stance = columns(
+        bid=f"IF(acceptor_id = choice.id, least(other + 1, {_PRICELESS}), NULL)",
+        cheapest="least(price, other)",
+        free="choice.free",
+    )
+    return compared.withColumns(stance).drop("choice", "other")
 
 
 def _award(board: DataFrame, acceptors: Groups) -> DataFrame:
     """Give each acceptor to its highest new bidder, or leave it with its holder, at the price bid."""
     best = F.expr("max(nvl2(bid, struct(NOT held, bid, proposer_id AS id), NULL))")
     outcome = columns(held="proposer_id <=> best.id", price="nvl(best.bid, 0)")
-    awarded = acceptors.attach(board, best=best).withColumns(outcome).drop("best", "bid", "cheapest")
+    awarded = acceptors.attach(board, best=best).withColumns(outcome).drop("best", "bid", "cheapest", "free")
     return awarded.where(f"held OR price < {_PRICELESS}")
 
 
-def _good_enough(progress: Progress, share: float) -> bool:
-    """Whether no free proposer has a free acceptor and the prices prove the share.
+def _share_is_proven(progress: Progress, share: float) -> bool:
+    """Whether the pairs held reach the share of the smallest cover that the prices give.
 
     The highest price rises by at most one a round, so the tally that is collected stays tiny.
     """
     bids = progress.rest.where("bid IS NOT NULL")
     tally = bids.groupBy("held", "price", "cheapest").agg(F.count("*").alias("size")).collect()
-    if any(row.price == 0 for row in tally):
-        return False
 
     def cover(level: int) -> int:
         return sum(row.size * ((row.held and row.price >= level) + (row.cheapest < level)) for row in tally)

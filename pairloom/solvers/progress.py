@@ -9,6 +9,7 @@ pieces that are small enough are finished in tasks.
 from __future__ import annotations
 
 import logging
+import math
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from pairloom.model import SIDES, keyed
 from pairloom.plans.groups import Calculation, probe, stack
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import fused_stages, max_piece_rows
+from pairloom.plans.settings import fused_stages, max_piece_rows, quick_piece_rows
 from pairloom.solvers import in_task
 from pairloom.solvers.components import with_pieces
 
 log = logging.getLogger(__name__)
 
-# An epoch that leaves more than this share of the rest undecided is slow.
-_SLOW = 0.75
+# An epoch that leaves more than this share of the rest undecided is slow. Those with hot agents are shorter.
+_SLOW, _SLOW_IF_HOT = 0.75, 0.95
 
 
 class Progress:
@@ -41,8 +42,8 @@ class Progress:
         # Decided rows, each with the stored table that they are read from, and those that the next epoch rewrites.
         self._parked: list[tuple[DataFrame, DataFrame]] = []
         self._carried = [pairs.where(self._decided)] if resumed else []
-        self._epochs, self._next_split = 0, 2
-        self._size_before = self._largest_market = None
+        self._epochs = self._next_split = 0
+        self._size_before, self._largest_market, self._slow = math.inf, math.inf, False
         self.size = self._find_hot_groups()
 
     @property
@@ -73,12 +74,13 @@ class Progress:
         with nullcontext() if self.hot else fused_stages(self._spark, self.size):
             table = self._scratch.write(stack(self.rest, *self._carried))
         self._scratch.keep_only(table, *[stored for _, stored in self._parked])
-        self._size_before = self.size if self._epochs else None
+        self._size_before = self.size if self._epochs else math.inf
         self._epochs += 1
 
         markets = table.groupBy(*keyed(table)).agg(F.count("*").alias("rows"), F.count_if(~self._decided).alias("open"))
         sizes = markets.selectExpr("nvl(sum(rows), 0)", "nvl(sum(open), 0)", "nvl(max(open), 0)").first()
         total, self.size, self._largest_market = sizes
+        self._slow = self.size > (_SLOW_IF_HOT if self.hot else _SLOW) * self._size_before
         log.info("epoch %d leaves %d pairs undecided", self._epochs, self.size)
 
         # Decided rows are copied along only while that is cheap, and the rest halves for each table that stays.
@@ -97,11 +99,11 @@ class Progress:
         limit = max_piece_rows(self._spark)
         if not self.size or not limit:
             return
-        if self._largest_market <= limit:
+        if self._largest_market <= (limit if self._slow else quick_piece_rows(self._spark)):
             small, large = self.rest, None
-        elif self._epochs >= self._next_split and self.size > _SLOW * self._size_before:
+        elif self._slow and self._epochs >= self._next_split:
             self._next_split = 2 * self._epochs
-            small, large = in_task.split_by_size(with_pieces(self.rest, self._scratch), self._scratch)
+            small, large = in_task.split_by_size(with_pieces(self.rest, self._scratch), limit, self._scratch)
         else:
             return
         finished = self._scratch.write(in_task.per_piece(small, routine).drop(in_task.PIECE))

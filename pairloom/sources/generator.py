@@ -44,8 +44,8 @@ def one_request(
     draw_key: int | None = None,
 ) -> DataFrame:
     """A table with the single request 1."""
-    request = one_row(spark, request_id=1, side_size=side_size, p_incomplete=p_incomplete, p_tie=p_tie, draw_key=draw_key)
-    return request.to(StructType.fromDDL(REQUEST_SCHEMA))
+    options = {"side_size": side_size, "p_incomplete": p_incomplete, "p_tie": p_tie, "draw_key": draw_key}
+    return one_row(spark, request_id=1, **options).to(StructType.fromDDL(REQUEST_SCHEMA))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.databases import Database
 MODES = {
     "finish_in_tasks": {},
     "all_on_spark": {PIECE_ROWS: 0},
-    "hot_groups": {GROUP_ROWS: 3, PIECE_ROWS: 6},
+    "hot_groups": {GROUP_ROWS: 3, PIECE_ROWS: 24},
 }
 
 

@@ -253,4 +253,5 @@ def test_approx_rival_counts(spark, tables):
     assert [row[:2] for row in rows] == sorted(Counter(proposer for proposer, _ in market).items())
     exact = {proposer: field.bit_count() - 1 for proposer, field in rivals.items()}
     assert all(estimate >= 0 for *_, estimate in rows)
-    assert sum(abs(estimate - exact[agent]) <= 0.1 * exact[agent] + 2 for agent, _, estimate in rows) >= 0.99 * len(rows)
+    close = [abs(estimate - exact[agent]) <= 0.1 * exact[agent] + 2 for agent, _, estimate in rows]
+    assert sum(close) >= 0.99 * len(rows)

@@ -30,7 +30,7 @@ def sparse_market(size, entries, seed, ranks=1000):
     return {pair: (rng.randrange(ranks), rng.randrange(ranks)) for pair in pairs}
 
 
-@pytest.mark.parametrize("limit", [0, 250_000])
+@pytest.mark.parametrize("limit", [0, 1_000_000])
 def test_submarkets_of_any_diameter(spark, limit):
     markets, expected = random_markets(100, seed=12) | {-1: chains([300, 2])}, []
     for number, market in markets.items():
@@ -53,9 +53,10 @@ def test_the_auction_finds_a_largest_matching(spark, mode):
 
 def test_large_and_small_markets_of_a_collection_follow_the_same_rules(spark):
     markets = {number: brute_force.mutual(market) for number, market in random_markets(300, 14, largest=9).items()}
-    with overridden(spark, {PIECE_ROWS: 30}):
+    with overridden(spark, {PIECE_ROWS: 120}):
         collection = MarketCollection(edges_of_many(spark, markets))
-        optimal, large, most = map(pairs_by_market, (collection.optimal(), collection.by_rounds(), collection.maximum()))
+        matchings = collection.optimal(), collection.by_rounds(), collection.maximum()
+    optimal, large, most = map(pairs_by_market, matchings)
     for number, market in markets.items():
         assert optimal[number] == brute_force.optimal(market)
         assert large[number] == brute_force.large_rounds(market)[0]
