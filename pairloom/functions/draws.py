@@ -5,6 +5,8 @@ Unlike ``rand``, they come out the same for any row order, partitioning or task
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,13 @@ def random_long(key: Column, purpose: str, *identity: Column | str) -> Column:
 def uniform(key: Column, purpose: str, *identity: Column | str) -> Column:
     """A random double in [0, 1) per ``identity``."""
     return F.shiftrightunsigned(random_long(key, purpose, *identity), 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+
+
+def sample_size(error: float, risk: float = 1e-6) -> int:
+    """How many draws fix a share, or a whole distribution function, to within ``error`` but for a chance of ``risk``.
+
+    This is Hoeffding's bound, which Dvoretzky, Kiefer and Wolfowitz extend to all quantiles at once.
+    """
+    if not (0 < error < 1 and 0 < risk < 1):
+        raise ValueError(f"error and risk must lie between 0 and 1, not {error} and {risk}")
+    return math.ceil(math.log(2 / risk) / (2 * error**2))

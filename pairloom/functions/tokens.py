@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 # ASCII white space, which is also what \s matches in Spark's regular expressions.
 WHITE_SPACE = " \t\r\n\v\f"
 
-# A foreign character, a minus inside a word, a minus without digits, or a zero.
-_FAULT = r"[^0-9\s-]|\S-|-(?![0-9])|(?<![0-9])0++(?![0-9])"
-# Shorter runs of digits cannot overflow a bigint.
-_LONG_DIGITS = r"[0-9]{19,}"
+# A list whose numbers have at most 18 digits, and so cannot overflow a bigint.
+_PLAIN_LIST = r"\A\s*+(?:-?+0*+[1-9][0-9]{0,17}+(?:\s++|\z))*+\z"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -40,8 +38,8 @@ def parse_number(word: Column) -> Column:
 
 def is_token_list(text: Column) -> Column:
     """Whether every word of the text is a number with an optional minus."""
-    long_numbers = F.regexp_extract_all(text, F.lit(_LONG_DIGITS), 0)
-    return ~text.rlike(_FAULT) & F.forall(long_numbers, lambda digits: digits.try_cast("long").isNotNull())
+    word_by_word = F.forall(words(text), lambda word: parse_number(F.regexp_replace(word, "^-", "")).isNotNull())
+    return text.rlike(_PLAIN_LIST) | word_by_word
 
 
 def parse_tokens(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
-from pairloom.operators.preferences import entries
+from pairloom.operators.preferences import entries, per_list
 from pairloom.plans.groups import Groups, join_groups
 
 
@@ -16,7 +16,7 @@ def learn_appeal(prefs: DataFrame, prior: float = 1.5) -> DataFrame:
     This is a Borda count: the share of its fellow entries that a candidate beats, less the share that beat
     it, averaged over its lists. ``prior`` lists' worth of draws pull the rarely listed towards 0.
     """
-    placed = Groups.of(prefs, ["agent_id"]).place(entries(prefs), "pref_rank", "candidate_id")
+    placed = per_list(prefs, lambda rows, lists: lists.place(entries(rows), "pref_rank", "candidate_id"))
     appeal = f"sum((length - 1 - tie_end - tie_pos) / length) / (sum((length - 1) / length) + {prior}D)"
     # Rounding keeps equal records equal, in whatever order their terms were summed.
     return placed.groupBy("candidate_id").agg(F.expr("count(*) AS entries"), F.expr(f"round({appeal}, 9) AS appeal"))
@@ -30,8 +30,8 @@ def agreement(prefs: DataFrame, appeal: DataFrame) -> DataFrame:
     running count along appeal compares the better half of each block of ranks with the worse half.
     """
     valued = join_groups(entries(prefs), appeal.select("candidate_id", "appeal"), ["candidate_id"], "left")
-    per_list = Groups.of(prefs, ["agent_id"]).each(valued.fillna({"appeal": 0}), _agreed_shares)
-    return per_list.agg(F.count("*").alias("lists"), F.avg("share").alias("agreement"))
+    shares = Groups.of(prefs, ["agent_id"]).each(valued.fillna({"appeal": 0}), _agreed_shares)
+    return shares.agg(F.count("*").alias("lists"), F.avg("share").alias("agreement"))
 
 
 def _agreed_shares(valued: DataFrame, lists: Groups) -> DataFrame:

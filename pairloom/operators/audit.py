@@ -6,12 +6,10 @@ An agent with several partners is judged by the best that it lists; an unlisted
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.draws import uniform
+from pairloom.functions.draws import sample_size, uniform
 from pairloom.model import (
     ACCEPTOR,
     AGENT,
@@ -158,10 +156,7 @@ def estimate_blocking_share(pairs: DataFrame, prefs: DataFrame, error: float = 0
     By Hoeffding's bound it misses by more than ``error`` with a chance below ``risk``. Pairs are drawn by
     a hash of their ids, so both sides drop the same ones at the scan and only the sample is shuffled.
     """
-    if not (0 < error < 1 and 0 < risk < 1):
-        raise ValueError(f"error and risk must lie between 0 and 1, not {error} and {risk}")
-    needed = math.ceil(math.log(2 / risk) / (2 * error**2))
-    rate, size = 1.0, prefs.count() / 2
+    needed, rate, size = sample_size(error, risk), 1.0, prefs.count() / 2
     while True:
         rate = min(1.0, rate * 1.3 * needed / max(size, 1))
         sample = materialize(mutual_pairs(prefs.where(uniform(F.lit(0), "audit", *entry_pair().values()) < rate)))

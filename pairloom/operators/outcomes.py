@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.model import ACCEPTOR, AGENT, ENTRY, PAIR, is_entry, keyed, on_side, side_name
-from pairloom.operators.preferences import agents, both_ends
+from pairloom.operators.preferences import agents, both_ends, per_list
 from pairloom.plans.groups import Groups, join_groups, stack
 
 
@@ -84,24 +84,19 @@ def choice_profile(pairings: Mapping[str, DataFrame], prefs: DataFrame) -> DataF
 
     An agent's choice number is the dense rank of its best listed partner, or 0 if it has none.
     """
-    partners = [both_ends(pairs.select(*PAIR, F.lit(name).alias("pairing"))) for name, pairs in pairings.items()]
-    paired_in = F.array(*[F.when(F.bool_or(F.col("pairing") == name), name) for name in pairings])
-    marked = (
-        stack(prefs, *partners)
-        .groupBy(*ENTRY)
-        .agg(F.min("pref_rank").alias("pref_rank"), paired_in.alias("pairings"))
-        .where(is_entry())
-    )
-    choices = Groups.of(prefs, AGENT).rank(marked, "pref_rank", "candidate_id")
-    counts = (
-        stack(choices, agents(prefs).withColumn("pairings", F.lit(list(pairings))))
-        .withColumn("pairing", F.explode("pairings"))
-        .where("pairing IS NOT NULL")
-        .groupBy("pairing", *AGENT)
-        .agg(F.expr("nvl(min(choice_no), 0) AS choice_no"))
-        .groupBy("pairing", "side", "choice_no")
-        .agg(F.count("*").alias("agents"))
-    )
+    marks = {name: f"partner_{index}" for index, name in enumerate(pairings)}
+    partners = [both_ends(pairings[name].select(*PAIR, F.lit(True).alias(mark))) for name, mark in marks.items()]
+
+    def choices(rows: DataFrame, lists: Groups) -> DataFrame:
+        merged = [F.min(name).alias(name) for name in ("pref_rank", "is_owner", *marks.values())]
+        ranked = lists.rank(rows.groupBy(*ENTRY).agg(*merged).where("is_owner"), "pref_rank", "candidate_id")
+        best = "nvl(min(choice_no) FILTER (WHERE {} AND pref_rank IS NOT NULL), 0) AS choice_no"
+        found = [F.struct(F.lit(name).alias("pairing"), F.expr(best.format(mark))) for name, mark in marks.items()]
+        return ranked.groupBy(*AGENT).agg(F.array(*found).alias("found"))
+
+    owned = prefs.withColumns({"pref_rank": F.when(is_entry(), F.col("pref_rank")), "is_owner": F.lit(True)})
+    per_agent = per_list(stack(owned, *partners), choices).select("side", F.inline("found"))
+    counts = per_agent.groupBy("pairing", "side", "choice_no").agg(F.count("*").alias("agents"))
     # It takes k * k / 2 entries for k different choice numbers to occur, so these windows stay small.
     return counts.withColumn("share", F.expr("agents / sum(agents) OVER (PARTITION BY pairing, side)"))
 

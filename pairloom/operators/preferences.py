@@ -27,7 +27,7 @@ from pairloom.model import (
     on_side,
     side_name,
 )
-from pairloom.plans.groups import Groups, join_groups, one_row, stack
+from pairloom.plans.groups import Calculation, Groups, join_groups, one_row, stack
 
 
 def one_side(table: DataFrame, side: str) -> DataFrame:
@@ -126,15 +126,19 @@ def swap_sides(edges: DataFrame) -> DataFrame:
     return edges.toDF(*map(swapped, edges.columns))
 
 
-def ranked_entries(prefs: DataFrame) -> DataFrame:
-    """The entries with ``choice_no``, their dense rank from 1, and ``pos``, by rank and then candidate."""
-    return Groups.of(prefs, keyed(prefs, *AGENT)).rank(entries(prefs), "pref_rank", "candidate_id")
+def per_list(prefs: DataFrame, calculate: Calculation) -> DataFrame:
+    """Run a calculation that stays within each owner's rows, in one shuffle for all but the hot owners."""
+    return Groups.of(prefs, keyed(prefs, *AGENT)).each(prefs, calculate)
 
 
 def normalize(prefs: DataFrame) -> DataFrame:
     """Clean ``prefs``: one row per entry with dense ranks and positions, and one null row per empty list."""
-    dense = ranked_entries(prefs).select(*keyed(prefs, *ENTRY), F.col("choice_no").alias("pref_rank"), "pos")
-    return dense.unionByName(empty_lists(prefs), allowMissingColumns=True)
+    ranked = per_list(prefs, lambda rows, lists: lists.rank(entries_and_owners(rows), "pref_rank", "candidate_id"))
+    return ranked.where(is_entry() | (F.col("pos") == 0)).select(
+        *keyed(prefs, *ENTRY),
+        F.when(is_entry(), F.col("choice_no")).alias("pref_rank"),
+        F.when(is_entry(), F.col("pos")).alias("pos"),
+    )
 
 
 def empty_lists(prefs: DataFrame) -> DataFrame:
@@ -148,8 +152,9 @@ def _owners(prefs: DataFrame) -> DataFrame:
 
 def transpose(prefs: DataFrame) -> DataFrame:
     """The entries with ``pos``, which numbers the agents who name each candidate by ascending id."""
-    listings = Groups.of(prefs.where(is_entry()), keyed(prefs, "side", "candidate_id"))
-    return listings.number(entries(prefs), ["agent_id"])
+    listings = prefs.where(is_entry())
+    by_candidate = Groups.of(listings, keyed(prefs, "side", "candidate_id"))
+    return by_candidate.each(listings, lambda rows, groups: groups.number(entries(rows), ["agent_id"]))
 
 
 def assign_ties(prefs: DataFrame, p_tie: float, draw_key: int = 0) -> DataFrame:
@@ -157,29 +162,29 @@ def assign_ties(prefs: DataFrame, p_tie: float, draw_key: int = 0) -> DataFrame:
     if not 0 <= p_tie <= 1:
         raise ValueError(f"p_tie must be between 0 and 1, not {p_tie}")
     ends_tie = (uniform(F.lit(draw_key), "tie", *keyed(prefs, *ENTRY)) >= p_tie).cast("long")
-    lists = Groups.of(prefs, keyed(prefs, *AGENT))
-    counted = lists.running(entries(prefs), ["pref_rank", "candidate_id"], {"pos": F.lit(1), "new_rank": ends_tie})
+    steps = {"pos": F.lit(1), "new_rank": ends_tie}
+    counted = per_list(prefs, lambda rows, lists: lists.running(entries(rows), ["pref_rank", "candidate_id"], steps))
     return counted.withColumns({"pos": F.col("pos") - 1, "new_rank": F.col("new_rank") - ends_tie + 1})
 
 
 def tie_groups(prefs: DataFrame) -> DataFrame:
     """One row per owner and rank with the ``candidates`` of that rank, ascending, and their number."""
-    tie = keyed(prefs, *AGENT, "pref_rank")
-    grouped = entries(prefs).groupBy(*ids_first(tie)).agg(F.collect_list("candidate_id").alias("ids"))
+    tie, ids = keyed(prefs, *AGENT, "pref_rank"), F.collect_list("candidate_id").alias("ids")
+    grouped = per_list(prefs, lambda rows, _: entries(rows).groupBy(*ids_first(tie)).agg(ids))
     return grouped.selectExpr(*tie, "bigint(size(ids)) AS group_size", "sort_array(ids) AS candidates")
 
 
-def list_summaries(prefs: DataFrame, repeats: bool = True) -> DataFrame:
-    """Per owner: ``entries``, ``ties`` (entries less distinct ranks) and ``first_choice_id``.
+def list_summaries(prefs: DataFrame) -> DataFrame:
+    """Per owner: ``entries``, ``ties`` (entries less distinct ranks) and ``first_choice_id``."""
+    return per_list(prefs, lambda rows, _: summarize_entries(entries_and_owners(rows)))
 
-    ``repeats=False`` saves a shuffle for a table of distinct entries and rows that only name an owner.
-    """
-    per_rank = (
-        (entries_and_owners(prefs) if repeats else prefs)
-        .groupBy(*keyed(prefs, *AGENT, "pref_rank"))
-        .agg(F.count("candidate_id").alias("size"), F.min("candidate_id").alias("head"))
+
+def summarize_entries(clean: DataFrame) -> DataFrame:
+    """``list_summaries`` for a table of distinct entries and of rows that only name an owner."""
+    per_rank = clean.groupBy(*keyed(clean, *AGENT, "pref_rank")).agg(
+        F.count("candidate_id").alias("size"), F.min("candidate_id").alias("head")
     )
-    return per_rank.groupBy(*keyed(prefs, *AGENT)).agg(
+    return per_rank.groupBy(*keyed(clean, *AGENT)).agg(
         F.sum("size").alias("entries"),
         (F.sum("size") - F.count("pref_rank")).alias("ties"),
         F.min_by("head", "pref_rank").alias("first_choice_id"),

@@ -52,8 +52,12 @@ class Groups:
         return replace(self, keys=[*self.keys, *columns])
 
     def each(self, rows: DataFrame, calculate: Calculation) -> DataFrame:
-        """Run a calculation of several steps, so that hot groups are separated from the others only once."""
-        return calculate(rows, self)
+        """Run a calculation of several steps that each stay within a group, such as finer aggregates.
+
+        Ordinary groups are shuffled once for all the steps, and hot ones are separated from them once.
+        """
+        # ``side`` is often a constant, which aggregates drop from their keys and then cannot find in a partitioning.
+        return calculate(rows.repartition(*[key for key in self.keys if key != "side"]), self)
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over its whole group to every row, as new columns."""
@@ -82,10 +86,10 @@ class Groups:
     def rank(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
         """Add ``choice_no``, the dense rank of ``value`` from 1, and ``pos``, the position from 0.
 
-        ``tiebreak`` orders equal values and must be unique within a group.
+        Nulls come last. ``tiebreak`` orders equal values and must be unique within a group.
         """
-        by_value = self._window().orderBy(value)
-        return self.number(rows, [value, tiebreak]).withColumn("choice_no", F.dense_rank().over(by_value).cast("long"))
+        choice_no = F.dense_rank().over(self._window().orderBy(F.asc_nulls_last(value)))
+        return self.number(rows, [F.asc_nulls_last(value), tiebreak]).withColumn("choice_no", choice_no.cast("long"))
 
     def place(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
         """Add ``pos`` from 0, the group's ``length``, and the first and last position of equal ``value``.
@@ -124,7 +128,8 @@ class _HotGroups(Groups):
     def attach(self, rows, **aggregates):
         rows = rows if rows is self.source else self.scratch.write(rows)
         totals = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
-        return join_groups(rows, self.scratch.write(totals), self.keys)
+        totals = self._named(self.scratch.write(totals)).drop(*self.keys)
+        return join_groups(self._named(rows), totals, ["_group"]).drop("_group")
 
     def running(self, rows, order, values, total=F.sum, add=operator.add):
         # Range bounds come from a sample, so the slice numbers are written down before they are used twice.
@@ -143,22 +148,28 @@ class _HotGroups(Groups):
         )
         within_slices = Groups(slice_keys).running(sliced.repartitionById(count, "_slice"), order, values, total)
         # Only one group can continue into a slice, so there are fewer carries than shuffle partitions.
-        joined = within_slices.join(F.broadcast(carries), slice_keys, "left")
+        carries = F.broadcast(self._named(carries).drop(*self.keys))
+        joined = self._named(within_slices).join(carries, ["_group", "_slice"], "left")
         whole = {
             name: F.when(F.col("_continued"), add(F.col(carry[name]), F.col(name))).otherwise(F.col(name))
             for name in values
         }
-        return joined.withColumns(whole).drop("_slice", "_continued", *carry.values())
+        return joined.withColumns(whole).drop("_group", "_slice", "_continued", *carry.values())
 
     def rank(self, rows, value, tiebreak):
         headed = self.within(value).attach(rows, _head=F.min(tiebreak))
-        steps = {"pos": F.lit(1), "choice_no": (F.col(tiebreak) == F.col("_head")).cast("long")}
-        return self.running(headed, [value, tiebreak], steps).withColumn("pos", F.col("pos") - 1).drop("_head")
+        steps = {"pos": F.lit(1), "choice_no": F.equal_null(tiebreak, "_head").cast("long")}
+        counted = self.running(headed, [F.asc_nulls_last(value), tiebreak], steps)
+        return counted.withColumn("pos", F.col("pos") - 1).drop("_head")
 
     def place(self, rows, value, tiebreak):
         counted = self.attach(self.number(rows, [value, tiebreak]), length=F.count("*"))
         return self.within(value).attach(counted, tie_pos=F.min("pos"), tie_end=F.max("pos"))
 
+    def _named(self, rows: DataFrame) -> DataFrame:
+        """Add the keys as one struct, on which a join matches null keys too, as a window would."""
+        return rows.withColumn("_group", F.struct(*self.keys))
+
 
 @dataclass(frozen=True, eq=False)
 class _MixedGroups(Groups):

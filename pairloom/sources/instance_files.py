@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pairloom.functions import tokens
 from pairloom.functions.sql import columns
 from pairloom.model import AGENT, MARKET, on_side, side_name
-from pairloom.operators.preferences import list_summaries, mutual_pairs
+from pairloom.operators.preferences import mutual_pairs, summarize_entries
 from pairloom.plans.groups import Groups, stack
 from pairloom.plans.scratch import materialize
 from pairloom.sources.list_files import FILE_NAMES
@@ -150,7 +150,7 @@ class Instances:
         prefs = materialize(self.prefs().drop("pos"))
         mutual = mutual_pairs(prefs).select(MARKET, F.lit(1).alias("mutual_pairs"))
         totals = (
-            stack(list_summaries(prefs, repeats=False), mutual)
+            stack(summarize_entries(prefs), mutual)
             .groupBy(MARKET)
             .agg(*[F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("entries", "ties", "mutual_pairs")])
         )

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.model import AGENT, ids_first, keyed, side_name
-from pairloom.operators.preferences import entries_and_owners
+from pairloom.model import AGENT, ids_first, is_entry, keyed, side_name
+from pairloom.operators.preferences import entries_and_owners, per_list
 
 _SOUND = "e -> e.candidate_id IS NOT NULL AND e.pref_rank IS NOT NULL"
 
@@ -17,8 +17,8 @@ _SOUND = "e -> e.candidate_id IS NOT NULL AND e.pref_rank IS NOT NULL"
 def pack(prefs: DataFrame) -> DataFrame:
     """One row per owner: its ``prefs`` array, by rank and then candidate, and the number of ``entries``."""
     owner = keyed(prefs, *AGENT)
-    element = F.when(F.col("candidate_id").isNotNull(), F.struct("pref_rank", "candidate_id"))
-    lists = entries_and_owners(prefs).groupBy(*ids_first(owner)).agg(F.collect_list(element).alias("elements"))
+    elements = F.collect_list(F.when(is_entry(), F.struct("pref_rank", "candidate_id"))).alias("elements")
+    lists = per_list(prefs, lambda rows, _: entries_and_owners(rows).groupBy(*ids_first(owner)).agg(elements))
     return lists.selectExpr(*owner, "bigint(size(elements)) AS entries", "sort_array(elements) AS prefs")
 
 

@@ -14,11 +14,12 @@ class StoredLists:
     """Lists into which batches of changes are merged, in any order and any number of times.
 
     A stored row is one pair, with each side's rank and the (changed_at, change_id) of the change that set
-    it. A withdrawn entry keeps that stamp, so that a late older change cannot revive it.
+    it. Of an entry's versions the one with the latest stamp counts, whichever was written last. A withdrawn
+    entry keeps its stamp, so that a late older change cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = VersionedTable(spark, folder, PAIR)
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16) -> None:
+        self._table = VersionedTable(spark, folder, PAIR, _latest_ranks, compact_after)
 
     def initialize(self, prefs: DataFrame) -> None:
         """Store the lists as they were before any change, unless that has been done."""
@@ -27,16 +28,13 @@ class StoredLists:
         self._table.replace(0, edges.withColumns({f"{side}_stamp": unstamped for side in SIDES}))
 
     def merge(self, changes: DataFrame) -> None:
-        """Rewrite, as one new version, the pairs that the changes touch. For each entry the latest stamp wins."""
+        """Merge a batch as one new version. Unless the table is due for compaction, nothing stored is read."""
         edits = {}
         for side in SIDES:
             own = F.col("is_proposer") == (side == PROPOSER)
             edits[f"{side}_rank"] = F.when(own, F.col("new_rank"))
             edits[f"{side}_stamp"] = F.when(own, F.struct("changed_at", "change_id"))
-        rivals = self._table.read(changes.select(*PAIR)).unionByName(changes.withColumns(edits).select(*PAIR, *edits))
-        latest = [F.max(F.struct(f"{side}_stamp", f"{side}_rank")).alias(side) for side in SIDES]
-        merged = rivals.groupBy(*PAIR).agg(*latest).select(*PAIR, *[f"{side}.*" for side in SIDES])
-        self._table.upsert(self._table.version() + 1, merged)
+        self._table.upsert(self._table.version() + 1, _latest_ranks(changes.withColumns(edits)))
 
     def edges(self, *among: DataFrame) -> DataFrame:
         """The current ``edges``, or those that agree with a row of any given table of ids."""
@@ -47,3 +45,8 @@ class StoredLists:
         stamp = F.when(on_side(PROPOSER), F.col("proposer_stamp")).otherwise(F.col("acceptor_stamp"))
         ends = both_ends(self._table.read()).where("pref_rank IS NOT NULL")
         return ends.select(*ENTRY, "pref_rank", stamp["change_id"].alias("change_id"))
+
+
+def _latest_ranks(rows: DataFrame) -> DataFrame:
+    latest = [F.max(F.struct(f"{side}_stamp", f"{side}_rank")).alias(side) for side in SIDES]
+    return rows.groupBy(*PAIR).agg(*latest).select(*PAIR, *[f"{side}.*" for side in SIDES])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,20 @@ class VersionedTable:
     changed; every ``compact_after`` steps the changes are folded into a full version. Nothing is ever
     overwritten or deleted. There must be one writer at a time.
 
-    With ``keys`` the table has one row per key and takes ``upsert``; without, it takes ``append``.
+    With ``keys`` the table has one row per key and takes ``upsert``; without, it takes ``append``. A key's
+    newest row counts, unless ``combine`` is given to reduce its rows of all versions to one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_after: int = 16) -> None:
-        self._spark, self._folder, self._keys, self._compact_after = spark, folder, list(keys), compact_after
-        self._schema = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        compact_after: int = 16,
+    ) -> None:
+        self._spark, self._folder, self._keys = spark, folder, list(keys)
+        self._combine, self._compact_after, self._schema = combine, compact_after, None
 
     def version(self) -> int | None:
         """The number of the latest complete version, if there is one."""
@@ -89,11 +97,16 @@ class VersionedTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self._keys:
             return rows
+        if self._combine:
+            return self._stamped(self._combine(rows), version=0)
         newest = F.max_by(F.struct(*rows.columns), F.expr("struct(_version, NOT _removed)"))
         return rows.groupBy(*ids_first(self._keys)).agg(newest.alias("row")).select("row.*").where("NOT _removed")
 
     def _merged(self, full: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._latest(changes).unionByName(full.join(changes, self._keys, "anti") if self._keys else full)
+        if not self._keys:
+            return full.unionByName(changes)
+        earlier = full.join(changes, self._keys, "semi") if self._combine else full.limit(0)
+        return self._latest(changes.unionByName(earlier)).unionByName(full.join(changes, self._keys, "anti"))
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:

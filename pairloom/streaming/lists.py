@@ -10,7 +10,7 @@ from pairloom.model import AGENT, PAIR, RANKS, is_mutual
 from pairloom.operators.audit import blocking_against, blocking_pairs, pairs_of_members
 from pairloom.operators.changes import as_edits
 from pairloom.operators.outcomes import proposer_outcomes
-from pairloom.operators.preferences import list_summaries
+from pairloom.operators.preferences import summarize_entries
 from pairloom.plans.groups import select_among, stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers.policies import restabilize
@@ -48,7 +48,7 @@ class ListSummaries(ListFollower):
             counts = counts.unionByName(self._summaries.read(editors).select(*counts.columns))
         lists = stack(select_among(self.store.entries(), editors), editors)
         totals = counts.groupBy(*AGENT).agg(F.sum("changes").alias("changes"))
-        self._summaries.upsert(version, totals.join(list_summaries(lists, repeats=False), AGENT))
+        self._summaries.upsert(version, totals.join(summarize_entries(lists), AGENT))
 
     def result(self) -> DataFrame:
         """Per editing agent: its number of ``changes``, ``entries`` and ``ties``, and its ``first_choice_id``."""

@@ -38,6 +38,13 @@ def test_list_files_are_read_with_ties_and_rejects(spark, tmp_path):
     ]
 
 
+def test_a_very_long_line_is_read_to_its_end(spark, tmp_path):
+    listed = " ".join(f"{number} -{number + 1}" for number in range(1, 200_000, 2))
+    parsed = list_files.read_lists(spark, write_files(tmp_path, men_list=f"1: {listed}", women_list=f"1: {listed} 0"))
+    assert rows_of(parsed.prefs().selectExpr("count(*)", "max(pref_rank)")) == [(200_000, 100_000)]
+    assert rows_of(parsed.rejected, "side", "reason") == [("acceptor", "token")]
+
+
 def test_written_lists_read_back_with_the_same_order_and_ties(spark, odd, tmp_path):
     prefs = load_prefs(spark, odd.folder).where("agent_id > 0 AND nvl(candidate_id, 1) > 0")
     list_files.write_lists(prefs, str(tmp_path))

@@ -32,7 +32,7 @@ def test_groups_give_the_same_whichever_are_hot(spark, limit, hot):
             choice = sorted(set(values)).index(value) + 1
             expected.append((number, pos, choice, len(values), *tie, sum(values), sum(values[: pos + 1])))
 
-    table = frame(spark, rows, "key long, value long, number long")
+    table = frame(spark, rows, "key long, value long, number long").replace(-1, None, "key")
     with overridden(spark, {GROUP_ROWS: limit}):
         groups = Groups.of(table, ["key"])
     table = groups.rank(groups.place(table, "value", "number"), "value", "number")

@@ -45,8 +45,9 @@ def test_a_broken_off_version_is_never_seen(spark, tmp_path):
     assert rows_of(VersionedTable(spark, str(tmp_path), ["key"]).read()) == [(1, 5)]
 
 
-def test_late_and_repeated_changes_neither_overwrite_nor_revive(spark, tmp_path):
-    store = StoredLists(spark, str(tmp_path))
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_late_and_repeated_changes_neither_overwrite_nor_revive(spark, tmp_path, compact_after):
+    store = StoredLists(spark, str(tmp_path), compact_after)
     store.initialize(prefs_of(spark, {(1, 1): (1, 1), (1, 2): (2, None)}))
     newer = frame(spark, [(1, True, 1, 1, None, 20, 20), (2, True, 1, 2, 5, 20, 20)], StreamJob.SCHEMA)
     late = [(3, True, 1, 1, 9, 10, 99), (4, True, 1, 2, 9, 10, 99), (5, False, 1, 2, 9, 10, 99)]
