@@ -69,12 +69,13 @@ def rival_counts(edges: DataFrame) -> DataFrame:
     Rivals are never paired up. Each tie of an acceptor's list becomes a sketch, a running union gives
     everyone down to that tie, and a proposer merges the unions at its own entries. It is in them itself.
     """
-    edges = edges.where(is_mutual())
-    tie = ["acceptor_id", "acceptor_rank"]
-    ties = edges.groupBy(*tie).agg(F.hll_sketch_agg("proposer_id", _RIVAL_BITS).alias("field"))
-    fields = Groups.of(edges, ["acceptor_id"]).running(
-        ties, ["acceptor_rank"], {"field": F.col("field")}, total=F.hll_union_agg, add=F.hll_union
-    )
+    edges, tie = edges.where(is_mutual()), ["acceptor_id", "acceptor_rank"]
+
+    def sketch(rows: DataFrame, acceptors: Groups) -> DataFrame:
+        ties = rows.groupBy(*tie).agg(F.hll_sketch_agg("proposer_id", _RIVAL_BITS).alias("field"))
+        return acceptors.running(ties, ["acceptor_rank"], {"field": F.col("field")}, F.hll_union_agg, F.hll_union)
+
+    fields = Groups.of(edges, ["acceptor_id"]).each(edges, sketch)
     rivals = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("field")) - 1, F.lit(0))
     per_proposer = join_groups(edges, fields, tie).groupBy("proposer_id")
     return per_proposer.agg(F.count("*").alias("mutual_entries"), rivals.alias("rivals"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,8 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 # Fewer rows than this are not worth a task of their own.
 _LEAST_TASK_ROWS = 20_000
 
+_turns: WeakKeyDictionary[SparkSession, RLock] = WeakKeyDictionary()
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a window may see; larger groups are split over tasks."""
@@ -68,16 +72,20 @@ def parallelism(spark: SparkSession, partitions: int | None) -> AbstractContextM
     return overridden(spark, {_SHUFFLE_PARTITIONS: partitions, _INITIAL_PARTITIONS: partitions})
 
 
-def fused_stages(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Settings for one long chain of like stages over about ``rows`` rows, with no join and no hot key.
+@contextmanager
+def window_chain(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Settings for running one long chain of windows over about ``rows`` rows, with no join and no hot key.
 
-    Adaptive execution would plan the whole chain again after each stage, only to merge small partitions,
-    so their number is set from the known size instead. Without stage numbers in their class names, the
-    stages also share their compiled code.
+    Adaptive execution would plan the whole chain again after each stage, only to merge small partitions, so
+    their number is set from the known size instead. A window also ends every span of whole-stage code, which
+    then costs more to compile than it saves; expressions are still compiled. Threads that share a session
+    take turns, so that each puts back the session's own values.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-        _SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), rows // _LEAST_TASK_ROWS + 2),
-    }
-    return overridden(spark, settings)
+    with _turns.setdefault(spark, RLock()):
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.codegen.wholeStage": "false",
+            _SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), rows // _LEAST_TASK_ROWS + 2),
+        }
+        with overridden(spark, settings):
+            yield

@@ -11,7 +11,7 @@ from pairloom.functions.tokens import format_tokens
 from pairloom.jobs import collections, matching
 from pairloom.model import AGENT, MARKET, PAIR, PROPOSER, SIDES
 from pairloom.operators import audit, outcomes, scores
-from pairloom.operators.preferences import agents
+from pairloom.operators.preferences import agents, mutual_pairs
 from pairloom.plans.folders import new_folder, output_folder
 from pairloom.plans.groups import one_row, stack
 from pairloom.plans.scratch import materialize
@@ -123,8 +123,8 @@ def agent_assignments(spark: SparkSession, tables: str, out: str | None = None)
 
 def match_with_seats(spark: SparkSession, tables: str) -> DataFrame:
     """The proposer-optimal assignment when acceptors take as many as ``acceptor_seats`` allows."""
-    seated = shortlists.match_with_seats(load_edges(spark, tables), load(spark, tables, "acceptor_seats"))
-    return seated.select(*PAIR, "seat_no")
+    edges = mutual_pairs(load_prefs(spark, tables))
+    return shortlists.match_with_seats(edges, load(spark, tables, "acceptor_seats")).select(*PAIR, "seat_no")
 
 
 def match_by_lottery(spark: SparkSession, tables: str, draws: int = 3, draw_key: int = 0) -> DataFrame:

@@ -27,7 +27,7 @@ def submarkets(edges: DataFrame) -> DataFrame:
     The size is given as the numbers of ``proposers`` and ``acceptors``.
     """
     market, pairs, scratch = keyed(edges), edges.where(is_mutual()), Scratch()
-    heads, roots = _contract(pairs, scratch)
+    heads, roots = _merge_all(pairs, scratch)
     proposers = pairs.selectExpr(*market, f"'{PROPOSER}' AS side", "proposer_id AS agent_id", f"proposer_id AS {PIECE}")
     acceptors = heads.selectExpr(*market, f"'{ACCEPTOR}' AS side", "acceptor_id AS agent_id", f"neighbour AS {PIECE}")
     agents = materialize(_follow(proposers.distinct().unionByName(acceptors), PIECE, roots))
@@ -44,13 +44,13 @@ def submarkets(edges: DataFrame) -> DataFrame:
 def with_pieces(pairs: DataFrame, keep_in: Scratch) -> DataFrame:
     """Copy a stored table of pairs, adding a ``PIECE`` that is equal for pairs which a chain of others links."""
     scratch = Scratch()
-    _, roots = _contract(pairs, scratch)
+    _, roots = _merge_all(pairs, scratch)
     labelled = keep_in.write(_follow(pairs.withColumn(PIECE, F.col("proposer_id")), PIECE, roots))
     scratch.keep_only()
     return labelled
 
 
-def _contract(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _merge_all(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each acceptor's lowest proposer, and the proposer that each linked one ends up merged into."""
     acceptor = keyed(pairs, "acceptor_id")
     heads = scratch.write(pairs.groupBy(*acceptor).agg(F.min("proposer_id").alias("neighbour")))

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.model import ACCEPTOR, MARKET, PROPOSER, SIDES
+from pairloom.model import ACCEPTOR, MARKET, OPPOSITE, PROPOSER, SIDES
 from pairloom.plans.groups import join_groups, largest_group
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import quick_piece_rows, shuffle_partitions
@@ -99,6 +99,7 @@ def play_out(board: pa.Table, passes: int) -> pa.Table:
 
     waiting, all_turns = np.setdiff1d(proposer, proposer[held]), passes * count
     while len(waiting := waiting[_advance(turns, all_turns, waiting, is_used_up)]):
+        # The waiting proposers line up their offers, and those that fall due first are made.
         at_free, rows = free_equals(next_entry(waiting))
         out_of_turn = (strikes[rows] == 0) & (skip[waiting] > pos[rows])
         step[rows] = np.where(at_free, tie_pos[rows], strikes[rows] * length[rows] + pos[rows] + out_of_turn)
@@ -106,6 +107,7 @@ def play_out(board: pa.Table, passes: int) -> pa.Table:
         now = due.min()
         offers = rows[due == now]
 
+        # Each acceptor with an offer keeps its best claim.
         partners = np.unique(holds[acceptor[offers]])
         claims = np.concatenate([offers, partners[partners != _NOBODY]])
         is_new = np.arange(len(claims)) < len(offers)
@@ -116,6 +118,7 @@ def play_out(board: pa.Table, passes: int) -> pa.Table:
         holds[acceptor[claims[wins]]] = claims[wins]
         first_taken[acceptor[claims[was_free]]] = now
 
+        # The others set their clocks and wait again.
         lost, spared = claims[~wins], (passes > 1) & (yields | was_free)[~wins]
         clock[proposer[lost]] = now - step[lost] + spared
         struck = lost[~spared]
@@ -128,9 +131,15 @@ def play_out(board: pa.Table, passes: int) -> pa.Table:
     return _replace(board.take(last), held=holds[acceptor[last]] == last, exit_round=exit_round)
 
 
+def order_of(side: str, names: Sequence[str], strict: bool = True) -> list[str]:
+    """Those of a pair table's columns by which one side orders its entries."""
+    order = [f"{side}_rank", f"{side}_tiebreak", f"{OPPOSITE[side]}_id"]
+    return [name for name in order if name in names] if strict else order[:1]
+
+
 def admit(pairs: pa.Table) -> pa.Table:
-    """The proposer-optimal stable rows under strict ``*_order`` columns, with ``seats`` per acceptor if given."""
-    proposers, acceptors = (_Lists(pairs, side, f"{side}_order") for side in SIDES)
+    """The proposer-optimal stable rows once ties are broken, with ``seats`` per acceptor if given."""
+    proposers, acceptors = (_Lists(pairs, side, *order_of(side, pairs.column_names)) for side in SIDES)
     seats = pairs["seats"].to_numpy() if "seats" in pairs.column_names else np.ones(len(pairs))
     held, tried = np.zeros(len(pairs), bool), np.zeros_like(proposers.start)
     free = np.arange(len(tried))
@@ -146,9 +155,9 @@ def admit(pairs: pa.Table) -> pa.Table:
     return _replace(pairs, proposer_keen=held).filter(held)
 
 
-def shorten(pairs: pa.Table) -> pa.Table:
+def shorten(pairs: pa.Table, strict: bool) -> pa.Table:
     """The rows left when keen agents have ruled out all they can, with the flags of ``solvers.shortlists``."""
-    lists = {side: _Lists(pairs, side, f"{side}_order") for side in SIDES}
+    lists = {side: _Lists(pairs, side, *order_of(side, pairs.column_names, strict)) for side in SIDES}
     alive, flags = np.ones(len(pairs), bool), {}
     # Cutting the tail of a list leaves its head as it is, so one side can finish before the other begins.
     for side, other in (SIDES, SIDES[::-1]):
@@ -223,7 +232,7 @@ class _Lists:
 
     def __init__(self, table: pa.Table, side: str, *order: str) -> None:
         agent = [name for name in (MARKET, f"{side}_id") if name in table.column_names]
-        keys = table.select([*agent, *order]).flatten().combine_chunks()
+        keys = table.select([*agent, *order]).combine_chunks()
         self.rows = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy().astype(int)
         ordered = [column.to_numpy()[self.rows] for column in keys.columns]
         new_list = _heads(*ordered[: len(agent)])

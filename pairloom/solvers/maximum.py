@@ -4,7 +4,7 @@ This is an auction (Bertsekas, 1988). Each free bidder asks for its cheapest can
 goes to the bidder whose next best option is dearest. A price is then a lower bound on the number of
 bidders that must move for the candidate to come free.
 
-Prices also prove how good the matching is. For any level, the candidates priced at or above it and the
+Prices also prove how good the matching is. For any level from 1, the candidates priced at or above it and the
 bidders with an option below it touch every pair, and no matching has more pairs than such a cover has
 members. The auction ends when its matching reaches the wanted share of the smallest of these covers.
 """
@@ -109,6 +109,7 @@ def _share_is_proven(progress: Progress, share: float) -> bool:
     def cover(level: int) -> int:
         return sum(row.size * ((row.held and row.price >= level) + (row.cheapest < level)) for row in tally)
 
-    levels = {1} | {row.price + step for row in tally for step in (0, 1)}
+    # Level 0 would have to count the free acceptors too, which the tally does not see.
+    levels = range(1, max(row.price for row in tally) + 2)
     final = progress.decided().count()
     return final + sum(row.size for row in tally if row.held) >= share * (final + min(map(cover, levels)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.draws import random_long
-from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, is_mutual
+from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, SIDES, is_mutual
 from pairloom.operators.audit import blocking_pairs
 from pairloom.operators.outcomes import assignments
 from pairloom.operators.preferences import agents
@@ -21,7 +21,7 @@ from pairloom.plans.groups import Groups, join_groups, largest_group, one_row, s
 from pairloom.plans.scratch import Scratch, materialize
 from pairloom.solvers.components import with_pieces
 from pairloom.solvers.in_task import PIECE, admit
-from pairloom.solvers.shortlists import by_id, optimal_matching, refused, shortlists, sweeps
+from pairloom.solvers.shortlists import optimal_matching, refused, shortlists, sweeps
 
 
 def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: int = 0) -> DataFrame:
@@ -38,10 +38,9 @@ def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: i
         raise ValueError(f"there must be at least one draw, not {draws}")
     numbers = range(1, draws + 1)
     # What pruning rules out with the ties left in is out under every lottery, so the draws share that work.
-    possible = next(sweeps(edges, tiebreak=None)).rows().select(*PAIR, *RANKS)
-    matchings = optimal_matching(
-        _variants(possible, numbers), lambda side: [lottery(F.lit(OPPOSITE[side]), f"{OPPOSITE[side]}_id")]
-    )
+    possible = next(sweeps(edges, strict=False)).rows().select(*PAIR, *RANKS)
+    tiebreaks = {f"{OPPOSITE[side]}_tiebreak": lottery(F.lit(side), f"{side}_id") for side in SIDES}
+    matchings = optimal_matching(_variants(possible, numbers).withColumns(tiebreaks))
     sizes = dict(matchings.groupBy(MARKET).count().collect())
     best = max(numbers, key=lambda draw: sizes.get(draw, 0))
     return assignments(matchings, _variants(agents(prefs), numbers)).select(
@@ -62,12 +61,9 @@ def fair_matching(edges: DataFrame) -> DataFrame:
     in which no acceptor goes beyond the first 1, 2, 3, 4, 6, 8, ... entries of its shortlist. These run
     from the acceptors' favourite to the proposers', and the knot keeps the one with the lowest sum.
     """
-
-    def tiebreak(side: str) -> list[str]:
-        return [f"{OPPOSITE[side]}_rank"]
-
-    remaining = shortlists(edges, tiebreak)
-    settled, knots = (remaining.where(flag).select(*PAIR, *RANKS) for flag in ("settled", "NOT settled"))
+    tiebreaks = {f"{OPPOSITE[side]}_tiebreak": F.col(f"{side}_rank") for side in SIDES}
+    remaining = shortlists(edges.select(*PAIR, *RANKS).withColumns(tiebreaks), strict=True)
+    settled, knots = remaining.where("settled").select(*PAIR, *RANKS), remaining.where("NOT settled").drop("settled")
     longest = largest_group(knots, ["acceptor_id"])
     if not longest:
         return settled
@@ -75,7 +71,7 @@ def fair_matching(edges: DataFrame) -> DataFrame:
     knots = with_pieces(knots, Scratch()).withColumnRenamed(PIECE, "knot")
     placed = acceptors.number(knots, [*reversed(RANKS), "proposer_id"], "place", start=1)
     depths = sorted({longest, *(round(2 ** (step / 2)) for step in range(math.ceil(2 * math.log2(longest))))})
-    options = optimal_matching(materialize(_variants(placed, depths).where(f"place <= {MARKET}")), tiebreak)
+    options = optimal_matching(materialize(_variants(placed, depths).where(f"place <= {MARKET}")))
 
     # A depth that leaves anyone of the knot unmatched was too tight and gives no stable matching.
     merit = F.expr(f"struct(-count(*), sum(double(proposer_rank) + acceptor_rank), {MARKET}) AS merit")
@@ -93,14 +89,15 @@ def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, D
         raise ValueError(f"share must be between 0 and 1, not {share}")
     allowed = math.floor(share * edges.where(is_mutual()).count())
     waiting = math.inf
-    for progress in sweeps(edges, by_id):
+    for progress in sweeps(edges):
         waited, waiting = waiting, refused(progress)
         if 2 * waiting > waited:
             progress.finish_small_pieces(admit)
             waiting = refused(progress)
         if waiting <= allowed:
             suitors = progress.rows().where("proposer_keen").groupBy("acceptor_id")
-            pairs = materialize(suitors.agg(F.min_by("proposer_id", "acceptor_order").alias("proposer_id")))
+            best = F.expr("min(struct(acceptor_rank, proposer_id)).proposer_id AS proposer_id")
+            pairs = materialize(suitors.agg(best))
             blocking = materialize(blocking_pairs(pairs, edges))
             if blocking.count() <= allowed:
                 break
@@ -110,7 +107,8 @@ def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, D
 def restabilize(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """The proposer-optimal stable matching when everyone lets a present partner win ties."""
     marked = edges.join(placed.select(*PAIR, F.lit(True).alias("placed")), PAIR, "left").fillna({"placed": False})
-    return optimal_matching(materialize(marked), lambda side: [~F.col("placed")])
+    tiebreaks = {f"{side}_tiebreak": ~F.col("placed") for side in SIDES}
+    return optimal_matching(materialize(marked).withColumns(tiebreaks)).drop(*tiebreaks)
 
 
 def moves(placed: DataFrame, restabilized: DataFrame) -> DataFrame:

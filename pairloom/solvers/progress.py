@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pairloom.model import SIDES, keyed
 from pairloom.plans.groups import Calculation, probe, stack
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import fused_stages, max_piece_rows, quick_piece_rows
+from pairloom.plans.settings import max_piece_rows, quick_piece_rows, window_chain
 from pairloom.solvers import in_task
 from pairloom.solvers.components import with_pieces
 
@@ -71,7 +71,7 @@ class Progress:
 
     def end_epoch(self) -> None:
         """Run the steps added since the last epoch, and set aside what they decide."""
-        with nullcontext() if self.hot else fused_stages(self._spark, self.size):
+        with nullcontext() if self.hot else window_chain(self._spark, self.size):
             table = self._scratch.write(stack(self.rest, *self._carried))
         self._scratch.keep_only(table, *[stored for _, stored in self._parked])
         self._size_before = self.size if self._epochs else math.inf

@@ -6,16 +6,17 @@ at once, and the table shrinks geometrically, far faster than offers are made on
 are strict, each proposer's first remaining entry ends up being its partner in the proposer-optimal
 stable matching (Gusfield and Irving, *The Stable Marriage Problem*, 1989).
 
-Entries are compared by ``proposer_order`` and ``acceptor_order``, which may be of any ordered type.
+To make its list strict, an agent prefers among tied candidates the one with the lower id. If ``edges``
+has a ``proposer_tiebreak`` or ``acceptor_tiebreak`` column, that side goes by its lower value first.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
@@ -23,35 +24,26 @@ from pairloom.model import ACCEPTOR, OPPOSITE, PROPOSER, SIDES, is_mutual, keyed
 from pairloom.plans.groups import Groups, join_groups
 from pairloom.plans.scratch import materialize
 from pairloom.solvers import in_task
+from pairloom.solvers.in_task import order_of
 from pairloom.solvers.progress import Progress
 
 EPOCH_SWEEPS = 2
 
-TieBreak = Callable[[str], Sequence[Column | str]]
-"""Given a side, the sort keys by which its agents order tied candidates before the lower id decides."""
 
-_FLAGS = ["proposer_keen", "acceptor_keen", "settled"]
-
-
-def by_id(side: str) -> Sequence[Column | str]:
-    """Leave ties to the lower id."""
-    return []
-
-
-def optimal_matching(edges: DataFrame, tiebreak: TieBreak = by_id) -> DataFrame:
+def optimal_matching(edges: DataFrame) -> DataFrame:
     """The rows of ``edges`` that form the proposer-optimal stable matching once ties are broken."""
-    enough = next(progress for progress in sweeps(edges, tiebreak, in_task.admit) if not refused(progress))
+    enough = next(progress for progress in sweeps(edges, finish=in_task.admit) if not refused(progress))
     return enough.rows().where("proposer_keen").select(*edges.columns)
 
 
 def optimal_matching_in_tasks(edges: DataFrame) -> DataFrame:
     """``optimal_matching`` for a table of many markets that are each known to fit in a task."""
-    return in_task.per_piece(_ordered(edges, by_id), in_task.admit).select(*edges.columns)
+    return in_task.per_piece(_flagged(edges), in_task.admit).select(*edges.columns)
 
 
-def extreme_matchings(edges: DataFrame, tiebreak: TieBreak = by_id) -> tuple[DataFrame, DataFrame]:
+def extreme_matchings(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The proposer-optimal and the acceptor-optimal stable matching, from one shared pruning."""
-    remaining = _pruned(edges, tiebreak)
+    remaining = _pruned(edges, strict=True)
     best, worst = (remaining.where(f"{side}_keen").select(*edges.columns) for side in SIDES)
     return best, worst
 
@@ -63,31 +55,32 @@ def match_with_seats(edges: DataFrame, seats: DataFrame) -> DataFrame:
     """
     keys = keyed(edges, "acceptor_id")
     seated = join_groups(edges, seats.select(*keys, "seats"), keys, "left").fillna({"seats": 1}).where("seats > 0")
-    admitted = optimal_matching(materialize(seated)).drop("seats")
-    return Groups.of(admitted, keys).number(admitted, ["acceptor_rank", "proposer_id"], "seat_no", start=1)
+    admitted = optimal_matching(materialize(seated)).select(*edges.columns)
+    return Groups.of(admitted, keys).number(admitted, order_of(ACCEPTOR, edges.columns), "seat_no", start=1)
 
 
-def shortlists(edges: DataFrame, tiebreak: TieBreak | None = None) -> DataFrame:
+def shortlists(edges: DataFrame, strict: bool = False) -> DataFrame:
     """The mutual pairs that pruning leaves, which are all that a stable matching can use.
 
-    Ties are kept unless a ``tiebreak`` is given. ``settled`` marks pairs whose members have no other left.
+    Ties are broken only if ``strict``. ``settled`` marks pairs whose members have no other left.
     """
-    return _pruned(edges, tiebreak).select(*edges.columns, "settled")
+    return _pruned(edges, strict).select(*edges.columns, "settled")
 
 
-def sweeps(edges: DataFrame, tiebreak: TieBreak | None, finish: in_task.Routine | None = None) -> Iterator[Progress]:
+def sweeps(edges: DataFrame, strict: bool = True, finish: in_task.Routine | None = None) -> Iterator[Progress]:
     """Prune until nothing changes, and yield the progress after each epoch. ``finish`` takes over small pieces.
 
     ``edges`` is read twice, so it is best a stored table.
     """
-    prune_proposers = partial(_prune, side=PROPOSER)
-    prune_acceptors = _prune_with_seats if "seats" in edges.columns else partial(_prune, side=ACCEPTOR)
-    progress = Progress(_ordered(edges, tiebreak), "settled")
-    progress.by(PROPOSER, prune_proposers)
+    prune = {side: partial(_prune, side=side, strict=strict) for side in SIDES}
+    if "seats" in edges.columns:
+        prune[ACCEPTOR] = _prune_with_seats
+    progress = Progress(_flagged(edges), "settled")
+    progress.by(PROPOSER, prune[PROPOSER])
     while True:
         for _ in range(1 if progress.hot else EPOCH_SWEEPS):
-            progress.by(ACCEPTOR, prune_acceptors)
-            progress.by(PROPOSER, prune_proposers)
+            progress.by(ACCEPTOR, prune[ACCEPTOR])
+            progress.by(PROPOSER, prune[PROPOSER])
         progress.end_epoch()
         if finish is not None and not progress.unchanged:
             progress.finish_small_pieces(finish)
@@ -105,41 +98,32 @@ def refused(progress: Progress) -> int:
     return suitors.agg(F.expr(f"greatest(count(*) - {seats}, 0) AS excess")).agg(F.sum("excess")).first()[0] or 0
 
 
-def _pruned(edges: DataFrame, tiebreak: TieBreak | None) -> DataFrame:
-    return deque(sweeps(edges, tiebreak, in_task.shorten), maxlen=1).pop().rows()
-
-
-def _ordered(edges: DataFrame, tiebreak: TieBreak | None) -> DataFrame:
-    """The mutual pairs with their flags and order columns: the ranks, or given a tie-break, structs without ties."""
+def _pruned(edges: DataFrame, strict: bool) -> DataFrame:
+    return deque(sweeps(edges, strict, partial(in_task.shorten, strict=strict)), maxlen=1).pop().rows()
 
-    def order(side: str) -> Column:
-        if tiebreak is None:
-            return F.col(f"{side}_rank")
-        keys = [f"{side}_rank", *tiebreak(side), f"{OPPOSITE[side]}_id"]
-        return F.named_struct(*[part for index, key in enumerate(keys) for part in (F.lit(f"key{index}"), key)])
 
-    orders = {f"{side}_order": order(side) for side in SIDES}
-    return edges.where(is_mutual()).withColumns(orders | dict.fromkeys(_FLAGS, F.lit(False)))
+def _flagged(edges: DataFrame) -> DataFrame:
+    return edges.where(is_mutual()).withColumns(columns(proposer_keen="false", acceptor_keen="false", settled="false"))
 
 
-def _prune(pairs: DataFrame, lists: Groups, side: str) -> DataFrame:
+def _prune(pairs: DataFrame, lists: Groups, side: str, strict: bool) -> DataFrame:
     """Cut each list of one side below the best candidate that is keen on its owner, and see who is keen.
 
     A pair that arrives with both ends keen has had its rivals at the other end cut already.
     """
-    other, order = OPPOSITE[side], f"{side}_order"
-    about_list = {"cutoff": f"min(IF({other}_keen, {order}, NULL))"}
-    if pairs.schema[order].dataType.typeName() == "struct":
-        about_list["top"] = f"min({order})"
-        keen = f"{order} = top"
-    else:
-        about_list["top_first"] = f"min(struct({order}, {other}_id AS id))"
-        about_list["top_last"] = f"min(struct({order}, ~{other}_id AS id))"
-        keen = f"{other}_id = top_first.id AND ~{other}_id = top_last.id"
+    other, order = OPPOSITE[side], f"struct({', '.join(order_of(side, pairs.columns))})"
+    level = order if strict else f"{side}_rank"
+    about_list = {"cutoff": f"min(IF({other}_keen, {level}, NULL))", "top": f"min({order})"}
+    keen = f"{other}_id = top.{other}_id"
+    if not strict:
+        # The best entry has no equal if it also comes first with the ids reversed.
+        about_list["top"] = f"min(struct({level}, {other}_id))"
+        about_list["top_reversed"] = f"min(struct({level}, ~{other}_id AS id))"
+        keen += f" AND ~{other}_id = top_reversed.id"
     outcome = {f"{side}_keen": keen}
     if "seats" not in pairs.columns:
         outcome["settled"] = "proposer_keen AND acceptor_keen"
-    cut = lists.attach(pairs, **columns(**about_list)).where(f"cutoff IS NULL OR {order} <= cutoff")
+    cut = lists.attach(pairs, **columns(**about_list)).where(f"cutoff IS NULL OR {level} <= cutoff")
     return cut.withColumns(columns(**outcome)).drop(*about_list)
 
 
@@ -149,7 +133,7 @@ def _prune_with_seats(pairs: DataFrame, lists: Groups) -> DataFrame:
     Pairs settle only here, where their seats can be taken off the count.
     """
     suitor = "int(proposer_keen AND NOT settled)"
-    placed = lists.running(pairs, ["acceptor_order"], columns(place="int(NOT settled)", suitors=suitor))
+    placed = lists.running(pairs, order_of(ACCEPTOR, pairs.columns), columns(place="int(NOT settled)", suitors=suitor))
     outcome = columns(
         settled="proposer_keen AND acceptor_keen",
         acceptor_keen="settled OR place <= seats",

@@ -53,10 +53,10 @@ def check_files(lines: DataFrame) -> DataFrame:
 
     Only a few numbers per line are shuffled, not its text.
     """
-    return _checks(_judge(lines))
+    return _checks(_examine(lines))
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _examine(lines: DataFrame) -> DataFrame:
     """Number each file's lines that are not blank from 1, as ``ordinal``, and add what is known of the file."""
     text = F.col("text")
     marked = lines.select("instance_id", "line_no", tokens.trimmed("line_text").alias("text")).withColumns(
@@ -80,24 +80,24 @@ def _judge(lines: DataFrame) -> DataFrame:
     def describe(rows: DataFrame, files: Groups) -> DataFrame:
         return files.attach(files.running(rows, ["line_no"], columns(ordinal="int(NOT blank)")), **about_file)
 
-    judged = Groups.of(lines, ["instance_id"]).each(marked, describe).withColumn("status", F.expr(status))
-    return judged.where("NOT blank OR filled = 0").drop("line_no", "blank", "faulty", "number")
+    examined = Groups.of(lines, ["instance_id"]).each(marked, describe).withColumn("status", F.expr(status))
+    return examined.where("NOT blank OR filled = 0").drop("line_no", "blank", "faulty", "number")
 
 
-def _checks(judged: DataFrame) -> DataFrame:
+def _checks(examined: DataFrame) -> DataFrame:
     counts = ["greatest(filled - 1, 0) AS list_count", "IF(status = 'token', bad_line_no, NULL) AS bad_line_no"]
-    return judged.where("ordinal <= 1").selectExpr("instance_id", "status", "n", *counts).distinct()
+    return examined.where("ordinal <= 1").selectExpr("instance_id", "status", "n", *counts).distinct()
 
 
 class Instances:
     """A collection of instance files, given as (instance_id, line_no, line_text) rows in any order.
 
-    Lines are numbered and judged once, in one shuffle by file, and stored. Blank lines do not count.
+    Lines are numbered and examined once, in one shuffle by file, and stored. Blank lines do not count.
     """
 
     def __init__(self, lines: DataFrame) -> None:
         self.spark = lines.sparkSession
-        self._lines = materialize(_judge(lines))
+        self._lines = materialize(_examine(lines))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Instances:

@@ -15,11 +15,11 @@ MINUTE, DAY = 60_000_000, 86_400_000_000
 
 # Deliberately corrupted list lines, made up for the tests, beside sound ones of unusual form.
 LIST_LINES = [
-    "﻿140: 1",
+    "\ufeff140: 1",
     "",
     " \t\r",
     "\v",
-    " ",
+    "\u00a0",
     "101 2 3",
     "102: 2: 3",
     ":",
@@ -29,12 +29,12 @@ LIST_LINES = [
     "-5: 1",
     "+5: 1",
     "1 03: 1",
-    "٣: 1",
+    "\u0663: 1",
     "9223372036854775808: 1",
-    "103： 1",
-    *(f"104: 1 {bad}" for bad in ["0", "-0", "00", "x", "1.5", "1e3", "+2", "--2", "-", "2-3", "−2", "٣"]),
-    "104: 1 2",
-    "104: 1 ",
+    "103\uff1a 1",
+    *(f"104: 1 {bad}" for bad in ["0", "-0", "00", "x", "1.5", "1e3", "+2", "--2", "-", "2-3", "\u22122", "\u0663"]),
+    "104: 1\u00a02",
+    "104: 1\u2028",
     "104: 1\x85",
     "104: 1\x00",
     "104: 9223372036854775808",
@@ -69,11 +69,11 @@ FILES = [
     ["1"],
     ["2 0 0", "1", "x", "1"],
     ["1", "1", "1", "1"],
-    ["2", "1", "1 0", "é", "2"],
+    ["2", "1", "1 0", "\u00e9", "2"],
     ["1", "1: 1", "1"],
-    ["1", " ", "1"],
+    ["1", "\u00a0", "1"],
     ["1", "2", "3"],
-    ["1 whatever é", "1", "-1"],
+    ["1 whatever \u00e9", "1", "-1"],
     ["", " 02\t80  20\r", "\v", "-1 -2 1 9", " 1\t", "", "1 2 2", "001", ""],
     ["2 80 20", "1 2", "2 1", "2 1", "1 2"],
 ]

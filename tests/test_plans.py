@@ -98,7 +98,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), settings.parallelism(spark, 11), settings.fused_stages(spark, 10**9):
+    with pytest.raises(ZeroDivisionError), settings.parallelism(spark, 11), settings.window_chain(spark, 10**9):
         assert settings.shuffle_partitions(spark) == 11
         raise ZeroDivisionError
     assert spark.conf.getAll == before

@@ -92,15 +92,16 @@ def test_a_hot_acceptor_with_many_seats(spark):
 def test_a_stalled_market_is_finished_piece_by_piece(spark):
     market = chains([150, 150, 150, 150, 150, 206])
     with overridden(spark, {PIECE_ROWS: 400}):
-        stages = list(shortlists.sweeps(edges_of(spark, market), None, in_task.shorten))
+        stages = list(shortlists.sweeps(edges_of(spark, market), finish=in_task.admit))
     assert len(stages) <= 8
-    assert pairs_of(stages[-1].rows()) == brute_force.shortlist(market)
+    assert pairs_of(stages[-1].rows()) == brute_force.optimal(market)
 
 
 def test_a_tiebreak_comes_after_rank_and_before_id(spark):
     edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 1), (3, 1): (1, 2)})
     assert pairs_of(shortlists.optimal_matching(edges)) == {(1, 1)}
-    assert pairs_of(shortlists.optimal_matching(edges, lambda side: [-F.col("proposer_id")])) == {(2, 1)}
+    higher_id_first = edges.withColumn("acceptor_tiebreak", -F.col("proposer_id"))
+    assert pairs_of(shortlists.optimal_matching(higher_id_first)) == {(2, 1)}
 
 
 def test_an_empty_market_has_no_pairs(spark):

@@ -51,6 +51,14 @@ def test_the_auction_finds_a_largest_matching(spark, mode):
         assert len(found[number]) == brute_force.maximum_size(market)
 
 
+@pytest.mark.parametrize("share", [0.5, 0.99])
+def test_the_auction_reaches_its_share_and_leaves_no_free_pair(spark, share):
+    market = dict.fromkeys(sparse_market(3000, 4, seed=18), (1, 1))
+    pairs = pairs_of(maximum.maximum_matching(edges_of(spark, market), share))
+    assert brute_force.is_stable(market, pairs)
+    assert len(pairs) >= share * brute_force.maximum_size(market)
+
+
 def test_large_and_small_markets_of_a_collection_follow_the_same_rules(spark):
     markets = {number: brute_force.mutual(market) for number, market in random_markets(300, 14, largest=9).items()}
     with overridden(spark, {PIECE_ROWS: 120}):
