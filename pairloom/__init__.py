@@ -15,6 +15,7 @@ from pairloom.jobs.matching import (
 from pairloom.operators.audit import InvalidMatching, blocking_pairs, verify
 from pairloom.operators.preferences import both_sides, listed_pairs, mutual_pairs
 from pairloom.plans.scratch import materialize, scratch_scope
+from pairloom.plans.settings import parallelism
 from pairloom.solvers.rounds import BASIC, LARGE
 from pairloom.solvers.shortlists import match_with_seats, optimal_matching
 from pairloom.sources.instance_files import Instances
@@ -42,6 +43,7 @@ __all__ = [
     "materialize",
     "mutual_pairs",
     "optimal_matching",
+    "parallelism",
     "read_lists",
     "read_pairs",
     "scratch_scope",

@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         with settings.parallelism(spark, options.parallelism), scratch_scope():
-            require_new(spark, getattr(options, "out", None))
+            for written in ("out", "trace"):
+                require_new(spark, getattr(options, written, None))
             findings = options.run(spark, options) or {}
     except (ValueError, FileExistsError) as error:
         parser.error(str(error))
@@ -65,21 +66,27 @@ def _match(spark: SparkSession, options: Namespace) -> dict:
     """Solve, verify and save the market in two list files, or else a random one."""
     solving = {"out": options.out, "algorithm": options.solver, "max_rounds": options.max_rounds}
     if options.folder is None:
-        return asdict(matching.match_random_market(spark, **solving, **_request(options)).report)
-    if any(getattr(options, name) is not None for name in _DRAW_OPTIONS):
+        solved = matching.match_random_market(spark, **solving, **_request(options))
+    elif any(getattr(options, name) is not None for name in _DRAW_OPTIONS):
         raise ValueError("a market is either read with --in or drawn at random, not both")
-    return asdict(matching.match_list_files(spark, options.folder, **solving).report)
+    else:
+        solved = matching.match_list_files(spark, options.folder, **solving)
+    _save_trace(solved.run, options)
+    return asdict(solved.report)
 
 
 def _match_tables(spark: SparkSession, options: Namespace) -> dict:
     """Solve, verify and save the market in the tables proposer_prefs and acceptor_prefs."""
     if options.state is None:
         prefs = tables.load_prefs(spark, options.folder)
-        return asdict(matching.match_market(prefs, options.solver, options.out, options.max_rounds).report)
+        solved = matching.match_market(prefs, options.solver, options.out, options.max_rounds)
+        _save_trace(solved.run, options)
+        return asdict(solved.report)
     edges = tables.load_edges(spark, options.folder, one_sided=True)
     run = matching.match_resumably(edges, options.state, options.solver, options.max_rounds)
     if options.out is not None:
         pair_files.write_pairs(run.pairs, f"{options.out}/pairs")
+    _save_trace(run, options)
     return {"algorithm": run.algorithm, "rounds": run.rounds, "converged": run.converged, "pairs": run.pairs.count()}
 
 
@@ -135,6 +142,11 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     job.follow(job.watch(options.folder), options.every)
 
 
+def _save_trace(run: rounds.Run, options: Namespace) -> None:
+    if options.trace is not None:
+        run.trace().orderBy("round_no").write.csv(options.trace, header=True)
+
+
 def _request(options: Namespace) -> dict:
     request = {name: getattr(options, name) for name in _DRAW_OPTIONS}
     if options.draw_key is None:
@@ -155,19 +167,20 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    may_save, must_save, solver, limit, draw = (ArgumentParser(add_help=False) for _ in range(5))
+    may_save, must_save, solver, playing, draw = (ArgumentParser(add_help=False) for _ in range(5))
     may_save.add_argument("--out", help="a new folder for the results")
     must_save.add_argument("--out", required=True, help="a new folder for the results")
     solver.add_argument("--solver", choices=rounds.PASSES, default=rounds.LARGE, help="default: %(default)s")
-    limit.add_argument("--max-rounds", type=int, metavar="N", help="stop early with provisional pairs")
+    playing.add_argument("--max-rounds", type=int, metavar="N", help="stop early with provisional pairs")
+    playing.add_argument("--trace", metavar="FOLDER", help="a new folder for each round's counts, as CSV")
     draw.add_argument("--size", dest="side_size", type=int, metavar="N", help="agents a side (default: 100)")
     draw.add_argument("--p-incomplete", "--pi", type=float, metavar="P", help="chance of no listing (default: 0.8)")
     draw.add_argument("--p-tie", "--pt", type=float, metavar="P", help="chance of a tie (default: 0.2)")
     draw.add_argument("--draw-key", "--seed", type=int, metavar="N", help="makes the draw repeatable")
 
     lists, instances, stored = "a folder with two list files", "a folder of instance files", "a folder of tables"
-    command("match", _match, lists, may_save, solver, limit, draw)
-    command("match-tables", _match_tables, stored, may_save, solver, limit).add_argument(
+    command("match", _match, lists, may_save, solver, playing, draw)
+    command("match-tables", _match_tables, stored, may_save, solver, playing).add_argument(
         "--state", help="a folder in which the run is saved as it goes, and from which it resumes"
     )
     command("match-instances", _match_instances, instances, may_save, solver)

@@ -7,8 +7,10 @@
             One row per pair, with the rank given by each end; null where that end lists no such entry.
 ``pairs``   proposer_id, acceptor_id
             A pairing. Solvers add both ranks.
+``changes`` see ``CHANGE_SCHEMA``
+            A log of list edits. ``is_proposer`` says whose list is edited, and a null rank withdraws the entry.
 
-Any of them may also carry a ``market_id`` column, and then holds many independent markets.
+The first three may also carry a ``market_id`` column, and then hold many independent markets.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ ENTRY = [*AGENT, "candidate_id"]
 PAIR = ["proposer_id", "acceptor_id"]
 RANKS = ["proposer_rank", "acceptor_rank"]
 
+CHANGE_SCHEMA = """change_id long, is_proposer boolean, proposer_id long, acceptor_id long, new_rank long,
+                   changed_at timestamp, received_at timestamp"""
+
 
 def keyed(table: DataFrame, *columns: str) -> list[str]:
     """The given column names, led by ``market_id`` if the table holds many markets."""

@@ -16,6 +16,8 @@ from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
+Total = Callable[[Column], Column]
+Add = Callable[[Column, Column], Column]
 Calculation = Callable[[DataFrame, "Groups"], DataFrame]
 
 # How many rows of a group at the size limit the probe sees, which sizes it to within a few percent.
@@ -65,12 +67,7 @@ class Groups:
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def running(
-        self,
-        rows: DataFrame,
-        order: Order,
-        values: dict[str, Column],
-        total: Callable[[Column], Column] = F.sum,
-        add: Callable[[Column, Column], Column] = operator.add,
+        self, rows: DataFrame, order: Order, values: dict[str, Column], total: Total = F.sum, add: Add = operator.add
     ) -> DataFrame:
         """Add running totals of non-null ``values`` along ``order``, each row's own value included.
 
@@ -122,16 +119,18 @@ class _HotGroups(Groups):
     source: DataFrame | None = None
     hot: ClassVar[bool] = True
 
-    def each(self, rows, calculate):
+    def each(self, rows: DataFrame, calculate: Calculation) -> DataFrame:
         return calculate(rows, replace(self, source=rows))
 
-    def attach(self, rows, **aggregates):
+    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         rows = rows if rows is self.source else self.scratch.write(rows)
         totals = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
         totals = self._named(self.scratch.write(totals)).drop(*self.keys)
         return join_groups(self._named(rows), totals, ["_group"]).drop("_group")
 
-    def running(self, rows, order, values, total=F.sum, add=operator.add):
+    def running(
+        self, rows: DataFrame, order: Order, values: dict[str, Column], total: Total = F.sum, add: Add = operator.add
+    ) -> DataFrame:
         # Range bounds come from a sample, so the slice numbers are written down before they are used twice.
         count = shuffle_partitions(rows.sparkSession)
         ranges = rows.repartitionByRange(count, *self.keys, *order)
@@ -156,13 +155,13 @@ class _HotGroups(Groups):
         }
         return joined.withColumns(whole).drop("_group", "_slice", "_continued", *carry.values())
 
-    def rank(self, rows, value, tiebreak):
+    def rank(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
         headed = self.within(value).attach(rows, _head=F.min(tiebreak))
         steps = {"pos": F.lit(1), "choice_no": F.equal_null(tiebreak, "_head").cast("long")}
         counted = self.running(headed, [F.asc_nulls_last(value), tiebreak], steps)
         return counted.withColumn("pos", F.col("pos") - 1).drop("_head")
 
-    def place(self, rows, value, tiebreak):
+    def place(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
         counted = self.attach(self.number(rows, [value, tiebreak]), length=F.count("*"))
         return self.within(value).attach(counted, tie_pos=F.min("pos"), tie_end=F.max("pos"))
 
@@ -182,20 +181,22 @@ class _MixedGroups(Groups):
     scratch: Scratch
     hot: ClassVar[bool] = True
 
-    def each(self, rows, calculate):
+    def each(self, rows: DataFrame, calculate: Calculation) -> DataFrame:
         ordinary = calculate(rows.where(~self.is_hot), Groups(self.keys))
         return ordinary.unionByName(_HotGroups(self.keys, self.scratch).each(rows.where(self.is_hot), calculate))
 
-    def attach(self, rows, **aggregates):
+    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return self.each(rows, lambda part, groups: groups.attach(part, **aggregates))
 
-    def running(self, rows, order, values, total=F.sum, add=operator.add):
+    def running(
+        self, rows: DataFrame, order: Order, values: dict[str, Column], total: Total = F.sum, add: Add = operator.add
+    ) -> DataFrame:
         return self.each(rows, lambda part, groups: groups.running(part, order, values, total, add))
 
-    def rank(self, rows, value, tiebreak):
+    def rank(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
         return self.each(rows, lambda part, groups: groups.rank(part, value, tiebreak))
 
-    def place(self, rows, value, tiebreak):
+    def place(self, rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
         return self.each(rows, lambda part, groups: groups.place(part, value, tiebreak))
 
 

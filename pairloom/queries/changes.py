@@ -16,7 +16,7 @@ from pairloom.plans.folders import output_folder
 from pairloom.solvers.shortlists import optimal_matching
 from pairloom.sources.stored_lists import StoredLists
 from pairloom.sources.stored_matching import StoredMatching
-from pairloom.sources.tables import load, load_edges, load_list_lines, load_pairs, load_prefs
+from pairloom.sources.tables import load, load_changes, load_edges, load_list_lines, load_pairs, load_prefs
 from pairloom.streaming.activity import ChangeActivity, MutualInterest
 from pairloom.streaming.instances import InstanceMatches
 from pairloom.streaming.list_ingest import ListIngest
@@ -36,7 +36,7 @@ def rematch_after_changes(spark: SparkSession, tables: str, out: str | None = No
     """The proposers whose outcome ``pref_changes`` alters. The matching stored in ``out`` is updated to suit."""
     published = StoredMatching(spark, output_folder(spark, out, "matching"))
     published.initialize(optimal_matching(load_edges(spark, tables)))
-    return rematch(published, load_prefs(spark, tables), load(spark, tables, "pref_changes"))
+    return rematch(published, load_prefs(spark, tables), load_changes(spark, tables))
 
 
 def stream_list_ingest(spark: SparkSession, tables: str, batches: int = 3, out: str | None = None) -> DataFrame:
@@ -84,4 +84,4 @@ def stream_live_matching(spark: SparkSession, tables: str, batches: int = 3, out
 
 
 def _change_batches(spark: SparkSession, tables: str, batches: int) -> list[DataFrame]:
-    return arrival_batches(load(spark, tables, "pref_changes"), F.unix_micros("received_at"), batches)
+    return arrival_batches(load_changes(spark, tables), F.unix_micros("received_at"), batches)

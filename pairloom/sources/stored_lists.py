@@ -24,7 +24,7 @@ class StoredLists:
     def initialize(self, prefs: DataFrame) -> None:
         """Store the lists as they were before any change, unless that has been done."""
         unstamped = F.lit(None).cast("struct<changed_at: timestamp, change_id: long>")
-        edges = listed_pairs(prefs).select(*PAIR, *RANKS)
+        edges = listed_pairs(prefs).select(*[F.col(name).cast("long") for name in PAIR + RANKS])
         self._table.replace(0, edges.withColumns({f"{side}_stamp": unstamped for side in SIDES}))
 
     def merge(self, changes: DataFrame) -> None:

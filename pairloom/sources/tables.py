@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pairloom.model import ACCEPTOR, PROPOSER, side_name
+from pairloom.model import ACCEPTOR, CHANGE_SCHEMA, PROPOSER, side_name
 from pairloom.operators.audit import recorded_pairs
 from pairloom.operators.preferences import listed_pairs, mutual_pairs, one_side
 from pairloom.plans.scratch import materialize
@@ -39,6 +40,11 @@ def load_edges(spark: SparkSession, folder: str, one_sided: bool = False) -> Dat
     return materialize(listed_pairs(prefs) if one_sided else mutual_pairs(prefs))
 
 
+def load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """``pref_changes``, the log of list edits, with the types that the streaming jobs expect."""
+    return load(spark, folder, "pref_changes").to(StructType.fromDDL(CHANGE_SCHEMA))
+
+
 def load_list_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``list_lines``, the raw lines of two list files, with their ``side``."""
     lines = load(spark, folder, "list_lines")

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.model import ids_first
-from pairloom.plans.folders import list_names, touch
+from pairloom.plans.folders import list_names, size_of, touch
 from pairloom.plans.groups import select_among
 
-_FULL, _CHANGES = "full", "changes"
+# A version holds all rows, all changes since the last such version, or the changes of one step.
+_FULL, _GATHERED, _CHANGES = "full", "gathered", "changes"
+
+# All rows are rewritten only once the changes have grown to this share of their size.
+_REWRITE_AT = 0.1
 
 
 class VersionedTable:
@@ -20,8 +24,8 @@ class VersionedTable:
 
     A version counts once an empty marker file names it, so readers never see a half-written one, and
     writing a version again does nothing, so a micro-batch may be retried. A step writes only what
-    changed; every ``compact_after`` steps the changes are folded into a full version. Nothing is ever
-    overwritten or deleted. There must be one writer at a time.
+    changed. Every ``compact_after`` steps the changes are gathered, or, if they have grown large, folded
+    into a full version. Nothing is ever overwritten or deleted. There must be one writer at a time.
 
     With ``keys`` the table has one row per key and takes ``upsert``; without, it takes ``append``. A key's
     newest row counts, unless ``combine`` is given to reduce its rows of all versions to one.
@@ -79,14 +83,18 @@ class VersionedTable:
         self.upsert(version, rows, self.read(among) if self._current() else None)
 
     def obsolete(self) -> list[str]:
-        """The subfolders that the current version does not need: older versions and broken-off writes."""
-        unused = set(list_names(self._spark, self._folder)) - {"_commits", *self._current()}
-        return [f"{self._folder}/{name}" for name in sorted(unused)]
+        """The markers and subfolders of older or broken-off versions, which may go while nobody writes."""
+        needed = {"_commits", *self._current()}
+        folders = (f"{self._folder}/_commits", self._folder)
+        return [f"{folder}/{name}" for folder in folders for name in set(list_names(self._spark, folder)) - needed]
 
     def _current(self) -> list[str]:
         """The names of the latest full version and of the changes since."""
-        names = sorted(list_names(self._spark, f"{self._folder}/_commits"))
-        return names[max((index for index, name in enumerate(names) if f"-{_FULL}-" in name), default=0) :]
+        current = []
+        for name in sorted(list_names(self._spark, f"{self._folder}/_commits")):
+            builds_on = {_FULL: 0, _GATHERED: 1, _CHANGES: len(current)}[name.split("-")[1]]
+            current[builds_on:] = [name]
+        return current
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
@@ -119,8 +127,12 @@ class VersionedTable:
         elif len(names) <= self._compact_after:
             self._commit(version, _CHANGES, changes)
         else:
-            all_changes = self._scan(names[1:]).unionByName(changes)
-            self._commit(version, _FULL, self._merged(self._scan(names[:1]), all_changes))
+            full_size, *sizes = (size_of(self._spark, f"{self._folder}/{name}") for name in names)
+            gathered = self._scan(names[1:]).unionByName(changes)
+            if sum(sizes) < _REWRITE_AT * full_size:
+                self._commit(version, _GATHERED, gathered)
+            else:
+                self._commit(version, _FULL, self._merged(self._scan(names[:1]), gathered))
 
     def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
         latest = self.version()

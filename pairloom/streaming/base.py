@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pairloom.model import CHANGE_SCHEMA
 from pairloom.plans.scratch import Scratch, scratch_scope
 from pairloom.plans.settings import overridden
 from pairloom.sources.versioned import VersionedTable
@@ -28,9 +29,8 @@ class StreamJob(ABC):
     repeats a batch that was cut short, and the tables then skip the versions they have, so nothing counts twice.
     """
 
-    # The columns of the files that the job reads; by default those of the log of list edits.
-    SCHEMA = """change_id long, is_proposer boolean, proposer_id long, acceptor_id long, new_rank long,
-                changed_at timestamp, received_at timestamp"""
+    # The columns of the files that the job reads.
+    SCHEMA = CHANGE_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder

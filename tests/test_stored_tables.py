@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -23,7 +25,17 @@ def test_upserts_deletions_and_compaction(spark, tmp_path):
         assert dict(rows_of(table.read())) == expected
         wanted = frame(spark, [(1,), (3,), (3,)], "key long")
         assert rows_of(table.read(wanted)) == [(key, expected[key]) for key in (1, 3) if key in expected]
-    assert len(table.obsolete()) == 3
+    assert sorted(int(Path(path).name.split("-")[0]) for path in table.obsolete()) == [0, 0, 1, 1, 2, 2]
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table.replace(0, spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for version in range(1, 7):
+        table.upsert(version, frame(spark, [(0, version)], ROWS), frame(spark, [(version,)], "key long"))
+    assert rows_of(table.read().where("key <= 6")) == [(0, 6)]
+    assert table.read().count() == 50_000 - 6
+    assert (len(list(tmp_path.glob("*-full-*"))), len(table.obsolete())) == (1, 2 * 4)
 
 
 def test_a_repeated_version_changes_nothing(spark, tmp_path):
