@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -22,3 +24,13 @@ def by_name() -> dict[str, Callable[..., DataFrame]]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def sql_by_name() -> dict[str, str]:
+    """The SQL of each query that has exactly one right answer which SQL can state."""
+    statements = {}
+    for name, query in by_name().items():
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), f"{name.upper()}_SQL", None)):
+            statements[name] = sql
+    return statements

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pairloom.model import SIDES, keyed
 from pairloom.plans.groups import Calculation, probe, stack
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import max_piece_rows, quick_piece_rows, window_chain
+from pairloom.plans.settings import PIECE_ROWS, max_piece_rows, quick_piece_rows, window_chain
 from pairloom.solvers import in_task
 from pairloom.solvers.components import with_pieces
 
@@ -109,7 +109,8 @@ class Progress:
         finished = self._scratch.write(in_task.per_piece(small, routine).drop(in_task.PIECE))
         self._parked.append((finished, finished))
         self.rest, self.size = (self.rest.limit(0), 0) if large is None else (large.drop(in_task.PIECE), large.count())
-        log.info("finishing the small pieces leaves %d pairs undecided", self.size)
+        if self.size:
+            log.warning("%d pairs shrink slowly and are in pieces larger than %s allows", self.size, PIECE_ROWS)
 
     def _find_hot_groups(self) -> int:
         size, groups = probe(self.rest, [keyed(self.rest, f"{side}_id") for side in SIDES], self._scratch)

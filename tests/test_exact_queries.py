@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from pairloom import queries
 from tests.databases import assert_same_table
 
-
-def stated_queries():
-    for name, query in queries.by_name().items():
-        module = f"{query.__module__}_sql"
-        if find_spec(module) and (sql := getattr(import_module(module), f"{name.upper()}_SQL", None)):
-            yield pytest.param(query, sql, id=name)
+QUERIES, STATEMENTS = queries.by_name(), queries.sql_by_name()
 
 
-@pytest.mark.parametrize("query, sql", list(stated_queries()))
-def test_query_equals_its_sql(spark, tables, query, sql):
-    assert_same_table(query(spark, tables.folder).toArrow(), tables.table(sql))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(spark, tables, name):
+    assert_same_table(QUERIES[name](spark, tables.folder).toArrow(), tables.table(STATEMENTS[name]))
