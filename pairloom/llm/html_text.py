@@ -66,8 +66,8 @@ def own_label(block: Block, rules: BlockRules) -> str:
         return BAD
     if len(block.text) < rules.short_length:
         return SHORT
-    words = block.text.lower().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    words = block.text.lower().replace(".", " ").replace(",", " ").split()
+    stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
     return LIKELY if stop_density >= rules.low_stop_density or block.in_article else BAD

@@ -83,7 +83,7 @@ def redact_secrets(
 def log_p_random(token: Column) -> Column:
     """The logarithm of the battery's p-value for a candidate; null if it is in no encoding.
 
-    The three tests are two-sided and combined by Bonferroni's rule, which holds although they are correlated.
+    The three tests are combined by Bonferroni's rule, which holds although they are correlated.
     """
     fitting = [(token.rlike(f"^[{re.escape(alphabet)}]+$"), alphabet) for alphabet in _ALPHABETS]
     alphabet = reduce(lambda cases, case: cases.when(*case), fitting, F.when(token.rlike(_PLAIN), None))
@@ -99,11 +99,14 @@ def log_p_random(token: Column) -> Column:
 
 
 def _uniformity(symbols: Column, size: Column) -> Column:
-    """Pearson's chi-squared over the alphabet, as a normal deviate by the cube root of Wilson and Hilferty."""
+    """Pearson's chi-squared over the alphabet, as a normal deviate by the cube root of Wilson and Hilferty.
+
+    Counts that are more even than chance would have them give 0, since keys made up by hand tend to be so.
+    """
     counts = F.transform(F.sequence(F.lit(0), size - 1), lambda value: F.size(symbols) - _others(symbols, value))
     statistic = _total(F.transform(counts, lambda count: F.pow(count, 2))) * size / F.size(symbols) - F.size(symbols)
     variance = 2 / (9 * (size - 1))
-    return (F.cbrt(statistic / (size - 1)) - 1 + variance) / F.sqrt(variance)
+    return F.greatest((F.cbrt(statistic / (size - 1)) - 1 + variance) / F.sqrt(variance), F.lit(0.0))
 
 
 def _runs(symbols: Column, size: Column) -> Column:
