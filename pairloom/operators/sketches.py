@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.draws import sample_size, uniform
 from pairloom.model import ACCEPTOR, PROPOSER, is_entry, is_mutual, on_side, side_name
 from pairloom.operators.preferences import entries_and_owners
 from pairloom.plans.groups import Groups, join_groups
@@ -21,19 +20,15 @@ _RIVAL_BITS = 11
 def list_length_quantiles(prefs: DataFrame, per_mille: Sequence[int], error: float = 0.0005) -> DataFrame:
     """Per side, an ``estimate`` of each quantile of its owners' 'list_length' and 'times_listed'.
 
-    An estimate is off by at most the share ``error`` of the agents. That leaves room for the sketch and for
-    a sample of the agents, so that of a very large market only the entries that concern those are shuffled.
+    Every agent is counted, and an estimate is off by at most the share ``error`` of them.
     """
-    rate = _agent_rate(prefs, sample_size(error / 2))
-    by_owner, by_candidate = (uniform(F.lit(0), "profile", name) < rate for name in ("agent_id", "candidate_id"))
     roles = F.array(
         F.struct(on_side(PROPOSER).alias("is_proposer"), "agent_id", F.expr("true AS owner")),
         F.struct(on_side(ACCEPTOR).alias("is_proposer"), F.expr("candidate_id AS agent_id"), F.expr("false AS owner")),
     )
     per_agent = (
-        entries_and_owners(prefs.where(by_owner | by_candidate))
+        entries_and_owners(prefs)
         .select(is_entry().alias("real"), F.inline(roles))
-        .where(by_owner)
         .groupBy("is_proposer", "agent_id")
         .agg(
             F.expr("count_if(real AND owner) AS list_length"),
@@ -79,11 +74,3 @@ def rival_counts(edges: DataFrame) -> DataFrame:
     rivals = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("field")) - 1, F.lit(0))
     per_proposer = join_groups(edges, fields, tie).groupBy("proposer_id")
     return per_proposer.agg(F.count("*").alias("mutual_entries"), rivals.alias("rivals"))
-
-
-def _agent_rate(prefs: DataFrame, needed: int) -> float:
-    """A share of the agents that is, with room to spare, at least ``needed`` of them on either side."""
-    if prefs.count() <= needed:
-        return 1.0
-    sizes = prefs.groupBy("side").agg(F.approx_count_distinct("agent_id")).collect()
-    return min(1.0, 1.3 * needed / min(size for _, size in sizes))
