@@ -35,6 +35,10 @@ CHANGE_SCHEMA = """change_id long, is_proposer boolean, proposer_id long, accept
                    changed_at timestamp, received_at timestamp"""
 
 
+class InvalidOption(ValueError):
+    """A job was asked for something that it cannot do, as opposed to failing at it."""
+
+
 def keyed(table: DataFrame, *columns: str) -> list[str]:
     """The given column names, led by ``market_id`` if the table holds many markets."""
     return [MARKET, *columns] if MARKET in table.columns else list(columns)

@@ -6,8 +6,9 @@ import logging
 import re
 import tempfile
 import uuid
+from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that goes when Python ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -25,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairloom-"))
-    return context.getCheckpointDir()
+    return f"file:{_temporary_folder().name}"
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="pairloom-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -54,6 +59,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind a scan, empty ones included, from Spark's own listing and within the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file or under a folder."""
     file_system, location = hadoop_path(spark, path)

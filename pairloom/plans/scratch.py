@@ -35,6 +35,10 @@ class Scratch:
         self._tables[path] = spark.read.schema(rows.schema).parquet(path)
         return self._tables[path]
 
+    def path_of(self, table: DataFrame) -> str:
+        """Where a table that ``write`` returned is stored."""
+        return next(path for path, stored in self._tables.items() if stored is table)
+
     def keep_only(self, *needed: DataFrame) -> None:
         """Remove the tables written through this object, except the given ones."""
         for path, table in list(self._tables.items()):
@@ -50,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch().write(rows)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for files that are needed only inside a block, and are removed when it ends."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate tables begun inside a block when it ends, as a long-running job must."""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
-from threading import RLock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from pairloom.model import InvalidOption
 
 GROUP_ROWS = "spark.pairloom.maxGroupRows"
 PIECE_ROWS = "spark.pairloom.maxPieceRows"
+STALLED_ROWS = "spark.pairloom.maxStalledRows"
+BUCKET_BYTES = "spark.pairloom.maxBucketBytes"
 
 # Optional settings that suit iterative jobs but can only be made when a session is built: keep compiled
 # code across epochs and micro-batches, and do not record a call site for every column expression.
@@ -26,7 +30,8 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 # Fewer rows than this are not worth a task of their own.
 _LEAST_TASK_ROWS = 20_000
 
-_turns: WeakKeyDictionary[SparkSession, RLock] = WeakKeyDictionary()
+# Private sessions that are not in use. They are kept because each compiles its own code.
+_spare_sessions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -39,9 +44,14 @@ def max_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS, "1000000"))
 
 
-def quick_piece_rows(spark: SparkSession) -> int:
-    """Pieces up to this size go to tasks at once. Larger ones do so only if they have stopped shrinking."""
-    return max_piece_rows(spark) // 4
+def max_stalled_rows(spark: SparkSession) -> int:
+    """The most rows of a stalled market that go through every round; of a larger one only the offers do."""
+    return int(spark.conf.get(STALLED_ROWS, "1000000"))
+
+
+def max_bucket_bytes(spark: SparkSession) -> int:
+    """About the most bytes of a stored table that are read to look up one key."""
+    return int(spark.conf.get(BUCKET_BYTES, str(32 << 20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,24 +78,31 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 def parallelism(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
     """Shuffle into at most the given number of partitions for the length of a block; ``None`` changes nothing."""
     if partitions is not None and partitions < 1:
-        raise ValueError(f"parallelism must be at least 1, not {partitions}")
+        raise InvalidOption(f"parallelism must be at least 1, not {partitions}")
     return overridden(spark, {_SHUFFLE_PARTITIONS: partitions, _INITIAL_PARTITIONS: partitions})
 
 
 @contextmanager
-def window_chain(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Settings for running one long chain of windows over about ``rows`` rows, with no join and no hot key.
+def window_chain(chain: DataFrame, rows: int) -> Iterator[DataFrame]:
+    """A long chain of windows over about ``rows`` rows, with no join and no hot key, in a private session.
 
     Adaptive execution would plan the whole chain again after each stage, only to merge small partitions, so
     their number is set from the known size instead. A window also ends every span of whole-stage code, which
-    then costs more to compile than it saves; expressions are still compiled. Threads that share a session
-    take turns, so that each puts back the session's own values.
+    then costs more to compile than it saves; expressions are still compiled. All other settings are those of
+    the chain's own session, which stays as it is.
     """
-    with _turns.setdefault(spark, RLock()):
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.codegen.wholeStage": "false",
-            _SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), rows // _LEAST_TASK_ROWS + 2),
-        }
-        with overridden(spark, settings):
-            yield
+    spark, view = chain.sparkSession, f"window_chain_{uuid.uuid4().hex}"
+    private = _spare_sessions.pop(spark, None) or spark.newSession()
+    settings = dict(spark.conf.getAll.items() - private.conf.getAll.items()) | {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        _SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), rows // _LEAST_TASK_ROWS + 2),
+    }
+    chain.createGlobalTempView(view)
+    try:
+        with overridden(private, settings):
+            yield private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+        _spare_sessions[spark] = private

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pairloom.plans.scratch import Scratch, materialize
-from pairloom.plans.settings import quick_piece_rows
+from pairloom.plans.settings import max_piece_rows
 from pairloom.solvers import in_task, maximum, rounds, shortlists
 
 Solver = Callable[[DataFrame], DataFrame]
@@ -23,7 +23,9 @@ class MarketCollection:
 
     def __init__(self, edges: DataFrame) -> None:
         self.edges = materialize(edges)
-        self._small, self._large = in_task.split_by_size(self.edges, quick_piece_rows(edges.sparkSession), Scratch())
+        # A market of more than a quarter of a piece is sooner thinned out on the cluster first.
+        limit = max_piece_rows(edges.sparkSession) // 4
+        self._small, self._large = in_task.split_by_size(self.edges, limit, Scratch())
 
     def by_rounds(self, algorithm: str = rounds.LARGE) -> DataFrame:
         """Each market's stable matching under the round rules of the given algorithm."""
@@ -37,8 +39,8 @@ class MarketCollection:
         return self._solve(shortlists.optimal_matching_in_tasks, shortlists.optimal_matching)
 
     def maximum(self) -> DataFrame:
-        """A largest matching of each market, stable or not."""
-        return self._solve(maximum.maximum_matching_in_tasks, maximum.maximum_matching)
+        """Some largest matching of each market, stable or not; only its size is fixed."""
+        return self._solve(maximum.maximum_matching_in_tasks, maximum.any_largest_matching)
 
     def _solve(self, in_tasks: Solver, distributed: Solver) -> DataFrame:
         pairs = in_tasks(self._small)

@@ -3,23 +3,27 @@
 Proposers that share an acceptor are linked through the lowest of them, which keeps the graph no larger
 than the market. Each step then merges every node into the luckiest of itself and its neighbours, and so
 removes a constant share of the nodes whatever the diameter (Bögeholz, Brand and Todor,
-*In-database Connected Component Analysis*, 2020).
+*In-database Connected Component Analysis*, 2020). Once too few links are left for any node to be hot, chains
+of windows turn them into stars in far fewer jobs (Kiveris et al., *Connected Components in MapReduce and
+Beyond*, 2014).
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.draws import random_long
+from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, AGENT, PROPOSER, is_mutual, keyed, on_side
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import Scratch, materialize
-from pairloom.solvers import in_task
+from pairloom.plans.settings import max_group_rows, window_chain
 from pairloom.solvers.in_task import PIECE
 
+# The pairs of large-star and small-star steps in one chain.
+_STAR_STEPS = 4
+
 
 def submarkets(edges: DataFrame) -> DataFrame:
     """Per agent in a mutual pair: the lowest proposer id of its submarket as ``component_id``, and its size.
@@ -27,7 +31,8 @@ def submarkets(edges: DataFrame) -> DataFrame:
     The size is given as the numbers of ``proposers`` and ``acceptors``.
     """
     market, pairs, scratch = keyed(edges), edges.where(is_mutual()), Scratch()
-    heads, roots = _merge_all(pairs, scratch)
+    heads = scratch.write(_heads(pairs))
+    roots = _merge_all(pairs, heads, scratch)
     proposers = pairs.selectExpr(*market, f"'{PROPOSER}' AS side", "proposer_id AS agent_id", f"proposer_id AS {PIECE}")
     acceptors = heads.selectExpr(*market, f"'{ACCEPTOR}' AS side", "acceptor_id AS agent_id", f"neighbour AS {PIECE}")
     agents = materialize(_follow(proposers.distinct().unionByName(acceptors), PIECE, roots))
@@ -44,29 +49,53 @@ def submarkets(edges: DataFrame) -> DataFrame:
 def with_pieces(pairs: DataFrame, keep_in: Scratch) -> DataFrame:
     """Copy a stored table of pairs, adding a ``PIECE`` that is equal for pairs which a chain of others links."""
     scratch = Scratch()
-    _, roots = _merge_all(pairs, scratch)
+    roots = _merge_all(pairs, _heads(pairs), scratch)
     labelled = keep_in.write(_follow(pairs.withColumn(PIECE, F.col("proposer_id")), PIECE, roots))
     scratch.keep_only()
     return labelled
 
 
-def _merge_all(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each acceptor's lowest proposer, and the proposer that each linked one ends up merged into."""
-    acceptor = keyed(pairs, "acceptor_id")
-    heads = scratch.write(pairs.groupBy(*acceptor).agg(F.min("proposer_id").alias("neighbour")))
-    links = scratch.write(_tidy(join_groups(pairs, heads, acceptor).withColumnRenamed("proposer_id", "node")))
-    merges = []
-    for step in count():
-        merges.append(scratch.write(_luckiest_neighbours(links, step)))
+def _heads(pairs: DataFrame) -> DataFrame:
+    """Each acceptor's lowest proposer."""
+    return pairs.groupBy(*keyed(pairs, "acceptor_id")).agg(F.min("proposer_id").alias("neighbour"))
+
+
+def _merge_all(pairs: DataFrame, heads: DataFrame, scratch: Scratch) -> DataFrame:
+    """The proposer that each linked one ends up merged into, unless that is itself."""
+    headed = join_groups(pairs, heads, keyed(pairs, "acceptor_id"))
+    links, merges = scratch.write(_tidy(headed.withColumnRenamed("proposer_id", "node"))), []
+    while (size := links.count()) > max_group_rows(pairs.sparkSession):
+        merges.append(scratch.write(_luckiest_neighbours(links, len(merges))))
         links = scratch.write(_tidy(_follow(_follow(links, "node", merges[-1]), "neighbour", merges[-1])))
         scratch.keep_only(heads, links, *merges)
-        if in_task.fits_in_tasks(links):
-            break
     # Merges are chained from the last and smallest backwards, so each is read once.
-    roots = in_task.per_piece(links, in_task.link)
+    roots = _stars(links, size, scratch)
     for merge in reversed(merges):
         roots = scratch.write(_follow(merge, "neighbour", roots))
-    return heads, roots
+    return roots
+
+
+def _stars(links: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Move links, each from a higher ``node`` to a lower one, until all lead to the lowest node of their component."""
+    market = keyed(links)
+    lowest = f"min(neighbour) OVER (PARTITION BY {', '.join(['node', *market])}) AS lowest"
+    small_star = columns(node="IF(neighbour = lowest, node, neighbour)", moved="moved OR neighbour > lowest")
+    while size:
+        for _ in range(_STAR_STEPS):
+            links = (
+                links.selectExpr(*market, "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+                .selectExpr("*", lowest)
+                .where("neighbour > node")
+                .selectExpr(*market, "lowest < node AS moved", "least(node, lowest) AS neighbour", "neighbour AS node")
+                .selectExpr("*", lowest)
+                .withColumns(small_star)
+                .selectExpr(*market, "node", "lowest AS neighbour", "moved")
+            )
+        with window_chain(links.distinct(), size) as chain:
+            links = scratch.write(chain, links.sparkSession)
+        if links.where("moved").isEmpty():
+            break
+    return links.drop("moved")
 
 
 def _tidy(links: DataFrame) -> DataFrame:

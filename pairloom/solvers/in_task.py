@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pairloom.model import ACCEPTOR, MARKET, OPPOSITE, PROPOSER, SIDES
 from pairloom.plans.groups import join_groups, largest_group
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import quick_piece_rows, shuffle_partitions
+from pairloom.plans.settings import shuffle_partitions
 
 # The routines travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,14 +34,14 @@ _GATHER_ROWS = 100_000
 _NOBODY = -1
 
 
-def fits_in_tasks(rows: DataFrame) -> bool:
-    """Whether every piece is small enough to go to a task at once."""
-    return largest_group(rows, _piece_keys(rows)) <= quick_piece_rows(rows.sparkSession)
+def piece_keys(rows: DataFrame) -> list[str]:
+    """The columns that tell a table's pieces apart."""
+    return [name for name in (MARKET, PIECE) if name in rows.columns]
 
 
 def split_by_size(rows: DataFrame, limit: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
     """The pieces of a stored table that have at most ``limit`` rows, and the others if there are any."""
-    keys = _piece_keys(rows)
+    keys = piece_keys(rows)
     if largest_group(rows, keys) <= limit:
         return rows, None
     large = scratch.write(rows.groupBy(*keys).count().where(F.col("count") > limit))
@@ -50,15 +50,15 @@ def split_by_size(rows: DataFrame, limit: int, scratch: Scratch) -> tuple[DataFr
 
 def per_piece(rows: DataFrame, routine: Routine) -> DataFrame:
     """Apply, to pieces that fit in a task, a routine that returns rows of the same columns."""
-    keys = _piece_keys(rows)
+    keys = piece_keys(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _whole_pieces(batches, keys):
             yield from routine(pieces).to_batches()
 
     # Pieces are more work than their bytes suggest, so their partitions are not left to be merged.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession) if keys else 1, *keys)
-    return (spread.sortWithinPartitions(*keys) if keys else spread).mapInArrow(run, rows.schema.toNullable())
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return spread.sortWithinPartitions(*keys).mapInArrow(run, rows.schema.toNullable())
 
 
 def play_out(board: pa.Table, passes: int) -> pa.Table:
@@ -208,21 +208,6 @@ def augment(pairs: pa.Table) -> pa.Table:
             rows = reached_by[acceptor[left[left != _NOBODY]]]
 
 
-def link(links: pa.Table) -> pa.Table:
-    """Turn (``node``, ``neighbour``) links into one per node, to the lowest node that it is connected with."""
-    ends = pa.concat_tables([links, _replace(links, node=links["neighbour"].to_numpy())], promote_options="default")
-    nodes = _Lists(ends.rename_columns({"node": "node_id"}), "node")
-    label = np.arange(len(nodes.start))
-    left, right = np.split(nodes.owner, 2)
-    while (left != right).any():
-        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
-        while (label != label[label]).any():
-            label = label[label]
-        left, right = label[left], label[right]
-    one_each = ends.take(nodes.rows[nodes.start])
-    return _replace(one_each, neighbour=one_each["node"].to_numpy()[label])
-
-
 class _Lists:
     """One side's lists as arrays, with its agents numbered from 0 in the order of their ids.
 
@@ -275,15 +260,11 @@ def _replace(table: pa.Table, **values: np.ndarray) -> pa.Table:
     return table
 
 
-def _piece_keys(rows: DataFrame) -> list[str]:
-    return [name for name in (MARKET, PIECE) if name in rows.columns]
-
-
 def _whole_pieces(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by piece into tables that end where a piece does."""
     gathered = []
     for batch in batches:
-        if keys and sum(map(len, gathered)) >= _GATHER_ROWS:
+        if sum(map(len, gathered)) >= _GATHER_ROWS:
             last_start = np.flatnonzero(_heads(*[batch[name].to_numpy(zero_copy_only=False) for name in keys]))[-1]
             if last_start or not batch.select(keys)[:1].equals(gathered[-1].select(keys)[-1:]):
                 yield pa.Table.from_batches([*gathered, batch[:last_start]])

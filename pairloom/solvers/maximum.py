@@ -11,14 +11,12 @@ members. The auction ends when its matching reaches the wanted share of the smal
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, PAIR, PROPOSER, is_mutual, keyed
-from pairloom.operators.preferences import swap_sides
+from pairloom.operators.preferences import agents, both_ends, swap_sides
 from pairloom.plans.groups import Groups, stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers import in_task
@@ -26,8 +24,6 @@ from pairloom.solvers.progress import Progress
 
 EPOCH_ROUNDS = 3
 
-# After this many epochs the auction is down to long chains of moves, which tasks finish faster.
-_PATIENCE = 4
 # The price of a candidate whose holder has nowhere else to go. Such a pair is part of some largest matching.
 _PRICELESS = 2**30
 
@@ -35,15 +31,16 @@ _PRICELESS = 2**30
 def maximum_matching(edges: DataFrame, share: float = 1.0) -> DataFrame:
     """A matching to which no pair can be added, with at least ``share`` of the largest one's pairs.
 
-    For a table of many markets the share holds for their total.
+    The pairs depend on the lists and the share alone. For a table of many markets the share holds for their total.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    pairs = _pairs(edges)
-    # Surplus bidders keep bidding in vain, so the smaller side bids.
-    sizes = pairs.select(*[F.approx_count_distinct(F.xxhash64(*keyed(pairs, end)), 0.02) for end in PAIR]).first()
-    matching = _auction(pairs, share) if sizes[0] <= sizes[1] else swap_sides(_auction(swap_sides(pairs), share))
-    return matching.select(*keyed(edges, *PAIR))
+    return _smaller_side_bids(_pairs(edges), share)
+
+
+def any_largest_matching(edges: DataFrame) -> DataFrame:
+    """Some largest matching, for when only its size matters. Tasks finish the pieces on which the auction stalls."""
+    return _smaller_side_bids(_pairs(edges), 1.0, in_task.augment)
 
 
 def maximum_matching_in_tasks(edges: DataFrame) -> DataFrame:
@@ -55,25 +52,28 @@ def _pairs(edges: DataFrame) -> DataFrame:
     return edges.where(is_mutual()).select(*keyed(edges, *PAIR), F.hash(*PAIR).alias("luck"))
 
 
-def _auction(pairs: DataFrame, share: float) -> DataFrame:
-    """Let the proposers bid for the acceptors."""
+def _smaller_side_bids(pairs: DataFrame, share: float, finish: in_task.Routine | None = None) -> DataFrame:
+    """Surplus bidders would keep bidding in vain."""
+    sizes = dict(agents(both_ends(pairs)).groupBy("side").count().collect())
+    if sizes.get(PROPOSER, 0) <= sizes.get(ACCEPTOR, 0):
+        return _auction(pairs, share, finish).select(*keyed(pairs, *PAIR))
+    return swap_sides(_auction(swap_sides(pairs), share, finish)).select(*keyed(pairs, *PAIR))
+
+
+def _auction(pairs: DataFrame, share: float, finish: in_task.Routine | None) -> DataFrame:
+    """Let the proposers bid for the acceptors. The share is checked after the same rounds however they are run."""
     progress = Progress(pairs.withColumns(columns(price="0", held="false")), f"price = {_PRICELESS}")
     progress.by(ACCEPTOR, lambda rows, acceptors: acceptors.attach(rows, demand=F.count("*")))
     progress.by(PROPOSER, _bid)
-    for epoch in count(1):
-        for _ in range(1 if progress.hot else EPOCH_ROUNDS):
-            progress.by(ACCEPTOR, _award)
-            progress.by(PROPOSER, _bid)
-        progress.end_epoch()
-        if epoch > _PATIENCE:
-            progress.finish_small_pieces(in_task.augment)
+    while not progress.turns or progress.turns % EPOCH_ROUNDS or not _share_is_proven(progress, share):
+        progress.play_epoch(EPOCH_ROUNDS - progress.turns % EPOCH_ROUNDS, _award, _bid)
+        if finish is not None:
+            progress.finish_stalled_pieces(finish)
         if not progress.size:
             return progress.decided().select(*pairs.columns)
-        if _share_is_proven(progress, share):
-            break
-    # The few pairs of agents who are both still free form a small market of their own.
+    # The few pairs of agents who are both still free form a market of their own.
     left = materialize(progress.rest.where("free AND price = 0").select(*pairs.columns))
-    more = in_task.per_piece(left, in_task.augment) if in_task.fits_in_tasks(left) else _auction(left, share)
+    more = left if left.isEmpty() else _auction(left, share, finish)
     return stack(progress.decided(), progress.rest.where("held"), more).select(*pairs.columns)
 
 

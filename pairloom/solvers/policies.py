@@ -20,8 +20,8 @@ from pairloom.operators.preferences import agents
 from pairloom.plans.groups import Groups, join_groups, largest_group, one_row, stack
 from pairloom.plans.scratch import Scratch, materialize
 from pairloom.solvers.components import with_pieces
-from pairloom.solvers.in_task import PIECE, admit
-from pairloom.solvers.shortlists import optimal_matching, refused, shortlists, sweeps
+from pairloom.solvers.in_task import PIECE
+from pairloom.solvers.shortlists import EPOCH_SWEEPS, optimal_matching, refused, shortlists, sweeps
 
 
 def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: int = 0) -> DataFrame:
@@ -82,19 +82,15 @@ def fair_matching(edges: DataFrame) -> DataFrame:
 def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
     """A matching that at most ``share`` of the mutual pairs block, and those blocking pairs.
 
-    Pruning stops as soon as giving each acceptor its best keen proposer is good enough. Only if it
-    slows down, and the rest is small, is the market solved to the end.
+    Pruning stops as soon as giving each acceptor its best keen proposer is good enough. That is tried after
+    the same sweeps however they are run, so the result depends on the lists and the share alone.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must be between 0 and 1, not {share}")
     allowed = math.floor(share * edges.where(is_mutual()).count())
-    waiting = math.inf
     for progress in sweeps(edges):
-        waited, waiting = waiting, refused(progress)
-        if 2 * waiting > waited:
-            progress.finish_small_pieces(admit)
-            waiting = refused(progress)
-        if waiting <= allowed:
+        is_due = progress.turns % EPOCH_SWEEPS == 0 or progress.unchanged or not progress.size
+        if is_due and refused(progress) <= allowed:
             suitors = progress.rows().where("proposer_keen").groupBy("acceptor_id")
             best = F.expr("min(struct(acceptor_rank, proposer_id)).proposer_id AS proposer_id")
             pairs = materialize(suitors.agg(best))

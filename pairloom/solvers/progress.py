@@ -2,8 +2,8 @@
 
 A solver works on the undecided rest, grouped by one side's agents at a time. Several such steps form one
 Spark plan, an *epoch*, whose result is written to the shared folder. The rest shrinks quickly at first.
-Later it falls apart into independent pieces, since decided agents no longer connect their neighbours, and
-pieces that are small enough are finished in tasks.
+By the time that it *stalls* it has fallen apart into independent pieces, since decided agents no longer connect
+their neighbours, and the pieces that are small enough are dealt out to tasks.
 """
 
 from __future__ import annotations
@@ -12,20 +12,21 @@ import logging
 import math
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.model import SIDES, keyed
-from pairloom.plans.groups import Calculation, probe, stack
+from pairloom.model import ACCEPTOR, PROPOSER, SIDES, keyed
+from pairloom.plans.groups import Calculation, join_groups, probe, stack
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import PIECE_ROWS, max_piece_rows, quick_piece_rows, window_chain
+from pairloom.plans.settings import PIECE_ROWS, max_piece_rows, window_chain
 from pairloom.solvers import in_task
 from pairloom.solvers.components import with_pieces
 
 log = logging.getLogger(__name__)
 
-# An epoch that leaves more than this share of the rest undecided is slow. Those with hot agents are shorter.
-_SLOW, _SLOW_IF_HOT = 0.75, 0.95
+# A rest of which an epoch leaves more than this share undecided has stalled. Epochs with hot agents are shorter.
+_SLOW, _SLOW_IF_HOT = 0.5, 0.85
+_FRESH = "_fresh"
 
 
 class Progress:
@@ -33,23 +34,24 @@ class Progress:
 
     Rows for which the SQL condition ``decided`` holds after an epoch take no further part; the others are
     the ``rest``, of ``size`` rows. A ``resumed`` table has some decided rows from the start. Tables taken
-    from this object stay readable until its next epoch ends.
+    from this object, or written to its ``scratch``, stay readable until its next epoch ends.
     """
 
     def __init__(self, pairs: DataFrame, decided: str, resumed: bool = False) -> None:
-        self._spark, self._decided, self._scratch = pairs.sparkSession, F.expr(decided), Scratch()
+        self._spark, self._decided, self.scratch = pairs.sparkSession, F.expr(decided), Scratch()
         self.rest = pairs.where(~self._decided) if resumed else pairs
         # Decided rows, each with the stored table that they are read from, and those that the next epoch rewrites.
         self._parked: list[tuple[DataFrame, DataFrame]] = []
         self._carried = [pairs.where(self._decided)] if resumed else []
-        self._epochs = self._next_split = 0
-        self._size_before, self._largest_market, self._slow = math.inf, math.inf, False
+        self._fresh: list[DataFrame] = []
+        self.turns = self._epochs = self._next_split = 0
+        self._size_before, self.stalled = math.inf, False
         self.size = self._find_hot_groups()
 
     @property
     def hot(self) -> bool:
-        """Whether some agent has too many rows for one task. Long lists shrink first, so epochs should be short."""
-        return any(groups.hot for groups in self._groups.values())
+        """Whether some agent has too many rows for one task."""
+        return any(groups.hot for groups in self.groups.values())
 
     @property
     def unchanged(self) -> bool:
@@ -60,59 +62,74 @@ class Progress:
         """The rows that epochs have decided or tasks have finished."""
         return stack(*[rows for rows, _ in self._parked], *self._carried)
 
+    def newly_decided(self) -> DataFrame:
+        """Those of the decided rows that were still open when the last epoch began."""
+        return stack(*self._fresh)
+
     def rows(self) -> DataFrame:
         """The decided rows and the rest."""
         return stack(self.decided(), self.rest) if self.size else self.decided()
 
     def by(self, side: str, step: Calculation) -> None:
         """Add to the current epoch a step on the rest that looks at one side's agents one by one."""
-        groups = self._groups[side]
-        self.rest = groups.each(self._scratch.write(self.rest) if groups.hot else self.rest, step)
-
-    def end_epoch(self) -> None:
-        """Run the steps added since the last epoch, and set aside what they decide."""
-        with nullcontext() if self.hot else window_chain(self._spark, self.size):
-            table = self._scratch.write(stack(self.rest, *self._carried))
-        self._scratch.keep_only(table, *[stored for _, stored in self._parked])
+        groups = self.groups[side]
+        self.rest = groups.each(self.scratch.write(self.rest) if groups.hot else self.rest, step)
+
+    def play_epoch(self, turns: int, by_acceptor: Calculation, by_proposer: Calculation) -> None:
+        """Let each side take some ``turns``, and set aside what they decide.
+
+        With hot agents there is only one turn, since long lists shrink first and may soon need no splitting.
+        """
+        for _ in range(1 if self.hot else turns):
+            self.by(ACCEPTOR, by_acceptor)
+            self.by(PROPOSER, by_proposer)
+            self.turns += 1
+        played = stack(self.rest.withColumn(_FRESH, F.lit(True)), *self._carried)
+        with nullcontext(played) if self.hot else window_chain(played, self.size) as plan:
+            stored = self.scratch.write(plan, self._spark)
+        self.scratch.keep_only(stored, *[table for _, table in self._parked])
+
         self._size_before = self.size if self._epochs else math.inf
         self._epochs += 1
-
-        markets = table.groupBy(*keyed(table)).agg(F.count("*").alias("rows"), F.count_if(~self._decided).alias("open"))
-        sizes = markets.selectExpr("nvl(sum(rows), 0)", "nvl(sum(open), 0)", "nvl(max(open), 0)").first()
-        total, self.size, self._largest_market = sizes
-        self._slow = self.size > (_SLOW_IF_HOT if self.hot else _SLOW) * self._size_before
+        total, self.size = stored.agg(F.count("*"), F.count_if(~self._decided)).first()
+        self.stalled = self.size > (_SLOW_IF_HOT if self.hot else _SLOW) * self._size_before
         log.info("epoch %d leaves %d pairs undecided", self._epochs, self.size)
 
         # Decided rows are copied along only while that is cheap, and the rest halves for each table that stays.
-        self.rest, self._carried = table.where(~self._decided), [table.where(self._decided)]
+        decided = stored.where(self._decided)
+        self.rest = stored.where(~self._decided).drop(_FRESH)
+        self._carried, self._fresh = [decided.drop(_FRESH)], [decided.where(_FRESH).drop(_FRESH)]
         if total > 2 * self.size:
-            self._parked.append((self._carried.pop(), table))
+            self._parked.append((self._carried.pop(), stored))
         if self.hot:
             self._find_hot_groups()
 
-    def finish_small_pieces(self, routine: in_task.Routine) -> None:
-        """After an epoch, let a routine decide whatever is now small enough for a task.
+    def finish_stalled_pieces(self, routine: in_task.Routine, unless: Column | None = None) -> None:
+        """If the last epoch stalled, let a routine decide each connected piece that is small enough for a task.
 
-        Finding the connected pieces costs about as much as a few epochs, so it is tried only after a slow
-        epoch, and each time that large pieces remain the wait for the next try doubles.
+        A piece stays as it is if ``unless`` holds for any row of its result. Finding the pieces costs about as
+        much as a few epochs, so each time that some remain the wait for the next try doubles.
         """
         limit = max_piece_rows(self._spark)
-        if not self.size or not limit:
-            return
-        if self._largest_market <= (limit if self._slow else quick_piece_rows(self._spark)):
-            small, large = self.rest, None
-        elif self._slow and self._epochs >= self._next_split:
-            self._next_split = 2 * self._epochs
-            small, large = in_task.split_by_size(with_pieces(self.rest, self._scratch), limit, self._scratch)
-        else:
+        if not (self.stalled and limit and self._epochs >= self._next_split):
             return
-        finished = self._scratch.write(in_task.per_piece(small, routine).drop(in_task.PIECE))
-        self._parked.append((finished, finished))
-        self.rest, self.size = (self.rest.limit(0), 0) if large is None else (large.drop(in_task.PIECE), large.count())
-        if self.size:
-            log.warning("%d pairs shrink slowly and are in pieces larger than %s allows", self.size, PIECE_ROWS)
+        self._next_split = 2 * self._epochs
+        small, large = in_task.split_by_size(with_pieces(self.rest, self.scratch), limit, self.scratch)
+        finished, remaining = self.scratch.write(in_task.per_piece(small, routine)), []
+        if large is not None:
+            log.warning("a market shrinks slowly and has pieces larger than %s allows", PIECE_ROWS)
+            remaining.append(large)
+        if unless is not None and not finished.where(unless).isEmpty():
+            keys = in_task.piece_keys(small)
+            refused = finished.where(unless).select(*keys).distinct()
+            remaining.append(self.scratch.write(join_groups(small, refused, keys, "semi")))
+            finished = self.scratch.write(join_groups(finished, refused, keys, "anti"))
+        self._fresh.append(finished.drop(in_task.PIECE))
+        self._parked.append((self._fresh[-1], finished))
+        self.rest = stack(*remaining).drop(in_task.PIECE) if remaining else self.rest.limit(0)
+        self.size = self.rest.count() if remaining else 0
 
     def _find_hot_groups(self) -> int:
-        size, groups = probe(self.rest, [keyed(self.rest, f"{side}_id") for side in SIDES], self._scratch)
-        self._groups = dict(zip(SIDES, groups))
+        size, groups = probe(self.rest, [keyed(self.rest, f"{side}_id") for side in SIDES], self.scratch)
+        self.groups = dict(zip(SIDES, groups))
         return size

@@ -68,7 +68,7 @@ def shortlists(edges: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def sweeps(edges: DataFrame, strict: bool = True, finish: in_task.Routine | None = None) -> Iterator[Progress]:
-    """Prune until nothing changes, and yield the progress after each epoch. ``finish`` takes over small pieces.
+    """Prune until nothing changes, and yield the progress after each epoch. ``finish`` takes over stalled pieces.
 
     ``edges`` is read twice, so it is best a stored table.
     """
@@ -78,12 +78,9 @@ def sweeps(edges: DataFrame, strict: bool = True, finish: in_task.Routine | None
     progress = Progress(_flagged(edges), "settled")
     progress.by(PROPOSER, prune[PROPOSER])
     while True:
-        for _ in range(1 if progress.hot else EPOCH_SWEEPS):
-            progress.by(ACCEPTOR, prune[ACCEPTOR])
-            progress.by(PROPOSER, prune[PROPOSER])
-        progress.end_epoch()
+        progress.play_epoch(EPOCH_SWEEPS - progress.turns % EPOCH_SWEEPS, prune[ACCEPTOR], prune[PROPOSER])
         if finish is not None and not progress.unchanged:
-            progress.finish_small_pieces(finish)
+            progress.finish_stalled_pieces(finish)
         yield progress
         if progress.unchanged or not progress.size:
             return

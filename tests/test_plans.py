@@ -16,6 +16,8 @@ from pairloom.plans.scratch import Scratch, materialize, scratch_scope
 from pairloom.plans.settings import GROUP_ROWS, overridden
 from tests.markets import frame, rows_of
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @pytest.mark.parametrize("limit, hot", [(10_000, False), (100, True), (0, True)], ids=["none", "two", "all"])
 def test_groups_give_the_same_whichever_are_hot(spark, limit, hot):
@@ -96,9 +98,17 @@ def test_a_cluster_must_name_a_shared_folder():
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_one_folder_and_keeps_its_checkpoint_directory_unset():
+    local = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert folders.shared_folder(local) == folders.shared_folder(local)
+    assert Path(folders.shared_folder(local).removeprefix("file:")).is_dir() and not local.conf
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), settings.parallelism(spark, 11), settings.window_chain(spark, 10**9):
-        assert settings.shuffle_partitions(spark) == 11
-        raise ZeroDivisionError
+    with pytest.raises(ZeroDivisionError), settings.parallelism(spark, 11):
+        with settings.window_chain(spark.range(3), 10**9) as chain:
+            assert settings.shuffle_partitions(chain.sparkSession) == 11
+            assert chain.sparkSession.conf.get(ADAPTIVE) == "false" != spark.conf.get(ADAPTIVE)
+            raise ZeroDivisionError
     assert spark.conf.getAll == before

@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from pairloom.plans.settings import PIECE_ROWS, overridden
+from pairloom.plans.settings import GROUP_ROWS, PIECE_ROWS, overridden
 from pairloom.solvers import components, in_task, maximum, policies
 from pairloom.solvers.collection import MarketCollection
 from tests import brute_force
@@ -30,14 +30,14 @@ def sparse_market(size, entries, seed, ranks=1000):
     return {pair: (rng.randrange(ranks), rng.randrange(ranks)) for pair in pairs}
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
+@pytest.mark.parametrize("limit", [0, 100, 1_000_000])
 def test_submarkets_of_any_diameter(spark, limit):
     markets, expected = random_markets(100, seed=12) | {-1: chains([300, 2])}, []
     for number, market in markets.items():
         for part in brute_force.components(brute_force.mutual(market)):
             proposers = [agent for side, agent in part if side == "proposer"]
             expected += [(number, *end, min(proposers), len(proposers), len(part) - len(proposers)) for end in part]
-    with overridden(spark, {PIECE_ROWS: limit}):
+    with overridden(spark, {GROUP_ROWS: limit}):
         assert rows_of(components.submarkets(edges_of_many(spark, markets))) == sorted(expected)
 
 
@@ -45,7 +45,7 @@ def test_the_auction_finds_a_largest_matching(spark, mode):
     markets = random_markets(300, seed=13, largest=4 if mode == "hot_groups" else 9)
     if mode == "finish_in_tasks":
         markets[-1] = sparse_market(3000, 3, seed=13)
-    found = pairs_by_market(maximum.maximum_matching(edges_of_many(spark, markets)))
+    found = pairs_by_market(maximum.any_largest_matching(edges_of_many(spark, markets)))
     for number, market in markets.items():
         assert brute_force.is_matching(market, found[number])
         assert len(found[number]) == brute_force.maximum_size(market)
@@ -59,6 +59,22 @@ def test_the_auction_reaches_its_share_and_leaves_no_free_pair(spark, share):
     assert len(pairs) >= share * brute_force.maximum_size(market)
 
 
+@pytest.mark.parametrize(
+    "match",
+    [
+        lambda edges: maximum.maximum_matching(edges, 0.97),
+        lambda edges: policies.almost_stable_matching(edges, 0.05)[0],
+    ],
+    ids=["near_maximum", "almost_stable"],
+)
+def test_approximate_matchings_do_not_depend_on_any_size_limit(spark, match):
+    edges, found = edges_of(spark, sparse_market(300, 5, seed=19) | {(p, 7): (900, p) for p in range(100)}), []
+    for limits in ({}, {PIECE_ROWS: 0}, {PIECE_ROWS: 40, GROUP_ROWS: 50}):
+        with overridden(spark, limits):
+            found.append(pairs_of(match(edges)))
+    assert found[0] == found[1] == found[2]
+
+
 def test_large_and_small_markets_of_a_collection_follow_the_same_rules(spark):
     markets = {number: brute_force.mutual(market) for number, market in random_markets(300, 14, largest=9).items()}
     with overridden(spark, {PIECE_ROWS: 120}):
@@ -91,6 +107,15 @@ def test_the_fair_matching_lies_between_the_two_extremes(spark):
     assert pairs_of(found) == {(0, 1), (1, 2), (2, 0), (5, 6), (6, 5), (8, 8)}
 
 
+def test_the_fair_matching_uses_ties_to_reach_the_lowest_sum(spark):
+    # The proposers 0 and 1 and the acceptors 2 and 3 are indifferent, and going by id would cost 10 a pair.
+    market = {(p, a): (1, 9 if p == a else 1) for p in (0, 1) for a in (0, 1)}
+    market |= {(p, a): (9 if p == a else 1, 1) for p in (2, 3) for a in (2, 3)}
+    sums = sorted(sum(sum(market[pair]) for pair in pairs) for pairs in brute_force.stable_matchings(market))
+    found = pairs_of(policies.fair_matching(edges_of(spark, market)))
+    assert (sum(sum(market[pair]) for pair in found), sums) == (8, [8, 24, 24, 40])
+
+
 def test_the_fair_matching_is_stable_and_no_worse_than_either_extreme(spark):
     market = sparse_market(40, 200, seed=15, ranks=10**9)
     pairs = pairs_of(policies.fair_matching(edges_of(spark, market)))
