@@ -51,6 +51,11 @@ def agents(prefs: DataFrame) -> DataFrame:
     return prefs.select(*keyed(prefs, *AGENT)).distinct()
 
 
+def ids_by_side(some_agents: DataFrame) -> list[DataFrame]:
+    """Rows of (side, agent_id) as one table of ``proposer_id`` and one of ``acceptor_id``."""
+    return [some_agents.where(on_side(side)).selectExpr(f"agent_id AS {side}_id") for side in SIDES]
+
+
 def entries(prefs: DataFrame) -> DataFrame:
     """One row per owner and candidate, at the best rank given."""
     return prefs.where(is_entry()).groupBy(*keyed(prefs, *ENTRY)).agg(F.min("pref_rank").alias("pref_rank"))
@@ -174,13 +179,11 @@ def tie_groups(prefs: DataFrame) -> DataFrame:
     return grouped.selectExpr(*tie, "bigint(size(ids)) AS group_size", "sort_array(ids) AS candidates")
 
 
-def list_summaries(prefs: DataFrame) -> DataFrame:
-    """Per owner: ``entries``, ``ties`` (entries less distinct ranks) and ``first_choice_id``."""
-    return per_list(prefs, lambda rows, _: summarize_entries(entries_and_owners(rows)))
-
-
 def summarize_entries(clean: DataFrame) -> DataFrame:
-    """``list_summaries`` for a table of distinct entries and of rows that only name an owner."""
+    """Per owner: ``entries``, ``ties`` (entries less distinct ranks) and ``first_choice_id``.
+
+    ``clean`` has distinct entries, and rows that only name an owner.
+    """
     per_rank = clean.groupBy(*keyed(clean, *AGENT, "pref_rank")).agg(
         F.count("candidate_id").alias("size"), F.min("candidate_id").alias("head")
     )
@@ -195,7 +198,7 @@ def side_stats(prefs: DataFrame) -> DataFrame:
     """Two rows, even without agents: each side's ``agents``, ``avg_length`` and ``avg_ties``."""
     sides = one_row(prefs.sparkSession, sides=list(SIDES)).select(F.explode("sides").alias("side"))
     return (
-        stack(list_summaries(prefs), sides)
+        stack(summarize_entries(entries_and_owners(prefs)), sides)
         .groupBy("side")
         .agg(F.count("entries").alias("agents"), F.avg("entries").alias("avg_length"), F.avg("ties").alias("avg_ties"))
     )

@@ -19,7 +19,7 @@ class StoredLists:
     """
 
     def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16) -> None:
-        self._table = VersionedTable(spark, folder, PAIR, _latest_ranks, compact_after)
+        self._table = VersionedTable(spark, folder, PAIR, _latest_ranks, compact_after, looked_up_by=PAIR)
 
     def initialize(self, prefs: DataFrame) -> None:
         """Store the lists as they were before any change, unless that has been done."""
@@ -40,6 +40,10 @@ class StoredLists:
         """The current ``edges``, or those that agree with a row of any given table of ids."""
         return self._table.read(*among).select(*PAIR, *RANKS)
 
+    def stored_rows(self) -> int:
+        """The number of stored pairs, counting each once more for every recent batch that edits it."""
+        return self._table.stored_rows()
+
     def entries(self) -> DataFrame:
         """The current entries as ``prefs``, each with the ``change_id`` that set it, if any."""
         stamp = F.when(on_side(PROPOSER), F.col("proposer_stamp")).otherwise(F.col("acceptor_stamp"))

@@ -14,23 +14,23 @@ class StoredMatching:
     """Pairs in a versioned table, so that readers always see one whole matching."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = VersionedTable(spark, folder, ["proposer_id"])
+        self._table = VersionedTable(spark, folder, PAIR, looked_up_by=PAIR)
 
     def exists(self) -> bool:
         """Whether any matching has been published."""
         return self._table.version() is not None
 
-    def pairs(self) -> DataFrame:
-        """The current pairs."""
-        return self._table.read()
+    def pairs(self, *among: DataFrame) -> DataFrame:
+        """The current pairs, or those that agree with a row of any given table of ids."""
+        return self._table.read(*among)
 
     def initialize(self, pairs: DataFrame) -> None:
         """Publish the first matching, unless that has been done."""
         self._table.replace(0, pairs.select(*PAIR))
 
-    def change_to(self, pairs: DataFrame) -> DataFrame:
-        """Publish another matching as inserts, updates and deletes. Returns the outcomes that changed."""
-        changed = materialize(changed_outcomes(self.pairs(), pairs))
-        outcomes = changed.selectExpr("proposer_id", "new_acceptor_id AS acceptor_id")
-        self._table.upsert(self._table.version() + 1, outcomes.dropna(), removed=outcomes.where("acceptor_id IS NULL"))
+    def change_to(self, pairs: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
+        """Publish pairs in place of some, or else all, as inserts and deletes. Returns the outcomes that changed."""
+        changed = materialize(changed_outcomes(self.pairs() if instead_of is None else instead_of, pairs))
+        new, old = (changed.select("proposer_id", f"{age}_acceptor_id").toDF(*PAIR).dropna() for age in ("new", "old"))
+        self._table.upsert(self._table.version() + 1, new, removed=old)
         return changed

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.model import ids_first
+from pairloom.plans.buckets import add_buckets, scan_buckets
 from pairloom.plans.folders import list_names, size_of, touch
-from pairloom.plans.groups import select_among
+from pairloom.plans.groups import join_groups, select_among, stack
 
 # A version holds all rows, all changes since the last such version, or the changes of one step.
 _FULL, _GATHERED, _CHANGES = "full", "gathered", "changes"
@@ -28,7 +29,8 @@ class VersionedTable:
     into a full version. Nothing is ever overwritten or deleted. There must be one writer at a time.
 
     With ``keys`` the table has one row per key and takes ``upsert``; without, it takes ``append``. A key's
-    newest row counts, unless ``combine`` is given to reduce its rows of all versions to one.
+    newest row counts, unless ``combine`` is given to reduce its rows of all versions to one. A large version
+    is also kept in buckets of each column that the table is ``looked_up_by``.
     """
 
     def __init__(
@@ -38,8 +40,9 @@ class VersionedTable:
         keys: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 16,
+        looked_up_by: Sequence[str] = (),
     ) -> None:
-        self._spark, self._folder, self._keys = spark, folder, list(keys)
+        self._spark, self._folder, self._keys, self._looked_up_by = spark, folder, list(keys), looked_up_by
         self._combine, self._compact_after, self._schema = combine, compact_after, None
 
     def version(self) -> int | None:
@@ -50,18 +53,23 @@ class VersionedTable:
     def read(self, *among: DataFrame) -> DataFrame:
         """The current rows, or only those that ``select_among`` picks by the given tables of key columns.
 
-        A large full version is scanned but not shuffled, as long as its changes or those tables are small.
+        A large full version is not shuffled as long as its changes or those tables are small. Of a table that is
+        looked up by one of their columns, only the buckets that they name are read.
         """
         names = self._current()
         if not names:
             raise FileNotFoundError(f"no complete version in {self._folder}")
         if among:
-            rows = select_among(self._scan(names), *among)
+            rows = self._look_up(names, among)
             rows = self._latest(rows) if names[1:] else rows
         else:
             rows = self._merged(self._scan(names[:1]), self._scan(names[1:])) if names[1:] else self._scan(names)
         return rows.drop("_version", "_removed")
 
+    def stored_rows(self) -> int:
+        """The rows of the current versions, superseded ones included, as the files' footers count them."""
+        return self._scan(self._current()).count()
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._commit(version, _FULL, self._stamped(rows, version))
@@ -102,6 +110,17 @@ class VersionedTable:
         self._schema = rows.schema
         return rows
 
+    def _look_up(self, names: Sequence[str], among: Sequence[DataFrame]) -> DataFrame:
+        """The stored rows that agree with any wanted table, each from the first that it agrees with."""
+        everything, paths, found = self._scan(names), [f"{self._folder}/{name}" for name in names], []
+        for number, wanted in enumerate(among):
+            key = next((key for key in self._looked_up_by if key in wanted.columns), None)
+            rows = select_among(scan_buckets(paths, self._schema, key, wanted) if key else everything, wanted)
+            for earlier in among[:number]:
+                rows = join_groups(rows, earlier.distinct(), earlier.columns, "anti")
+            found.append(rows)
+        return stack(*found)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self._keys:
             return rows
@@ -140,5 +159,6 @@ class VersionedTable:
             return
         name = f"{version:019d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{name}")
+        add_buckets(self._spark, f"{self._folder}/{name}", self._looked_up_by)
         touch(self._spark, f"{self._folder}/_commits/{name}")
         self._schema = self._schema or rows.schema

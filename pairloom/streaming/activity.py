@@ -65,7 +65,7 @@ class MutualInterest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1)) -> None:
         super().__init__(spark, folder)
         self._within = within
-        self._rankings = self.table("rankings")
+        self._rankings = self.table("rankings", looked_up_by=["proposer_id"])
         self._pairs = self.table("pairs", PAIR)
 
     def update(self, batch: DataFrame, version: int) -> None:

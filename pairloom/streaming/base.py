@@ -75,9 +75,9 @@ class StreamJob(ABC):
         """The job's streaming queries by name. This one hands the stream's new or changed rows to ``update``."""
         return {"tables": stream.writeStream.outputMode("update").foreachBatch(self._run_batch)}
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
+    def table(self, name: str, keys: Sequence[str] = (), looked_up_by: Sequence[str] = ()) -> VersionedTable:
         """A table in the job's folder."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", keys)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", keys, looked_up_by=looked_up_by)
 
     @abstractmethod
     def update(self, batch: DataFrame, version: int) -> None:

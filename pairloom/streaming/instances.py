@@ -27,10 +27,10 @@ class InstanceMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._lines = self.table("lines")
-        self._progress = self.table("progress", [FILE])
-        self._pairs = self.table("pairs", [FILE, "proposer_id"])
-        self._results = self.table("results", [FILE])
+        self._lines = self.table("lines", looked_up_by=[FILE])
+        self._progress = self.table("progress", [FILE], looked_up_by=[FILE])
+        self._pairs = self.table("pairs", [FILE, "proposer_id"], looked_up_by=[FILE])
+        self._results = self.table("results", [FILE], looked_up_by=[FILE])
 
     def update(self, batch: DataFrame, version: int) -> None:
         lines = batch.where(tokens.trimmed("line_text") != "")

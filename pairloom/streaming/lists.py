@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pairloom.model import AGENT, PAIR, RANKS, is_mutual
-from pairloom.operators.audit import blocking_against, blocking_pairs, pairs_of_members
+from pairloom.operators.audit import blocking_against, blocking_pairs
 from pairloom.operators.changes import as_edits
 from pairloom.operators.outcomes import proposer_outcomes
-from pairloom.operators.preferences import summarize_entries
+from pairloom.operators.preferences import both_ends, ids_by_side, summarize_entries
 from pairloom.plans.groups import select_among, stack
 from pairloom.plans.scratch import materialize
-from pairloom.solvers.policies import restabilize
+from pairloom.solvers.repair import repair
 from pairloom.solvers.shortlists import optimal_matching
 from pairloom.sources.stored_lists import StoredLists
 from pairloom.sources.stored_matching import StoredMatching
@@ -31,11 +31,11 @@ class ListFollower(StreamJob):
 
 
 class ListSummaries(ListFollower):
-    """Summarises the list of every agent that has edited it. A batch regroups only its own agents' lists."""
+    """Summarises the list of every agent that has edited it. A batch looks up only its own agents' lists."""
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame) -> None:
         super().__init__(spark, folder, prefs)
-        self._summaries = self.table("summaries", AGENT)
+        self._summaries = self.table("summaries", AGENT, looked_up_by=["agent_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return super().writers(first_deliveries(stream.drop("received_at")))
@@ -46,7 +46,8 @@ class ListSummaries(ListFollower):
         editors = counts.select(*AGENT)
         if self._summaries.version() is not None:
             counts = counts.unionByName(self._summaries.read(editors).select(*counts.columns))
-        lists = stack(select_among(self.store.entries(), editors), editors)
+        entries = both_ends(self.store.edges(*ids_by_side(editors))).where("pref_rank IS NOT NULL")
+        lists = stack(select_among(entries, editors), editors)
         totals = counts.groupBy(*AGENT).agg(F.sum("changes").alias("changes"))
         self._summaries.upsert(version, totals.join(summarize_entries(lists), AGENT))
 
@@ -63,7 +64,8 @@ class BlockingAlerts(ListFollower):
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame, placed: DataFrame) -> None:
         super().__init__(spark, folder, prefs)
-        self._placed, self._alerts = self.table("placed"), self.table("alerts", PAIR)
+        self._placed = self.table("placed", looked_up_by=PAIR)
+        self._alerts = self.table("alerts", PAIR, looked_up_by=["proposer_id"])
         self._placed.replace(0, placed.select(*PAIR))
         if self._alerts.version() is None:
             known = blocking_pairs(self._placed.read(), self.store.edges())
@@ -71,14 +73,15 @@ class BlockingAlerts(ListFollower):
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.store.merge(batch)
-        placed = self._placed.read()
         # An edit bears on its own pair, and on all its owner's pairs if it is about a partner.
-        about_partner = materialize(placed.join(batch.select(*PAIR, "is_proposer").distinct(), PAIR))
+        editors = batch.select(*PAIR, "is_proposer").distinct()
+        about_partner = materialize(self._placed.read(batch.select(*PAIR)).join(editors, PAIR))
         proposers = about_partner.where("is_proposer").select("proposer_id")
         acceptors = about_partner.where("NOT is_proposer").select("acceptor_id")
         affected = materialize(self.store.edges(batch.select(*PAIR), proposers, acceptors))
 
-        blocking = blocking_against(affected, materialize(self.store.edges(pairs_of_members(placed, affected))))
+        placed = materialize(self._placed.read(*[affected.select(end) for end in PAIR]))
+        blocking = blocking_against(affected, materialize(self.store.edges(placed)))
         known = self._alerts.read(affected.select(*PAIR)).select(*PAIR, "at_first")
         latest = [*(F.max(rank).alias(rank) for rank in RANKS), F.expr("count_if(at_first) > 0 AS at_first")]
         judged = stack(blocking, known).groupBy(*PAIR).agg(*latest)
@@ -92,8 +95,8 @@ class BlockingAlerts(ListFollower):
 class LiveMatching(ListFollower):
     """Publishes after each batch a matching that is stable for the lists so far.
 
-    One edit can set off a chain of moves through the whole market, so each batch solves it again. Present
-    partners win ties, and only the pairs that change are written.
+    The first batch solves the market. Later ones ``repair`` the matching around their edits, and write only
+    the pairs that change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefs: DataFrame) -> None:
@@ -102,11 +105,10 @@ class LiveMatching(ListFollower):
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.store.merge(batch)
-        edges = self.store.edges().where(is_mutual())
         if self.matching.exists():
-            self.matching.change_to(restabilize(self.matching.pairs(), edges))
+            repair(self.matching, self.store, batch)
         else:
-            self.matching.initialize(optimal_matching(materialize(edges)))
+            self.matching.initialize(optimal_matching(materialize(self.store.edges().where(is_mutual()))))
 
     def result(self) -> DataFrame:
         """Every proposer that has an entry, with its partner or null."""
