@@ -11,6 +11,7 @@ from pairloom.jobs.matching import (
     match_nested_lists,
     match_random_market,
     match_resumably,
+    resume_match,
 )
 from pairloom.operators.audit import InvalidMatching, blocking_pairs, verify
 from pairloom.operators.preferences import both_sides, listed_pairs, mutual_pairs
@@ -46,6 +47,7 @@ __all__ = [
     "parallelism",
     "read_lists",
     "read_pairs",
+    "resume_match",
     "scratch_scope",
     "verify",
     "write_lists",

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from pairloom import queries
 from pairloom.jobs import collections, matching
+from pairloom.model import InvalidOption
 from pairloom.operators import audit
 from pairloom.operators.preferences import listed_pairs
 from pairloom.plans import settings
@@ -43,7 +44,7 @@ _DRAW_OPTIONS = ("side_size", "p_incomplete", "p_tie", "draw_key")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a pairing is not a stable matching, and 2 for bad options."""
+    """Run one command. The exit status is 1 for a pairing that is not stable, 2 for bad options, 3 if a job fails."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -55,8 +56,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
             for written in ("out", "trace"):
                 require_new(spark, getattr(options, written, None))
             findings = options.run(spark, options) or {}
-    except (ValueError, FileExistsError) as error:
+    except (InvalidOption, FileExistsError) as error:
         parser.error(str(error))
+    except Exception:
+        log.exception("%s failed", options.command)
+        return 3
     if findings:
         print(json.dumps(findings))
     return 0 if findings.get("valid", True) else 1
@@ -68,7 +72,7 @@ def _match(spark: SparkSession, options: Namespace) -> dict:
     if options.folder is None:
         solved = matching.match_random_market(spark, **solving, **_request(options))
     elif any(getattr(options, name) is not None for name in _DRAW_OPTIONS):
-        raise ValueError("a market is either read with --in or drawn at random, not both")
+        raise InvalidOption("a market is either read with --in or drawn at random, not both")
     else:
         solved = matching.match_list_files(spark, options.folder, **solving)
     _save_trace(solved.run, options)
@@ -134,7 +138,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     kind, market = STREAM_JOBS[options.job], []
     if issubclass(kind, ListFollower):
         if options.tables is None:
-            raise ValueError(f"{options.job} needs --tables")
+            raise InvalidOption(f"{options.job} needs --tables")
         market.append(tables.load_prefs(spark, options.tables))
     if kind is BlockingAlerts:
         market.append(tables.load_pairs(spark, options.tables, "placements"))

@@ -76,6 +76,6 @@ def generate_preferences(spark: SparkSession, tables: str, out: str | None = Non
 def random_market_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per valid request and side: the mean list length and mean ties drawn, beside the length asked for."""
     requests = load(spark, tables, "market_requests")
-    stats = generator.list_stats(generator.draw_lists(requests)).withColumnRenamed(MARKET, "request_id")
+    stats = generator.draw_stats(requests).withColumnRenamed(MARKET, "request_id")
     asked = "side_size * (1 - p_incomplete) AS asked_length"
     return stats.join(generator.check_requests(requests).selectExpr("request_id", asked), "request_id")

@@ -12,9 +12,9 @@ from pairloom.jobs import collections, matching
 from pairloom.model import AGENT, MARKET, PAIR, PROPOSER, SIDES
 from pairloom.operators import audit, outcomes, scores
 from pairloom.operators.preferences import agents, mutual_pairs
-from pairloom.plans.folders import new_folder, output_folder
+from pairloom.plans.folders import output_folder
 from pairloom.plans.groups import one_row, stack
-from pairloom.plans.scratch import materialize
+from pairloom.plans.scratch import materialize, scratch_folder
 from pairloom.solvers import maximum, policies, rounds, shortlists
 from pairloom.sources import list_files
 from pairloom.sources.tables import (
@@ -82,9 +82,10 @@ def resume_stopped_match(spark: SparkSession, tables: str, stop_after: int = 3,
 
 def match_list_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Restore the list files kept in ``list_lines`` and run the main job on them: every proposer's partner."""
-    out, folder = output_folder(spark, out, "matching"), new_folder(spark, "list-files")
-    list_files.write_lines(load_list_lines(spark, tables), folder)
-    return matching.match_list_files(spark, folder, out).outcomes()
+    out = output_folder(spark, out, "matching")
+    with scratch_folder(spark) as folder:
+        list_files.write_lines(load_list_lines(spark, tables), folder)
+        return matching.match_list_files(spark, folder, out).outcomes()
 
 
 def match_agent_lists(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,23 +65,36 @@ def draw_lists(requests: DataFrame, tile_pairs: int = TILE_PAIRS) -> DataFrame:
     with nobody keeps one acceptor. Each list has its own order, and each entry after the first ties
     with the one before with chance ``p_tie``.
     """
-    valid = check_requests(requests).where("reason IS NULL")
-    schema = f"{MARKET} long, draw_key long, p_tie double, proposer_id long, acceptor_id long"
-    ends = both_ends(_tiles(valid, tile_pairs).mapInArrow(_draw_tiles, schema)).where("agent_id IS NOT NULL")
-    key, candidate = F.col("draw_key"), F.col("candidate_id")
-    token = F.when(uniform(key, "tie", *ENTRY) < F.col("p_tie"), -candidate).otherwise(candidate)
-    entry = F.when(candidate.isNotNull(), F.struct(random_long(key, "order", *ENTRY), token.alias("token")))
-    lists = ends.groupBy(*ids_first([MARKET, *AGENT])).agg(F.sort_array(F.collect_list(entry))["token"].alias("drawn"))
+    entry = F.when(F.col("token").isNotNull(), F.struct("place", "token"))
+    lists = _drawn_entries(requests, tile_pairs).agg(F.sort_array(F.collect_list(entry))["token"].alias("drawn"))
     return lists.selectExpr(MARKET, *AGENT, "transform(drawn, (token, i) -> IF(i = 0, abs(token), token)) AS tokens")
 
 
 def list_stats(lists: DataFrame) -> DataFrame:
     """Per market and side of drawn lists: ``agents``, ``avg_length`` and ``avg_ties``."""
-    return lists.groupBy(MARKET, "side").agg(
-        F.expr("count(*) AS agents"),
-        F.expr("avg(size(tokens)) AS avg_length"),
-        F.expr("avg(size(filter(tokens, token -> token < 0))) AS avg_ties"),
-    )
+    return _means(lists.withColumns(columns(length="size(tokens)", ties="size(filter(tokens, token -> token < 0))")))
+
+
+def draw_stats(requests: DataFrame) -> DataFrame:
+    """The ``list_stats`` of what ``draw_lists`` would give, from counts alone, so no list has to fit in a row."""
+    ties = "count_if(token < 0) - nvl(min_by(int(token < 0), nvl2(token, place, NULL)), 0) AS ties"
+    return _means(_drawn_entries(requests, TILE_PAIRS).agg(F.expr("count(token) AS length"), F.expr(ties)))
+
+
+def _means(lists: DataFrame) -> DataFrame:
+    means = [F.avg(name).alias(f"avg_{name}") for name in ("length", "ties")]
+    return lists.groupBy(MARKET, "side").agg(F.count("*").alias("agents"), *means)
+
+
+def _drawn_entries(requests: DataFrame, tile_pairs: int) -> GroupedData:
+    """By agent: each entry's signed ``token`` and its ``place`` in the order. A null token only names the agent."""
+    valid = check_requests(requests).where("reason IS NULL")
+    schema = f"{MARKET} long, draw_key long, p_tie double, proposer_id long, acceptor_id long"
+    ends = both_ends(_tiles(valid, tile_pairs).mapInArrow(_draw_tiles, schema)).where("agent_id IS NOT NULL")
+    key, candidate = F.col("draw_key"), F.col("candidate_id")
+    token = F.when(uniform(key, "tie", *ENTRY) < F.col("p_tie"), -candidate).otherwise(candidate)
+    entries = ends.withColumns({"token": token, "place": random_long(key, "order", *ENTRY)})
+    return entries.groupBy(*ids_first([MARKET, *AGENT]))
 
 
 def _tiles(requests: DataFrame, tile_pairs: int) -> DataFrame:

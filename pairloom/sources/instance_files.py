@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from pairloom.functions import tokens
 from pairloom.functions.sql import columns
 from pairloom.model import AGENT, MARKET, on_side, side_name
 from pairloom.operators.preferences import mutual_pairs, summarize_entries
+from pairloom.plans.folders import listed_files
 from pairloom.plans.groups import Groups, stack
 from pairloom.plans.scratch import materialize
 from pairloom.sources.list_files import FILE_NAMES
@@ -33,8 +33,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     placed = materialize(placed)
     lines = Groups.of(placed, ["instance_id"]).number(placed, ["split", "offset"], "line_no", start=1)
-    files = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    blanks = files.select(_file_name(F.col("path")), F.lit(0), F.lit(""))
+    blanks = materialize(listed_files(scan)).select(_file_name(F.col("path")), F.lit(0), F.lit(""))
     return lines.select("instance_id", "line_no", "line_text").union(blanks)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pairloom.functions import tokens
 from pairloom.model import ACCEPTOR, AGENT, ENTRY, PROPOSER, ids_first, is_entry, on_side
 from pairloom.plans.folders import exists
-from pairloom.plans.groups import join_groups
+from pairloom.plans.groups import join_groups, spread_range
 from pairloom.plans.scratch import materialize
 from pairloom.sources.nested_lists import pack, unpack_tokens
 
@@ -81,26 +81,35 @@ def gather_lists(split: DataFrame) -> DataFrame:
 
     Lines agree just if the least equals the greatest, so any number of them needs two lists of state.
     """
-    agreed = F.min("tokens") == F.max("tokens")
-    return (
-        split.where("reason IS NULL")
-        .groupBy(*ids_first(AGENT))
-        .agg(
-            F.count("*").alias("line_count"),
-            (~agreed).alias("conflicting"),
-            F.when(agreed, F.min("tokens")).alias("tokens"),
-        )
-    )
+    return _gather(split.where("reason IS NULL"))
 
 
 def parse_lines(lines: DataFrame) -> ParsedLists:
-    """Parse (side, line_text) rows. An agent's equal lines count once; differing ones are a 'conflict'."""
-    split = materialize(split_lines(lines))
-    lists = materialize(gather_lists(split))
-    conflicts = join_groups(split.where("reason IS NULL"), lists.where("conflicting").select(*AGENT), AGENT, "semi")
-    rejected = split.where("reason IS NOT NULL").unionByName(conflicts.withColumn("reason", F.lit("conflict")))
-    accepted = lists.where("NOT conflicting").select(*AGENT, "tokens")
-    return ParsedLists(accepted, rejected.select(*lines.columns, "reason"))
+    """Parse (side, line_text) rows. An agent's equal lines count once; differing ones are a 'conflict'.
+
+    One table is stored, of each agent's tokens and the text of the malformed lines. The text of conflicting
+    lines is looked up in ``lines`` when the rejected ones are read.
+    """
+    malformed = F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason"))
+    parsed = materialize(_gather(split_lines(lines).withColumn("malformed", malformed), "malformed"))
+    lists = parsed.where("malformed IS NULL")
+    repeated = spread_range(parsed.select("malformed", "line_count").dropna(), F.col("line_count"), "copy")
+
+    owned = lines.withColumn("agent_id", tokens.parse_number(tokens.trimmed(F.substring_index("line_text", ":", 1))))
+    suspects = join_groups(owned, lists.where("conflicting").select(*AGENT, "conflicting"), AGENT)
+    # Asking for a column of the join as well keeps the costly check of the tokens above it.
+    conflicts = split_lines(suspects).where("IF(conflicting, reason, '') IS NULL").select(*lines.columns)
+    rejected = repeated.select("malformed.*").unionByName(conflicts.withColumn("reason", F.lit("conflict")))
+    return ParsedLists(lists.where("NOT conflicting").select(*AGENT, "tokens"), rejected)
+
+
+def _gather(split: DataFrame, *keys: str) -> DataFrame:
+    agreed = F.min("tokens") == F.max("tokens")
+    return split.groupBy(*ids_first(AGENT), *keys).agg(
+        F.count("*").alias("line_count"),
+        (~agreed).alias("conflicting"),
+        F.when(agreed, F.min("tokens")).alias("tokens"),
+    )
 
 
 def write_lists(prefs: DataFrame, folder: str) -> DataFrame:
