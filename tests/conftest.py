@@ -55,7 +55,11 @@ def group_mode(request, spark):
 
 @pytest.fixture(scope="session")
 def sample(request):
-    return Database(request.config.getoption("--tables", None) or os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if folder := request.config.getoption("--tables", None):
+        return Database(folder)
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01, or pass --tables", pytrace=False)
+    return Database(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

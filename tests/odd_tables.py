@@ -106,6 +106,10 @@ def write(folder, empty=False, seed=0):
     return folder
 
 
+def schemas():
+    return {name: schema for name, (schema, _) in _tables(random.Random(0)).items()}
+
+
 def _tables(rng):
     def sometimes(value):
         return value if rng.random() < 0.9 else None

@@ -8,6 +8,7 @@ from itertools import islice
 from statistics import correlation, fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pairloom.learning.score_model import ScoreModel
@@ -104,3 +105,32 @@ def test_recommend_candidates(spark, tables, sample, tmp_path):
     chart = sorted(counts, key=lambda acceptor: (-counts[acceptor], acceptor))
     popular = {(p, a) for p, listed in training.items() for a in islice((a for a in chart if a not in listed), 10)}
     assert tables is not sample or len(suggested & hidden) >= 1.3 * len(popular & hidden)
+
+
+@pytest.mark.parametrize(
+    "name, table, altered",
+    [
+        (
+            "learn_pair_scores",
+            "pair_ratings",
+            """SELECT * REPLACE (if(rating_id % 5 = 0, 77, proposer_score) AS proposer_score,
+                                 if(rating_id % 5 = 0, NULL, acceptor_score) AS acceptor_score) FROM pair_ratings""",
+        ),
+        (
+            "learn_acceptor_appeal",
+            "proposer_prefs",
+            "SELECT * REPLACE (if(proposer_id % 5 = 0, ~pref_rank, pref_rank) AS pref_rank) FROM proposer_prefs",
+        ),
+        (
+            "recommend_candidates",
+            "proposer_prefs",
+            """FROM proposer_prefs WHERE abs(proposer_id % 10) != abs(acceptor_id % 10)
+               UNION ALL SELECT proposer_id, 1000 + abs(proposer_id % 10), 1 FROM proposer_prefs""",
+        ),
+    ],
+    ids=["scores", "appeal", "suggestions"],
+)
+def test_held_out_data_never_influences_what_is_learned(spark, odd, tmp_path, name, table, altered):
+    pq.write_table(odd.table(altered), f"{tmp_path}/{table}.parquet")
+    expected, found = (rows_of(getattr(learning, name)(spark, folder)) for folder in (odd.folder, str(tmp_path)))
+    assert found == [pytest.approx(row) for row in expected] != []

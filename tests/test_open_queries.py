@@ -115,8 +115,15 @@ def test_random_market_stats(spark, tables):
     drawn = defaultdict(list)
     for request, side, _, tokens in rows_of(files.generate_preferences(spark, tables.folder)):
         drawn[request, side].append((len(tokens.split()), tokens.count("-")))
-    expected = [(*key, len(lists), *map(pytest.approx, map(fmean, zip(*lists)))) for key, lists in drawn.items()]
-    assert rows_of(files.random_market_stats(spark, tables.folder).drop("asked_length")) == expected
+    asked = {
+        request: (100 if size is None else size) * (1 - (0.8 if dropped is None else dropped))
+        for request, size, dropped in tables.rows("SELECT request_id, side_size, p_incomplete FROM market_requests")
+    }
+    expected = [
+        (request, side, len(lists), *map(pytest.approx, [*map(fmean, zip(*lists)), asked[request]]))
+        for (request, side), lists in drawn.items()
+    ]
+    assert rows_of(files.random_market_stats(spark, tables.folder)) == expected
 
 
 def test_match_random_markets(spark, tables):

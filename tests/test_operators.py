@@ -52,7 +52,22 @@ def test_the_blocking_share_comes_from_a_small_repeatable_sample(spark, banded):
     assert rows_of(audit.estimate_blocking_share(placed, banded.repartition(5), error=0.04)) == [(share, checked)]
 
 
-def test_quantiles_from_a_sample_of_the_agents(banded):
+def test_quantiles_see_every_agent_however_large_the_allowed_error(spark, banded):
+    keen = spark.range(500).selectExpr("'proposer' AS side", "-1L AS agent_id", "id AS candidate_id", "id AS pref_rank")
+    longest = sketches.list_length_quantiles(banded.union(keen), [1000], error=0.4)
+    assert rows_of(longest.where("side = 'proposer' AND measure = 'list_length'"), "estimate") == [(500,)]
+
+
+@pytest.mark.parametrize("name", ["preference_stats", "random_market_stats", "approx_list_length_quantiles"])
+def test_statistics_need_no_probe_and_no_arrays(spark, odd, capsys, monkeypatch, name):
+    with monkeypatch.context() as patch:
+        for action in ("collect", "count"):
+            patch.setattr(type(spark.range(0)), action, None)
+        queries.by_name()[name](spark, odd.folder).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
+def test_quantiles_keep_to_their_error(banded):
     found = sketches.list_length_quantiles(banded, [250, 950], error=0.049)
     rough = sketches.list_length_quantiles(banded, [250, 950], error=0.149)
     lengths = "side = 'proposer' AND measure = 'list_length'"
