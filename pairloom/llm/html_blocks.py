@@ -66,7 +66,7 @@ class _Element(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without scripts, styles and what the page marks as furniture."""
     page, position = _Page(), 0
-    html = html.removeprefix("﻿")
+    html = html.removeprefix("\ufeff")
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()

@@ -58,9 +58,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its log10 probability under a model of the nine tenths of the corpus that are not held out."""
     docs, held_out = load(spark, tables, "documents"), _fold(10) == 0
     model = LanguageModel.train(docs.where(~held_out))
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -145,7 +145,8 @@ def _scanner(docs: DataFrame, false_discovery_rate: float, min_length: int) -> C
 
     def spans(text: Column) -> Column:
         known = F.array(*[_known_extents(text, *rule) for rule in PATTERNS.values()])
-        random = F.transform(F.filter(_matches(text, candidate), is_random), lambda match: _extent(match["value"], match))
+        passed = F.filter(_matches(text, candidate), is_random)
+        random = F.transform(passed, lambda match: _extent(match["value"], match))
         by_kind = _once(known, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
         labelled = F.transform(by_kind, lambda extents, kind: F.transform(extents, lambda extent: _span(extent, kind)))
         return F.transform(F.sort_array(F.flatten(labelled)), _named)

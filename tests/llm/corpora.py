@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f",
     "one",
-    "ÀB İ ſ K x y\x1cz\x00 \U0001f600\U0001f600 a\x00 a",
+    "ÀB İ ſ K\u00a0x\u2028y\x1cz\x00 \U0001f600\U0001f600 a\x00 a",
     "x" * 5000,
     "la " * 400,
     "<|endoftext|>  <|endoftext|>'s \n\n 12 ",

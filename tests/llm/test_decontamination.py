@@ -33,7 +33,8 @@ def brute_force(text, items):
 def test_hits_equal_brute_force(spark, max_pattern_bytes):
     rng = random.Random(0)
     first, second, nameless = prose(rng, 40), prose(rng, 13), prose(rng, 15)
-    items = [(9, first), (9, first), (10, first[30:]), (2, second), (3, "La, LA!"), (4, None), (5, "?"), (None, nameless)]
+    items = [(9, first), (9, first), (10, first[30:]), (2, second)]
+    items += [(3, "La, LA!"), (4, None), (5, "?"), (None, nameless)]
     texts = [
         *ODD_TEXTS,
         f"{prose(rng, 20)} {first.replace(' ', ' -- ').replace('a', 'A')} {second}",
@@ -55,7 +56,7 @@ def test_hits_equal_brute_force(spark, max_pattern_bytes):
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "\U0001f600 Größe?? WHAT is...\n\nthe  Capital, then? It's Zürich!"
-    benchmark = frame(spark, [("q", "what is the capital", "Zürich")], "item_id string, question string, answer string")
+    benchmark = frame(spark, [(1, "what is the capital", "Zürich")], "item_id long, question string, answer string")
     [found] = benchmark_overlap(corpus(spark, [(1, text)]), benchmark, fields=["question", "answer"]).collect()
     assert [text[span.start : span.end] for span in found.spans] == ["WHAT is...\n\nthe  Capital", "Zürich"]
     assert [span[:2] for span in found.spans] == [(2, 6), (9, 10)]

@@ -44,12 +44,13 @@ def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2, start=10)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0], 1), (33, [1.0, 0.0], 2)]
-    alike = [(1, [1e300, 0.0], 1), (2, [5e-324, 0.0], 1), (3, [1.0, -0.0], 1), (3, [1.0, 0.0], 1), (None, [1.0, 0.0], 1)]
-    found = rows_of(near_duplicate_vectors(frame(spark, alike + rows, VECTORS)))
+    alike = [(1, [1e300, 0.0], 1), (2, [5e-324, 0.0], 1), (3, [1.0, -0.0], 1), (3, [1.0, 0.0], 1)]
+    found = rows_of(near_duplicate_vectors(frame(spark, [*alike, *rows, (None, [1.0, 0.0], 1)], VECTORS)))
     assert found == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)] + [(n, 0, n, True) for n, *_ in rows]
 
 
 def test_the_threshold_is_applied_in_double_precision(spark):
     rows = [(label * 2, [1.0, 0.0], label) for label in (0, 1)]
     rows += [(label * 2 + 1, [c, math.sqrt(1 - c * c)], label) for label, c in enumerate([0.93 + 1e-12, 0.93 - 1e-12])]
-    assert rows_of(near_duplicate_vectors(frame(spark, rows, VECTORS)), "vec_id", "n_links") == [*enumerate([1, 1, 0, 0])]
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS))
+    assert rows_of(found, "vec_id", "n_links") == [*enumerate([1, 1, 0, 0])]

@@ -34,8 +34,8 @@ def test_blocks_are_judged_by_their_words_and_their_neighbours(html, blocks):
 
 def test_furniture_goes_however_much_it_reads_like_prose():
     furniture = [f"<{tag}>{SECOND}</{tag}>" for tag in "nav aside footer form script style noscript button".split()]
-    furniture += [f"<div {mark}><p>{SECOND}</div>" for mark in ("class='x ad-slot'", "id=comments", "role=dialog", "hidden")]
-    clutter = "".join(furniture)
+    marks = ["class='x ad-slot'", "id=comments", "role=dialog", "hidden"]
+    clutter = "".join(furniture + [f"<div {mark}><p>{SECOND}</div>" for mark in marks])
     html = f"""<html><head><title>{SECOND}</title></head><body class="sidebar"><header>{SECOND}</header>{clutter}
         <p>{SECOND}</p><div class="has-sidebar"><article><header><h1>Title</h1></header><p>{FIRST}{clutter}<p>Short.
         <p>{KEYWORDS}{LINKS}<p>More:{LINKS}<section class="comments"><article>{SECOND}</article></section></article>"""

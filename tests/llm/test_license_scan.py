@@ -30,7 +30,8 @@ def test_layout_and_small_edits_do_not_hide_a_licence(spark):
     comment = textwrap.indent(textwrap.fill(edited(rng, TEXTS["BSD-3-Clause"], 6).upper(), 40), " * ")
     notice = "released   under the M.I.T. licence, or rather: Released under the “MIT” licence"
     texts = [f"/*\n{comment}\n*/", edited(rng, TEXTS["MIT"], 60), f"\U0001f600 é {notice}. All rights reserved"]
-    changed, garbled, cited = [matches for _, matches in rows_of(find_licenses(corpus(spark, enumerate(texts))), "doc_id", "matches")]
+    found = find_licenses(corpus(spark, enumerate(texts)))
+    changed, garbled, cited = [matches for _, matches in rows_of(found, "doc_id", "matches")]
     assert [(match.license, 0.9 < match.dice < 1) for match in changed] == [("BSD-3-Clause", True)]
     assert garbled == []
     assert [texts[2][m.start : m.end] for m in cited] == ["Released under the “MIT” licence", "All rights reserved"]

@@ -25,7 +25,7 @@ def brute_force(rows, size):
         yield number, len(words), len(removed), " ".join(w for place, w in enumerate(words) if place not in removed)
 
 
-@pytest.mark.parametrize("size, block_words, letters", [(13, 128, "ab"), (13, 5, "ab"), (5, 3, "abcdeA"), (1, 1, "abc")])
+@pytest.mark.parametrize("size, block_words, letters", [(13, 128, "ab"), (13, 5, "ab"), (5, 3, "abcdeA"), (1, 1, "ab")])
 def test_removal_equals_brute_force_and_spans_name_their_source(spark, size, block_words, letters):
     rng = random.Random(block_words)
     ids = rng.sample(sorted({*ODD_NUMBERS, *range(100)}), 90)
