@@ -7,6 +7,9 @@ too high by ``d`` with the chance of ``d`` false positives in a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 
 from pairloom.llm.words import GOLDEN, scramble
@@ -25,17 +28,20 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> n
     cells = np.zeros(int(levels.sum(dtype=np.int64)) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level] + GOLDEN, levels[levels >= level]
-        np.bitwise_or.at(cells, *_positions(keys, len(cells)))
+        np.bitwise_or.at(cells, *_positions(keys, np.uint64(len(cells))))
     return cells
 
 
-def probe_levels(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key; 0 if it is not in the filter."""
+def probe_levels(filters: Sequence[np.ndarray], keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The level of each key in its filter, or 0. The keys for ``filters[i]`` are ``keys[bounds[i]:bounds[i + 1]]``."""
     levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    sizes = np.array([len(cells) for cells in filters], np.uint64)
     for level in range(1, _TOP_LEVEL + 1):
-        keys = keys + GOLDEN
-        places, masks = _positions(keys, len(cells))
-        present = cells[places] & masks == masks
+        keys, cuts = keys + GOLDEN, np.searchsorted(alive, bounds)
+        places, masks = _positions(keys, np.repeat(sizes, np.diff(cuts)))
+        asked = zip(filters, pairwise(cuts.tolist()))
+        read = np.concatenate([cells[places[start:end]] for cells, (start, end) in asked if start < end])
+        present = read & masks == masks
         keys, alive = keys[present], alive[present]
         if not len(alive):
             break
@@ -43,10 +49,10 @@ def probe_levels(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _positions(entries: np.ndarray, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
+def _positions(entries: np.ndarray, cell_count: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each entry and the bits that it sets there."""
     draws = scramble(entries)
     masks = np.zeros(len(draws), np.uint64)
     for bit in range(_BITS_SET):
         masks |= np.uint64(1) << (draws >> np.uint64(6 * bit) & np.uint64(63))
-    return ((draws >> np.uint64(32)) * np.uint64(cell_count) >> np.uint64(32)).view(np.int64), masks
+    return ((draws >> np.uint64(32)) * cell_count >> np.uint64(32)).view(np.int64), masks

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import overridden, shuffle_partitions
 
+# Shuffle files can outweigh the corpus, so they go as soon as their table is written. Small batches leave the
+# memory of Python workers to the models that they hold.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 class CorpusSize(NamedTuple):
     documents: int
@@ -33,6 +40,6 @@ def part_count(spark: SparkSession, total: int, per_part: int) -> int:
 
 
 def store(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Write an intermediate table and free the shuffle files behind it at once, as they can outweigh the corpus."""
-    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Write an intermediate table, with settings that suit passes over a whole corpus."""
+    with overridden(rows.sparkSession, _WHILE_STORING):
         return scratch.write(rows)

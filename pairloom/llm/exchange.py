@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Columns, from_binaries, run_bounds, to_binaries
 from pairloom.llm.corpus import part_count
+from pairloom.plans.settings import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 
-MESSAGE = "bucket long, block long, keys binary, payload binary"
-REPLY = "bucket long, block long, payload binary"
+MESSAGE = "bucket int, block int, keys binary, payload binary"
+REPLY = "bucket int, block int, payload binary"
 
 
 class Buckets(NamedTuple):
@@ -71,7 +72,12 @@ def in_blocks(docs: DataFrame, text_bytes: int) -> GroupedData:
     A plan that reads the blocks twice, to ask and to use the answers, shuffles them once.
     """
     count = part_count(docs.sparkSession, text_bytes, BLOCK_BYTES)
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("block")
+    return grouped_by(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), "block")
+
+
+def grouped_by(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by block or bucket. These are dealt to the partitions in turn, as hashing would heap them up."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pairloom.llm.batches import Columns, as_bytes, as_columns, find_sorted, map_chunks, map_cogroups, map_groups
 from pairloom.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from pairloom.llm.corpus import id_and_text, measure, part_count, store
-from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, REPLY, Buckets, answers_in, in_blocks, sum_by_key
+from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, REPLY, Buckets, answers_in, grouped_by, in_blocks, sum_by_key
 from pairloom.llm.words import GOLDEN, Tokens, combine, lower_case, split_words
 from pairloom.plans.scratch import Scratch
 
@@ -27,7 +27,7 @@ _ONE = np.uint64(1)
 # The text whose n-grams make one shard.
 _SHARD_TEXT_BYTES = 2 * BLOCK_BYTES
 
-_SHARD = "bucket long, cells binary, words binary, counts binary, tokens long, vocabulary long, size long"
+_SHARD = "bucket int, cells binary, words binary, counts binary, tokens long, vocabulary long, size long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # What a shard knows of an n-gram: its level in the filter and, for a single token, its exact count.
 _ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
@@ -80,7 +80,7 @@ class LanguageModel:
             return as_columns([(messages["bucket"][0].as_py(), *[part.tobytes() for part in parts], *totals)])
 
         messages = map_chunks(docs, count, MESSAGE, chunk_bytes=BLOCK_BYTES)
-        shards = store(map_groups(messages.groupBy("bucket"), build, _SHARD), Scratch())
+        shards = store(map_groups(grouped_by(messages, "bucket"), build, _SHARD), Scratch())
         totals = shards.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "vocabulary", "size")]).first()
         return LanguageModel(shards.select("bucket", "cells", "words", "counts"), buckets.size, order, *totals)
 
@@ -91,7 +91,7 @@ class LanguageModel:
 
         ``score`` is the model's, from the filter alone. ``base_score`` is that of single tokens with exact counts.
         A model of up to ``max_broadcast_bytes`` is broadcast, and scoring then needs no shuffle. For a larger one
-        the n-grams travel to the shards instead, with the same result.
+        the n-grams travel to the shards instead, with the same result. That is returned as a stored table.
 
         A null text is scored as an empty one. Every row is scored, even with a null or repeated id, and other
         columns are ignored.
@@ -136,18 +136,19 @@ class _Scorer(NamedTuple):
 
 def _score_by_broadcast(docs: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
     context = docs.sparkSession.sparkContext
-    sent = {row.bucket: context.broadcast(tuple(row[1:])) for row in shards.toLocalIterator()}
+    sent = {bucket: context.broadcast(_arrays(*parts)) for bucket, *parts in shards.toLocalIterator()}
 
     def score(chunk: pa.RecordBatch) -> Columns:
         tokens, keys, places = scorer.questions(chunk)
-        answers = np.zeros(len(keys), _ANSWER)
         buckets, bounds = scorer.buckets.split(keys)
-        for bucket, start, end in zip(buckets.tolist(), bounds, bounds[1:]):
-            if bucket in sent:
-                answers[start:end] = _look_up(keys[start:end], *sent[bucket].value)
-        return [chunk["doc_id"], *scorer.scores(tokens, places, answers)]
+        asked = [sent[bucket].value if bucket in sent else _arrays() for bucket in buckets.tolist()]
+        return [chunk["doc_id"], *scorer.scores(tokens, places, _look_up(asked, keys, bounds))]
 
-    return map_chunks(docs, score, _SCORES, chunk_bytes=BLOCK_BYTES)
+    try:
+        return store(map_chunks(docs, score, _SCORES), Scratch())
+    finally:
+        for shard in sent.values():
+            shard.destroy()
 
 
 def _score_by_exchange(docs: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
@@ -158,26 +159,31 @@ def _score_by_exchange(docs: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
     def answer(messages: pa.Table, shard: pa.Table) -> Columns:
         keys, _ = scorer.buckets.receive(messages)
         parts = [part for name in ("cells", "words", "counts") for part in shard[name].to_pylist()]
-        return scorer.buckets.reply(messages, _look_up(keys, *parts) if parts else np.zeros(len(keys), _ANSWER))
+        return scorer.buckets.reply(messages, _look_up([_arrays(*parts)], keys, np.array([0, len(keys)])))
 
     def score(block: pa.Table, replies: pa.Table) -> Columns:
         tokens, _, places = scorer.questions(block)
         return [block["doc_id"], *scorer.scores(tokens, places, answers_in(replies, _ANSWER))]
 
     blocks = in_blocks(docs, measure(docs).text_bytes)
-    questions = map_groups(blocks, ask, MESSAGE).groupBy("bucket")
-    replies = map_cogroups(questions, shards.groupBy("bucket"), answer, REPLY)
-    return map_cogroups(blocks, replies.groupBy("block"), score, _SCORES)
-
-
-def _look_up(keys: np.ndarray, cells: bytes, words: bytes, counts: bytes) -> np.ndarray:
-    """What one shard knows of some n-grams."""
-    answers = np.zeros(len(keys), _ANSWER)
-    answers["level"] = probe_levels(np.frombuffer(cells, np.uint64), keys)
-    if words:
-        asked = np.flatnonzero(keys & _ONE)
-        found, places = find_sorted(np.frombuffer(words, np.uint64), keys[asked])
-        answers["count"][asked[found]] = np.frombuffer(counts, f"u{8 * len(counts) // len(words)}")[places[found]]
+    questions = grouped_by(map_groups(blocks, ask, MESSAGE), "bucket")
+    replies = map_cogroups(questions, grouped_by(shards, "bucket"), answer, REPLY)
+    return store(map_cogroups(blocks, grouped_by(replies, "block"), score, _SCORES), Scratch())
+
+
+def _arrays(cells: bytes = bytes(8), words: bytes = b"", counts: bytes = b"") -> tuple[np.ndarray, ...]:
+    """A shard's filter, its sorted single tokens, and their counts in the width that they need; by default empty."""
+    width = 8 * len(counts) // len(words) if words else 1
+    return np.frombuffer(cells, np.uint64), np.frombuffer(words, np.uint64), np.frombuffer(counts, f"u{width}")
+
+
+def _look_up(shards: list[tuple[np.ndarray, ...]], keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What each of some shards knows of its run of n-grams."""
+    answers, singles = np.zeros(len(keys), _ANSWER), np.flatnonzero(keys & _ONE)
+    answers["level"] = probe_levels([cells for cells, _, _ in shards], keys, bounds)
+    for (_, words, counts), asked in zip(shards, np.split(singles, np.searchsorted(singles, bounds[1:-1]))):
+        found, places = find_sorted(words, keys[asked])
+        answers["count"][asked[found]] = counts[places[found]]
     return answers
 
 

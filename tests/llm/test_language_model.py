@@ -47,9 +47,9 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     keys, absent = random_numbers.integers(0, 2**64, (2, 50_000), np.uint64)
     counts = np.minimum(random_numbers.zipf(1.7, 50_000), 2**50)
     cells = build_filter(keys, counts, bits_per_entry=12)
-    excess = probe_levels(cells, keys) - np.array([count.bit_length() for count in counts.tolist()])
+    excess = probe_levels([cells], keys, [0, 50_000]) - np.array([count.bit_length() for count in counts.tolist()])
     assert excess.min() == 0 and (excess > 0).mean() < 0.015
-    assert (probe_levels(cells, absent) > 0).mean() < 0.015
+    assert (probe_levels([cells], absent, [0, 50_000]) > 0).mean() < 0.015
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -59,9 +59,9 @@ def test_scores_equal_brute_force_whether_the_model_is_broadcast_or_not(spark, o
     rows = [*enumerate(training[:3] + ODD_TEXTS + [prose(rng, 20_000), "unseen words"]), (None, "The of"), (3, None)]
     # So generous a filter has next to no false positives.
     model = LanguageModel.train(corpus(spark, [(None, text) for text in training]), order, bits_per_entry=4000)
-    expected = [(*row[:3], *map(pytest.approx, row[3:], [1e-9, 1e-4])) for row in in_order(brute_force(training, rows, order))]
+    expected = in_order(brute_force(training, rows, order))
     broadcast = rows_of(model.score(corpus(spark, rows)))
-    assert broadcast == expected
+    assert broadcast == [(*row[:3], *map(pytest.approx, row[3:], [1e-9, 1e-4])) for row in expected]
     assert rows_of(model.score(corpus(spark, rows), max_broadcast_bytes=0)) == broadcast
 
 
@@ -85,4 +85,5 @@ def test_word_order_counts_on_unseen_text_and_the_model_grows_with_the_corpus(sp
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 0])
 def test_an_untrained_model_knows_nothing(spark, max_broadcast_bytes):
     model = LanguageModel.train(corpus(spark, []))
-    assert rows_of(model.score(corpus(spark, [(1, "a b")]), max_broadcast_bytes=max_broadcast_bytes)) == [(1, 3, 0, 0, 0)]
+    scores = model.score(corpus(spark, [(1, "a b")]), max_broadcast_bytes=max_broadcast_bytes)
+    assert rows_of(scores) == [(1, 3, 0, 0, 0)]
