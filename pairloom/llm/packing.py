@@ -76,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, breeding: Breeding = Br
     longer = bounds_of([counts.get(length, 0) for length in range(capacity, 0, -1)])
     pools = _Pools(longer, math.ceil((longer[-1] - longer[1]) / breeding.pool_pieces))
 
-    placed = _ranked(rows, longer).join(_breed(spark, pools, breeding), "rank", "left")
+    # The places are stored because the planner would take them for as small as the list of islands, and broadcast them.
+    placed = _ranked(rows, longer).join(store(_breed(spark, pools, breeding), Scratch()), "rank", "left")
     # A sequence is named after the rank of its first piece.
     return placed.selectExpr("row.*", "coalesce(sequence_id, rank) AS sequence_id", "coalesce(offset, 0) AS offset")
 
@@ -118,7 +119,7 @@ def _run_epoch(pools: _Pools, breeding: Breeding, epoch: int, members: pa.Table)
     arrived = [np.frombuffer(packing, np.int32) for packing in sorted(as_bytes(members["packing"].drop_null()))]
     survivors = island.evolve(arrived or island.founders(breeding.population), breeding.population, breeding.children)
     homes = [(number, packing) for packing in survivors] + [((number + 1) % breeding.islands, survivors[0])]
-    return as_columns((pool, home, *island.cost(packing), packing.astype(np.int32).tobytes()) for home, packing in homes)
+    return as_columns((pool, home, *island.cost(bins), bins.astype(np.int32).tobytes()) for home, bins in homes)
 
 
 def _lay_out(pools: _Pools, members: pa.Table) -> Columns:
