@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # The dictionary is a worker's memory of words, which lasts as long as its copy of the broadcast.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _word_openers(tokenizer), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, *_word_edges(tokenizer), {}))
     return map_chunks(id_and_text(docs), partial(_cut, shared, end_id, capacity), _PIECE, chunk_bytes=_CHUNK_BYTES)
 
 
@@ -54,26 +54,28 @@ def _cut(shared: Broadcast, end_id: int, capacity: int, chunk: pa.RecordBatch) -
     return [chunk["doc_id"].take(owners), pieces, ends - lengths, lengths, to_binaries(ids, bounds_of(lengths))]
 
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows without changing its ids.
+def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, bytes]:
+    """Where a text may be cut without changing its ids, so that each word can be tokenized once and remembered.
 
-    A plain byte-level tokenizer never joins across a space that comes before anything but white space, so its
-    words can be tokenized once and remembered. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer never joins across a space that comes before anything but white space, nor a letter
+    with the punctuation after it. Returns which bytes open a word in that way and which marks close one. For any
+    other tokenizer there are none, so it gets whole texts.
     """
     settings = json.loads(tokenizer.to_str())
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    opens = np.zeros(256, bool)
+    specials, opens = [token["content"].encode() for token in added], np.zeros(256, bool)
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    if is_plain and not settings["normalizer"] and not any(" " in t["content"] or t["rstrip"] for t in added):
-        # Unicode's white space ends at U+3000.
-        spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-        opens[:] = True
-        opens[[text.encode()[0] for text in [*spaces, *[token["content"] for token in added]]]] = False
-    return opens
+    if not is_plain or settings["normalizer"] or any(" " in token["content"] or token["rstrip"] for token in added):
+        return opens, b""
+    # Unicode's white space ends at U+3000.
+    spaces = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+    opens[:] = True
+    opens[[text[0] for text in spaces + specials]] = False
+    return opens, b".,!?\n".translate(None, b"".join(specials))
 
 
 def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, opens: np.ndarray, remembered: dict[bytes, bytes]
+    texts: pa.Array, tokenizer: Tokenizer, opens: np.ndarray, closers: bytes, remembered: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some texts end to end, and the bounds between the texts."""
     data, offsets = from_binaries(texts, np.uint8)
@@ -81,6 +83,9 @@ def _encode(
     is_cut[offsets] = True
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces[opens[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_letter = (data[:-1] | 0x20) - ord("a") < 26
+    for closer in closers:
+        is_cut[1:-1] |= is_letter & (data[1:] == closer)
     cuts = np.flatnonzero(is_cut)
 
     words = to_binaries(data, cuts).dictionary_encode()
