@@ -31,7 +31,7 @@ from pairloom.llm.batches import (
     places_within,
 )
 from pairloom.llm.corpus import id_and_text, measure, part_count, store
-from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, Buckets
+from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, Buckets, grouped_by
 from pairloom.llm.words import Tokens, split_words
 from pairloom.plans.scratch import Scratch
 
@@ -89,7 +89,7 @@ def _wanted_blocks(docs: DataFrame, min_words: int, block_words: int) -> DataFra
         return pa.concat_tables([wanted, rows.select(wanted.column_names).drop_null()]).columns
 
     indexed = map_chunks(docs, index, f"{MESSAGE}, {_WANTED}", chunk_bytes=BLOCK_BYTES)
-    return map_groups(indexed.groupBy("bucket"), look_up, _WANTED).distinct()
+    return map_groups(grouped_by(indexed, "bucket"), look_up, _WANTED).distinct()
 
 
 def _chain(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
