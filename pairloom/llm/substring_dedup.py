@@ -88,7 +88,9 @@ def _wanted_blocks(docs: DataFrame, min_words: int, block_words: int) -> DataFra
         _, _, wanted = _chain(*buckets.receive(rows.filter(rows["keys"].is_valid())))
         return pa.concat_tables([wanted, rows.select(wanted.column_names).drop_null()]).columns
 
-    indexed = map_chunks(docs, index, f"{MESSAGE}, {_WANTED}", chunk_bytes=BLOCK_BYTES)
+    # A task that is repeated must form the same chunks, as other tasks may have read part of its first attempt.
+    ordered = docs.sortWithinPartitions("doc_id", "text")
+    indexed = map_chunks(ordered, index, f"{MESSAGE}, {_WANTED}", chunk_bytes=BLOCK_BYTES)
     return map_groups(grouped_by(indexed, "bucket"), look_up, _WANTED).distinct()
 
 
