@@ -7,6 +7,9 @@ empty, texts are processed whole, other columns may have any names and values, a
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from pairloom.llm.decontamination import drop_contaminated
 from pairloom.llm.minhash import drop_near_duplicates
 from pairloom.llm.queries import packing_plan, quality_model
 from pairloom.llm.secret_scan import redact_secrets
+from pairloom.plans.folders import require_new
 from pairloom.plans.scratch import Scratch, scratch_scope
 from pairloom.sources.tables import load
 
@@ -64,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir), results)
         results.keep_only(docs)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and save each piece's place in a training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the result")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    require_new(spark, options.out)
+    with scratch_scope():
+        run(spark, options.tables).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
