@@ -16,6 +16,18 @@ MODES = {
     "hot_groups": {GROUP_ROWS: 3, PIECE_ROWS: 24},
 }
 
+# The tests run thousands of tiny queries and micro-batches, whose plans and checkpoint files nobody looks at again.
+LESS_BOOKKEEPING = {
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="a folder of tables for the query tests to use in place of the sample")
@@ -31,7 +43,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
-        .config(map=SESSION_DEFAULTS)
+        .config(map=SESSION_DEFAULTS | LESS_BOOKKEEPING)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
