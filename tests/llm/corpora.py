@@ -62,15 +62,6 @@ def with_clashing_columns(table):
     return table.withColumns({name: F.lit("other") for name in _CLASHING if name not in table.columns})
 
 
-def components(nodes, links):
-    """The smallest node that each one can reach."""
-    group = {node: {node} for node in nodes}
-    for one, other in links:
-        joined = group[one] | group[other]
-        group.update(dict.fromkeys(joined, joined))
-    return {node: min(members) for node, members in group.items()}
-
-
 def write_tables(folder, empty=False):
     """Write a corpus with something for every operator to find, and its side tables. Returns the folder."""
     rng = random.Random(0)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from pairloom.llm.embedding_dedup import cosine_ceilings, near_duplicate_vectors, quantise
-from tests.llm.corpora import components, with_clashing_columns
+from tests.llm.corpora import with_clashing_columns
+from tests.llm.literal import components
 from tests.markets import frame, rows_of
 
 VECTORS = "vec_id long, embedding array<double>, label int"

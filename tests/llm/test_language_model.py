@@ -1,47 +1,17 @@
 from __future__ import annotations
 
-import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
-from pairloom.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
+from pairloom.llm.bloom import build_filter, probe_levels
 from pairloom.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from tests.llm.literal import language_scores
 from tests.markets import in_order, rows_of
 
 
-def ngrams_of(text, order):
-    """For each token, the n-grams that end at it, shortest first. None is the end token and pads the start."""
-    tokens = [None] * (order - 1) + (text or "").encode().lower().split() + [None]
-    return [[tuple(tokens[end - n : end]) for n in range(1, order + 1)] for end in range(order, len(tokens) + 1)]
-
-
-def brute_force(training, rows, order):
-    counts = Counter(gram for text in training for grams in ngrams_of(text, order) for gram in grams)
-    singles = [count for gram, count in counts.items() if len(gram) == 1]
-    mass = sum(singles) + 0.1 * (len(singles) + 1)
-
-    def estimate(gram):
-        return LEVEL_COUNTS[counts[gram].bit_length()]
-
-    def chance(single, *longer):
-        value = (estimate(single) + 0.1) / mass
-        for gram in longer:
-            if history := estimate(gram[:-1] if any(gram[:-1]) else (None,)):
-                weight = 0.5 * history / (history + 100)
-                value = weight * estimate(gram) / history + (1 - weight) * value
-        return value
-
-    for doc_id, text in rows:
-        tokens = ngrams_of(text, order)
-        base = sum(math.log10((counts[grams[0]] + 0.1) / mass) for grams in tokens)
-        score = sum(math.log10(chance(*grams)) for grams in tokens)
-        yield doc_id, len(tokens), sum(counts[grams[0]] > 0 for grams in tokens), base, score
-
-
 def test_the_filter_never_reads_too_low_and_seldom_too_high():
     random_numbers = np.random.default_rng(0)
     keys, absent = random_numbers.integers(0, 2**64, (2, 50_000), np.uint64)
@@ -59,7 +29,7 @@ def test_scores_equal_brute_force_whether_the_model_is_broadcast_or_not(spark, o
     rows = [*enumerate(training[:3] + ODD_TEXTS + [prose(rng, 20_000), "unseen words"]), (None, "The of"), (3, None)]
     # So generous a filter has next to no false positives.
     model = LanguageModel.train(corpus(spark, [(None, text) for text in training]), order, bits_per_entry=4000)
-    expected = in_order(brute_force(training, rows, order))
+    expected = in_order(language_scores(training, rows, order))
     broadcast = rows_of(model.score(corpus(spark, rows)))
     assert broadcast == [(*row[:3], *map(pytest.approx, row[3:], [1e-9, 1e-4])) for row in expected]
     assert rows_of(model.score(corpus(spark, rows), max_broadcast_bytes=0)) == broadcast

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -11,31 +10,14 @@ from tokenizers import Tokenizer, normalizers
 from pairloom.llm.genetic import Island
 from pairloom.llm.packing import Breeding, assemble_sequences, pack_pieces
 from pairloom.llm.tokenization import TOKEN_ID, token_pieces
+from tests.llm import literal
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
+from tests.llm.literal import count_sequences
 from tests.markets import frame, in_order, rows_of
 
 PIECES = "doc_id long, piece int, length long"
 
 
-def expected_pieces(tokenizer, rows, capacity):
-    for doc_id, text in rows:
-        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
-        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
-            start = max(0, end - capacity)
-            yield doc_id, piece, start, end - start, np.array(ids[start:end], TOKEN_ID).tobytes()
-
-
-def count_sequences(placed, capacity):
-    """Check that rows of (sequence, offset, length) fill their sequences without gaps, and count those."""
-    sequences = defaultdict(list)
-    for sequence, *place in sorted(placed):
-        sequences[sequence].append(place)
-    for places in sequences.values():
-        *starts, end = accumulate((length for _, length in places), initial=0)
-        assert [offset for offset, _ in places] == starts and end <= capacity
-    return len(sequences)
-
-
 def triples(count, seed):
     """Sizes that fill ``count`` bins of 1000 exactly, three to a bin, which best-fit decreasing packs badly."""
     rng = random.Random(seed)
@@ -49,11 +31,12 @@ def test_pieces_have_the_ids_of_the_whole_text(spark, tokenizer_file, tmp_path,
     if not plain:
         tokenizer.normalizer = normalizers.Replace("a b", "c")
     tokenizer.save(f"{tmp_path}/tokenizer.json")
-    parts = [" ", " ", "  ", "\n", "\t", "a", "b", "'s", "'", "é", "7", "<", "<|endoftext|>", " ", "　", "\x85", "語"]
+    parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", ".", ",", "!"]
+    parts += ["a", "b", "Z", "'s", "'", "é", "7", "<", "<|endoftext|>", "語"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     rows = [*enumerate(ODD_TEXTS + texts + [prose(rng, 50_000), " a" * 15, " a" * 16]), (None, "x"), (3, "one")]
     found = token_pieces(corpus(spark, rows), f"{tmp_path}/tokenizer.json", end_id=2, capacity=16)
-    assert rows_of(found) == in_order(expected_pieces(tokenizer, rows, 16))
+    assert rows_of(found) == in_order(literal.pieces(tokenizer, rows, 16))
 
 
 def test_crossover_injects_whole_bins_and_keeps_each_item_once():

@@ -8,13 +8,9 @@ import string
 
 from pairloom.llm.secret_scan import KINDS, find_secrets, redact_secrets
 from tests.llm.corpora import DOCS, ODD_TEXTS, corpus
+from tests.llm.literal import known_spans
 from tests.markets import frame, in_order, rows_of
 
-RULES = [
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    (r"AKIA[A-Z0-9]+", 0, 20),
-    (r"[0-9a-f]+", 0, 24),
-]
 BASE62 = string.digits + string.ascii_letters
 ALPHABETS = ["0123456789ABCDEF", string.ascii_uppercase + "234567", BASE62[:36], BASE62, BASE62 + "+/", BASE62 + "-_"]
 STRUCTURED = [
@@ -30,16 +26,6 @@ STRUCTURED = [
 ]
 
 
-def known_spans(text):
-    found = [
-        (match.start(group), kind, match.end(group))
-        for kind, (pattern, group, least) in enumerate(RULES)
-        for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= least
-    ]
-    return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
-
-
 def test_patterns_equal_brute_force(spark):
     rng = random.Random(0)
     parts = ["token", "PassWord", "api_key", "apikey", "ſecret", ":", "=", " ", "'", '"', "AKIA", "ABCDEFGH"]

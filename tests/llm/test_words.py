@@ -14,7 +14,7 @@ from pairloom.llm.batches import chunk_slices
 from pairloom.llm.components import LINK, merge_roots, smallest_reachable
 from pairloom.llm.exchange import Buckets, answers_in
 from pairloom.llm.words import lower_case, split_words
-from tests.llm.corpora import components
+from tests.llm.literal import components
 from tests.markets import frame, rows_of
 
 PARTS = [b"a", b"A", b"\x00", b"\xc3\xa9", b"abcdefgh", b"x" * 30, b" ", b"\n", b"\x0b", b"\x1c"]
