@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairloom.llm.batches import Columns, as_bytes, as_columns, map_chunks, map_cogroups, map_groups
 from pairloom.llm.components import LINK, merge_roots, smallest_reachable, tile_pairs, two_tiles
 from pairloom.llm.corpus import id_and_text, measure, part_count, store
-from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, REPLY, Buckets, answers_in, in_blocks, sum_by_key
+from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, REPLY, Buckets, answers_in, grouped_by, in_blocks, sum_by_key
 from pairloom.llm.weighted_sampling import SHINGLE, ConsistentSampler, term_weight, weighted_jaccard
 from pairloom.llm.words import GOLDEN, Tokens, combine, lower_case, split_words
 from pairloom.plans.groups import join_groups
@@ -100,8 +100,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return buckets.reply(messages, frequencies[places].astype(np.float32))
 
     blocks = in_blocks(docs, size.text_bytes)
-    replies = map_groups(map_groups(blocks, ask, MESSAGE).groupBy("bucket"), answer, REPLY)
-    return map_cogroups(blocks, replies.groupBy("block"), partial(_sketch_block, similarity, size.documents), _SKETCH)
+    questions = grouped_by(map_groups(blocks, ask, MESSAGE), "bucket")
+    replies = grouped_by(map_groups(questions, answer, REPLY), "block")
+    return map_cogroups(blocks, replies, partial(_sketch_block, similarity, size.documents), _SKETCH)
 
 
 def _shingles(block: pa.Table, shingle_words: int) -> tuple[Tokens, np.ndarray]:
@@ -171,9 +172,9 @@ def _remaining_links(
         F.max(F.struct("load", "family")).alias("core"),
     )
     # Several bands often make buckets of the very same members, of which one is enough.
-    unsettled = buckets.where("load > core.load").groupBy("roster").agg(F.expr("min(struct(bucket, load, core)) AS one"))
-    plans = unsettled.select("one.*").withColumn("core", F.when(F.col("load") > tile_load, F.col("core")))
-    plans = plans.selectExpr(
+    rosters = buckets.where("load > core.load").groupBy("roster")
+    unsettled = rosters.agg(F.expr("min(struct(bucket, load, core)) AS one")).select("one.*")
+    plans = unsettled.withColumn("core", F.when(F.col("load") > tile_load, F.col("core"))).selectExpr(
         "bucket",
         "core.family AS core",
         f"ceil(coalesce(core.load, 0) / {tile_load}) AS core_tiles",
