@@ -188,6 +188,8 @@ def _remaining_links(
     )
 
     def link(pair: pa.Table) -> Columns:
+        # In id order, a task that is repeated picks the same spanning links.
+        pair = pair.sort_by("doc_id")
         low, high = two_tiles(pair)
         left, right = np.nonzero(weighted_jaccard(pair.take(low), pair.take(high)) >= threshold - _ROUNDING)
         ids = pair["doc_id"].to_numpy()
