@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.functions.draws import uniform
 from pairloom.llm.batches import as_bytes, bounds_of, chunk_slices, find_sorted
 from pairloom.llm.corpus import id_and_text, store
 from pairloom.llm.stop_words import STOP_WORDS
@@ -139,8 +140,9 @@ def _stored_features(docs: DataFrame) -> DataFrame:
 
 
 def _lowest_hashes(rows: DataFrame, count: int) -> pa.Table:
-    """A bounded sample that does not depend on row order."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count).toArrow()
+    """A bounded sample that does not depend on row order. Only about twice as many rows compete for it."""
+    draw = uniform(F.lit(0), "sample", *rows.columns)
+    return rows.where(draw * rows.count() < 2 * count + 100).orderBy(draw).limit(count).toArrow()
 
 
 def _matrix(features: pa.ChunkedArray) -> np.ndarray:
