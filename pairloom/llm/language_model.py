@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text, which also
 stands before the first word. They are told apart by 63-bit fingerprints. The filter is built in shards, one
-for each bucket of the fingerprints, and grows with the corpus.
+for each bucket of the fingerprints, and grows with the corpus. Shards of single tokens also keep exact counts.
 """
 
 from __future__ import annotations
@@ -23,14 +23,17 @@ from pairloom.llm.words import GOLDEN, Tokens, combine, lower_case, split_words
 from pairloom.plans.scratch import Scratch
 
 _END = GOLDEN
-_ONE = np.uint64(1)
-# The text whose n-grams make one shard.
+# The keys of single tokens lie below this, and those of longer n-grams from it on.
+_LONGER = np.uint64(1 << 63)
+# The text whose n-grams make one shard of either kind.
 _SHARD_TEXT_BYTES = 2 * BLOCK_BYTES
+# Within its shard a longer n-gram is known by this much of its key, which errs far less often than the filter.
+_SHORT_KEY = np.dtype(np.uint32)
 
 _SHARD = "bucket int, cells binary, words binary, counts binary, tokens long, vocabulary long, size long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-# What a shard knows of an n-gram: its level in the filter and, for a single token, its exact count.
-_ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
+# What a shard knows of a single token. Of a longer n-gram it knows only the level in the filter.
+_WORD_ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
 
 
 class Smoothing(NamedTuple):
@@ -50,7 +53,7 @@ class LanguageModel:
     """The stored ``shards`` of a model, their bytes, and the numbers of all and of different training tokens."""
 
     shards: DataFrame
-    shard_count: int
+    shards_per_kind: int
     order: int
     tokens: int
     vocabulary: int
@@ -66,23 +69,24 @@ class LanguageModel:
         if min(order, bits_per_entry) < 1:
             raise ValueError(f"order and bits_per_entry must be positive, not {order} and {bits_per_entry}")
         docs = id_and_text(docs).select("text")
-        buckets = Buckets(part_count(docs.sparkSession, measure(docs).text_bytes, _SHARD_TEXT_BYTES), np.int32)
+        layout = _Layout(part_count(docs.sparkSession, measure(docs).text_bytes, _SHARD_TEXT_BYTES), np.int32)
 
         def count(chunk: pa.RecordBatch) -> Columns:
-            return buckets.post(*np.unique(_ngram_keys(_tokens(chunk), order), return_counts=True))
+            return layout.post(*np.unique(_ngram_keys(_tokens(chunk), order), return_counts=True))
 
         def build(messages: pa.Table) -> Columns:
-            keys, counts, _ = sum_by_key(*buckets.receive(messages))
-            is_word = keys & _ONE == _ONE
-            word_counts = counts[is_word].astype(np.min_scalar_type(counts.max()))
-            parts = [build_filter(keys, counts, bits_per_entry), keys[is_word], word_counts]
-            totals = [counts[is_word].sum(), len(word_counts), sum(part.nbytes for part in parts)]
-            return as_columns([(messages["bucket"][0].as_py(), *[part.tobytes() for part in parts], *totals)])
+            bucket = messages["bucket"][0].as_py()
+            keys, counts, _ = sum_by_key(*layout.buckets(layout.holds_words(bucket)).receive(messages))
+            words = slice(None if layout.holds_words(bucket) else 0)
+            word_counts = counts[words].astype(np.min_scalar_type(counts.max()))
+            parts = [build_filter(keys, counts, bits_per_entry), keys[words], word_counts]
+            totals = [counts[words].sum(), len(word_counts), sum(part.nbytes for part in parts)]
+            return as_columns([(bucket, *[part.tobytes() for part in parts], *totals)])
 
         messages = map_chunks(docs, count, MESSAGE, chunk_bytes=BLOCK_BYTES)
         shards = store(map_groups(grouped_by(messages, "bucket"), build, _SHARD), Scratch())
         totals = shards.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "vocabulary", "size")]).first()
-        return LanguageModel(shards.select("bucket", "cells", "words", "counts"), buckets.size, order, *totals)
+        return LanguageModel(shards.select("bucket", "cells", "words", "counts"), layout.per_kind, order, *totals)
 
     def score(
         self, docs: DataFrame, smoothing: Smoothing = Smoothing(), max_broadcast_bytes: int = 256 << 20
@@ -96,15 +100,37 @@ class LanguageModel:
         A null text is scored as an empty one. Every row is scored, even with a null or repeated id, and other
         columns are ignored.
         """
-        scorer = _Scorer(Buckets(self.shard_count, np.bool_), self.order, self.tokens, self.vocabulary, smoothing)
+        scorer = _Scorer(_Layout(self.shards_per_kind, np.bool_), self.order, self.tokens, self.vocabulary, smoothing)
         method = _score_by_broadcast if self.size <= max_broadcast_bytes else _score_by_exchange
         return method(id_and_text(docs), self.shards, scorer)
 
 
+class _Layout(NamedTuple):
+    """``per_kind`` shards of single tokens, then as many of longer n-grams, and the type of what is sent to them."""
+
+    per_kind: int
+    value_type: type
+
+    def holds_words(self, bucket: np.ndarray | int) -> np.ndarray | bool:
+        """Whether a shard is one of single tokens."""
+        return bucket < self.per_kind
+
+    def buckets(self, of_words: bool = True) -> Buckets:
+        """The range of each shard, with the length of key that one kind needs."""
+        return Buckets(2 * self.per_kind, self.value_type, 8 if of_words else _SHORT_KEY.itemsize)
+
+    def post(self, keys: np.ndarray, values: np.ndarray, block: int = 0) -> Columns:
+        """The ``MESSAGE`` rows that carry sorted keys of both kinds and their values."""
+        cut = np.searchsorted(keys, _LONGER)
+        words = self.buckets().post(keys[:cut], values[:cut], block)
+        longer = self.buckets(of_words=False).post(keys[cut:], values[cut:], block)
+        return [pa.chunked_array(columns) for columns in zip(words, longer)]
+
+
 class _Scorer(NamedTuple):
     """What tasks know of a model besides its shards."""
 
-    buckets: Buckets
+    layout: _Layout
     order: int
     tokens: int
     vocabulary: int
@@ -116,11 +142,11 @@ class _Scorer(NamedTuple):
         keys, places = np.unique(_ngram_keys(tokens, self.order), return_inverse=True)
         return tokens, keys, places.reshape(self.order, -1)
 
-    def scores(self, tokens: Tokens, places: np.ndarray, answers: np.ndarray) -> Columns:
-        """The columns of ``_SCORES`` after the id, from an answer for each different n-gram."""
+    def scores(self, tokens: Tokens, places: np.ndarray, levels: np.ndarray, word_counts: np.ndarray) -> Columns:
+        """The columns of ``_SCORES`` after the id, from the level of each different n-gram and each word's count."""
         added, trust, prior = self.smoothing
         mass = self.tokens + added * (self.vocabulary + 1)
-        exact, estimates = answers["count"][places[0]], LEVEL_COUNTS[answers["level"]]
+        exact, estimates = word_counts[places[0]], LEVEL_COUNTS[levels]
         counts = estimates[places[0]]
         texts_seen = counts[-1]
         chances = (counts + added) / mass
@@ -140,9 +166,13 @@ def _score_by_broadcast(docs: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
     def score(chunk: pa.RecordBatch) -> Columns:
         tokens, keys, places = scorer.questions(chunk)
-        buckets, bounds = scorer.buckets.split(keys)
+        buckets, bounds = scorer.layout.buckets().split(keys)
         asked = [sent[bucket].value if bucket in sent else _arrays() for bucket in buckets.tolist()]
-        return [chunk["doc_id"], *scorer.scores(tokens, places, _look_up(asked, keys, bounds))]
+        known_by = np.where(keys < _LONGER, keys, keys.astype(_SHORT_KEY))
+        levels = probe_levels([cells for cells, _, _ in asked], known_by, bounds)
+        word_shards = asked[: scorer.layout.holds_words(buckets).sum()]
+        word_counts = np.concatenate(list(map(_word_counts, word_shards, np.split(keys, bounds[1:-1]))))
+        return [chunk["doc_id"], *scorer.scores(tokens, places, levels, word_counts)]
 
     try:
         return store(map_chunks(docs, score, _SCORES), Scratch())
@@ -152,18 +182,26 @@ def _score_by_broadcast(docs: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
 
 def _score_by_exchange(docs: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
+    layout = scorer.layout
+
     def ask(block: pa.Table) -> Columns:
         _, keys, _ = scorer.questions(block)
-        return scorer.buckets.post(keys, np.zeros(len(keys), bool), block["block"][0].as_py())
+        return layout.post(keys, np.zeros(len(keys), bool), block["block"][0].as_py())
 
-    def answer(messages: pa.Table, shard: pa.Table) -> Columns:
-        keys, _ = scorer.buckets.receive(messages)
-        parts = [part for name in ("cells", "words", "counts") for part in shard[name].to_pylist()]
-        return scorer.buckets.reply(messages, _look_up([_arrays(*parts)], keys, np.array([0, len(keys)])))
+    def answer(messages: pa.Table, stored: pa.Table) -> Columns:
+        of_words = layout.holds_words(messages["bucket"][0].as_py())
+        keys, _ = layout.buckets(of_words).receive(messages)
+        shard = _arrays(*[part for name in ("cells", "words", "counts") for part in stored[name].to_pylist()])
+        levels = probe_levels(shard[:1], keys, np.array([0, len(keys)]))
+        answers = np.rec.fromarrays([levels, _word_counts(shard, keys)], _WORD_ANSWER) if of_words else levels
+        return layout.buckets(of_words).reply(messages, answers)
 
     def score(block: pa.Table, replies: pa.Table) -> Columns:
         tokens, _, places = scorer.questions(block)
-        return [block["doc_id"], *scorer.scores(tokens, places, answers_in(replies, _ANSWER))]
+        of_words = layout.holds_words(replies["bucket"].to_numpy())
+        words = answers_in(replies.filter(of_words), _WORD_ANSWER)
+        levels = np.concatenate([words["level"], answers_in(replies.filter(~of_words), np.uint8)])
+        return [block["doc_id"], *scorer.scores(tokens, places, levels, words["count"])]
 
     blocks = in_blocks(docs, measure(docs).text_bytes)
     questions = grouped_by(map_groups(blocks, ask, MESSAGE), "bucket")
@@ -177,13 +215,12 @@ def _arrays(cells: bytes = bytes(8), words: bytes = b"", counts: bytes = b"") ->
     return np.frombuffer(cells, np.uint64), np.frombuffer(words, np.uint64), np.frombuffer(counts, f"u{width}")
 
 
-def _look_up(shards: list[tuple[np.ndarray, ...]], keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """What each of some shards knows of its run of n-grams."""
-    answers, singles = np.zeros(len(keys), _ANSWER), np.flatnonzero(keys & _ONE)
-    answers["level"] = probe_levels([cells for cells, _, _ in shards], keys, bounds)
-    for (_, words, counts), asked in zip(shards, np.split(singles, np.searchsorted(singles, bounds[1:-1]))):
-        found, places = find_sorted(words, keys[asked])
-        answers["count"][asked[found]] = counts[places[found]]
+def _word_counts(shard: tuple[np.ndarray, ...], keys: np.ndarray) -> np.ndarray:
+    """The exact counts of some of a shard's single tokens."""
+    _, words, counts = shard
+    found, places = find_sorted(words, keys)
+    answers = np.zeros(len(keys), np.int64)
+    answers[found] = counts[places[found]]
     return answers
 
 
@@ -192,10 +229,10 @@ def _tokens(docs: pa.RecordBatch | pa.Table) -> Tokens:
 
 
 def _ngram_keys(tokens: Tokens, order: int) -> np.ndarray:
-    """For each length in turn, the n-gram that ends at each token. The keys of single tokens are the odd ones."""
-    keys = [tokens.keys | _ONE]
+    """For each length in turn, the n-gram that ends at each token."""
+    keys = [tokens.keys & ~_LONGER]
     for length in range(2, order + 1):
-        keys.append(combine(_previous(tokens, keys[-1], np.uint64(length)), tokens.keys) & ~_ONE)
+        keys.append(combine(_previous(tokens, keys[-1], np.uint64(length)), tokens.keys) | _LONGER)
     return np.concatenate(keys)
 
 
