@@ -27,6 +27,8 @@ _FURNITURE_WORDS = frozenset(
     copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Elements that pages wrap their article in, often with a name like that of furniture.
+_WRAPPER_TAGS = frozenset("article div form section table td".split())
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]?(?:body|content|text)")
 # Classes that describe an element, such as has-sidebar, and do not say what it is.
 _MODIFIER = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]")
@@ -61,26 +63,43 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_article: bool = False
     is_furniture: bool = False
+    position: int = -1
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, without scripts, styles and what the page marks as furniture."""
-    page, position = _Page(), 0
+    """The blocks of a page in order, without scripts, styles and what the page marks as furniture.
+
+    If that leaves no article, but the furniture holds one with a headline and more text than all that is left,
+    the elements around it are mere wrappers, such as a form that spans the page.
+    """
+    page = _read(html, frozenset())
+    if not page.around_headline or any(block.in_article for block in page.blocks):
+        return page.blocks
+    article = [block for block in _read(html, page.around_headline).blocks if block.in_article]
+    return max(page.blocks, article, key=lambda blocks: sum(len(block.text) for block in blocks))
+
+
+def _read(html: str, wrappers: frozenset[int]) -> _Page:
+    page, position = _Page(wrappers), 0
     html = html.removeprefix("\ufeff")
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
         _, is_end, tag, attributes = markup.groups()
         if tag:
-            page.add_tag(tag.lower(), bool(is_end), attributes)
+            page.add_tag(tag.lower(), bool(is_end), attributes, position)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
-    def __init__(self) -> None:
+    """A page being read. Elements are known by their position, and the ``wrappers`` among them are no furniture."""
+
+    def __init__(self, wrappers: frozenset[int]) -> None:
         self.blocks: list[Block] = []
+        self.around_headline: frozenset[int] | None = None
+        self._wrappers = wrappers
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -91,7 +110,7 @@ class _Page:
             if self._open[-1].in_link:
                 self._linked += sum(map(len, self._parts[-1].split()))
 
-    def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
+    def add_tag(self, tag: str, is_end: bool, attributes: str, position: int) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         if tag == "br":
@@ -103,8 +122,10 @@ class _Page:
                 self._close("p")
             if self._open[-1].block in _IMPLIED_ENDS.get(tag, ()):
                 self._close(self._open[-1].block)
+            if tag == "h1" and self._open[-1].in_article and self.around_headline is None:
+                self.around_headline = frozenset(outer.position for outer in self._open if outer.tag in _WRAPPER_TAGS)
             if tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
-                self._open.append(_child(self._open[-1], tag, attributes))
+                self._open.append(_child(self._open[-1], tag, attributes, position, position in self._wrappers))
                 self._open_tags[tag] += 1
 
     def end_block(self) -> None:
@@ -121,7 +142,7 @@ class _Page:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _child(parent: _Element, tag: str, source: str) -> _Element:
+def _child(parent: _Element, tag: str, source: str, position: int, is_wrapper: bool) -> _Element:
     attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source.lower())} if source else {}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")).split() if attributes else []
     words = {word for name in names if not _MODIFIER.match(name) for word in re.findall("[a-z]+", name)}
@@ -141,5 +162,6 @@ def _child(parent: _Element, tag: str, source: str) -> _Element:
         parent.in_link or (tag == "a" and "href" in attributes),
         parent.in_article or is_main or "article" in (tag, role) or any(map(_ARTICLE_NAME.fullmatch, names)),
         # The main content counts even inside a wrapper that looks like furniture.
-        (parent.is_furniture or is_furniture) and not is_main,
+        (parent.is_furniture or (is_furniture and not is_wrapper)) and not is_main,
+        position,
     )

@@ -42,6 +42,27 @@ def test_furniture_goes_however_much_it_reads_like_prose():
     assert main_text(html).splitlines() == ["Title", FIRST, "Short.", KEYWORDS]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<form id=page><article>",
+        "<div class=content-sidebar-wrap><article>",
+        "<div class='layout ads-enabled'><section><div class=post-content>",
+        "<article class='post comments-open'>",
+    ],
+)
+def test_the_only_article_counts_inside_a_wrapper_that_looks_like_furniture(opening):
+    article = f"<h1>Title</h1><p>{FIRST}<div class=comments><p>{SECOND}</div><form>{SECOND}</form>"
+    assert main_text(f"{LINKS}<p>{MEDIUM}</p>{opening}{article}").splitlines() == ["Title", FIRST]
+
+
+def test_a_teaser_in_the_furniture_does_not_displace_the_main_text():
+    short, long = (f"<article><h1>Teaser</h1><p>{text}</article>" for text in (MEDIUM, SECOND * 3))
+    assert main_text(f"<p>{FIRST}<div class=related>{short}</div>") == FIRST
+    assert main_text(f"<p>{FIRST}<aside>{long}</aside>") == FIRST
+    assert main_text(f"<div class=related>{long}</div><article>{FIRST}</article>") == FIRST
+
+
 @pytest.mark.parametrize(
     "inside, text",
     [
@@ -60,7 +81,7 @@ def test_markup_is_read_as_far_as_it_goes(inside, text):
     assert main_text(f"<form><main>{inside}") == text
 
 
-@pytest.mark.parametrize("part", ["<div>", "<b>x", "</i>", "<", "<a ", "<!--", "<script ", "<a b='"])
+@pytest.mark.parametrize("part", ["<div>", "<b>x", "</i>", "<", "<a ", "<!--", "<script ", "<a b='", "<article><h1>"])
 def test_hostile_pages_take_linear_time(part):
     assert main_text(f"<p>{FIRST}</p><nav>{part * 100_000}") == FIRST
 
