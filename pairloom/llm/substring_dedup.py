@@ -63,8 +63,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_words:
         F.sort_array(F.collect_list(F.struct(wanted.doc_id, "source_block"))).alias("orders")
     )
     passages = map_chunks(docs.join(orders, "doc_id"), partial(_cut_passages, min_words, block_words), _PASSAGE)
+    # Every repeat of a source row cuts the same passages, of which one is enough.
     references = passages.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("source_id", "source_start", "passage"))).alias("references")
+        F.sort_array(F.collect_set(F.struct("source_id", "source_start", "passage"))).alias("references")
     )
     return map_chunks(docs.join(references, "doc_id", "left"), partial(_parse_chunk, min_words), _PARSED)
 

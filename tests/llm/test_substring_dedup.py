@@ -59,3 +59,15 @@ def test_a_passage_in_every_document_makes_no_source_hot(spark):
     docs = id_and_text(corpus(spark, [(number, f"{passage} end{number}") for number in range(600)]))
     readers = rows_of(substring_dedup._wanted_blocks(docs, 13, 128).groupBy("source_id").count(), "count")
     assert sum(count for (count,) in readers) == 599 and max(readers) <= (2,)
+
+
+def test_much_repeated_rows_are_each_parsed_against_one_copy_of_their_source(spark, monkeypatch):
+    def count_references(_, chunk):
+        sizes = [len(references or []) for references in chunk["references"].to_pylist()]
+        return [chunk["doc_id"], sizes, sizes, [[]] * len(chunk), chunk["text"]]
+
+    passage = prose(random.Random(2), 20)
+    rows = [(1, passage), (2, f"{passage} end")] * 300
+    assert rows_of(remove_repeated_passages(corpus(spark, rows)).drop("spans")) == in_order(brute_force(rows, 13))
+    monkeypatch.setattr(substring_dedup, "_parse_chunk", count_references)
+    assert set(rows_of(remove_repeated_passages(corpus(spark, rows)), "doc_id", "n_words")) == {(1, 0), (2, 1)}
