@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Columns, map_groups
@@ -16,10 +17,13 @@ from pairloom.llm.components import merge_roots, smallest_reachable, tile_pairs,
 from pairloom.llm.corpus import store
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import Scratch
+from pairloom.plans.settings import shuffle_partitions
 
 _INT8_MAX = 127
-# The rows of a tile that are multiplied, and the components that are recomputed, at a time.
-_SLAB_ROWS = 256
+# The most components in a tile. Narrower vectors count as this wide, which bounds the rows of a tile too.
+_TILE_COMPONENTS, _LEAST_WIDTH = 1 << 22, 128
+# The rows of either tile that are multiplied, and the components that are recomputed, at a time.
+_SLAB_ROWS, _SLAB_COLUMNS = 256, 2048
 _RECHECK_COMPONENTS = 1 << 18
 # Far more than the rounding of the few single-precision operations in a bound.
 _SLACK = 1e-4
@@ -32,9 +36,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
     """Link the rows of equal ``label`` whose ``embedding``s have a cosine of ``threshold`` or more, exactly.
 
     One row per ``vec_id``: ``n_links`` to other vectors, the smallest id that links lead to as ``component_id``,
-    and whether that is its own, as ``kept``. Equal vectors are compared once. A label is cut into tiles of about
-    ``tile_rows``, and each pair of tiles returns only link counts and a spanning forest, so the work on a label
-    is quadratic but spread evenly, and nothing that is returned is.
+    and whether that is its own, as ``kept``. Equal vectors are compared once. A label of more than ``tile_rows`` is
+    cut into tiles by ``tile_count``, and each pair of tiles returns only link counts and a spanning forest, so the
+    work on a label is quadratic but spread evenly, and nothing that is returned is.
 
     A null label, and a vector that is null, empty or zero or has a null or non-finite component, link with
     nothing, nor do vectors of different lengths. Rows without an id are left out. Of rows with the same id the
@@ -48,7 +52,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
     groups = store(usable.groupBy("point").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), scratch)
 
     points = groups.selectExpr("node", "copies", "point.*", "size(point.vector) AS width")
-    sizes = points.groupBy("label", "width").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    tiles = tile_count(F.count("*"), F.col("width"), tile_rows, shuffle_partitions(embeddings.sparkSession))
+    sizes = points.groupBy("label", "width").agg(tiles.alias("tiles"))
     tiled = join_groups(points, sizes, ["label", "width"]).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     pairs = tile_pairs(tiled, ["label", "width"], F.col("tiles"))
     found = store(map_groups(pairs, partial(_link_tiles, threshold), "node long, other long, links long"), scratch)
@@ -69,6 +74,16 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
     )
 
 
+def tile_count(rows: Column, width: Column, tile_rows: int, partitions: int) -> Column:
+    """Into how many tiles a label is cut, which is also how often each of its vectors is shuffled.
+
+    Tiles have about ``tile_rows`` until every partition has two pairs of them. From there on they grow instead,
+    as far as a task's memory allows.
+    """
+    for_tasks = F.least(F.ceil(rows / tile_rows), F.lit(math.ceil(2 * math.sqrt(partitions))))
+    return F.greatest(for_tasks, F.ceil(rows / _TILE_COMPONENTS * F.greatest(width, F.lit(_LEAST_WIDTH))))
+
+
 class Quantised(NamedTuple):
     """Vectors in full precision, and their directions as int8 ``codes`` times a scale, off by an error's length."""
 
@@ -110,14 +125,22 @@ def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
     return ceilings
 
 
+def _candidates(left: Quantised, right: Quantised, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs of two tiles that may reach the threshold, or each such pair of one tile once, slab by slab."""
+    for top in range(0, len(left.codes), _SLAB_ROWS):
+        slab = left.take(slice(top, top + _SLAB_ROWS))
+        for first in range(top if same else 0, len(right.codes), _SLAB_COLUMNS):
+            possible = cosine_ceilings(slab, right.take(slice(first, first + _SLAB_COLUMNS))) >= threshold
+            rows, columns = np.nonzero(np.triu(possible, 1) if same and first == top else possible)
+            yield rows + top, columns + first
+
+
 def _links(left: Quantised, right: Quantised, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked pairs of two tiles, or each linked pair of one tile once, a bounded number at a time."""
     at_once = max(1, _RECHECK_COMPONENTS // left.codes.shape[1])
-    for first in range(0, len(left.codes), _SLAB_ROWS):
-        possible = cosine_ceilings(left.take(slice(first, first + _SLAB_ROWS)), right) >= threshold
-        rows, columns = np.nonzero(np.triu(possible, first + 1) if same else possible)
+    for rows, columns in _candidates(left, right, threshold, same):
         for start in range(0, len(rows), at_once):
-            row, column = rows[start : start + at_once] + first, columns[start : start + at_once]
+            row, column = rows[start : start + at_once], columns[start : start + at_once]
             products = np.einsum("ij,ij->i", left.vectors[row], right.vectors[column])
             linked = products / np.sqrt(left.squares[row] * right.squares[column]) >= threshold
             yield row[linked], column[linked]

@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pairloom.llm.embedding_dedup import cosine_ceilings, near_duplicate_vectors, quantise
+from pairloom.llm.embedding_dedup import cosine_ceilings, near_duplicate_vectors, quantise, tile_count
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.literal import components
 from tests.markets import frame, rows_of
@@ -41,6 +42,22 @@ def test_links_equal_brute_force_when_many_pairs_are_close_to_the_threshold(spar
     assert rows_of(near_duplicate_vectors(table, tile_rows=tile_rows)) == expected
 
 
+def test_no_link_is_lost_or_doubled_between_the_slabs_of_large_tiles(spark):
+    vectors = np.random.default_rng(1).normal(size=(4500, 10))
+    linked = np.triu(cosines(vectors) >= 0.93, 1)
+    roots, counts = components(range(4500), np.argwhere(linked).tolist()), linked.sum(0) + linked.sum(1)
+    table = frame(spark, zip(range(4500), vectors.tolist(), [0] * 4500), VECTORS)
+    expected = [(number, counts[number], root, number == root) for number, root in roots.items()]
+    assert linked.sum() > 100 and rows_of(near_duplicate_vectors(table)) == expected
+
+
+@pytest.mark.parametrize(
+    "rows, width, tiles", [(1, 64, 1), (10_000, 64, 3), (200_000, 64, 8), (1_000_000, 2, 31), (100_000, 1024, 25)]
+)
+def test_tiles_grow_once_every_partition_has_work_and_while_memory_allows(spark, rows, width, tiles):
+    assert spark.range(1).select(tile_count(F.lit(rows), F.lit(width), 4096, partitions=16)).first()[0] == tiles
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2, start=10)]
