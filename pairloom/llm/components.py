@@ -41,6 +41,18 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
+def merge_linked(roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Like ``merge_roots``, for a matrix that says which ``left`` nodes are linked to which ``right`` ones.
+
+    Each step follows one link per node out of its class, so the pairs of a dense matrix are never listed.
+    """
+    while (apart := linked & (roots[left, None] != roots[right])).any():
+        rows, columns = apart.any(1), apart.any(0)
+        roots = merge_roots(roots, left[rows], right[apart.argmax(1)[rows]])
+        roots = merge_roots(roots, left[apart.argmax(0)[columns]], right[columns])
+    return roots
+
+
 def tile_pairs(rows: DataFrame, keys: list[str], partners: Column) -> GroupedData:
     """Group rows by their ``keys`` and by each pair of their own ``tile`` with one of the first ``partners`` tiles."""
     paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

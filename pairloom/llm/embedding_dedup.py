@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Columns, map_groups
-from pairloom.llm.components import merge_roots, smallest_reachable, tile_pairs, two_tiles
+from pairloom.llm.components import merge_linked, smallest_reachable, tile_pairs, two_tiles
 from pairloom.llm.corpus import store
 from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import Scratch
@@ -28,6 +28,7 @@ _RECHECK_COMPONENTS = 1 << 18
 # Far more than the rounding of the few single-precision operations in a bound.
 _SLACK = 1e-4
 
+_MARKS = ["mark", "other_mark"]
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -49,7 +50,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
     scratch = Scratch()
     rows = embeddings.selectExpr("cast(vec_id AS long)", "label", "embedding AS vector").where("vec_id IS NOT NULL")
     usable = rows.where(_USABLE).groupBy("vec_id").agg(F.max(F.struct("label", "vector")).alias("point"))
-    groups = store(usable.groupBy("point").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), scratch)
+    # Equal vectors are known by 128 bits, so that no later join has to move the vectors themselves.
+    usable = store(usable.selectExpr("*", "xxhash64(0, point) AS mark", "xxhash64(1, point) AS other_mark"), scratch)
+    alike = [F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("point").alias("point")]
+    groups = store(usable.groupBy(_MARKS).agg(*alike), scratch)
 
     points = groups.selectExpr("node", "copies", "point.*", "size(point.vector) AS width")
     tiles = tile_count(F.count("*"), F.col("width"), tile_rows, shuffle_partitions(embeddings.sparkSession))
@@ -60,7 +64,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
     roots = smallest_reachable(found)
 
     linked = groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    outcomes = join_groups(usable, linked.join(roots, "node", "left"), ["point"]).selectExpr(
+    outcomes = join_groups(usable, linked.join(roots, "node", "left"), _MARKS).selectExpr(
         "vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(other, node) AS component_id"
     )
     outcomes = store(outcomes, scratch)
@@ -111,39 +115,52 @@ def quantise(vectors: np.ndarray) -> Quantised:
 
 
 def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
-    """An upper bound on the cosine of every left vector with every right one.
+    """An upper bound on the cosine of every left vector with every right one."""
+    return _cosine_bounds(left, right, 1)
+
+
+def cosine_floors(left: Quantised, right: Quantised) -> np.ndarray:
+    """A lower bound on the cosine of every left vector with every right one."""
+    return _cosine_bounds(left, right, -1)
+
+
+def _cosine_bounds(left: Quantised, right: Quantised, sign: int) -> np.ndarray:
+    """The products of the quantised vectors, moved up or down by the most that they can be off.
 
     Unit vectors with the errors ``e`` and ``f`` have a product within ``e + f + ef`` of that of their quantised
     forms, by Cauchy and Schwarz. The integer products are taken in a floating type that holds them exactly.
     """
     exact_type = np.float32 if left.codes.shape[1] * _INT8_MAX**2 < 1 << 24 else np.float64
-    ceilings = left.codes.astype(exact_type) @ right.codes.astype(exact_type).T
-    ceilings *= left.scales[:, None]
-    ceilings *= right.scales
-    ceilings += (left.errors * (1 + right.errors.max(initial=0)) + _SLACK)[:, None]
-    ceilings += right.errors
-    return ceilings
+    bounds = left.codes.astype(exact_type) @ right.codes.astype(exact_type).T
+    bounds *= left.scales[:, None]
+    bounds *= right.scales
+    bounds += sign * (left.errors * (1 + right.errors.max(initial=0)) + _SLACK)[:, None]
+    bounds += sign * right.errors
+    return bounds
 
 
 def _candidates(left: Quantised, right: Quantised, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """The pairs of two tiles that may reach the threshold, or each such pair of one tile once, slab by slab."""
+    """Slab by slab: some rows of either tile, and which of their pairs may reach the threshold, each pair once."""
     for top in range(0, len(left.codes), _SLAB_ROWS):
         slab = left.take(slice(top, top + _SLAB_ROWS))
         for first in range(top if same else 0, len(right.codes), _SLAB_COLUMNS):
             possible = cosine_ceilings(slab, right.take(slice(first, first + _SLAB_COLUMNS))) >= threshold
-            rows, columns = np.nonzero(np.triu(possible, 1) if same and first == top else possible)
-            yield rows + top, columns + first
+            possible = np.triu(possible, 1) if same and first == top else possible
+            rows, columns = np.flatnonzero(possible.any(1)), np.flatnonzero(possible.any(0))
+            if len(rows):
+                yield rows + top, columns + first, possible[rows].take(columns, 1)
 
 
-def _links(left: Quantised, right: Quantised, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of two tiles, or each linked pair of one tile once, a bounded number at a time."""
+def _confirm(left: Quantised, right: Quantised, possible: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the ``possible`` pairs are linked. Those that the floor leaves in doubt are recomputed in full."""
+    linked = possible & (cosine_floors(left, right) >= threshold)
+    rows, columns = np.nonzero(possible & ~linked)
     at_once = max(1, _RECHECK_COMPONENTS // left.codes.shape[1])
-    for rows, columns in _candidates(left, right, threshold, same):
-        for start in range(0, len(rows), at_once):
-            row, column = rows[start : start + at_once], columns[start : start + at_once]
-            products = np.einsum("ij,ij->i", left.vectors[row], right.vectors[column])
-            linked = products / np.sqrt(left.squares[row] * right.squares[column]) >= threshold
-            yield row[linked], column[linked]
+    for start in range(0, len(rows), at_once):
+        row, column = rows[start : start + at_once], columns[start : start + at_once]
+        products = np.einsum("ij,ij->i", left.vectors[row], right.vectors[column])
+        linked[row, column] = products / np.sqrt(left.squares[row] * right.squares[column]) >= threshold
+    return linked
 
 
 def _link_tiles(threshold: float, pair: pa.Table) -> Columns:
@@ -151,9 +168,11 @@ def _link_tiles(threshold: float, pair: pa.Table) -> Columns:
     low, high = two_tiles(pair)
     points = quantise(pair["vector"].combine_chunks().flatten().to_numpy().reshape(len(pair), -1))
     nodes, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
-    roots, links = np.arange(len(pair)), np.zeros(len(pair), np.int64)
-    for row, column in _links(points.take(low), points.take(high), threshold, np.array_equal(low, high)):
-        roots = merge_roots(roots, low[row], high[column])
-        np.add.at(links, low[row], copies[high[column]])
-        np.add.at(links, high[column], copies[low[row]])
+    roots, links, same = np.arange(len(pair)), np.zeros(len(pair), np.int64), np.array_equal(low, high)
+    for rows, columns, possible in _candidates(points.take(low), points.take(high), threshold, same):
+        left, right = low[rows], high[columns]
+        linked = _confirm(points.take(left), points.take(right), possible, threshold)
+        roots = merge_linked(roots, left, right, linked)
+        links[left] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[left])
     return [nodes[links > 0], nodes[roots[links > 0]], links[links > 0]]

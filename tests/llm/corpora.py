@@ -16,8 +16,9 @@ _COMMON = "the of and to a in is that it for was with".split()
 _RARE = ["".join(parts) for parts in product("ba ké lo mi nu ra sa ti vo ße".split(), repeat=3)]
 
 # Names that the operators use for their own columns.
-_CLASHING = """block bucket class_id count features hits ids kept keys label length n_words node offset orders other
-    payload piece place quality rank references row salt score sequence_id spans start tile token weight""".split()
+_CLASHING = """block bucket class_id copies count features hits ids kept keys label length mark n_words node offset
+    orders other payload piece place quality rank references row salt score sequence_id spans start tile token
+    weight""".split()
 
 # Deliberately awkward texts, made up for the tests.
 ODD_TEXTS = [

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom.llm.embedding_dedup import cosine_ceilings, near_duplicate_vectors, quantise, tile_count
+from pairloom.llm.embedding_dedup import cosine_ceilings, cosine_floors, near_duplicate_vectors, quantise, tile_count
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.literal import components
 from tests.markets import frame, rows_of
@@ -20,12 +20,14 @@ def cosines(vectors):
 
 
 @pytest.mark.parametrize("width", [1, 3, 64, 1500])
-def test_the_quantised_product_bounds_the_cosine_from_above(width):
+def test_the_quantised_product_bounds_the_cosine_from_both_sides(width):
     random_numbers = np.random.default_rng(width)
     even, spiky = random_numbers.normal(size=(200, width)), random_numbers.standard_cauchy(size=(200, width))
     for vectors, looseness in ((even, 0.05), (spiky, 0.5)):
         excess = cosine_ceilings(quantise(vectors), quantise(vectors)) - cosines(vectors)
         assert 0 <= excess.min() and excess.max() < looseness
+        shortfall = cosines(vectors) - cosine_floors(quantise(vectors), quantise(vectors))
+        assert 0 <= shortfall.min() and shortfall.max() < looseness
 
 
 @pytest.mark.parametrize("tile_rows", [60, 4096])
@@ -51,6 +53,17 @@ def test_no_link_is_lost_or_doubled_between_the_slabs_of_large_tiles(spark):
     assert linked.sum() > 100 and rows_of(near_duplicate_vectors(table)) == expected
 
 
+def test_a_large_group_of_near_copies_has_exact_link_counts(spark):
+    random_numbers = np.random.default_rng(2)
+    vectors = random_numbers.normal(size=(1500, 32))
+    vectors[::3] = vectors[0] + random_numbers.normal(size=(500, 32)) * random_numbers.uniform(0, 0.5, (500, 1))
+    linked = np.triu(cosines(vectors) >= 0.93, 1)
+    roots, counts = components(range(1500), np.argwhere(linked).tolist()), linked.sum(0) + linked.sum(1)
+    table = frame(spark, zip(range(1500), vectors.tolist(), [0] * 1500), VECTORS)
+    expected = [(number, counts[number], root, number == root) for number, root in roots.items()]
+    assert linked.sum() > 30_000 and rows_of(near_duplicate_vectors(table, tile_rows=600)) == expected
+
+
 @pytest.mark.parametrize(
     "rows, width, tiles", [(1, 64, 1), (10_000, 64, 3), (200_000, 64, 8), (1_000_000, 2, 31), (100_000, 1024, 25)]
 )
