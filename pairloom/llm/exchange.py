@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Columns, from_binaries, run_bounds, to_binaries
-from pairloom.llm.corpus import part_count
+from pairloom.llm.corpus import CorpusSize, part_count
 from pairloom.plans.settings import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+# What a row adds to a block besides its text, which bounds the rows in a block too.
+_ROW_BYTES = 16
 
 MESSAGE = "bucket int, block int, keys binary, payload binary"
 REPLY = "bucket int, block int, payload binary"
@@ -66,13 +68,25 @@ def answers_in(replies: pa.Table, dtype: np.dtype | type) -> np.ndarray:
     return from_binaries(replies.sort_by("bucket")["payload"], dtype)[0]
 
 
-def in_blocks(docs: DataFrame, text_bytes: int) -> GroupedData:
-    """Deal a corpus into numbered blocks that replies can be addressed to.
+def in_blocks(docs: DataFrame) -> tuple[GroupedData, CorpusSize]:
+    """Measure a corpus, and deal it into numbered blocks that replies can be addressed to.
 
-    A plan that reads the blocks twice, to ask and to use the answers, shuffles them once.
+    A row of a block stands for a number of ``copies``. No hash parts rows that agree in both id and text, so if the
+    repeats of any would fill a block, equal rows are combined first. A plan that reads the blocks twice, to ask
+    and to use the answers, shuffles them once.
     """
-    count = part_count(docs.sparkSession, text_bytes, BLOCK_BYTES)
-    return grouped_by(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), "block")
+    mark = F.xxhash64("doc_id", "text")
+    equal_rows = docs.groupBy(mark).agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes"))
+    documents, text_bytes, repeated_bytes = equal_rows.selectExpr(
+        "nvl(sum(copies), 0)", "nvl(sum(bytes), 0)", f"nvl(max((copies - 1) * (bytes / copies + {_ROW_BYTES})), 0)"
+    ).first()
+    if repeated_bytes > BLOCK_BYTES:
+        rows = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    else:
+        rows = docs.selectExpr("doc_id", "text", "1L AS copies")
+    count = part_count(docs.sparkSession, text_bytes + _ROW_BYTES * documents, BLOCK_BYTES)
+    dealt = rows.withColumn("block", F.pmod(mark, F.lit(count)).cast("int"))
+    return grouped_by(dealt, "block"), CorpusSize(documents, text_bytes)
 
 
 def grouped_by(rows: DataFrame, number: str) -> GroupedData:

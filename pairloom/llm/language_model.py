@@ -20,6 +20,7 @@ from pairloom.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from pairloom.llm.corpus import id_and_text, measure, part_count, store
 from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, REPLY, Buckets, answers_in, grouped_by, in_blocks, sum_by_key
 from pairloom.llm.words import GOLDEN, Tokens, combine, lower_case, split_words
+from pairloom.plans.groups import spread_range
 from pairloom.plans.scratch import Scratch
 
 _END = GOLDEN
@@ -201,12 +202,13 @@ def _score_by_exchange(docs: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
         of_words = layout.holds_words(replies["bucket"].to_numpy())
         words = answers_in(replies.filter(of_words), _WORD_ANSWER)
         levels = np.concatenate([words["level"], answers_in(replies.filter(~of_words), np.uint8)])
-        return [block["doc_id"], *scorer.scores(tokens, places, levels, words["count"])]
+        return [block["doc_id"], *scorer.scores(tokens, places, levels, words["count"]), block["copies"]]
 
-    blocks = in_blocks(docs, measure(docs).text_bytes)
+    blocks, _ = in_blocks(docs)
     questions = grouped_by(map_groups(blocks, ask, MESSAGE), "bucket")
     replies = map_cogroups(questions, grouped_by(shards, "bucket"), answer, REPLY)
-    return store(map_cogroups(blocks, grouped_by(replies, "block"), score, _SCORES), Scratch())
+    scores = map_cogroups(blocks, grouped_by(replies, "block"), score, f"{_SCORES}, copies long")
+    return store(spread_range(scores, F.col("copies"), "copy").drop("copies", "copy"), Scratch())
 
 
 def _arrays(cells: bytes = bytes(8), words: bytes = b"", counts: bytes = b"") -> tuple[np.ndarray, ...]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Columns, as_bytes, as_columns, map_chunks, map_cogroups, map_groups
 from pairloom.llm.components import LINK, merge_roots, smallest_reachable, tile_pairs, two_tiles
-from pairloom.llm.corpus import id_and_text, measure, part_count, store
+from pairloom.llm.corpus import id_and_text, part_count, store
 from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, REPLY, Buckets, answers_in, grouped_by, in_blocks, sum_by_key
 from pairloom.llm.weighted_sampling import SHINGLE, ConsistentSampler, term_weight, weighted_jaccard
 from pairloom.llm.words import GOLDEN, Tokens, combine, lower_case, split_words
@@ -81,25 +81,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Among rows with that id, the one with the least text stays.
     """
     kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(kept, "doc_id", "semi")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    # Each task thus sends one row of a repeated id. A semi join would be moved below the window, and send them all.
+    return rows.withColumn("place", place).where("place = 1").join(kept, "doc_id").select("row.*")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each shingle's documents, then weigh and sample every document that may have a near duplicate."""
-    size = measure(docs)
-    buckets = Buckets(part_count(docs.sparkSession, size.text_bytes, BLOCK_BYTES), np.int32, key_bytes=6)
+    blocks, size = in_blocks(docs)
+    buckets = Buckets(part_count(docs.sparkSession, size.text_bytes, BLOCK_BYTES), np.float32, key_bytes=6)
 
     def ask(block: pa.Table) -> Columns:
         shingles, _ = _shingles(block, similarity.shingle_words)
-        return buckets.post(*np.unique(shingles.keys, return_counts=True), block["block"][0].as_py())
+        (keys, holders), copies = np.unique(shingles.keys, return_counts=True), block["copies"].to_numpy()
+        for text in np.flatnonzero(copies > 1):
+            holders[np.searchsorted(keys, shingles.keys[shingles.of(text)])] += copies[text] - 1
+        return buckets.post(keys, holders, block["block"][0].as_py())
 
     def answer(messages: pa.Table) -> Columns:
         _, frequencies, places = sum_by_key(*buckets.receive(messages))
         return buckets.reply(messages, frequencies[places].astype(np.float32))
 
-    blocks = in_blocks(docs, size.text_bytes)
     questions = grouped_by(map_groups(blocks, ask, MESSAGE), "bucket")
     replies = grouped_by(map_groups(questions, answer, REPLY), "block")
     return map_cogroups(blocks, replies, partial(_sketch_block, similarity, size.documents), _SKETCH)

@@ -33,6 +33,7 @@ from pairloom.llm.batches import (
 from pairloom.llm.corpus import id_and_text, measure, part_count, store
 from pairloom.llm.exchange import BLOCK_BYTES, MESSAGE, Buckets, grouped_by
 from pairloom.llm.words import Tokens, split_words
+from pairloom.plans.groups import join_groups
 from pairloom.plans.scratch import Scratch
 
 _HOLDER = np.dtype([("doc_id", "<i8"), ("block", "<i4")])
@@ -62,12 +63,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_words:
     orders = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.sort_array(F.collect_list(F.struct(wanted.doc_id, "source_block"))).alias("orders")
     )
-    passages = map_chunks(docs.join(orders, "doc_id"), partial(_cut_passages, min_words, block_words), _PASSAGE)
+    sources = join_groups(docs, orders, ["doc_id"])
+    passages = map_chunks(sources, partial(_cut_passages, min_words, block_words), _PASSAGE)
     # Every repeat of a source row cuts the same passages, of which one is enough.
     references = passages.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("source_id", "source_start", "passage"))).alias("references")
     )
-    return map_chunks(docs.join(references, "doc_id", "left"), partial(_parse_chunk, min_words), _PARSED)
+    return map_chunks(join_groups(docs, references, ["doc_id"], "left"), partial(_parse_chunk, min_words), _PARSED)
 
 
 def _wanted_blocks(docs: DataFrame, min_words: int, block_words: int) -> DataFrame:
