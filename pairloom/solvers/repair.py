@@ -18,8 +18,10 @@ from pairloom.solvers.policies import restabilize
 from pairloom.sources.stored_lists import StoredLists
 from pairloom.sources.stored_matching import StoredMatching
 
-# A region that has spread to this share of all pairs takes in the rest at once, as a few more steps would cost as much.
+# Once edits or a region reach this share of all pairs, one pass over the market costs no more than looking them up.
 _WIDE = 0.1
+# An edit reaches its own pair and the published pair of either agent.
+_PAIRS_PER_EDIT = 3
 
 
 def repair(matching: StoredMatching, lists: StoredLists, edited: DataFrame) -> None:
@@ -27,10 +29,14 @@ def repair(matching: StoredMatching, lists: StoredLists, edited: DataFrame) -> N
 
     Present partners win ties. If the edits made no fault, nothing is solved or written.
     """
+    wide = _WIDE * lists.stored_rows()
+    if _PAIRS_PER_EDIT * edited.count() > wide:
+        _repair_everywhere(matching, lists)
+        return
     faults = _faults(matching, lists, edited.select(*PAIR))
     if faults.isEmpty():
         return
-    region, wide, stride = _Region(matching, lists, _members(faults)), _WIDE * lists.stored_rows(), 0
+    region, stride = _Region(matching, lists, _members(faults)), 0
     while region.size <= wide:
         pairs = restabilize(region.old_pairs, region.inner_edges()).select(*PAIR, *RANKS)
         blocking = materialize(blocking_against(region.edges, stack(pairs, region.neighbours_pairs())))
@@ -44,7 +50,15 @@ def repair(matching: StoredMatching, lists: StoredLists, edited: DataFrame) -> N
                 break
             region = region.with_members_of(tempted)
         stride = 2 * stride + 1
-    matching.change_to(restabilize(matching.pairs(), lists.edges().where(is_mutual())))
+    _repair_everywhere(matching, lists)
+
+
+def _repair_everywhere(matching: StoredMatching, lists: StoredLists) -> None:
+    """Read the whole market once, and solve it anew if a pair has broken or blocks."""
+    pairs, edges = materialize(matching.pairs()), materialize(lists.edges().where(is_mutual()))
+    held = edges.join(pairs, PAIR, "semi")
+    if held.count() < pairs.count() or not blocking_against(edges, held).isEmpty():
+        matching.change_to(restabilize(pairs, edges), instead_of=pairs)
 
 
 class _Region:

@@ -96,6 +96,22 @@ def test_the_live_matching_solves_only_around_faults(spark, tmp_path, monkeypatc
     assert pairs_of(job.matching.pairs()) == {(agent, agent ^ (agent in (8, 9))) for agent in range(100)}
 
 
+def test_a_batch_that_edits_most_lists_is_checked_in_one_pass(spark, tmp_path, monkeypatch):
+    solved, solve = [], repair.restabilize
+    monkeypatch.setattr(repair, "restabilize", lambda old, edges: solved.append(edges.count()) or solve(old, edges))
+    monkeypatch.delattr(repair, "_faults")
+    job = LiveMatching(spark, str(tmp_path), prefs_of(spark, niches(50)))
+    update(job, [], 1)
+
+    harmless = [(agent, True, agent, agent, 0, 10, 10) for agent in range(100)]
+    update(job, harmless, 2)
+    assert solved == []
+
+    update(job, [*harmless, (100, True, 8, 9, -1, 20, 20), (101, False, 8, 9, -1, 20, 20)], 3)
+    assert solved == [200]
+    assert pairs_of(job.matching.pairs()) == {(agent, agent ^ (agent in (8, 9))) for agent in range(100)}
+
+
 def test_the_live_matching_is_stable_after_each_of_many_random_batches(spark, tmp_path):
     rng = random.Random(0)
     tangle = [(rng.randrange(300, 330), rng.randrange(300, 330)) for _ in range(70)]
