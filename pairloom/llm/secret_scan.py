@@ -51,20 +51,24 @@ _STEPS_PER_E = 20
 _LAST_STEP = 1000
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = 20) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = 20, whole_matches: bool = False
+) -> DataFrame:
     """Per row: ``doc_id`` and the ``spans`` of its secrets as ``kind``, ``start`` and ``end``.
 
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by start and then as in ``KINDS``.
     The matches of a pattern are leftmost and do not overlap; one that is too short still uses up its text. The
-    span of an assignment is its value. A candidate of at least ``min_length`` characters that passes the tests
-    is a ``RANDOM`` span, unless a pattern gave the very same one. Of the different candidates that are dismissed,
-    about ``false_discovery_rate`` at most are expected to be random after all.
+    span of an assignment is its value, or with ``whole_matches`` runs from its keyword on. A candidate of at least
+    ``min_length`` characters that passes the tests is a ``RANDOM`` span, unless a pattern gave the very same one.
+    Of the different candidates that are dismissed, about ``false_discovery_rate`` at most are expected to be
+    random after all.
 
     A null or empty text has no spans. Every row is scanned, even with a null or repeated id, and other columns
     are ignored.
     """
     docs = id_and_text(docs)
-    return docs.select("doc_id", _scanner(docs, false_discovery_rate, min_length)(F.col("text")).alias("spans"))
+    scan = _scanner(docs, false_discovery_rate, min_length, whole_matches)
+    return docs.select("doc_id", scan(F.col("text")).alias("spans"))
 
 
 def redact_secrets(
@@ -132,7 +136,9 @@ def _log_normal_tails(deviate: Column) -> Column:
     return math.log(2 / math.sqrt(math.pi)) - x * x - F.log(x + F.sqrt(x * x + 4 / math.pi))
 
 
-def _scanner(docs: DataFrame, false_discovery_rate: float, min_length: int) -> Callable[[Column], Column]:
+def _scanner(
+    docs: DataFrame, false_discovery_rate: float, min_length: int, whole_matches: bool = False
+) -> Callable[[Column], Column]:
     """Calibrate on a corpus, and return the function from a text to its spans."""
     if not 0 < false_discovery_rate < 1 or min_length < 2:
         raise ValueError(f"the rate must be in (0, 1) and the length above 1, not {false_discovery_rate}, {min_length}")
@@ -144,7 +150,7 @@ def _scanner(docs: DataFrame, false_discovery_rate: float, min_length: int) -> C
         return _step(match["value"]) < F.get(by_class, _length_class(match["value"]))
 
     def spans(text: Column) -> Column:
-        known = F.array(*[_known_extents(text, *rule) for rule in PATTERNS.values()])
+        known = F.array(*[_known_extents(text, *rule, whole_matches) for rule in PATTERNS.values()])
         passed = F.filter(_matches(text, candidate), is_random)
         random = F.transform(passed, lambda match: _extent(match["value"], match))
         by_kind = _once(known, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
@@ -177,10 +183,10 @@ def _step(token: Column) -> Column:
     return _once(steps, lambda step: F.when(step > _LAST_STEP, _LAST_STEP).otherwise(step))
 
 
-def _known_extents(text: Column, pattern: str, group: int, least: int) -> Column:
+def _known_extents(text: Column, pattern: str, group: int, least: int, whole_matches: bool) -> Column:
     def extent(match: Column) -> Column:
         secret = F.regexp_extract(match["value"], pattern, group)
-        return F.when(F.length(secret) >= least, _extent(secret, match))
+        return F.when(F.length(secret) >= least, _extent(match["value"] if whole_matches else secret, match))
 
     return F.array_compact(F.transform(_matches(text, pattern), extent))
 

@@ -17,9 +17,9 @@ SECRET_RULES = [
 ]
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(0 if whole_matches else group), kind, match.end(group))
         for kind, (pattern, group, least) in enumerate(SECRET_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -40,6 +40,12 @@ def test_patterns_equal_brute_force(spark):
     assert {kind for _, spans in known for kind, *_ in spans} == {"assign", "access", "hex"}
 
 
+def test_a_whole_match_starts_at_its_keyword_but_is_judged_by_its_value(spark):
+    docs = corpus(spark, [(1, f"\U0001f600 Token = '{'ab12' * 6}' password=short")])
+    [(_, spans)] = rows_of(find_secrets(docs, whole_matches=True))
+    assert spans == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_random_strings_of_any_encoding_are_found_and_structured_ones_are_not(spark):
     rng = random.Random(1)
     keys = ["".join(rng.choices(alphabet, k=size)) for alphabet in ALPHABETS for size in (24, 40, 64, 300) * 40]
