@@ -24,11 +24,14 @@ from pairloom.model import (
     keyed,
 )
 from pairloom.operators.preferences import both_ends, entries, entries_about, listed_pairs, mutual_pairs
-from pairloom.plans.groups import join_groups, one_row, select_among, stack
+from pairloom.plans.groups import Calculation, Groups, join_groups, one_row, select_among, stack
 from pairloom.plans.scratch import materialize
 
 FAULTS = ["unacceptable", "inconsistent", "double_booked", "blocking"]
 
+# The column that says whether an edge is a pair of some pairing.
+PLACED = "_placed"
+
 
 class InvalidMatching(RuntimeError):
     """A pairing that had to be a stable matching is not."""
@@ -77,18 +80,36 @@ def preferred_alternatives(pairs: DataFrame, prefs: DataFrame) -> DataFrame:
 
 def blocking_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """The mutual ``edges`` whose ends both strictly prefer each other to their outcome."""
-    return blocking_against(edges, _held(pairs, edges))
+    return blocking_claims(materialize(mark_placed(edges, pairs, claims)))
+
+
+def mark_placed(edges: DataFrame, pairs: DataFrame, then: Calculation | None = None) -> DataFrame:
+    """Add ``PLACED`` to the edges, and ``then`` run a calculation on each proposer's within the same shuffle."""
+    rows = stack(edges, pairs.select(*keyed(edges, *PAIR)).dropna().withColumn("_mark", F.lit(True)))
+
+    def mark(part: DataFrame, proposers: Groups) -> DataFrame:
+        counted = proposers.within("acceptor_id").attach(part, _marks=F.count("_mark")).where("_mark IS NULL")
+        marked = counted.select(*edges.columns, (F.col("_marks") > 0).alias(PLACED))
+        return then(marked, proposers) if then else marked
+
+    return Groups.of(rows, keyed(edges, "proposer_id")).each(rows, mark)
+
+
+def claims(marked: DataFrame, proposers: Groups) -> DataFrame:
+    """The ``PLACED`` edges, and the mutual ones that their proposer strictly prefers to its outcome."""
+    compared = proposers.attach(marked, partner_rank=F.expr(f"min(IF({PLACED}, proposer_rank, NULL))"))
+    tempting = is_mutual() & F.expr("partner_rank IS NULL OR proposer_rank < partner_rank")
+    return compared.where(F.col(PLACED) | tempting).select(*marked.columns)
+
+
+def blocking_claims(claimed: DataFrame) -> DataFrame:
+    """The blocking pairs among a stored table of ``claims``."""
+    return _tempting(claimed.where(f"NOT {PLACED}").drop(PLACED), claimed.where(PLACED), ACCEPTOR)
 
 
 def blocking_against(edges: DataFrame, held: DataFrame) -> DataFrame:
     """The mutual ``edges`` that beat, at both ends, the ``held`` edges: a pairing with its true ranks."""
-    tempted = edges.where(is_mutual())
-    for side in SIDES:
-        keys = keyed(edges, f"{side}_id")
-        outcome = held.groupBy(*keys).agg(F.min(f"{side}_rank").alias("partner_rank"))
-        compared = join_groups(tempted, outcome, keys, "left")
-        tempted = compared.where(f"partner_rank IS NULL OR {side}_rank < partner_rank").drop("partner_rank")
-    return tempted.select(*edges.columns)
+    return _tempting(_tempting(edges.where(is_mutual()), held, PROPOSER), held, ACCEPTOR)
 
 
 def pairs_of_members(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -126,7 +147,8 @@ def verify(
     double booked. ``markets`` names markets that need a row even if they have no pair and no edge.
     """
     market = keyed(edges)
-    held = _held(pairs, edges)
+    claimed = materialize(mark_placed(edges, pairs, claims))
+    held = claimed.where(PLACED)
     partners = both_ends(pairs.select(*market, *PAIR)).groupBy(*market, *AGENT).count()
     if markets is None:
         markets = pairs.limit(0) if market else one_row(pairs.sparkSession)
@@ -135,7 +157,7 @@ def verify(
         pairs.selectExpr(*market, "1 AS pairs", "2 AS unacceptable"),
         held.selectExpr(*market, "-int(proposer_rank IS NOT NULL) - int(acceptor_rank IS NOT NULL) AS unacceptable"),
         partners.where("count > 1").selectExpr(*market, "1 AS double_booked"),
-        blocking_against(edges, held).selectExpr(*market, "1 AS blocking"),
+        blocking_claims(claimed).selectExpr(*market, "1 AS blocking"),
     ]
     if confirmed is not None:
         tallies.append(_disagreements(pairs, confirmed))
@@ -168,8 +190,12 @@ def estimate_blocking_share(pairs: DataFrame, prefs: DataFrame, error: float = 0
     return blocking.selectExpr(f"try_divide(count(*), {size}) AS blocking_share", f"{size}L AS checked_pairs")
 
 
-def _held(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    return materialize(edges.join(pairs, keyed(edges, *PAIR), "semi"))
+def _tempting(edges: DataFrame, held: DataFrame, side: str) -> DataFrame:
+    """The edges that one end strictly prefers to all that it holds."""
+    keys = keyed(edges, f"{side}_id")
+    outcome = held.groupBy(*keys).agg(F.min(f"{side}_rank").alias("partner_rank"))
+    compared = join_groups(edges, outcome, keys, "left")
+    return compared.where(f"partner_rank IS NULL OR {side}_rank < partner_rank").select(*edges.columns)
 
 
 def _disagreements(placed: DataFrame, confirmed: DataFrame) -> DataFrame:

@@ -83,21 +83,33 @@ def half_entries(prefs: DataFrame) -> DataFrame:
     return prefs.where(F.col("candidate_id").isNull() != no_rank).withColumn("reason", reason)
 
 
-def listed_pairs(prefs: DataFrame) -> DataFrame:
+def listed_pairs(prefs: DataFrame, clustered: bool = False) -> DataFrame:
     """The ``edges`` of a market: every pair that either end lists, with both ranks.
 
     One aggregation on the pair removes repeats and brings the sides together, and no pair is hot
     however popular its agents are. A ``pos`` column is carried over from the proposer's entry.
+
+    ``clustered`` edges come list by list, which makes them far smaller to store and to shuffle by proposer
+    again. That takes a look at the table first, for hot proposers.
     """
-    ranks = [F.min(F.when(on_side(side), F.col("pref_rank"))).alias(f"{side}_rank") for side in SIDES]
+    ranks = {f"{side}_rank": F.when(on_side(side), F.col("pref_rank")) for side in SIDES}
     if "pos" in prefs.columns:
-        ranks.append(F.min(F.when(on_side(PROPOSER), F.col("pos"))).alias("pos"))
-    return prefs.where(is_entry()).withColumns(entry_pair()).groupBy(*keyed(prefs, *PAIR)).agg(*ranks)
+        ranks["pos"] = F.when(on_side(PROPOSER), F.col("pos"))
+    pair, proposer = keyed(prefs, *PAIR), keyed(prefs, "proposer_id")
+    halves = prefs.where(is_entry()).withColumns(entry_pair() | ranks).select(*pair, *ranks)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*pair).agg(*[F.min(name).alias(name) for name in ranks])
+
+    def in_list_order(rows: DataFrame, _: Groups) -> DataFrame:
+        return merged(rows).sortWithinPartitions(*ids_first(proposer), "proposer_rank")
+
+    return Groups.of(halves, proposer).each(halves, in_list_order) if clustered else merged(halves)
 
 
-def mutual_pairs(prefs: DataFrame) -> DataFrame:
+def mutual_pairs(prefs: DataFrame, clustered: bool = False) -> DataFrame:
     """The ``edges`` whose ends list each other."""
-    return listed_pairs(prefs).where(is_mutual())
+    return listed_pairs(prefs, clustered).where(is_mutual())
 
 
 def both_ends(pairs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pairloom.plans.folders import list_names, size_of
 from pairloom.plans.groups import stack
+from pairloom.plans.scratch import CODEC
 from pairloom.plans.settings import max_bucket_bytes
 
 
@@ -21,7 +22,8 @@ def add_buckets(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
     count = 1 << (size_of(spark, path) // max_bucket_bytes(spark)).bit_length()
     for key in keys if count > 1 else ():
         rows = spark.read.parquet(path).withColumn("_bucket", _bucket(F.col(key), count))
-        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{path}/_by_{key}/{count}")
+        writer = rows.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        writer.parquet(f"{path}/_by_{key}/{count}", compression=CODEC)
 
 
 def scan_buckets(paths: Sequence[str], schema: StructType, key: str, wanted: DataFrame) -> DataFrame:

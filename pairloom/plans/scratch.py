@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.plans.folders import hadoop_path, new_folder
 
+# For tables that only the library reads. Columns of ids come out much smaller than with the default.
+CODEC = "zstd"
+
 _scope: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,7 +32,7 @@ class Scratch:
         """Compute ``rows`` once and return them as a scan of a new table, in another session if given."""
         spark = spark or rows.sparkSession
         path = new_folder(spark, "scratch")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=CODEC)
         file_system, location = hadoop_path(spark, path)
         file_system.deleteOnExit(location)
         self._tables[path] = spark.read.schema(rows.schema).parquet(path)

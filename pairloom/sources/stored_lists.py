@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.model import ENTRY, PAIR, PROPOSER, RANKS, SIDES, on_side
+from pairloom.operators.audit import PLACED
 from pairloom.operators.preferences import both_ends, listed_pairs
+from pairloom.plans.groups import Calculation, Groups, stack
 from pairloom.sources.versioned import VersionedTable
 
 
@@ -23,8 +25,10 @@ class StoredLists:
 
     def initialize(self, prefs: DataFrame) -> None:
         """Store the lists as they were before any change, unless that has been done."""
+        if self._table.version() is not None:
+            return
         unstamped = F.lit(None).cast("struct<changed_at: timestamp, change_id: long>")
-        edges = listed_pairs(prefs).select(*[F.col(name).cast("long") for name in PAIR + RANKS])
+        edges = listed_pairs(prefs, clustered=True).select(*[F.col(name).cast("long") for name in PAIR + RANKS])
         self._table.replace(0, edges.withColumns({f"{side}_stamp": unstamped for side in SIDES}))
 
     def merge(self, changes: DataFrame) -> None:
@@ -40,6 +44,21 @@ class StoredLists:
         """The current ``edges``, or those that agree with a row of any given table of ids."""
         return self._table.read(*among).select(*PAIR, *RANKS)
 
+    def per_proposer(self, calculate: Calculation, placed: DataFrame | None = None) -> DataFrame:
+        """Run a calculation on each proposer's current ``edges``, in a single shuffle of the store.
+
+        If pairs are ``placed``, each has an edge even if neither end lists it, and ``PLACED`` marks those.
+        """
+        rows, marks = self._table.uncombined(), {}
+        if placed is not None:
+            rows = stack(rows, placed.select(*PAIR).dropna().withColumn(PLACED, F.lit(True)))
+            marks = {PLACED: F.count(PLACED) > 0}
+
+        def on_current(part: DataFrame, proposers: Groups) -> DataFrame:
+            return calculate(_latest_ranks(part, **marks).select(*PAIR, *RANKS, *marks), proposers)
+
+        return Groups.of(rows, ["proposer_id"]).each(rows, on_current)
+
     def stored_rows(self) -> int:
         """The number of stored pairs, counting each once more for every recent batch that edits it."""
         return self._table.stored_rows()
@@ -51,6 +70,7 @@ class StoredLists:
         return ends.select(*ENTRY, "pref_rank", stamp["change_id"].alias("change_id"))
 
 
-def _latest_ranks(rows: DataFrame) -> DataFrame:
+def _latest_ranks(rows: DataFrame, **aggregates: Column) -> DataFrame:
     latest = [F.max(F.struct(f"{side}_stamp", f"{side}_rank")).alias(side) for side in SIDES]
-    return rows.groupBy(*PAIR).agg(*latest).select(*PAIR, *[f"{side}.*" for side in SIDES])
+    per_pair = rows.groupBy(*PAIR).agg(*latest, *[value.alias(name) for name, value in aggregates.items()])
+    return per_pair.select(*PAIR, *[f"{side}.*" for side in SIDES], *aggregates)

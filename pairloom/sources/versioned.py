@@ -66,9 +66,13 @@ class VersionedTable:
             rows = self._merged(self._scan(names[:1]), self._scan(names[1:])) if names[1:] else self._scan(names)
         return rows.drop("_version", "_removed")
 
+    def uncombined(self) -> DataFrame:
+        """The rows of the current versions, superseded ones included, for a reader that combines them itself."""
+        return self._scan(self._current()).drop("_version", "_removed")
+
     def stored_rows(self) -> int:
         """The rows of the current versions, superseded ones included, as the files' footers count them."""
-        return self._scan(self._current()).count()
+        return self.uncombined().count()
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pairloom.model import AGENT, PAIR, RANKS, is_mutual
-from pairloom.operators.audit import blocking_against, blocking_pairs
+from pairloom.operators.audit import blocking_against, blocking_claims, claims
 from pairloom.operators.changes import as_edits
 from pairloom.operators.outcomes import proposer_outcomes
 from pairloom.operators.preferences import both_ends, ids_by_side, summarize_entries
@@ -20,6 +20,9 @@ from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming.activity import first_deliveries
 from pairloom.streaming.base import StreamJob
 
+# Once a batch edits this share of the stored pairs, its several lookups cost more than one pass over the market.
+_WIDE = 0.01
+
 
 class ListFollower(StreamJob):
     """Keeps the current lists in ``store``, starting from ``prefs`` the first time that it runs."""
@@ -66,31 +69,45 @@ class BlockingAlerts(ListFollower):
         super().__init__(spark, folder, prefs)
         self._placed = self.table("placed", looked_up_by=PAIR)
         self._alerts = self.table("alerts", PAIR, looked_up_by=["proposer_id"])
+        self._rows_at_start = self.store.stored_rows()
         self._placed.replace(0, placed.select(*PAIR))
         if self._alerts.version() is None:
-            known = blocking_pairs(self._placed.read(), self.store.edges())
-            self._alerts.replace(0, known.selectExpr("*", "true AS at_first", "false AS open"))
+            self._alerts.replace(0, self._all_blocking().selectExpr("*", "true AS at_first", "false AS open"))
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.store.merge(batch)
-        # An edit bears on its own pair, and on all its owner's pairs if it is about a partner.
-        editors = batch.select(*PAIR, "is_proposer").distinct()
-        about_partner = materialize(self._placed.read(batch.select(*PAIR)).join(editors, PAIR))
-        proposers = about_partner.where("is_proposer").select("proposer_id")
-        acceptors = about_partner.where("NOT is_proposer").select("acceptor_id")
-        affected = materialize(self.store.edges(batch.select(*PAIR), proposers, acceptors))
-
-        placed = materialize(self._placed.read(*[affected.select(end) for end in PAIR]))
-        blocking = blocking_against(affected, materialize(self.store.edges(placed)))
-        known = self._alerts.read(affected.select(*PAIR)).select(*PAIR, "at_first")
-        latest = [*(F.max(rank).alias(rank) for rank in RANKS), F.expr("count_if(at_first) > 0 AS at_first")]
-        judged = stack(blocking, known).groupBy(*PAIR).agg(*latest)
-        self._alerts.upsert(version, judged.withColumn("open", is_mutual() & ~F.col("at_first")))
+        if batch.count() > _WIDE * self._rows_at_start:
+            blocking, known = self._all_blocking(), self._alerts.read()
+        else:
+            affected = self._affected_by(batch)
+            placed = materialize(self._placed.read(*[affected.select(end) for end in PAIR]))
+            blocking = blocking_against(affected, materialize(self.store.edges(placed)))
+            known = self._alerts.read(affected.select(*PAIR))
+
+        # Only a known alert has ``at_first``. It is written again only if its ranks have changed.
+        latest = [F.expr(f"max(IF(at_first IS NULL, {rank}, NULL)) AS {rank}") for rank in RANKS]
+        earlier = [F.expr(f"max(IF(at_first IS NULL, NULL, {rank})) AS old_{rank}") for rank in RANKS]
+        at_first = F.expr("count_if(at_first) > 0 AS at_first")
+        judged = stack(blocking, known).groupBy(*PAIR).agg(*latest, *earlier, at_first)
+        changed = judged.where(" OR ".join(f"NOT {rank} <=> old_{rank}" for rank in RANKS))
+        is_open = is_mutual() & ~F.col("at_first")
+        self._alerts.upsert(version, changed.select(*PAIR, *RANKS, "at_first", is_open.alias("open")))
 
     def result(self) -> DataFrame:
         """The open alerts: pairs with their current ranks."""
         return self._alerts.read().where("open").select(*PAIR, *RANKS)
 
+    def _all_blocking(self) -> DataFrame:
+        return blocking_claims(materialize(self.store.per_proposer(claims, self._placed.read())))
+
+    def _affected_by(self, batch: DataFrame) -> DataFrame:
+        """An edit bears on its own pair, and on all its owner's pairs if it is about a partner."""
+        editors = batch.select(*PAIR, "is_proposer").distinct()
+        about_partner = materialize(self._placed.read(batch.select(*PAIR)).join(editors, PAIR))
+        proposers = about_partner.where("is_proposer").select("proposer_id")
+        acceptors = about_partner.where("NOT is_proposer").select("acceptor_id")
+        return materialize(self.store.edges(batch.select(*PAIR), proposers, acceptors))
+
 
 class LiveMatching(ListFollower):
     """Publishes after each batch a matching that is stable for the lists so far.
