@@ -10,11 +10,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from pairloom.functions.draws import random_long
 from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, SIDES, is_mutual
-from pairloom.operators.audit import blocking_pairs
+from pairloom.operators.audit import PLACED, blocking_pairs, mark_placed
 from pairloom.operators.outcomes import assignments
 from pairloom.operators.preferences import agents
 from pairloom.plans.groups import Groups, join_groups, largest_group, one_row, stack
@@ -101,10 +101,13 @@ def almost_stable_matching(edges: DataFrame, share: float) -> tuple[DataFrame, D
 
 
 def restabilize(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """The proposer-optimal stable matching when everyone lets a present partner win ties."""
-    marked = edges.join(placed.select(*PAIR, F.lit(True).alias("placed")), PAIR, "left").fillna({"placed": False})
+    """The proposer-optimal stable matching when everyone lets a present partner win ties.
+
+    Edges that have been marked as ``PLACED`` already are not marked again.
+    """
+    marked = edges if PLACED in edges.columns else materialize(mark_placed(edges, placed))
     tiebreaks = {f"{side}_tiebreak": ~F.col("placed") for side in SIDES}
-    return optimal_matching(materialize(marked).withColumns(tiebreaks)).drop(*tiebreaks)
+    return optimal_matching(marked.withColumnRenamed(PLACED, "placed"), **tiebreaks)
 
 
 def moves(placed: DataFrame, restabilized: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from pairloom.model import ACCEPTOR, PROPOSER, SIDES, keyed
 from pairloom.plans.groups import Calculation, join_groups, probe, stack
@@ -104,18 +104,20 @@ class Progress:
         if self.hot:
             self._find_hot_groups()
 
-    def finish_stalled_pieces(self, routine: in_task.Routine, unless: Column | None = None) -> None:
+    def finish_stalled_pieces(self, routine: in_task.Routine, unless: Column | None = None, **derived: Column) -> None:
         """If the last epoch stalled, let a routine decide each connected piece that is small enough for a task.
 
         A piece stays as it is if ``unless`` holds for any row of its result. Finding the pieces costs about as
-        much as a few epochs, so each time that some remain the wait for the next try doubles.
+        much as a few epochs, so each time that some remain the wait for the next try doubles. The routine also
+        gets the ``derived`` columns.
         """
         limit = max_piece_rows(self._spark)
         if not (self.stalled and limit and self._epochs >= self._next_split):
             return
         self._next_split = 2 * self._epochs
         small, large = in_task.split_by_size(with_pieces(self.rest, self.scratch), limit, self.scratch)
-        finished, remaining = self.scratch.write(in_task.per_piece(small, routine)), []
+        played = in_task.per_piece(small.withColumns(derived) if derived else small, routine)
+        finished, remaining = self.scratch.write(played.select(*small.columns)), []
         if large is not None:
             log.warning("a market shrinks slowly and has pieces larger than %s allows", PIECE_ROWS)
             remaining.append(large)

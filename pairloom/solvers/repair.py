@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pairloom.model import AGENT, PAIR, RANKS, is_mutual
-from pairloom.operators.audit import blocking_against
+from pairloom.operators.audit import PLACED, blocking_against
 from pairloom.operators.preferences import both_ends, ids_by_side
 from pairloom.plans.groups import join_groups, select_among, stack
 from pairloom.plans.scratch import materialize
@@ -55,9 +55,10 @@ def repair(matching: StoredMatching, lists: StoredLists, edited: DataFrame) -> N
 
 def _repair_everywhere(matching: StoredMatching, lists: StoredLists) -> None:
     """Read the whole market once, and solve it anew if a pair has broken or blocks."""
-    pairs, edges = materialize(matching.pairs()), materialize(lists.edges().where(is_mutual()))
-    held = edges.join(pairs, PAIR, "semi")
-    if held.count() < pairs.count() or not blocking_against(edges, held).isEmpty():
+    pairs = materialize(matching.pairs())
+    marked = materialize(lists.per_proposer(lambda rows, _: rows.where(is_mutual() | rows[PLACED]), pairs))
+    edges, broken = marked.where(is_mutual()), marked.where(~is_mutual())
+    if not broken.isEmpty() or not blocking_against(edges, edges.where(PLACED)).isEmpty():
         matching.change_to(restabilize(pairs, edges), instead_of=pairs)
 
 

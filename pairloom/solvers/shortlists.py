@@ -16,12 +16,12 @@ from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, OPPOSITE, PROPOSER, SIDES, is_mutual, keyed
-from pairloom.plans.groups import Groups, join_groups
+from pairloom.plans.groups import Calculation, Groups, join_groups
 from pairloom.plans.scratch import materialize
 from pairloom.solvers import in_task
 from pairloom.solvers.in_task import order_of
@@ -30,9 +30,12 @@ from pairloom.solvers.progress import Progress
 EPOCH_SWEEPS = 2
 
 
-def optimal_matching(edges: DataFrame) -> DataFrame:
-    """The rows of ``edges`` that form the proposer-optimal stable matching once ties are broken."""
-    enough = next(progress for progress in sweeps(edges, finish=in_task.admit) if not refused(progress))
+def optimal_matching(edges: DataFrame, **tiebreaks: Column) -> DataFrame:
+    """The rows of ``edges`` that form the proposer-optimal stable matching once ties are broken.
+
+    Tiebreak columns that follow from the others are best given as expressions, which are never shuffled or stored.
+    """
+    enough = next(progress for progress in sweeps(edges, finish=in_task.admit, **tiebreaks) if not refused(progress))
     return enough.rows().where("proposer_keen").select(*edges.columns)
 
 
@@ -67,7 +70,9 @@ def shortlists(edges: DataFrame, strict: bool = False) -> DataFrame:
     return _pruned(edges, strict).select(*edges.columns, "settled")
 
 
-def sweeps(edges: DataFrame, strict: bool = True, finish: in_task.Routine | None = None) -> Iterator[Progress]:
+def sweeps(
+    edges: DataFrame, strict: bool = True, finish: in_task.Routine | None = None, **tiebreaks: Column
+) -> Iterator[Progress]:
     """Prune until nothing changes, and yield the progress after each epoch. ``finish`` takes over stalled pieces.
 
     ``edges`` is read twice, so it is best a stored table.
@@ -75,12 +80,14 @@ def sweeps(edges: DataFrame, strict: bool = True, finish: in_task.Routine | None
     prune = {side: partial(_prune, side=side, strict=strict) for side in SIDES}
     if "seats" in edges.columns:
         prune[ACCEPTOR] = _prune_with_seats
+    if tiebreaks:
+        prune = {side: partial(_with_tiebreaks, step=step, tiebreaks=tiebreaks) for side, step in prune.items()}
     progress = Progress(_flagged(edges), "settled")
     progress.by(PROPOSER, prune[PROPOSER])
     while True:
         progress.play_epoch(EPOCH_SWEEPS - progress.turns % EPOCH_SWEEPS, prune[ACCEPTOR], prune[PROPOSER])
         if finish is not None and not progress.unchanged:
-            progress.finish_stalled_pieces(finish)
+            progress.finish_stalled_pieces(finish, **tiebreaks)
         yield progress
         if progress.unchanged or not progress.size:
             return
@@ -103,6 +110,10 @@ def _flagged(edges: DataFrame) -> DataFrame:
     return edges.where(is_mutual()).withColumns(columns(proposer_keen="false", acceptor_keen="false", settled="false"))
 
 
+def _with_tiebreaks(pairs: DataFrame, lists: Groups, step: Calculation, tiebreaks: dict[str, Column]) -> DataFrame:
+    return step(pairs.withColumns(tiebreaks), lists).drop(*tiebreaks)
+
+
 def _prune(pairs: DataFrame, lists: Groups, side: str, strict: bool) -> DataFrame:
     """Cut each list of one side below the best candidate that is keen on its owner, and see who is keen.
 

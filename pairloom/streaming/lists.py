@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pairloom.model import AGENT, PAIR, RANKS, is_mutual
+from pairloom.model import AGENT, PAIR, PROPOSER, RANKS, is_mutual
 from pairloom.operators.audit import blocking_against, blocking_claims, claims
 from pairloom.operators.changes import as_edits
 from pairloom.operators.outcomes import proposer_outcomes
 from pairloom.operators.preferences import both_ends, ids_by_side, summarize_entries
-from pairloom.plans.groups import select_among, stack
+from pairloom.plans.groups import Groups, select_among, stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers.repair import repair
 from pairloom.solvers.shortlists import optimal_matching
@@ -125,8 +125,14 @@ class LiveMatching(ListFollower):
         if self.matching.exists():
             repair(self.matching, self.store, batch)
         else:
-            self.matching.initialize(optimal_matching(materialize(self.store.edges().where(is_mutual()))))
+            mutual = materialize(self.store.per_proposer(lambda edges, _: edges.where(is_mutual())))
+            self.matching.initialize(optimal_matching(mutual))
 
     def result(self) -> DataFrame:
         """Every proposer that has an entry, with its partner or null."""
-        return proposer_outcomes(self.matching.pairs(), self.store.entries())
+
+        def owners(edges: DataFrame, _: Groups) -> DataFrame:
+            return edges.where("proposer_rank IS NOT NULL").selectExpr("proposer_id AS agent_id").distinct()
+
+        proposers = self.store.per_proposer(owners).withColumn("side", F.lit(PROPOSER))
+        return proposer_outcomes(self.matching.pairs(), proposers)

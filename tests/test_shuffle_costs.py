@@ -5,12 +5,25 @@ from __future__ import annotations
 
 import pytest
 
+from pairloom.plans.scratch import Scratch
 from pairloom.sources import versioned
 from pairloom.streaming import lists
 from tests.markets import PAIRS, frame, prefs_of, rows_of
 from tests.test_batch_costs import niches, update
 
 
+def plan_of(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The intermediate tables that get written."""
+    tables, write = [], Scratch.write
+    monkeypatch.setattr(Scratch, "write", lambda self, rows, *more: tables.append(rows) or write(self, rows, *more))
+    return tables
+
+
 @pytest.mark.parametrize("wide", [True, False])
 def test_alerts_open_and_close_alike_by_one_pass_and_by_lookups(spark, tmp_path, monkeypatch, wide):
     placed = frame(spark, [(agent, agent) for agent in range(1, 4)], PAIRS)
@@ -23,3 +36,11 @@ def test_alerts_open_and_close_alike_by_one_pass_and_by_lookups(spark, tmp_path,
     assert rows_of(job.result()) == [(2, 3, 2, 0)]
     update(job, [(2, False, 2, 3, None, 20, 20)], 2)
     assert rows_of(job.result()) == []
+
+
+def test_the_live_matching_reads_whole_lists_without_joining_their_versions(spark, tmp_path, stored):
+    job = lists.LiveMatching(spark, str(tmp_path), prefs_of(spark, niches(2)))
+    update(job, [], 1)
+    update(job, [(1, True, 0, 0, None, 10, 10)], 2)
+    assert rows_of(job.result()) == [(0, None), (1, 1), (2, 2), (3, 3)]
+    assert not any("proposer_stamp" in plan and "Join" in plan for plan in map(plan_of, stored))
