@@ -58,6 +58,11 @@ class Progress:
         """Whether the last epoch neither decided nor dropped a row."""
         return self.size == self._size_before
 
+    @property
+    def shrunk_by(self) -> float:
+        """How many rows the last epoch decided or dropped; infinite after the first."""
+        return self._size_before - self.size
+
     def decided(self) -> DataFrame:
         """The rows that epochs have decided or tasks have finished."""
         return stack(*[rows for rows, _ in self._parked], *self._carried)

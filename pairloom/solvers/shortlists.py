@@ -23,7 +23,8 @@ from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, OPPOSITE, PROPOSER, SIDES, is_mutual, keyed
 from pairloom.plans.groups import Calculation, Groups, join_groups
 from pairloom.plans.scratch import materialize
-from pairloom.solvers import in_task
+from pairloom.plans.settings import max_stalled_rows
+from pairloom.solvers import in_task, late_cuts
 from pairloom.solvers.in_task import order_of
 from pairloom.solvers.progress import Progress
 
@@ -84,9 +85,21 @@ def sweeps(
         prune = {side: partial(_with_tiebreaks, step=step, tiebreaks=tiebreaks) for side, step in prune.items()}
     progress = Progress(_flagged(edges), "settled")
     progress.by(PROPOSER, prune[PROPOSER])
+    may_follow_cuts = finish is not None and not strict
     while True:
         progress.play_epoch(EPOCH_SWEEPS - progress.turns % EPOCH_SWEEPS, prune[ACCEPTOR], prune[PROPOSER])
-        if finish is not None and not progress.unchanged:
+        # Ties keep much of a market undecided and connected for good, so a large rest is not split at first.
+        limit = max_stalled_rows(edges.sparkSession)
+        if may_follow_cuts and progress.size > limit and not progress.unchanged:
+            if progress.stalled and progress.shrunk_by <= len(SIDES) * EPOCH_SWEEPS * limit:
+                progress.rest, done = late_cuts.follow_cuts(progress.rest, progress.scratch)
+                if done:
+                    progress.play_epoch(1, *[partial(_mark_alone, side=side) for side in (ACCEPTOR, PROPOSER)])
+                    yield progress
+                    return
+                may_follow_cuts = False
+                progress.by(PROPOSER, prune[PROPOSER])
+        elif finish is not None and not progress.unchanged:
             progress.finish_stalled_pieces(finish, **tiebreaks)
         yield progress
         if progress.unchanged or not progress.size:
@@ -114,6 +127,12 @@ def _with_tiebreaks(pairs: DataFrame, lists: Groups, step: Calculation, tiebreak
     return step(pairs.withColumns(tiebreaks), lists).drop(*tiebreaks)
 
 
+def _mark_alone(pairs: DataFrame, lists: Groups, side: str) -> DataFrame:
+    """Once nothing can be cut any more, settle the pairs that are alone at the acceptor and then at the proposer."""
+    alone = "entries = 1" if side == ACCEPTOR else "entries = 1 AND settled"
+    return lists.attach(pairs, entries=F.count("*")).withColumn("settled", F.expr(alone)).drop("entries")
+
+
 def _prune(pairs: DataFrame, lists: Groups, side: str, strict: bool) -> DataFrame:
     """Cut each list of one side below the best candidate that is keen on its owner, and see who is keen.
 

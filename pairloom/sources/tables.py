@@ -36,8 +36,8 @@ def load_pairs(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_edges(spark: SparkSession, folder: str, one_sided: bool = False) -> DataFrame:
     """The market's mutual pairs, and on request its one-sided ones, stored for repeated reading."""
-    prefs = load_prefs(spark, folder)
-    return materialize(listed_pairs(prefs) if one_sided else mutual_pairs(prefs))
+    pairs_of = listed_pairs if one_sided else mutual_pairs
+    return materialize(pairs_of(load_prefs(spark, folder), clustered=True))
 
 
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:

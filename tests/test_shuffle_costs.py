@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 
 import pytest
 
 from pairloom.plans.scratch import Scratch
+from pairloom.plans.settings import STALLED_ROWS, overridden
+from pairloom.solvers import late_cuts, progress, shortlists
 from pairloom.sources import versioned
 from pairloom.streaming import lists
-from tests.markets import PAIRS, frame, prefs_of, rows_of
+from tests import brute_force
+from tests.markets import PAIRS, chains, edges_of, frame, pairs_of, prefs_of, rows_of
 from tests.test_batch_costs import niches, update
 
 
@@ -44,3 +49,21 @@ def test_the_live_matching_reads_whole_lists_without_joining_their_versions(spar
     update(job, [(1, True, 0, 0, None, 10, 10)], 2)
     assert rows_of(job.result()) == [(0, None), (1, 1), (2, 2), (3, 3)]
     assert not any("proposer_stamp" in plan and "Join" in plan for plan in map(plan_of, stored))
+
+
+def test_a_large_tied_market_is_pruned_without_being_split(spark, monkeypatch):
+    rng = random.Random(3)
+    market = {(p, rng.randrange(300)): (rng.randrange(6), rng.randrange(6)) for p in range(300) for _ in range(5)}
+    market |= {(p - 20, a - 20): ranks for (p, a), ranks in chains([18]).items()}
+    kept = brute_force.shortlist(market)
+    proposers, acceptors = Counter(p for p, _ in kept), Counter(a for _, a in kept)
+    monkeypatch.delattr(progress, "with_pieces")
+    with overridden(spark, {STALLED_ROWS: 100}):
+        found = rows_of(shortlists.shortlists(edges_of(spark, market)), "proposer_id", "acceptor_id", "settled")
+    assert found == sorted((p, a, proposers[p] == acceptors[a] == 1) for p, a in kept)
+
+
+def test_cuts_that_are_too_many_to_broadcast_are_not_followed(spark):
+    with overridden(spark, {STALLED_ROWS: 1}):
+        left, done = late_cuts.follow_cuts(edges_of(spark, niches(2)), Scratch())
+    assert not done and pairs_of(left) == {(agent, agent) for agent in range(4)}
