@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pairloom.functions.sql import columns
 from pairloom.model import ACCEPTOR, OPPOSITE, PROPOSER, SIDES, is_mutual, keyed
@@ -30,6 +30,9 @@ from pairloom.solvers.progress import Progress
 
 EPOCH_SWEEPS = 2
 
+# Bits that hold the values of most pairs.
+_BITS = {"proposer_rank": 7, "acceptor_rank": 11, "proposer_keen": 2, "acceptor_keen": 2, "settled": 2}
+
 
 def optimal_matching(edges: DataFrame, **tiebreaks: Column) -> DataFrame:
     """The rows of ``edges`` that form the proposer-optimal stable matching once ties are broken.
@@ -83,7 +86,7 @@ def sweeps(
         prune[ACCEPTOR] = _prune_with_seats
     if tiebreaks:
         prune = {side: partial(_with_tiebreaks, step=step, tiebreaks=tiebreaks) for side, step in prune.items()}
-    progress = Progress(_flagged(edges), "settled")
+    progress = Progress(_flagged(edges), "settled", bits=_BITS)
     progress.by(PROPOSER, prune[PROPOSER])
     may_follow_cuts = finish is not None and not strict
     while True:

@@ -7,6 +7,9 @@ from collections import Counter
 
 import pytest
 
+from pairloom.operators.audit import verify
+from pairloom.plans.groups import Groups
+from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import STALLED_ROWS, overridden
 from pairloom.solvers import late_cuts, progress, shortlists
@@ -21,6 +24,10 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(*tables):
+    return sum(plan_of(table).count("Exchange hashpartitioning") for table in tables)
+
+
 @pytest.fixture
 def stored(monkeypatch):
     """The intermediate tables that get written."""
@@ -67,3 +74,18 @@ def test_cuts_that_are_too_many_to_broadcast_are_not_followed(spark):
     with overridden(spark, {STALLED_ROWS: 1}):
         left, done = late_cuts.follow_cuts(edges_of(spark, niches(2)), Scratch())
     assert not done and pairs_of(left) == {(agent, agent) for agent in range(4)}
+
+
+def test_verifying_finds_the_held_and_the_tempting_pairs_in_one_shuffle(spark, stored):
+    report = verify(frame(spark, [(0, 1), (1, 0)], PAIRS), edges_of(spark, niches(1))).first()
+    assert (report.pairs, report.unacceptable, report.blocking) == (2, 0, 2)
+    assert [(table.count(), shuffles(table)) for table in stored] == [(4, 1)]
+
+
+def test_packing_restores_values_that_fit_and_those_that_do_not(spark):
+    values = [None, -(2**63), -1, 0, 6, 7, 8, 2**59 - 2, 2**59 - 1, 2**63 - 1]
+    rows = [(low, flag, high) for low in values for flag in (None, False, True) for high in values]
+    table = frame(spark, rows, "low long, flag boolean, high long")
+    narrow, restore = packed(table, lambda part, _: part, {"low": 3, "flag": 2, "high": 59})
+    assert rows_of(restore(narrow, Groups([]))) == rows
+    assert narrow.where("low IN (0, 6) OR flag IS NOT NULL").isEmpty()
