@@ -7,40 +7,47 @@ Agents are never compared with each other, so the work is in proportion to the n
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.draws import uniform
-from pairloom.operators.preferences import entries
-from pairloom.plans.groups import Groups, join_groups, stack
-from pairloom.plans.scratch import materialize
+from pairloom.operators.preferences import entries, per_list
+from pairloom.plans.groups import Groups, join_groups, probe, stack
+from pairloom.plans.scratch import Scratch, materialize
 
 LISTING = ["agent_id", "candidate_id"]
 
 
 def communities(listings: DataFrame, passes: int = 2, seed_size: int = 100) -> DataFrame:
-    """The ``community`` of each agent in a stored table of distinct listings.
+    """The ``community`` of each agent in a stored table of distinct listings."""
+    return with_communities(listings, passes, seed_size).select("agent_id", "community").distinct()
+
+
+def with_communities(listings: DataFrame, passes: int = 2, seed_size: int = 100) -> DataFrame:
+    """Copy a stored table of distinct listings, adding the ``community`` of each one's agent.
 
     Candidates listed about ``seed_size`` times make the strongest seeds. After that a candidate's vote is as
-    strong as its listers are united, so those that everyone lists do not merge the communities.
+    strong as its listers are united, so those that everyone lists do not merge the communities. Labels travel
+    with the listings, so a pass shuffles them once by candidate and once by agent.
     """
-    seed_weight = F.expr(f"count(*) / (1 + pow(count(*) / {seed_size}, 2)) AS weight")
-    votes = listings.groupBy("candidate_id").agg(F.col("candidate_id").alias("community"), seed_weight)
-    for _ in range(passes):
-        listers = join_groups(listings, _elect(listings, votes), ["agent_id"])
-        support = listers.groupBy("candidate_id", "community").count()
-        unity = F.expr("(max(count) - 0.9D) / (sum(count) + 2) AS weight")
-        votes = materialize(support.groupBy("candidate_id").agg(_leading("count"), unity))
-    return _elect(listings, votes)
+    scratch = Scratch()
+    _, (lists, listers) = probe(listings, [[name] for name in LISTING], scratch)
+    for vote in [partial(_seed, seed_size=seed_size), *[_vote] * passes]:
+        votes = listers.each(listings, vote)
+        listings = scratch.write(lists.each(scratch.write(votes) if lists.hot else votes, _elect))
+        scratch.keep_only(listings)
+    return listings
 
 
 def suggest(prefs: DataFrame, places: int = 10) -> DataFrame:
     """Per agent with an entry and ``place`` from 1, a ``candidate_id`` that others list and it does not."""
     if places < 1:
         raise ValueError(f"places must be at least 1, not {places}")
-    listings = materialize(entries(prefs).select(*LISTING))
+    listings = materialize(per_list(prefs, lambda rows, _: entries(rows).select(*LISTING)))
     lists = Groups.of(listings, ["agent_id"])
-    by_community = join_groups(listings, communities(listings), ["agent_id"])
+    by_community = with_communities(listings)
     near = materialize(_best_unlisted(by_community, _charts(by_community), lists, places))
 
     # Agents whose community has run out of candidates go on with everyone's chart.
@@ -62,14 +69,31 @@ def recall(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
 
 def _leading(votes: str) -> Column:
     """The community with the most whole votes. A fraction drawn from its label settles a tie."""
-    return F.max_by("community", F.col(votes) + uniform(F.lit(0), "election", "community")).alias("community")
+    return F.max_by("community", F.col(votes) + uniform(F.lit(0), "election", "community"))
+
+
+def _ballots(listings: DataFrame, community: str, weight: str) -> DataFrame:
+    """Weights are whole numbers, which sum alike in any order."""
+    return listings.selectExpr(*LISTING, f"{community} AS community", f"bigint(({weight}) * 1000) AS weight")
+
+
+def _seed(listings: DataFrame, listers: Groups, seed_size: int) -> DataFrame:
+    """Let each candidate vote for a community of its own."""
+    counted = listers.attach(listings, listers=F.count("*"))
+    return _ballots(counted, "candidate_id", f"listers / (1 + pow(listers / {seed_size}, 2))")
+
+
+def _vote(listings: DataFrame, listers: Groups) -> DataFrame:
+    """Let each candidate vote for the community that most of its listers are in."""
+    supported = listers.within("community").attach(listings, support=F.count("*"))
+    tallied = listers.attach(supported, leader=_leading("support"), most=F.max("support"), listers=F.count("*"))
+    return _ballots(tallied, "leader", "(most - 0.9D) / (listers + 2)")
 
 
-def _elect(listings: DataFrame, votes: DataFrame) -> DataFrame:
-    """Put each agent in the community with the most weight in its list. Whole numbers sum alike in any order."""
-    tally = join_groups(listings, votes, ["candidate_id"]).groupBy("agent_id", "community")
-    weights = tally.agg(F.expr("sum(bigint(weight * 1000)) AS weight"))
-    return materialize(weights.groupBy("agent_id").agg(_leading("weight")))
+def _elect(votes: DataFrame, lists: Groups) -> DataFrame:
+    """Put each agent in the community with the most weight in its list."""
+    tallied = lists.within("community").attach(votes, total=F.sum("weight"))
+    return lists.attach(tallied, leader=_leading("total")).selectExpr(*LISTING, "leader AS community")
 
 
 def _charts(listings: DataFrame) -> DataFrame:

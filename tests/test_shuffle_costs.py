@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
 from pairloom.plans.groups import Groups
 from pairloom.plans.packing import packed
@@ -89,3 +90,9 @@ def test_packing_restores_values_that_fit_and_those_that_do_not(spark):
     narrow, restore = packed(table, lambda part, _: part, {"low": 3, "flag": 2, "high": 59})
     assert rows_of(restore(narrow, Groups([]))) == rows
     assert narrow.where("low IN (0, 6) OR flag IS NOT NULL").isEmpty()
+
+
+def test_a_pass_of_label_propagation_takes_two_shuffles(spark, stored):
+    listings = frame(spark, list(niches(3)), "agent_id long, candidate_id long")
+    assert [label // 2 for _, label in rows_of(communities(listings, passes=2))] == [0, 0, 1, 1, 2, 2]
+    assert shuffles(*stored) == 6
