@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from pairloom.functions.draws import random_long
 from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, SIDES, is_mutual
-from pairloom.operators.audit import PLACED, blocking_pairs, mark_placed
+from pairloom.operators.audit import PLACED, blocking_against, blocking_pairs, mark_placed
 from pairloom.operators.outcomes import assignments
 from pairloom.operators.preferences import agents
 from pairloom.plans.groups import Groups, join_groups, largest_group, one_row, stack
@@ -140,11 +140,14 @@ def shortlist_costs(edges: DataFrame, depths: Sequence[int]) -> DataFrame:
     ``blocking``. ``edges`` includes one-sided pairs, which use up a proposer's places too.
     """
     listings = edges.where("proposer_rank IS NOT NULL")
-    ranked = materialize(Groups.of(listings, ["proposer_id"]).rank(listings, "proposer_rank", "acceptor_id"))
+    proposers = Groups.of(listings, ["proposer_id"])
+    ranked = materialize(proposers.each(listings, lambda rows, lists: lists.rank(rows, "proposer_rank", "acceptor_id")))
     full = _variants(ranked, depths)
     short = full.where(f"choice_no <= {MARKET}")
-    matchings = optimal_matching(short)
-    tables = {"entries": short, "pairs": matchings, "blocking": blocking_pairs(matchings, full)}
+    matchings = optimal_matching(short.drop("choice_no"))
+    # A matching is stable on its own short lists, so only the entries that were cut off can block it.
+    blocking = blocking_against(full.where(f"choice_no > {MARKET}").drop("choice_no"), matchings)
+    tables = {"entries": short, "pairs": matchings, "blocking": blocking}
     every_depth = _variants(one_row(edges.sparkSession), depths)
     rows = stack(every_depth, *[table.select(MARKET, F.lit(1).alias(name)) for name, table in tables.items()])
     return rows.groupBy(F.col(MARKET).alias("depth")).agg(*[F.count(name).alias(name) for name in tables])

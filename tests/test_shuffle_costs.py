@@ -13,7 +13,7 @@ from pairloom.plans.groups import Groups
 from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import STALLED_ROWS, overridden
-from pairloom.solvers import late_cuts, progress, shortlists
+from pairloom.solvers import late_cuts, policies, progress, shortlists
 from pairloom.sources import versioned
 from pairloom.streaming import lists
 from tests import brute_force
@@ -96,3 +96,11 @@ def test_a_pass_of_label_propagation_takes_two_shuffles(spark, stored):
     listings = frame(spark, list(niches(3)), "agent_id long, candidate_id long")
     assert [label // 2 for _, label in rows_of(communities(listings, passes=2))] == [0, 0, 1, 1, 2, 2]
     assert shuffles(*stored) == 6
+
+
+def test_only_entries_that_were_cut_off_are_tried_as_blocking(spark, monkeypatch):
+    tried, audit = [], policies.blocking_against
+    monkeypatch.setattr(policies, "blocking_against", lambda edges, held: tried.append(edges) or audit(edges, held))
+    edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 2), (2, 2): (2, 1)})
+    assert rows_of(policies.shortlist_costs(edges, [1, 2])) == [(1, 2, 1, 1), (2, 3, 2, 0)]
+    assert pairs_of(*tried) == {(2, 2)}
