@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from pairloom.jobs.matching import rematch
 from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
 from pairloom.plans.groups import Groups
@@ -15,6 +16,7 @@ from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import STALLED_ROWS, overridden
 from pairloom.solvers import late_cuts, policies, progress, shortlists
 from pairloom.sources import versioned
+from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming import lists
 from tests import brute_force
 from tests.markets import PAIRS, chains, edges_of, frame, pairs_of, prefs_of, rows_of
@@ -104,3 +106,13 @@ def test_only_entries_that_were_cut_off_are_tried_as_blocking(spark, monkeypatch
     edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 2), (2, 2): (2, 1)})
     assert rows_of(policies.shortlist_costs(edges, [1, 2])) == [(1, 2, 1, 1), (2, 3, 2, 0)]
     assert pairs_of(*tried) == {(2, 2)}
+
+
+def test_rematching_stores_the_edited_lists_in_list_order(spark, tmp_path, stored):
+    published = StoredMatching(spark, str(tmp_path))
+    published.initialize(frame(spark, [(1, 9)], PAIRS))
+    prefs = prefs_of(spark, {(1, acceptor): (10 - acceptor, 1) for acceptor in range(10)})
+    changes = frame(spark, [(1, True, 1, 9, None, 10, 10)], lists.LiveMatching.SCHEMA)
+    assert rows_of(rematch(published, prefs, changes)) == [(1, 9, 8, "moved")]
+    edges = next(table for table in stored if "proposer_rank" in table.columns)
+    assert [row.proposer_rank for row in edges.collect()] == list(range(2, 11))
