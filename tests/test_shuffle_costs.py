@@ -7,14 +7,14 @@ from collections import Counter
 
 import pytest
 
-from pairloom.jobs.matching import rematch
+from pairloom.jobs.matching import match_resumably, rematch
 from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
 from pairloom.plans.groups import Groups
 from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import STALLED_ROWS, overridden
-from pairloom.solvers import late_cuts, policies, progress, shortlists
+from pairloom.plans.settings import GROUP_ROWS, STALLED_ROWS, overridden
+from pairloom.solvers import late_cuts, policies, progress, rounds, shortlists
 from pairloom.sources import versioned
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming import lists
@@ -22,6 +22,10 @@ from tests import brute_force
 from tests.markets import PAIRS, chains, edges_of, frame, pairs_of, prefs_of, rows_of
 from tests.test_batch_costs import niches, update
 
+# At this limit a table is counted and not sampled, so even a tiny one has a size.
+COUNTED = {GROUP_ROWS: 1000}
+ALWAYS_PACKED = COUNTED | {STALLED_ROWS: 0}
+
 
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
@@ -39,6 +43,14 @@ def stored(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def grouped(monkeypatch):
+    """The columns of each table that gets shuffled for a calculation per group."""
+    seen, each = [], Groups.each
+    monkeypatch.setattr(Groups, "each", lambda self, rows, step: seen.append(rows.columns) or each(self, rows, step))
+    return seen
+
+
 @pytest.mark.parametrize("wide", [True, False])
 def test_alerts_open_and_close_alike_by_one_pass_and_by_lookups(spark, tmp_path, monkeypatch, wide):
     placed = frame(spark, [(agent, agent) for agent in range(1, 4)], PAIRS)
@@ -116,3 +128,12 @@ def test_rematching_stores_the_edited_lists_in_list_order(spark, tmp_path, store
     assert rows_of(rematch(published, prefs, changes)) == [(1, 9, 8, "moved")]
     edges = next(table for table in stored if "proposer_rank" in table.columns)
     assert [row.proposer_rank for row in edges.collect()] == list(range(2, 11))
+
+
+def test_a_resumed_board_is_shuffled_packed(spark, tmp_path, grouped):
+    market = chains([2] * 5)
+    stopped = match_resumably(edges_of(spark, market), str(tmp_path), rounds.BASIC, max_rounds=1)
+    grouped.clear()
+    with overridden(spark, ALWAYS_PACKED):
+        *_, finished = rounds.resume(stopped)
+    assert "_packed" in grouped[0] and pairs_of(finished.pairs) == brute_force.optimal(market)
