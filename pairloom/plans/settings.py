@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -14,6 +15,7 @@ from pairloom.model import InvalidOption
 GROUP_ROWS = "spark.pairloom.maxGroupRows"
 PIECE_ROWS = "spark.pairloom.maxPieceRows"
 STALLED_ROWS = "spark.pairloom.maxStalledRows"
+TASK_ROWS = "spark.pairloom.maxTaskRows"
 BUCKET_BYTES = "spark.pairloom.maxBucketBytes"
 
 # Optional settings that suit iterative jobs but can only be made when a session is built: keep compiled
@@ -59,6 +61,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def task_count(spark: SparkSession, rows: int) -> int | None:
+    """Into how many partitions to shuffle some rows, so that a task can sort its share in memory; None if one can.
+
+    Adaptive execution goes by compressed bytes, which narrow rows outgrow many times over once they are read.
+    The count fills whole waves of tasks, and stays within a limit set by ``parallelism``.
+    """
+    tasks, cores = rows / int(spark.conf.get(TASK_ROWS, "1000000")), spark.sparkContext.defaultParallelism
+    if tasks <= 1:
+        return None
+    count = cores * math.ceil(tasks / cores)
+    return min(count, int(spark.conf.get(_INITIAL_PARTITIONS, None) or count))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block. Values of ``None`` change nothing."""

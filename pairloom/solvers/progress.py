@@ -12,14 +12,16 @@ import logging
 import math
 from collections.abc import Mapping
 from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pairloom.model import ACCEPTOR, PROPOSER, SIDES, keyed
 from pairloom.plans.groups import Calculation, join_groups, probe, stack
+from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import PIECE_ROWS, max_piece_rows, window_chain
+from pairloom.plans.settings import PIECE_ROWS, max_piece_rows, max_stalled_rows, window_chain
 from pairloom.solvers import in_task
 from pairloom.solvers.components import with_pieces
 
@@ -82,7 +84,9 @@ class Progress:
 
     def by(self, side: str, step: Calculation) -> None:
         """Add to the current epoch a step on the rest that looks at one side's agents one by one."""
-        groups = self.groups[side]
+        groups = replace(self.groups[side], size=self.size)
+        if self.size > max_stalled_rows(self._spark):
+            self.rest, step = packed(self.rest, step, self._bits)
         self.rest = groups.each(self.scratch.write(self.rest) if groups.hot else self.rest, step)
 
     def play_epoch(self, turns: int, by_acceptor: Calculation, by_proposer: Calculation) -> None:

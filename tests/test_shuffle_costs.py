@@ -10,16 +10,17 @@ import pytest
 from pairloom.jobs.matching import match_resumably, rematch
 from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
+from pairloom.operators.preferences import assign_ties
 from pairloom.plans.groups import Groups
 from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
-from pairloom.plans.settings import GROUP_ROWS, STALLED_ROWS, overridden
+from pairloom.plans.settings import GROUP_ROWS, STALLED_ROWS, TASK_ROWS, overridden
 from pairloom.solvers import late_cuts, policies, progress, rounds, shortlists
 from pairloom.sources import versioned
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming import lists
 from tests import brute_force
-from tests.markets import PAIRS, chains, edges_of, frame, pairs_of, prefs_of, rows_of
+from tests.markets import PAIRS, PREFS, chains, edges_of, frame, pairs_of, prefs_of, rows_of
 from tests.test_batch_costs import niches, update
 
 # At this limit a table is counted and not sampled, so even a tiny one has a size.
@@ -35,6 +36,10 @@ def shuffles(*tables):
     return sum(plan_of(table).count("Exchange hashpartitioning") for table in tables)
 
 
+def largest_task(table):
+    return max(rows_of(table.groupBy(F.spark_partition_id()).count(), "count"))[0]
+
+
 @pytest.fixture
 def stored(monkeypatch):
     """The intermediate tables that get written."""
@@ -51,6 +56,13 @@ def grouped(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def many_lists(spark):
+    """Lists of one entry, twenty times as many as a task should get."""
+    with overridden(spark, COUNTED | {TASK_ROWS: 200}):
+        yield frame(spark, [("proposer", agent, agent, 1) for agent in range(4000)], PREFS)
+
+
 @pytest.mark.parametrize("wide", [True, False])
 def test_alerts_open_and_close_alike_by_one_pass_and_by_lookups(spark, tmp_path, monkeypatch, wide):
     placed = frame(spark, [(agent, agent) for agent in range(1, 4)], PAIRS)
@@ -137,3 +149,7 @@ def test_a_resumed_board_is_shuffled_packed(spark, tmp_path, grouped):
     with overridden(spark, ALWAYS_PACKED):
         *_, finished = rounds.resume(stopped)
     assert "_packed" in grouped[0] and pairs_of(finished.pairs) == brute_force.optimal(market)
+
+
+def test_ties_are_drawn_in_tasks_of_bounded_size(many_lists):
+    assert largest_task(assign_ties(many_lists, 0.2)) < 300
