@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pairloom.functions.draws import random_long
 from pairloom.model import MARKET, OPPOSITE, PAIR, RANKS, SIDES, is_mutual
@@ -38,9 +38,12 @@ def match_by_lottery(edges: DataFrame, prefs: DataFrame, draws: int, draw_key: i
         raise ValueError(f"there must be at least one draw, not {draws}")
     numbers = range(1, draws + 1)
     # What pruning rules out with the ties left in is out under every lottery, so the draws share that work.
-    possible = next(sweeps(edges, strict=False)).rows().select(*PAIR, *RANKS)
+    for shared in sweeps(edges, strict=False):
+        if shared.turns >= EPOCH_SWEEPS:
+            break
+    certain, possible = (_variants(rows.select(*PAIR, *RANKS), numbers) for rows in (shared.decided(), shared.rest))
     tiebreaks = {f"{OPPOSITE[side]}_tiebreak": lottery(F.lit(side), f"{side}_id") for side in SIDES}
-    matchings = optimal_matching(_variants(possible, numbers).withColumns(tiebreaks))
+    matchings = stack(certain, optimal_matching(possible, **tiebreaks))
     sizes = dict(matchings.groupBy(MARKET).count().collect())
     best = max(numbers, key=lambda draw: sizes.get(draw, 0))
     return assignments(matchings, _variants(agents(prefs), numbers)).select(

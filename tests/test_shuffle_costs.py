@@ -153,3 +153,11 @@ def test_a_resumed_board_is_shuffled_packed(spark, tmp_path, grouped):
 
 def test_ties_are_drawn_in_tasks_of_bounded_size(many_lists):
     assert largest_task(assign_ties(many_lists, 0.2)) < 300
+
+
+def test_lottery_numbers_are_not_shuffled_with_the_pairs(spark, grouped):
+    market = {(1, 1): (1, 1), (2, 1): (1, 1), (3, 3): (1, 1)}
+    drawn = policies.match_by_lottery(edges_of(spark, market), prefs_of(spark, market), draws=1)
+    rivals = rows_of(drawn.where("side = 'proposer' AND agent_id < 3"), "lottery", "partner_id")
+    assert [partner for _, partner in rivals] == [1, None] and drawn.where("partner_id = 3").count() == 2
+    assert not any("proposer_tiebreak" in names for names in grouped)
