@@ -161,3 +161,9 @@ def test_lottery_numbers_are_not_shuffled_with_the_pairs(spark, grouped):
     rivals = rows_of(drawn.where("side = 'proposer' AND agent_id < 3"), "lottery", "partner_id")
     assert [partner for _, partner in rivals] == [1, None] and drawn.where("partner_id = 3").count() == 2
     assert not any("proposer_tiebreak" in names for names in grouped)
+
+
+def test_the_two_pass_solver_finds_the_same_pairs_on_a_packed_board(spark, grouped):
+    with overridden(spark, ALWAYS_PACKED):
+        run = rounds.solve(edges_of(spark, {(1, 1): (1, 1), (1, 2): (1, 1), (2, 1): (1, 2)}), rounds.LARGE)
+    assert "_packed" in grouped[1] and pairs_of(run.pairs) == {(1, 2), (2, 1)}
