@@ -11,6 +11,8 @@ members. The auction ends when its matching reaches the wanted share of the smal
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ EPOCH_ROUNDS = 3
 # The price of a candidate whose holder has nowhere else to go. Such a pair is part of some largest matching.
 _PRICELESS = 2**30
 
+# What decides between equal options. It would not compress, so it is worked out anew after each shuffle.
+_LUCK, _SWAPPED_LUCK = "hash(proposer_id, acceptor_id)", "hash(acceptor_id, proposer_id)"
+# Bits that hold the values of most pairs.
+_BITS = {"price": 5, "bid": 5, "cheapest": 5, "demand": 12, "held": 2, "free": 2}
+
 
 def maximum_matching(edges: DataFrame, share: float = 1.0) -> DataFrame:
     """A matching to which no pair can be added, with at least ``share`` of the largest one's pairs.
@@ -45,41 +52,42 @@ def any_largest_matching(edges: DataFrame) -> DataFrame:
 
 def maximum_matching_in_tasks(edges: DataFrame) -> DataFrame:
     """A largest matching for each of many markets that are known to fit in a task."""
-    return in_task.per_piece(_pairs(edges), in_task.augment).drop("luck")
+    return in_task.per_piece(_pairs(edges).withColumn("luck", F.expr(_LUCK)), in_task.augment).drop("luck")
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
-    return edges.where(is_mutual()).select(*keyed(edges, *PAIR), F.hash(*PAIR).alias("luck"))
+    return edges.where(is_mutual()).select(*keyed(edges, *PAIR))
 
 
 def _smaller_side_bids(pairs: DataFrame, share: float, finish: in_task.Routine | None = None) -> DataFrame:
     """Surplus bidders would keep bidding in vain."""
     sizes = dict(agents(both_ends(pairs)).groupBy("side").count().collect())
     if sizes.get(PROPOSER, 0) <= sizes.get(ACCEPTOR, 0):
-        return _auction(pairs, share, finish).select(*keyed(pairs, *PAIR))
-    return swap_sides(_auction(swap_sides(pairs), share, finish)).select(*keyed(pairs, *PAIR))
+        return _auction(pairs, share, finish, _LUCK).select(*keyed(pairs, *PAIR))
+    return swap_sides(_auction(swap_sides(pairs), share, finish, _SWAPPED_LUCK)).select(*keyed(pairs, *PAIR))
 
 
-def _auction(pairs: DataFrame, share: float, finish: in_task.Routine | None) -> DataFrame:
+def _auction(pairs: DataFrame, share: float, finish: in_task.Routine | None, luck: str) -> DataFrame:
     """Let the proposers bid for the acceptors. The share is checked after the same rounds however they are run."""
-    progress = Progress(pairs.withColumns(columns(price="0", held="false")), f"price = {_PRICELESS}")
+    progress = Progress(pairs.withColumns(columns(price="0", held="false")), f"price = {_PRICELESS}", bits=_BITS)
     progress.by(ACCEPTOR, lambda rows, acceptors: acceptors.attach(rows, demand=F.count("*")))
-    progress.by(PROPOSER, _bid)
+    bid = partial(_bid, luck=luck)
+    progress.by(PROPOSER, bid)
     while not progress.turns or progress.turns % EPOCH_ROUNDS or not _share_is_proven(progress, share):
-        progress.play_epoch(EPOCH_ROUNDS - progress.turns % EPOCH_ROUNDS, _award, _bid)
+        progress.play_epoch(EPOCH_ROUNDS - progress.turns % EPOCH_ROUNDS, _award, bid)
         if finish is not None:
-            progress.finish_stalled_pieces(finish)
+            progress.finish_stalled_pieces(finish, luck=F.expr(luck))
         if not progress.size:
             return progress.decided().select(*pairs.columns)
     # The few pairs of agents who are both still free form a market of their own.
     left = materialize(progress.rest.where("free AND price = 0").select(*pairs.columns))
-    more = left if left.isEmpty() else _auction(left, share, finish)
+    more = left if left.isEmpty() else _auction(left, share, finish, luck)
     return stack(progress.decided(), progress.rest.where("held"), more).select(*pairs.columns)
 
 
-def _bid(board: DataFrame, proposers: Groups) -> DataFrame:
+def _bid(board: DataFrame, proposers: Groups, luck: str) -> DataFrame:
     """Put a ``bid`` on each proposer's held or else cheapest pair: one more than its next best price."""
-    choice = F.expr("min(struct(NOT held AS free, price, demand, luck, acceptor_id AS id))")
+    choice = F.expr(f"min(struct(NOT held AS free, price, demand, {luck} AS luck, acceptor_id AS id))")
     chosen = proposers.attach(board, choice=choice)
     compared = proposers.attach(chosen, other=F.expr(f"min(IF(acceptor_id = choice.id, {_PRICELESS}, price))"))
     stance = columns(

@@ -15,7 +15,7 @@ from pairloom.plans.groups import Groups
 from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import GROUP_ROWS, STALLED_ROWS, TASK_ROWS, overridden
-from pairloom.solvers import late_cuts, policies, progress, rounds, shortlists
+from pairloom.solvers import late_cuts, maximum, policies, progress, rounds, shortlists
 from pairloom.sources import versioned
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming import lists
@@ -167,3 +167,9 @@ def test_the_two_pass_solver_finds_the_same_pairs_on_a_packed_board(spark, group
     with overridden(spark, ALWAYS_PACKED):
         run = rounds.solve(edges_of(spark, {(1, 1): (1, 1), (1, 2): (1, 1), (2, 1): (1, 2)}), rounds.LARGE)
     assert "_packed" in grouped[1] and pairs_of(run.pairs) == {(1, 2), (2, 1)}
+
+
+def test_the_auction_does_not_shuffle_its_random_numbers(spark, grouped):
+    with overridden(spark, ALWAYS_PACKED):
+        assert maximum.maximum_matching(edges_of(spark, chains([3]))).count() == 3
+    assert not any("luck" in names for names in grouped)
