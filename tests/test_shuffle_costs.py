@@ -173,3 +173,11 @@ def test_the_auction_does_not_shuffle_its_random_numbers(spark, grouped):
     with overridden(spark, ALWAYS_PACKED):
         assert maximum.maximum_matching(edges_of(spark, chains([3]))).count() == 3
     assert not any("luck" in names for names in grouped)
+
+
+def test_a_packed_board_keeps_the_rounds_of_lists_too_long_for_its_bits(spark, grouped):
+    market = {(p, a): (a, 1 if p == a else 2) for a in range(70) for p in (-1, a)}
+    with overridden(spark, ALWAYS_PACKED):
+        trace = rows_of(rounds.solve(edges_of(spark, market), rounds.LARGE).trace())
+    assert "_packed" in grouped[1]
+    assert trace == [(0, 71, 1, 70), *[(number, 1, 1, 70) for number in range(1, 140)], (140, 1, 0, 70)]
