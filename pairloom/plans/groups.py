@@ -185,7 +185,7 @@ class _MixedGroups(Groups):
     hot: ClassVar[bool] = True
 
     def each(self, rows: DataFrame, calculate: Calculation) -> DataFrame:
-        ordinary = calculate(rows.where(~self.is_hot), Groups(self.keys))
+        ordinary = Groups(self.keys, size=self.size).each(rows.where(~self.is_hot), calculate)
         return ordinary.unionByName(_HotGroups(self.keys, self.scratch).each(rows.where(self.is_hot), calculate))
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:

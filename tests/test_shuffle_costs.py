@@ -10,6 +10,7 @@ import pytest
 from pairloom.jobs.matching import match_resumably, rematch
 from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
+from pairloom.operators.outcomes import choice_profile
 from pairloom.operators.preferences import assign_ties
 from pairloom.plans.groups import Groups
 from pairloom.plans.packing import packed
@@ -20,7 +21,7 @@ from pairloom.sources import versioned
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming import lists
 from tests import brute_force
-from tests.markets import PAIRS, PREFS, chains, edges_of, frame, pairs_of, prefs_of, rows_of
+from tests.markets import PAIRS, PREFS, chains, edges_of, frame, pairs_of, prefs_of, rows_of, skewed_market
 from tests.test_batch_costs import niches, update
 
 # At this limit a table is counted and not sampled, so even a tiny one has a size.
@@ -181,3 +182,10 @@ def test_a_packed_board_keeps_the_rounds_of_lists_too_long_for_its_bits(spark, g
         trace = rows_of(rounds.solve(edges_of(spark, market), rounds.LARGE).trace())
     assert "_packed" in grouped[1]
     assert trace == [(0, 71, 1, 70), *[(number, 1, 1, 70) for number in range(1, 140)], (140, 1, 0, 70)]
+
+
+def test_ordinary_lists_beside_hot_ones_are_ranked_in_one_shuffle(spark, grouped):
+    prefs, pairings = prefs_of(spark, skewed_market(30, seed=1)), {"none": frame(spark, [], PAIRS)}
+    with overridden(spark, {GROUP_ROWS: 20}):
+        profile = choice_profile(pairings, prefs)
+    assert len(grouped) == 1 and rows_of(profile) == rows_of(choice_profile(pairings, prefs))
