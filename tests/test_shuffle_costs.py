@@ -189,3 +189,9 @@ def test_ordinary_lists_beside_hot_ones_are_ranked_in_one_shuffle(spark, grouped
     with overridden(spark, {GROUP_ROWS: 20}):
         profile = choice_profile(pairings, prefs)
     assert len(grouped) == 1 and rows_of(profile) == rows_of(choice_profile(pairings, prefs))
+
+
+def test_present_partners_win_ties_without_shuffled_tiebreaks(spark, grouped):
+    edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 1)})
+    assert rows_of(policies.restabilize(frame(spark, [(2, 1), (5, 5)], PAIRS), edges)) == [(2, 1, 1, 1, True)]
+    assert not any("proposer_tiebreak" in names for names in grouped)
