@@ -18,6 +18,7 @@ from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import GROUP_ROWS, STALLED_ROWS, TASK_ROWS, overridden
 from pairloom.solvers import late_cuts, maximum, policies, progress, rounds, shortlists
 from pairloom.sources import versioned
+from pairloom.sources.nested_lists import pack
 from pairloom.sources.stored_matching import StoredMatching
 from pairloom.streaming import lists
 from tests import brute_force
@@ -195,3 +196,7 @@ def test_present_partners_win_ties_without_shuffled_tiebreaks(spark, grouped):
     edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 1)})
     assert rows_of(policies.restabilize(frame(spark, [(2, 1), (5, 5)], PAIRS), edges)) == [(2, 1, 1, 1, True)]
     assert not any("proposer_tiebreak" in names for names in grouped)
+
+
+def test_lists_are_packed_in_tasks_of_bounded_size(many_lists):
+    assert largest_task(pack(many_lists)) < 300
