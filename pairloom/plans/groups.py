@@ -9,7 +9,7 @@ from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from pairloom.model import ids_first
 from pairloom.plans.scratch import Scratch
@@ -235,9 +235,10 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and no
     later step relies on the join's partitioning. An aggregate on the same keys just before or after
-    breaks that. Joining on a hash of the keys as well gives the join shuffles of its own.
+    breaks that. Joining on a function of the keys as well gives the join shuffles of its own. That function
+    is all but constant, so it adds next to nothing to the compressed rows.
     """
-    route = F.xxhash64(*keys)
+    route = F.xxhash64(*keys) == 0
     joined = rows.withColumn("_route", route).join(per_group.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

@@ -12,7 +12,7 @@ from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
 from pairloom.operators.outcomes import choice_profile
 from pairloom.operators.preferences import assign_ties
-from pairloom.plans.groups import Groups
+from pairloom.plans.groups import Groups, join_groups
 from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import GROUP_ROWS, STALLED_ROWS, TASK_ROWS, overridden
@@ -200,3 +200,11 @@ def test_present_partners_win_ties_without_shuffled_tiebreaks(spark, grouped):
 
 def test_lists_are_packed_in_tasks_of_bounded_size(many_lists):
     assert largest_task(pack(many_lists)) < 300
+
+
+def test_a_join_of_groups_adds_no_random_bytes_to_the_rows(spark, monkeypatch):
+    rows, inputs = spark.range(100), []
+    join = type(rows).join
+    monkeypatch.setattr(type(rows), "join", lambda left, *more: inputs.append(left) or join(left, *more))
+    assert join_groups(rows, spark.range(50), ["id"]).count() == 50
+    assert inputs[0].drop("id").distinct().count() == 1
