@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pairloom.model import AGENT, PAIR, PROPOSER, RANKS, is_mutual
+from pairloom.model import AGENT, PAIR, PROPOSER, RANKS, SIDES, is_mutual
 from pairloom.operators.audit import blocking_against, blocking_claims, claims
 from pairloom.operators.changes import as_edits
 from pairloom.operators.outcomes import proposer_outcomes
-from pairloom.operators.preferences import both_ends, ids_by_side, summarize_entries
-from pairloom.plans.groups import Groups, select_among, stack
+from pairloom.operators.preferences import ids_by_side, one_side, summarize_entries
+from pairloom.plans.groups import Groups, stack
 from pairloom.plans.scratch import materialize
 from pairloom.solvers.repair import repair
 from pairloom.solvers.shortlists import optimal_matching
@@ -49,8 +49,11 @@ class ListSummaries(ListFollower):
         editors = counts.select(*AGENT)
         if self._summaries.version() is not None:
             counts = counts.unionByName(self._summaries.read(editors).select(*counts.columns))
-        entries = both_ends(self.store.edges(*ids_by_side(editors))).where("pref_rank IS NOT NULL")
-        lists = stack(select_among(entries, editors), editors)
+        own = [
+            one_side(self.store.edges(ids).withColumnRenamed(f"{side}_rank", "pref_rank"), side)
+            for side, ids in zip(SIDES, ids_by_side(editors))
+        ]
+        lists = stack(stack(*own).where("pref_rank IS NOT NULL"), editors)
         totals = counts.groupBy(*AGENT).agg(F.sum("changes").alias("changes"))
         self._summaries.upsert(version, totals.join(summarize_entries(lists), AGENT))
 

@@ -208,3 +208,10 @@ def test_a_join_of_groups_adds_no_random_bytes_to_the_rows(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "join", lambda left, *more: inputs.append(left) or join(left, *more))
     assert join_groups(rows, spark.range(50), ["id"]).count() == 50
     assert inputs[0].drop("id").distinct().count() == 1
+
+
+def test_list_summaries_look_up_each_side_on_its_own(spark, tmp_path, monkeypatch):
+    job = lists.ListSummaries(spark, str(tmp_path), prefs_of(spark, niches(1)))
+    monkeypatch.delattr(versioned, "join_groups")
+    update(job, [(1, True, 0, 1, 1, 10, 10), (2, False, 0, 1, None, 10, 10)], 1)
+    assert rows_of(job.result()) == [("acceptor", 1, 1, 1, 0, 1), ("proposer", 0, 1, 2, 1, 0)]
