@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairloom.jobs.matching import match_resumably, rematch
 from pairloom.learning.suggestions import communities
@@ -215,3 +216,10 @@ def test_list_summaries_look_up_each_side_on_its_own(spark, tmp_path, monkeypatc
     monkeypatch.delattr(versioned, "join_groups")
     update(job, [(1, True, 0, 1, 1, 10, 10), (2, False, 0, 1, None, 10, 10)], 1)
     assert rows_of(job.result()) == [("acceptor", 1, 1, 1, 0, 1), ("proposer", 0, 1, 2, 1, 0)]
+
+
+def test_deferred_acceptance_keeps_extreme_ranks_on_a_packed_board(spark, grouped):
+    market = {(1, 1): (-(2**63), 2**63 - 1), (2, 1): (31, 511), (1, 2): (2**63 - 1, -1)}
+    with overridden(spark, ALWAYS_PACKED):
+        pairs = rows_of(rounds.solve(edges_of(spark, market), rounds.BASIC).pairs)
+    assert "_packed" in grouped[1] and pairs == [(1, 2, 2**63 - 1, -1), (2, 1, 31, 511)]
