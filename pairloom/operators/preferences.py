@@ -61,13 +61,14 @@ def entries(prefs: DataFrame) -> DataFrame:
     return prefs.where(is_entry()).groupBy(*keyed(prefs, *ENTRY)).agg(F.min("pref_rank").alias("pref_rank"))
 
 
-def entries_and_owners(prefs: DataFrame) -> DataFrame:
+def entries_and_owners(prefs: DataFrame, *within: str) -> DataFrame:
     """The entries, plus one null row for each owner with any row that is no entry.
 
     Aggregates over this table reach the agents with empty lists without a second scan and a join.
+    Rows that differ in the ``within`` columns are kept apart.
     """
     blanked = prefs.withColumns({name: F.when(is_entry(), F.col(name)) for name in ("candidate_id", "pref_rank")})
-    return blanked.groupBy(*keyed(prefs, *ENTRY)).agg(F.min("pref_rank").alias("pref_rank"))
+    return blanked.groupBy(*keyed(prefs, *ENTRY), *within).agg(F.min("pref_rank").alias("pref_rank"))
 
 
 def entries_about(prefs: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -8,36 +8,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.model import ACCEPTOR, PROPOSER, is_entry, is_mutual, on_side, side_name
+from pairloom.model import ACCEPTOR, PROPOSER, entry_pair, is_entry, is_mutual, on_side, side_name
 from pairloom.operators.preferences import entries_and_owners
+from pairloom.plans.folders import stored_bytes
 from pairloom.plans.groups import Groups, join_groups
+from pairloom.plans.settings import shuffle_partitions, task_count
 
 # Sketch sizes, as powers of two, for standard errors of 0.8% and 2.3%.
 _LISTING_BITS = 14
 _RIVAL_BITS = 11
+# About the least room that two ids and a rank take in a compressed file.
+_ENTRY_BYTES = 3
 
 
 def list_length_quantiles(prefs: DataFrame, per_mille: Sequence[int], error: float = 0.0005) -> DataFrame:
     """Per side, an ``estimate`` of each quantile of its owners' 'list_length' and 'times_listed'.
 
     Every agent is counted, and an estimate is off by at most the share ``error`` of them.
+
+    Rows are dealt out by pair before anything is added up, into as many slices as the size of their files calls
+    for. So no task holds more than a slice, and however hot an agent is, it has one subtotal per slice.
     """
+    spark = prefs.sparkSession
+    count = task_count(spark, stored_bytes(prefs) // _ENTRY_BYTES) or shuffle_partitions(spark)
+    sliced = prefs.withColumn("_slice", F.pmod(F.hash(*entry_pair().values()), F.lit(count)))
     roles = F.array(
         F.struct(on_side(PROPOSER).alias("is_proposer"), "agent_id", F.expr("true AS owner")),
         F.struct(on_side(ACCEPTOR).alias("is_proposer"), F.expr("candidate_id AS agent_id"), F.expr("false AS owner")),
     )
+    measures, shares = ["list_length", "times_listed"], [level / 1000 for level in per_mille]
     per_agent = (
-        entries_and_owners(prefs)
-        .select(is_entry().alias("real"), F.inline(roles))
-        .groupBy("is_proposer", "agent_id")
+        entries_and_owners(sliced.repartitionById(count, "_slice"), "_slice")
+        .select("_slice", is_entry().alias("real"), F.inline(roles))
+        .groupBy("_slice", "is_proposer", "agent_id")
         .agg(
             F.expr("count_if(real AND owner) AS list_length"),
             F.expr("count_if(real AND NOT owner) AS times_listed"),
             F.expr("any(owner) AS known"),
         )
+        .repartition(count, "agent_id")
+        .groupBy("is_proposer", "agent_id")
+        .agg(*[F.sum(name).alias(name) for name in measures], F.bool_or("known").alias("known"))
         .where("known")
     )
-    measures, shares = ["list_length", "times_listed"], [level / 1000 for level in per_mille]
     return (
         per_agent.groupBy(side_name(F.col("is_proposer")).alias("side"))
         .agg(*[F.percentile_approx(name, shares, math.ceil(5 / error)).alias(name) for name in measures])

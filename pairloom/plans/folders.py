@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,3 +92,9 @@ def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
     folder = new_folder(spark, label) if out is None else out.rstrip("/")
     log.info("writing to %s", folder)
     return folder
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that a table is read from, found without reading them."""
+    files = (hadoop_path(rows.sparkSession, unquote(name)) for name in rows.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)

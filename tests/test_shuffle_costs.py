@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from pairloom.learning.suggestions import communities
 from pairloom.operators.audit import verify
 from pairloom.operators.outcomes import choice_profile
 from pairloom.operators.preferences import assign_ties
+from pairloom.operators.sketches import list_length_quantiles
 from pairloom.plans.groups import Groups, join_groups
 from pairloom.plans.packing import packed
 from pairloom.plans.scratch import Scratch
@@ -223,3 +225,17 @@ def test_deferred_acceptance_keeps_extreme_ranks_on_a_packed_board(spark, groupe
     with overridden(spark, ALWAYS_PACKED):
         pairs = rows_of(rounds.solve(edges_of(spark, market), rounds.BASIC).pairs)
     assert "_packed" in grouped[1] and pairs == [(1, 2, 2**63 - 1, -1), (2, 1, 31, 511)]
+
+
+def test_list_lengths_are_added_up_in_more_tasks_as_their_files_grow(spark, tmp_path):
+    counts = []
+    for size in (4000, 16_000):
+        rows, path = [("proposer", entry // 4, entry, 1) for entry in range(size)], str(tmp_path / f"{size} entries")
+        frame(spark, rows + rows[:50], PREFS).write.parquet(path)
+        with overridden(spark, {TASK_ROWS: 1000}):
+            found = list_length_quantiles(spark.read.parquet(path), [1000])
+        plan = plan_of(found)
+        assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+        counts.append(int(re.search(r"Exchange hashpartitioning\(agent_id\S+ (\d+)\)", plan)[1]))
+        assert rows_of(found, "measure", "estimate") == [("list_length", 4), ("times_listed", 0)]
+    assert counts[0] >= 4 and counts[1] >= max(16, 2 * counts[0])
