@@ -99,13 +99,13 @@ def listed_pairs(prefs: DataFrame, clustered: bool = False) -> DataFrame:
     pair, proposer = keyed(prefs, *PAIR), keyed(prefs, "proposer_id")
     halves = prefs.where(is_entry()).withColumns(entry_pair() | ranks).select(*pair, *ranks)
 
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*pair).agg(*[F.min(name).alias(name) for name in ranks])
+    def merged(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.min(name).alias(name) for name in ranks])
 
-    def in_list_order(rows: DataFrame, _: Groups) -> DataFrame:
-        return merged(rows).sortWithinPartitions(*ids_first(proposer), "proposer_rank")
+    def in_list_order(rows: DataFrame, lists: Groups) -> DataFrame:
+        return merged(rows, lists.with_keys(*pair)).sortWithinPartitions(*ids_first(proposer), "proposer_rank")
 
-    return Groups.of(halves, proposer).each(halves, in_list_order) if clustered else merged(halves)
+    return Groups.of(halves, proposer).bundled().each(halves, in_list_order) if clustered else merged(halves, pair)
 
 
 def mutual_pairs(prefs: DataFrame, clustered: bool = False) -> DataFrame:

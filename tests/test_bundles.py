@@ -7,12 +7,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pairloom.operators.preferences import listed_pairs
 from pairloom.plans import bundles
 from pairloom.plans.groups import Groups
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import GROUP_ROWS, LOOSE_ROWS, STALLED_ROWS, overridden
 from pairloom.solvers import rounds
-from tests.markets import ODD_NUMBERS, edges_of_many, frame, in_order, random_markets, rows_of
+from tests.markets import ODD_NUMBERS, edges_of_many, frame, in_order, prefs_of, random_markets, rows_of
 from tests.test_rounds import assert_follows_rules
 from tests.test_shuffle_costs import plan_of
 
@@ -83,3 +84,11 @@ def test_the_two_pass_solver_follows_the_rules_on_a_bundled_board(spark, plans):
     with overridden(spark, {STALLED_ROWS: 0}):
         assert_follows_rules(rounds.solve(edges_of_many(spark, markets), rounds.LARGE, 4), markets, 4)
     assert moves_only_bundles(plans[0])
+
+
+def test_the_two_sides_lists_meet_in_bundles(spark):
+    market = {(1, 1): (3, 1), (1, 2): (2, None), (1, 3): (1, 7), (0, -1): (None, 2**63 - 1)}
+    edges = listed_pairs(prefs_of(spark, market).union(prefs_of(spark, {(1, 1): (9, 9)})), clustered=True)
+    assert moves_only_bundles(plan_of(edges))
+    assert rows_of(edges) == in_order((*pair, *ranks) for pair, ranks in market.items())
+    assert [row.acceptor_id for row in edges.collect() if row.proposer_id == 1] == [3, 2, 1]
