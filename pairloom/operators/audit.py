@@ -89,10 +89,10 @@ def mark_placed(edges: DataFrame, pairs: DataFrame, then: Calculation | None = N
 
     def mark(part: DataFrame, proposers: Groups) -> DataFrame:
         counted = proposers.within("acceptor_id").attach(part, _marks=F.count("_mark")).where("_mark IS NULL")
-        marked = counted.select(*edges.columns, (F.col("_marks") > 0).alias(PLACED))
+        marked = counted.select(*proposers.with_keys(*edges.columns), (F.col("_marks") > 0).alias(PLACED))
         return then(marked, proposers) if then else marked
 
-    return Groups.of(rows, keyed(edges, "proposer_id")).each(rows, mark)
+    return Groups.of(rows, keyed(edges, "proposer_id")).bundled().each(rows, mark)
 
 
 def claims(marked: DataFrame, proposers: Groups) -> DataFrame:

@@ -7,13 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pairloom.operators.audit import verify
 from pairloom.operators.preferences import listed_pairs
 from pairloom.plans import bundles
 from pairloom.plans.groups import Groups
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import GROUP_ROWS, LOOSE_ROWS, STALLED_ROWS, overridden
-from pairloom.solvers import rounds
-from tests.markets import ODD_NUMBERS, edges_of_many, frame, in_order, prefs_of, random_markets, rows_of
+from pairloom.solvers import policies, rounds
+from tests.markets import ODD_NUMBERS, edges_of, edges_of_many, frame, in_order, prefs_of, random_markets, rows_of
 from tests.test_rounds import assert_follows_rules
 from tests.test_shuffle_costs import plan_of
 
@@ -92,3 +93,12 @@ def test_the_two_sides_lists_meet_in_bundles(spark):
     assert moves_only_bundles(plan_of(edges))
     assert rows_of(edges) == in_order((*pair, *ranks) for pair, ranks in market.items())
     assert [row.acceptor_id for row in edges.collect() if row.proposer_id == 1] == [3, 2, 1]
+
+
+def test_placements_are_marked_and_verified_in_bundles(spark, plans):
+    edges = edges_of(spark, {(1, 1): (1, 1), (2, 1): (1, 1), (3, 3): (1, 1)})
+    placed = frame(spark, [(2, 1), (5, 5)], "proposer_id long, acceptor_id long")
+    report = verify(placed, edges).first()
+    assert (report.pairs, report.unacceptable, report.blocking) == (2, 2, 1)
+    assert rows_of(policies.restabilize(placed, edges)) == [(2, 1, 1, 1, True), (3, 3, 1, 1, False)]
+    assert all(map(moves_only_bundles, plans))
