@@ -13,8 +13,18 @@ from pairloom.plans import bundles
 from pairloom.plans.groups import Groups
 from pairloom.plans.scratch import Scratch
 from pairloom.plans.settings import GROUP_ROWS, LOOSE_ROWS, STALLED_ROWS, overridden
-from pairloom.solvers import policies, rounds
-from tests.markets import ODD_NUMBERS, edges_of, edges_of_many, frame, in_order, prefs_of, random_markets, rows_of
+from pairloom.solvers import components, in_task, policies, rounds
+from tests.markets import (
+    ODD_NUMBERS,
+    chains,
+    edges_of,
+    edges_of_many,
+    frame,
+    in_order,
+    prefs_of,
+    random_markets,
+    rows_of,
+)
 from tests.test_rounds import assert_follows_rules
 from tests.test_shuffle_costs import plan_of
 
@@ -102,3 +112,11 @@ def test_placements_are_marked_and_verified_in_bundles(spark, plans):
     assert (report.pairs, report.unacceptable, report.blocking) == (2, 2, 1)
     assert rows_of(policies.restabilize(placed, edges)) == [(2, 1, 1, 1, True), (3, 3, 1, 1, False)]
     assert all(map(moves_only_bundles, plans))
+
+
+def test_pairs_get_their_pieces_in_bundles(spark, plans):
+    market = chains([4, 4, 1])
+    edges = edges_of(spark, market)
+    labelled = components.with_pieces(edges, Scratch())
+    assert labelled.columns == [*edges.columns, in_task.PIECE] and moves_only_bundles(plans[-1])
+    assert rows_of(labelled) == sorted((p, a, *ranks, p - p % 4) for (p, a), ranks in market.items())
